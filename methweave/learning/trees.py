@@ -1,0 +1,107 @@
+"""Choose tree splits from the counts and sums that Spark has aggregated per grid cell.
+
+For squared error, the best split of binned predictors depends only on each cell's number of rows and sum of targets.
+A tree grown here is thus the tree of all of a sample's rows, at a cost that does not depend on how many they are.
+"""
+
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+
+FOREST_TREES = 10
+FOREST_PREDICTORS_PER_SPLIT = 4
+LEARNING_RATE = 0.3
+MAX_BOOSTING_ROUNDS = 100
+STOPPING_ROUNDS = 3
+MIN_LEAF_ROWS = 5
+
+
+class Cells(NamedTuple):
+    """Grid cells: the bin of each predictor (predictors by cells), and the count, sum and sum of squares of targets."""
+
+    bins: np.ndarray
+    rows: np.ndarray
+    total: np.ndarray
+    squares: np.ndarray
+
+    def squared_error(self, values: np.ndarray) -> float:
+        """The squared error, summed over all rows, of predicting one value per cell."""
+        return max(float(np.sum(self.squares - 2 * values * self.total + self.rows * values**2)), 0.0)
+
+
+class Tree(NamedTuple):
+    """A complete binary tree in level order. A cell goes right if its bin of ``predictor`` exceeds ``threshold``."""
+
+    predictor: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    leaf: np.ndarray
+
+
+def predict(trees: Iterable[Tree], bins: np.ndarray) -> np.ndarray:
+    """The sum of the trees' values for each cell."""
+    cell = np.arange(bins.shape[1])
+    value = np.zeros(len(cell))
+    for tree in trees:
+        node = np.zeros_like(cell)
+        for _ in range(len(tree.predictor).bit_length()):
+            node = 2 * node + 1 + (bins[tree.predictor[node], cell] > tree.threshold[node])
+        value += tree.leaf[node - len(tree.predictor)]
+    return value
+
+
+def grow(
+    bins: np.ndarray, rows: np.ndarray, total: np.ndarray, depth: int, random: np.random.Generator | None = None
+) -> Tree:
+    """The greedy regression tree, one level at a time. With ``random``, each split sees only some predictors."""
+    n_predictors, n_bins = len(bins), bins.max(initial=0) + 1
+    slots = bins + n_bins * np.arange(n_predictors)[:, None]
+    weights = np.tile(rows, n_predictors), np.tile(total, n_predictors)
+    cell = np.arange(len(rows))
+    node, levels = np.zeros_like(cell), []
+    for level in range(depth):
+        shape = (2**level, n_predictors, n_bins)
+        index = (slots + node * (n_predictors * n_bins)).ravel()
+        n_left, left = (np.bincount(index, weight, np.prod(shape)).reshape(shape).cumsum(2) for weight in weights)
+        n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
+        allowed = np.minimum(n_left, n_right) >= MIN_LEAF_ROWS
+        if random is not None:
+            allowed &= (random.random(shape[:2]).argsort(1) < FOREST_PREDICTORS_PER_SPLIT)[..., None]
+        contrast, size = (left * n_right - right * n_left) ** 2, n_left * n_right * (n_left + n_right)
+        gains = np.divide(contrast, size, out=np.zeros(shape), where=allowed).reshape(shape[0], -1)
+
+        gain = gains.max(1)
+        predictor, threshold = np.divmod(gains.argmax(1), n_bins)
+        unsplit = gain < 1e-9
+        threshold[unsplit], gain[unsplit] = np.iinfo(np.int32).max, 0
+        node = 2 * node + (bins[predictor[node], cell] > threshold[node])
+        levels.append((predictor, threshold, gain))
+
+    leaf = np.bincount(node, total, 2**depth) / np.maximum(np.bincount(node, rows, 2**depth), 1)
+    return Tree(*map(np.concatenate, zip(*levels)), leaf)
+
+
+def forest(train: Cells, depth: int, seed: int) -> list[Tree]:
+    """A random forest. Each tree redraws the number of rows in every cell, and its leaves hold its share of the mean."""
+    random, trees = np.random.default_rng(seed), []
+    for _ in range(FOREST_TREES):
+        drawn = random.poisson(train.rows).astype(float)
+        tree = grow(train.bins, drawn, drawn * train.total / train.rows, depth, random)
+        trees.append(tree._replace(leaf=tree.leaf / FOREST_TREES))
+    return trees
+
+
+def boost(train: Cells, valid: Cells, depth: int) -> tuple[list[Tree], list[float]]:
+    """Gradient-boosted trees up to their best round, and the validation mean squared error after every round run."""
+    mean = train.total.sum() / max(train.rows.sum(), 1)
+    fitted, checked = np.full(len(train.rows), mean), np.full(len(valid.rows), mean)
+    trees, curve, best = [], [], 0
+    while len(curve) < MAX_BOOSTING_ROUNDS and len(curve) - best < STOPPING_ROUNDS:
+        tree = grow(train.bins, train.rows, train.total - train.rows * fitted, depth)
+        trees.append(tree._replace(leaf=tree.leaf * LEARNING_RATE))
+        fitted += predict(trees[-1:], train.bins)
+        checked += predict(trees[-1:], valid.bins)
+        curve.append(valid.squared_error(checked) / max(valid.rows.sum(), 1))
+        best = int(np.argmin(curve)) + 1
+    return [trees[0]._replace(leaf=trees[0].leaf + mean), *trees[1:best]], curve
