@@ -5,10 +5,8 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-
 from methweave.jobs.impute import impute_bed_folder
-from methweave.session import apply_defaults
+from methweave.session import start_session
 from methweave.settings import DEFAULTS, METHODS, Settings
 
 # Exit statuses besides 0. Status 2 is a usage error.
@@ -47,9 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("methweave").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("methweave").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        report = impute_bed_folder(apply_defaults(spark), settings=settings, **options)
+        report = impute_bed_folder(start_session(), settings=settings, **options)
     except (FileNotFoundError, FileExistsError) as error:
         logging.error("%s", error)
         return NOTHING_DONE

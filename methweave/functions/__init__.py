@@ -1 +1,25 @@
-"""Column expressions that the operators and reports share."""
+"""Spark SQL expressions that the operators and reports share.
+
+Expressions are written as SQL text, which reaches the JVM in one call. Built from ``Column`` operators, the same
+plans take thousands of calls and a second or two to assemble.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*expressions: str) -> list[Column]:
+    """SQL expressions as columns, for methods such as ``agg`` that do not take text."""
+    return [F.expr(expression) for expression in expressions]
+
+
+def array_of(elements: Iterable[object]) -> str:
+    """An array of expressions or whole numbers."""
+    return f"array({', '.join(map(str, elements))})"
+
+
+def double(value: float) -> str:
+    """A double literal. Spark SQL would read a plain ``0.999`` as a decimal."""
+    return f"{float(value)!r}D"

@@ -1,41 +1,36 @@
 """Chromosome names, strands and positions."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 SITE = ["chr", "start_pos"]
 SAMPLE_SITE = ["sample_id", *SITE]
 
-# The sex chromosomes are never imputed.
-SEX_CHROMOSOMES = ("X", "Y")
-
 # The genome is cut up at two scales, given as powers of two. A tile is the unit of work of the ordered operators,
 # so that no task ever holds a whole chromosome. A segment is the unit in which stored tables are rewritten.
 TILE_BITS = 16
 SEGMENT_BITS = 24
 TILE_BASES = 1 << TILE_BITS
 
+# The sex chromosomes are never imputed.
+SEX_CHROMOSOMES = "('X', 'Y')"
 
-def bare_chr() -> Column:
-    """``chr`` with every "chr" deleted, in any case and position, which is how the catalogue names chromosomes."""
-    return F.regexp_replace("chr", "(?i)chr", "")
-
-
-def is_stranded() -> Column:
-    """Whether a call is on the ``+`` or the ``-`` strand. Never null."""
-    return F.col("strand").isNotNull() & F.col("strand").isin("+", "-")
+# A chromosome name with every "chr" deleted, in any case and position, which is how the catalogue names it.
+# The first two branches give the same result as the last, and spare the usual names the regular expression.
+BARE_CHR = """
+    CASE WHEN length(chr) <= 2 THEN chr
+         WHEN length(chr) <= 5 AND startswith(chr, 'chr') THEN substr(chr, 4)
+         ELSE regexp_replace(chr, '(?i)chr', '') END"""
 
+# Whether a call is on the + or the - strand. Never null.
+IS_STRANDED = "(strand IS NOT NULL AND strand IN ('+', '-'))"
 
-def site_start() -> Column:
-    """Where the site of a call starts: the cytosine of the ``-`` strand is the site's second base."""
-    return F.col("start_pos") - F.when(F.col("strand") == "-", 1).otherwise(0)
+# Where the site of a call starts: the cytosine of the - strand is the site's second base.
+SITE_START = "(start_pos - IF(strand = '-', 1, 0))"
 
 
-def tile_of(position: Column | str = "start_pos") -> Column:
+def tile_of(position: str = "start_pos") -> str:
     """The number of the tile that holds a position."""
-    return F.shiftright(position, TILE_BITS)
+    return f"shiftright({position}, {TILE_BITS})"
 
 
-def segment_of(position: Column | str = "start_pos") -> Column:
+def segment_of(position: str = "start_pos") -> str:
     """The number of the storage segment that holds a position."""
-    return F.shiftright(position, SEGMENT_BITS)
+    return f"shiftright({position}, {SEGMENT_BITS})"

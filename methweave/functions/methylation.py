@@ -4,38 +4,30 @@
 in bases and ``_meth`` its methylation in percent.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The provenance label of a value that was not measured.
 IMPUTED_LABEL = "imputed"
 
+# The value on the straight line between both neighbours; null if one is absent.
+INTERPOLATED = "try_divide(b_meth * f_dist + f_meth * b_dist, f_dist + b_dist)"
+
 # Distance bins as (largest distance, bin width). Anything farther falls into FAR_BIN.
 DISTANCE_BINS = ((200, 1), (500, 10), (2000, 100))
 FAR_BIN = -1
 
 
-def interpolated() -> Column:
-    """The value on the straight line between both neighbours; null if one is absent."""
-    b_dist, f_dist = F.col("b_dist"), F.col("f_dist")
-    return F.try_divide(F.col("b_meth") * f_dist + F.col("f_meth") * b_dist, f_dist + b_dist)
-
-
-def within_reach(max_distance: int) -> Column:
-    """Whether both neighbours lie within ``max_distance`` bases. Without a limit every row passes."""
-    if max_distance <= 0:
-        return F.lit(True)
-    return (F.col("b_dist") <= max_distance) & (F.col("f_dist") <= max_distance)
+def within_reach(max_distance: int) -> str:
+    """Whether both neighbours exist within ``max_distance`` bases. Without a limit every row passes. Never null."""
+    return f"coalesce(b_dist <= {max_distance} AND f_dist <= {max_distance}, false)" if max_distance > 0 else "true"
 
 
-def distance_bin(distance: Column) -> Column:
+def distance_bin(distance: str) -> str:
     """A distance rounded up to the end of its bin. Bins widen with distance, as pairs of sites get rarer."""
-    binned = F.when(distance > DISTANCE_BINS[-1][0], FAR_BIN)
-    for largest, width in DISTANCE_BINS:
-        binned = binned.when(distance <= largest, distance + F.pmod(-distance, width))
-    return binned
+    bins = [
+        f"WHEN {distance} <= {largest} THEN {distance} + pmod(-{distance}, {width})" for largest, width in DISTANCE_BINS
+    ]
+    return f"CASE {' '.join(bins)} WHEN {distance} IS NOT NULL THEN {FAR_BIN} END"
 
 
-def clip_percent(value: Column) -> Column:
+def clip_percent(value: str) -> str:
     """``value`` limited to 0 to 100; null stays null."""
-    return F.when(value < 0, 0.0).when(value > 100, 100.0).otherwise(value)
+    return f"CASE WHEN {value} < 0 THEN 0 WHEN {value} > 100 THEN 100 ELSE {value} END"

@@ -1,35 +1,34 @@
 """Aggregates with the edge cases that methylation data needs."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from methweave.functions import double
 
 # Differences smaller than this are floating-point noise.
 TOLERANCE = 1e-9
 
 
-def nearest_index(count: Column, quantile: float) -> Column:
+def nearest_index(count: str, quantile: float) -> str:
     """The zero-based index of the value nearest to ``quantile`` among ``count`` sorted values."""
-    return F.floor((count - 1) * quantile + 0.5)
+    return f"floor(({count} - 1) * {double(quantile)} + 0.5D)"
 
 
-def denoised(value: Column, tolerance: float = TOLERANCE) -> Column:
+def denoised(value: str, tolerance: float = TOLERANCE) -> str:
     """``value``, or exactly 0 where it is only rounding noise."""
-    return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
+    return f"IF(abs({value}) < {double(tolerance)}, 0D, {value})"
 
 
-def pearson(x: str, y: str) -> Column:
+def pearson(x: str, y: str) -> str:
     """Aggregate: the correlation of two columns, null if either is constant.
 
     Spark's own ``corr`` fails on a constant column in ANSI mode, and finds a correlation in rounding noise.
     """
-    both_vary = F.least(F.max(x) - F.min(x), F.max(y) - F.min(y)) >= TOLERANCE
-    return F.when(both_vary, denoised(F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))))
+    correlation = denoised(f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))")
+    return f"IF(least(max({x}) - min({x}), max({y}) - min({y})) >= {double(TOLERANCE)}, {correlation}, NULL)"
 
 
-def error_summary(error: Column, count_name: str) -> list[Column]:
+def error_summary(error: str, count_name: str) -> list[str]:
     """Aggregates: the number of non-null errors, their mean magnitude ``mae`` and root mean square ``rmse``."""
     return [
-        F.count(error).alias(count_name),
-        F.avg(F.abs(error)).alias("mae"),
-        F.sqrt(F.avg(error * error)).alias("rmse"),
+        f"count({error}) AS {count_name}",
+        f"{denoised(f'avg(abs({error}))')} AS mae",
+        f"{denoised(f'sqrt(avg({error} * {error}))')} AS rmse",
     ]

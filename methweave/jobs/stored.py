@@ -3,11 +3,11 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from methweave.cohort import Cohort
-from methweave.functions.genome import SAMPLE_SITE, SITE, segment_of, site_start
-from methweave.functions.methylation import interpolated, within_reach
+from methweave.functions import double, exprs
+from methweave.functions.genome import SAMPLE_SITE, SITE, SITE_START, segment_of
+from methweave.functions.methylation import INTERPOLATED, within_reach
 from methweave.operators.imputation import interpolate_cohort
 from methweave.operators.neighbours import link_sites, own_sites
 from methweave.operators.strands import distinct_calls
@@ -21,11 +21,12 @@ log = logging.getLogger(__name__)
 
 # Values that differ by no more than this many percentage points are not reported as changed.
 CHANGE_THRESHOLD = 1e-6
+_VALUE_MOVED = f"coalesce(abs(new_avg - old_avg) > {double(CHANGE_THRESHOLD)}, NOT new_avg <=> old_avg)"
 
 
 def open_calls(spark: SparkSession, folder: str) -> SampleStore:
     """The versioned table of calls in ``folder``. Both strands of a site always share a part."""
-    return SampleStore(spark, folder, schemas.VERSIONED_CALLS, segment_of(site_start()))
+    return SampleStore(spark, folder, schemas.VERSIONED_CALLS, segment_of(SITE_START))
 
 
 def open_results(spark: SparkSession, folder: str) -> SampleStore:
@@ -73,7 +74,7 @@ def summarize_results(results: SampleStore) -> DataFrame:
     """Per finished sample, the run it was ``finished_in`` and the number and mean of its stored rows."""
     rows = results.read()
     figures = rows.groupBy("sample_id").agg(
-        F.count("*").alias("n_rows"), F.count_if("is_imputed").alias("n_imputed"), F.avg("avg").alias("mean_avg")
+        *exprs("count(*) AS n_rows", "count_if(is_imputed) AS n_imputed", "avg(avg) AS mean_avg")
     )
     finished = literal_table(rows.sparkSession, results.samples.items(), "sample_id string, finished_in int")
     return finished.join(figures, "sample_id", "left").fillna(0, ["n_rows", "n_imputed"])
@@ -88,22 +89,18 @@ def reimpute_samples(
     """
 
     def stored(age: str) -> DataFrame:
-        values = [F.col(name).alias(f"{age}_{name}") for name in ("strand", "avg", "end_pos")]
-        return results.read(cohort.sample_ids).select(*SAMPLE_SITE, *values)
+        values = f"true AS in_{age}", f"strand AS {age}_strand", f"avg AS {age}_avg"
+        return results.read(cohort.sample_ids).selectExpr(*SAMPLE_SITE, *values)
 
     old = stored("old")
     store_imputation(results, cohort, sites, settings)
-    old_avg, new_avg = F.col("old_avg"), F.col("new_avg")
-    moved = F.coalesce(F.abs(new_avg - old_avg) > CHANGE_THRESHOLD, ~new_avg.eqNullSafe(old_avg))
-    change_kind = (
-        F.when(F.col("old_end_pos").isNull(), "added")
-        .when(F.col("new_end_pos").isNull(), "removed")
-        .when(moved | ~F.col("old_strand").eqNullSafe(F.col("new_strand")), "changed")
-    )
+    change_kind = f"""
+        CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
+             WHEN {_VALUE_MOVED} OR NOT old_strand <=> new_strand THEN 'changed' END AS change_kind"""
     return materialize(
         old.join(stored("new"), SAMPLE_SITE, "full")
-        .select(*SAMPLE_SITE, change_kind.alias("change_kind"), "old_strand", "old_avg", "new_strand", "new_avg")
-        .where(F.col("change_kind").isNotNull())
+        .selectExpr(*SAMPLE_SITE, change_kind, "old_strand", "old_avg", "new_strand", "new_avg")
+        .where("change_kind IS NOT NULL")
     )
 
 
@@ -113,23 +110,21 @@ def apply_blacklist(results: SampleStore, blacklist: DataFrame, settings: Settin
     Coverage caps do not depend on the blacklist, so the stored rows are all that is needed; no call is read again.
     ``settings`` must be those of the stored result.
     """
-    marked = results.read().join(blacklist.select(SITE).distinct().withColumn("listed", F.lit(True)), SITE, "left")
-    blacklisted, is_imputed = F.col("listed").isNotNull(), F.col("is_imputed")
-    remaining = marked.withColumns({"old_avg": F.col("avg"), "avg": F.when(~blacklisted & ~is_imputed, F.col("avg"))})
-    out_of_reach = is_imputed & ~within_reach(settings.max_distance).eqNullSafe(True)
-    change_kind = (
-        F.when(blacklisted, "blacklisted")
-        .when(out_of_reach, "out_of_reach")
-        .when(is_imputed & ~interpolated().eqNullSafe(F.col("old_avg")), "changed")
+    remaining = (
+        results.read()
+        .join(blacklist.selectExpr(*SITE, "true AS listed").distinct(), SITE, "left")
+        .selectExpr("* EXCEPT (avg)", "avg AS old_avg", "IF(listed OR is_imputed, NULL, avg) AS avg")
     )
-    deleted = F.col("change_kind") != "changed"
+    change_kind = f"""
+        CASE WHEN listed THEN 'blacklisted'
+             WHEN is_imputed AND NOT {within_reach(settings.max_distance)} THEN 'out_of_reach'
+             WHEN is_imputed AND NOT {INTERPOLATED} <=> old_avg THEN 'changed' END AS change_kind"""
     changes = materialize(
         own_sites(link_sites(remaining, settings.max_distance))
-        .withColumn("change_kind", change_kind)
-        .where(F.col("change_kind").isNotNull())
-        .withColumn("avg", F.when(~deleted, interpolated()))
+        .selectExpr("* EXCEPT (avg)", change_kind)
+        .where("change_kind IS NOT NULL")
+        .selectExpr("*", f"IF(change_kind = 'changed', {INTERPOLATED}, NULL) AS new_avg")
     )
-    results.upsert(changes, SAMPLE_SITE, deleted)
-
-    negligible = (F.abs(F.col("avg") - F.col("old_avg")) <= CHANGE_THRESHOLD).eqNullSafe(True)
-    return changes.where(~negligible).select(*SAMPLE_SITE, "change_kind", "old_avg", F.col("avg").alias("new_avg"))
+    results.upsert(changes.withColumnRenamed("new_avg", "avg"), SAMPLE_SITE, deleted="change_kind != 'changed'")
+    reported = changes.where(f"change_kind != 'changed' OR {_VALUE_MOVED}")
+    return reported.selectExpr(*SAMPLE_SITE, "change_kind", "old_avg", "new_avg")

@@ -10,9 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from methweave.functions import array_of, exprs
 from methweave.learning import trees
 from methweave.learning.examples import FOLDS, MIN_TRAINING_ROWS, NO_FOLD, cell_bins
 from methweave.operators.features import PREDICTORS
@@ -33,7 +33,7 @@ class SampleCells(NamedTuple):
     statistics: np.ndarray
 
     def ids_in(self, fold: int) -> np.ndarray:
-        return self.ids[self.statistics[0][:, np.equal(FOLDS, fold)].any(1)]
+        return self.ids[self.statistics[0, :, fold] > 0]
 
     def only(self, fold: int) -> trees.Cells:
         return self.without(*set(FOLDS) - {fold})
@@ -57,12 +57,12 @@ def fit_each(
     Returns:
         ``sample_id``, ``fold``, the sample's number of rows ``n_train``, and the ``columns`` that ``fit`` returns.
     """
-    statistics = {"rows": "1D", "total": _TARGET, "squares": f"({_TARGET}) * ({_TARGET})"}
+    statistics = {"n": "1D", "total": _TARGET, "squares": f"({_TARGET}) * ({_TARGET})"}
     by_fold = [
-        F.array(*[F.expr(f"sum(IF(fold = {fold}, {term}, 0D))") for fold in FOLDS]).alias(name)
+        array_of(f"sum(IF(fold = {fold}, {term}, 0D))" for fold in FOLDS) + f" AS {name}"
         for name, term in statistics.items()
     ]
-    cells = examples.groupBy("sample_id", "cell").agg(*by_fold)
+    cells = examples.groupBy("sample_id", "cell").agg(*exprs(*by_fold))
     columns = f"sample_id string, fold int, n_train bigint, {columns}"
     schema = arrow_schema(columns)
 
@@ -78,7 +78,7 @@ def fit_each(
 
     # The statistics are small but slow to fit, so Spark must not merge their partitions by size.
     tasks = examples.sparkSession.sparkContext.defaultParallelism
-    spread = cells.withColumn("fold", F.explode(F.lit(list(folds)))).repartition(tasks, "sample_id", "fold")
+    spread = cells.selectExpr("*", f"explode({array_of(folds)}) AS fold").repartition(tasks, "sample_id", "fold")
     return spread.groupBy("sample_id", "fold").applyInArrow(fit_one, columns)
 
 
@@ -113,12 +113,11 @@ def compare_forest_depths(examples: DataFrame, depths: Sequence[int], seed: int)
         return {"scores": [(depth, test.squared_error(values)) for depth, values in predictions.items()]}
 
     scores = fit_each(examples, FOLDS, fit, "scores array<struct<max_depth: int, squared_error: double>>")
-    best_first = Window.partitionBy("sample_id").orderBy("cv_rmse", "max_depth")
     return (
-        scores.select("sample_id", "n_train", F.inline("scores"))
+        scores.selectExpr("sample_id", "n_train", "inline(scores)")
         .groupBy("sample_id", "max_depth", "n_train")
-        .agg(F.sqrt(F.sum("squared_error") / F.col("n_train")).alias("cv_rmse"))
-        .withColumn("chosen", F.row_number().over(best_first) == 1)
+        .agg(*exprs("sqrt(sum(squared_error) / n_train) AS cv_rmse"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY sample_id ORDER BY cv_rmse, max_depth) = 1 AS chosen")
     )
 
 
@@ -144,4 +143,4 @@ def predictor_importance(examples: DataFrame, seed: int) -> DataFrame:
         return {"shares": list(zip(PREDICTORS, gains / (gains.sum() or 1)))}
 
     shares = fit_each(examples, [NO_FOLD], fit, "shares array<struct<predictor: string, importance: double>>")
-    return shares.select("*", F.inline("shares")).select("sample_id", "predictor", "n_train", "importance")
+    return shares.selectExpr("*", "inline(shares)").selectExpr("sample_id", "predictor", "n_train", "importance")

@@ -1,12 +1,9 @@
 """Turn feature rows into model input: predictors without nulls, a cell of the predictor grid, and a fold."""
 
-import math
-
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from methweave.functions.genome import SAMPLE_SITE, SITE
+from methweave.functions.genome import SAMPLE_SITE
 from methweave.operators.features import PREDICTORS
 
 MIN_TRAINING_ROWS = 50
@@ -15,17 +12,17 @@ MIN_TRAINING_ROWS = 50
 FOLDS = (0, 1, 2, 3, 4)
 NO_FOLD = -1
 
-# Where trees may split: in bases, percent and correlation. The edges are fixed, so they cost no pass over the data
-# and a saved model fits any later input. They make a grid of 65,025 cells.
-_DISTANCE_EDGES = (30, 100, 300, 1000)
-_METHYLATION_EDGES = range(5, 100, 6)
-_CORRELATION_EDGES = (0.3, 0.6)
-_EDGES = {
-    "dist": [math.log1p(edge) for edge in _DISTANCE_EDGES],
-    "meth": [math.log1p(edge) for edge in _METHYLATION_EDGES],
-    "corr": list(_CORRELATION_EDGES),
-}
-_GRID = {name: _EDGES[name.rpartition("_")[2]] for name in PREDICTORS}
+# Where trees may split each predictor, as (scale, lowest edge, highest edge, number of evenly spaced edges): at
+# about 30, 100, 300 and 1000 bases, at every tenth percent, and at two correlations. The edges are fixed, so they
+# cost no pass over the data and a saved model fits any later input. They make a grid of 27,225 cells.
+_GRID = (
+    ("lg_b_dist", 3.45, 6.9, 4),
+    ("lg_f_dist", 3.45, 6.9, 4),
+    ("expm1(lg_b_meth)", 4.9, 94.9, 10),
+    ("expm1(lg_f_meth)", 4.9, 94.9, 10),
+    ("b_corr", 0.3, 0.6, 2),
+    ("f_corr", 0.3, 0.6, 2),
+)
 
 # An absent neighbour counts as lying this far away, where sites are unrelated.
 _ABSENT_DISTANCE = 2000
@@ -37,28 +34,26 @@ def with_model_input(rows: DataFrame) -> DataFrame:
     An unknown correlation counts as 0. An absent neighbour counts as far away and like the other one, so the
     methylation predictors stay null only for a site without any neighbour.
     """
-    filled = {}
+    filled = []
     for side, other in ("bf", "fb"):
-        filled[f"{side}_corr"] = F.coalesce(f"{side}_corr", F.lit(0.0))
-        filled[f"lg_{side}_dist"] = F.coalesce(f"lg_{side}_dist", F.lit(math.log1p(_ABSENT_DISTANCE)))
-        filled[f"lg_{side}_meth"] = F.coalesce(f"lg_{side}_meth", f"lg_{other}_meth")
-    return rows.withColumns(filled).withColumn("cell", _cell())
+        filled += [
+            f"coalesce(lg_{side}_dist, log1p({_ABSENT_DISTANCE})) AS lg_{side}_dist",
+            f"coalesce(lg_{side}_meth, lg_{other}_meth) AS lg_{side}_meth",
+            f"coalesce({side}_corr, 0) AS {side}_corr",
+        ]
+    cell = "0"
+    for scale, lowest, highest, n_edges in _GRID:
+        cell = f"({cell}) * {n_edges + 1} + width_bucket({scale}, {lowest}, {highest}, {n_edges - 1})"
+    complete = rows.selectExpr(f"* EXCEPT ({', '.join(PREDICTORS)})", *filled)
+    return complete.selectExpr("*", f"int(coalesce({cell}, 0)) AS cell")
 
 
 def training_examples(training: DataFrame, seed: int) -> DataFrame:
     """Training rows as model input. The ``fold`` is a hash of the site, so no retry or partitioning can change it."""
-    fold = F.pmod(F.xxhash64(F.lit(seed), *SITE), len(FOLDS)).cast("int")
-    return with_model_input(training).select(*SAMPLE_SITE, "avg", *PREDICTORS, "cell", fold.alias("fold"))
+    fold = f"int(pmod(xxhash64({seed}, chr, start_pos), {len(FOLDS)})) AS fold"
+    return with_model_input(training).selectExpr(*SAMPLE_SITE, "avg", *PREDICTORS, "cell", fold)
 
 
 def cell_bins(cells: np.ndarray) -> np.ndarray:
     """The bin of each predictor in each cell, as predictors by cells."""
-    return np.array(np.unravel_index(cells, [len(edges) + 1 for edges in _GRID.values()]))
-
-
-def _cell() -> Column:
-    cell = "0"
-    for name, edges in _GRID.items():
-        edges_passed = " + ".join(f"IF({name} >= {edge!r}D, 1, 0)" for edge in edges)
-        cell = f"({cell}) * {len(edges) + 1} + ({edges_passed})"
-    return F.expr(cell)
+    return np.array(np.unravel_index(cells, [n_edges + 1 for *_, n_edges in _GRID]))

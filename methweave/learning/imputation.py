@@ -3,12 +3,12 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methweave.cohort import Cohort, list_samples
 from methweave.functions.genome import SAMPLE_SITE
-from methweave.functions.methylation import clip_percent, interpolated, within_reach
+from methweave.functions.methylation import INTERPOLATED, clip_percent, within_reach
 from methweave.learning.ensembles import train_forests
 from methweave.learning.examples import MIN_TRAINING_ROWS, training_examples
 from methweave.learning.scoring import Imputer
@@ -38,7 +38,7 @@ def impute_with_best_models(cohort: Cohort, sites: DataFrame, settings: Settings
     search = search_models(features.training, settings)
     leaderboard = materialize(search.leaderboard())
     untrained = report_untrained(cohort, leaderboard)
-    imputer = Imputer(search.leaders(cohort.lookup(leaderboard, len(search.candidates) + 1)), features.profile)
+    imputer = Imputer(search.leaders(leaderboard), features.profile)
     rows = _fill(features.linked.where(~F.col("sample_id").isin(*untrained)), sites, imputer, settings)
     return LearnedImputation(rows, imputer, leaderboard, untrained)
 
@@ -61,19 +61,18 @@ def train_imputer(features: Features, settings: Settings = DEFAULTS) -> Imputer:
     return Imputer(materialize(train_forests(examples, settings.seed)), features.profile)
 
 
-def predict_hidden_sites(cohort: Cohort, sites: DataFrame, hidden: Column, settings: Settings = DEFAULTS) -> DataFrame:
-    """Hide observed sites before anything is learned, and estimate those within reach in both ways.
+def predict_hidden_sites(cohort: Cohort, sites: DataFrame, hidden: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hide the sites that meet a condition before anything is learned, and estimate those within reach both ways.
 
     Returns:
         Each hidden site's ``actual``, ``interpolated`` and ``predicted`` value.
     """
-    masked = usable_sites(cohort, sites, settings).select(
-        *SAMPLE_SITE, F.col("avg").alias("actual"), F.when(~hidden, F.col("avg")).alias("avg")
-    )
+    usable = usable_sites(cohort, sites, settings)
+    masked = usable.selectExpr(*SAMPLE_SITE, "avg AS actual", f"IF({hidden}, NULL, avg) AS avg")
     features = Features.of(link_sites(masked, NO_LIMIT), settings)
-    tested = own_sites(features.linked).where(F.col("avg").isNull() & within_reach(settings.max_distance))
+    tested = own_sites(features.linked).where(f"avg IS NULL AND {within_reach(settings.max_distance)}")
     scored = train_imputer(features, settings).predict(tested)
-    return scored.select(*SAMPLE_SITE, "actual", interpolated().alias("interpolated"), "predicted")
+    return scored.selectExpr(*SAMPLE_SITE, "actual", f"{INTERPOLATED} AS interpolated", "predicted")
 
 
 def report_untrained(cohort: Cohort, trained: DataFrame) -> tuple[str, ...]:
@@ -86,5 +85,5 @@ def report_untrained(cohort: Cohort, trained: DataFrame) -> tuple[str, ...]:
 
 def _fill(linked: DataFrame, sites: DataFrame, imputer: Imputer, settings: Settings) -> DataFrame:
     predicted = imputer.predict(missing_sites(linked, sites, settings.max_distance))
-    observed = own_sites(linked).withColumn("avg", clip_percent(F.col("avg")))
-    return fill_gaps(observed.unionByName(predicted, allowMissingColumns=True), F.col("predicted"))
+    observed = own_sites(linked).withColumn("avg", F.expr(clip_percent("avg")))
+    return fill_gaps(observed.unionByName(predicted, allowMissingColumns=True), "predicted")

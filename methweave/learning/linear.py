@@ -5,9 +5,9 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from methweave.functions import array_of, exprs
 from methweave.functions.stats import TOLERANCE
 from methweave.learning.examples import MIN_TRAINING_ROWS
 from methweave.workspace import arrow_schema
@@ -27,11 +27,10 @@ def least_squares(examples: DataFrame, inputs: Sequence[str], folds: Sequence[in
     Among equally good fits the one with the smallest weights is taken. Samples with too few rows get no fit.
     """
     terms = ["1D", *[f"coalesce({name}, 0D)" for name in inputs], "avg"]
-    products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))
-    sums = examples.groupBy("sample_id", "fold").agg(
-        F.expr(f"array({products})").alias("products"),
-        F.array(*[F.expr(f"min({term})") for term in terms[1:-1]]).alias("lowest"),
-        F.array(*[F.expr(f"max({term})") for term in terms[1:-1]]).alias("highest"),
+    sums = exprs(
+        array_of(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2)) + " AS products",
+        array_of(f"min({term})" for term in terms[1:-1]) + " AS lowest",
+        array_of(f"max({term})" for term in terms[1:-1]) + " AS highest",
     )
     schema = arrow_schema(_FIT)
 
@@ -47,13 +46,13 @@ def least_squares(examples: DataFrame, inputs: Sequence[str], folds: Sequence[in
             fits.append(key | _solve(products[used].sum(0), varies))
         return pa.Table.from_pylist(fits, schema)
 
-    return sums.groupBy("sample_id").applyInArrow(fit_sample, _FIT)
+    return examples.groupBy("sample_id", "fold").agg(*sums).groupBy("sample_id").applyInArrow(fit_sample, _FIT)
 
 
-def linear_value(inputs: Sequence[str]) -> Column:
-    """``intercept`` plus the ``inputs`` times their ``weights``, for rows joined to a fit."""
+def linear_value(inputs: Sequence[str]) -> str:
+    """Expression: ``intercept`` plus the ``inputs`` times their ``weights``, for rows joined to a fit."""
     terms = [f"weights[{index}] * coalesce({name}, 0D)" for index, name in enumerate(inputs)]
-    return F.expr(" + ".join(["intercept", *terms]))
+    return f"(intercept + {' + '.join(terms)})"
 
 
 def _solve(products: np.ndarray, varies: np.ndarray) -> dict:

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from methweave.functions.methylation import clip_percent
 from methweave.learning import trees
@@ -50,7 +49,7 @@ class Imputer:
         A site without any neighbour gets the mean of its sample's training rows.
         """
         prepared = materialize(with_model_input(with_predictors(rows, self.profile)))
-        occupied = prepared.select(F.col("sample_id").alias("owner"), "cell").distinct()
+        occupied = prepared.selectExpr("sample_id AS owner", "cell").distinct()
         schema = arrow_schema(_CELL_MODELS)
 
         def evaluate(cells: pa.Table, model: pa.Table) -> pa.Table:
@@ -62,8 +61,6 @@ class Imputer:
             return pa.Table.from_arrays([*repeated.columns, cells["cell"], pa.array(values)], schema=schema)
 
         per_cell = occupied.groupBy("owner").cogroup(self.models.groupBy("sample_id"))
-        estimate = F.when(F.col("lg_b_meth").isNull(), F.col("mean_avg")).otherwise(
-            linear_value(PREDICTORS) + F.col("tree_value")
-        )
         scored = prepared.join(lookup_table(per_cell.applyInArrow(evaluate, _CELL_MODELS)), ["sample_id", "cell"])
-        return scored.select(*rows.columns, clip_percent(estimate).alias("predicted"))
+        estimate = f"IF(lg_b_meth IS NULL, mean_avg, {linear_value(PREDICTORS)} + tree_value) AS estimate"
+        return scored.selectExpr("*", estimate).selectExpr(*rows.columns, f"{clip_percent('estimate')} AS predicted")

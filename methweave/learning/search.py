@@ -7,9 +7,9 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from methweave.functions import array_of, exprs
 from methweave.functions.genome import SAMPLE_SITE
 from methweave.learning import trees
 from methweave.learning.ensembles import BOOSTED_DEPTH, FOREST_DEPTH, TREES, SampleCells, as_rows, fit_each
@@ -40,7 +40,6 @@ CANDIDATES = (
     Candidate("boosted", BOOSTED_DEPTH),
     Candidate("forest", 5),
     Candidate("boosted", 6),
-    Candidate("boosted", 3),
 )
 
 
@@ -69,25 +68,18 @@ class Search:
         Outliers were trimmed and correlations measured before the folds were drawn, so the figures compare models
         fairly but flatter them all.
         """
-
-        def score(model: Candidate) -> Column:
-            error = F.col(model.model_id) - F.col("avg")
-            return F.struct(
-                F.lit(model.model_id).alias("model_id"),
-                F.lit(model.family).alias("family"),
-                F.avg(error * error).alias("deviance"),
-                F.avg(F.abs(error)).alias("mae"),
-            )
-
-        scores = F.array(*map(score, [*self.candidates, STACKED])).alias("scores")
-        rank = F.row_number().over(Window.partitionBy("sample_id").orderBy("deviance", "family", "model_id"))
+        scores = array_of(
+            f"struct('{model.model_id}', '{model.family}', avg(pow({model.model_id} - avg, 2)), "
+            f"avg(abs({model.model_id} - avg)))"
+            for model in (*self.candidates, STACKED)
+        )
+        rank = "row_number() OVER (PARTITION BY sample_id ORDER BY deviance, family, model_id) AS model_rank"
         return (
             self.out_of_fold.groupBy("sample_id")
-            .agg(F.count("*").alias("n_train"), scores)
-            .select("sample_id", "n_train", F.inline("scores"))
-            .where(F.col("deviance").isNotNull())
-            .withColumns({"model_rank": rank, "rmse": F.sqrt("deviance")})
-            .select("sample_id", "model_id", "family", "n_train", "model_rank", "deviance", "rmse", "mae")
+            .agg(*exprs("count(*) AS n_train", f"{scores} AS scores"))
+            .selectExpr("sample_id", "n_train", "inline(scores) AS (model_id, family, deviance, mae)")
+            .where("deviance IS NOT NULL")
+            .selectExpr("sample_id", "model_id", "family", "n_train", rank, "deviance", "sqrt(deviance) AS rmse", "mae")
         )
 
     def leaders(self, leaderboard: DataFrame) -> DataFrame:
@@ -96,71 +88,73 @@ class Search:
         Any leader is a weighted sum of the candidates, so it folds into one linear model plus one list of trees.
         """
 
-        def final(fits: DataFrame, *columns: Column | str) -> DataFrame:
-            return fits.where(F.col("fold") == NO_FOLD).select("sample_id", *columns)
-
-        blends = final(self.blends, F.col("intercept").alias("constant"), F.col("weights").alias("shares"))
-        is_stacked = F.col("model_id") == STACKED.model_id
-        alone = F.array(*[(F.col("model_id") == model.model_id).cast("double") for model in self.candidates])
-        shares = F.when(is_stacked, F.col("shares")).otherwise(alone)
-        constant = F.when(is_stacked, F.col("constant")).otherwise(0.0)
-
-        def scaled(ensemble: Column, index: Column) -> Column:
-            share = shares[index + 1]
-            needed = F.filter(ensemble, lambda _: share != 0)
-            return F.transform(needed, lambda tree: tree.withField("leaf", F.transform(tree.leaf, lambda x: x * share)))
+        def final(fits: DataFrame, *columns: str) -> DataFrame:
+            return fits.where(f"fold = {NO_FOLD}").selectExpr("sample_id", *columns)
 
+        is_stacked = f"model_id = '{STACKED.model_id}'"
+        alone = array_of(f"double(model_id = '{model.model_id}')" for model in self.candidates)
+        scaled_tree = """named_struct(
+            'predictor', tree.predictor, 'threshold', tree.threshold, 'gain', tree.gain,
+            'leaf', transform(tree.leaf, value -> value * shares[i + 1]))"""
         return (
-            leaderboard.where(F.col("model_rank") == 1)
-            .join(final(self.tree_fits, "ensembles"), "sample_id")
+            leaderboard.where("model_rank = 1")
+            .join(final(self.blends, "intercept", "weights"), "sample_id")
+            .selectExpr(
+                "sample_id",
+                "model_id",
+                f"IF({is_stacked}, intercept, 0) AS constant",
+                f"IF({is_stacked}, weights, {alone}) AS shares",
+            )
             .join(final(self.linear_fits, "mean_avg", "intercept", "weights"), "sample_id")
-            .join(blends, "sample_id")
-            .select(
+            .join(final(self.tree_fits, "ensembles"), "sample_id")
+            .selectExpr(
                 "sample_id",
                 "model_id",
                 "mean_avg",
-                (constant + shares[0] * F.col("intercept")).alias("intercept"),
-                F.transform("weights", lambda weight: weight * shares[0]).alias("weights"),
-                F.flatten(F.transform("ensembles", scaled)).alias("trees"),
+                "constant + shares[0] * intercept AS intercept",
+                "transform(weights, weight -> weight * shares[0]) AS weights",
+                f"""flatten(transform(ensembles, (trees, i) ->
+                    transform(filter(trees, tree -> shares[i + 1] != 0), tree -> {scaled_tree}))) AS trees""",
             )
         )
 
 
-def search_models(training: DataFrame, settings: Settings = DEFAULTS) -> Search:
-    """Fit every candidate within the limits to every sample, on the same five folds and once more on all rows."""
+def search_models(training: DataFrame, settings: Settings = DEFAULTS, refit: bool = True) -> Search:
+    """Fit every candidate within the limits to every sample, on the same five folds.
+
+    With ``refit`` they are also fitted on all rows, which :meth:`Search.leaders` needs and a leaderboard does not.
+    """
     candidates = CANDIDATES[: settings.max_models]
     model_ids = [model.model_id for model in candidates]
-    folds = [*FOLDS, NO_FOLD]
+    folds = [*FOLDS, NO_FOLD] if refit else FOLDS
     examples = materialize(training_examples(training, settings.seed))
 
     linear_fits = lookup_table(least_squares(examples, PREDICTORS, folds))
     fit = partial(_fit_tree_candidates, candidates[1:], settings.max_runtime_secs / len(folds), settings.seed)
-    columns = f"ensembles array<{TREES}>, held_out array<struct<cell: int, values: array<double>>>"
+    columns = f"n_fitted int, held_out array<struct<cell: int, estimates: array<double>>>, ensembles array<{TREES}>"
     tree_fits = materialize(fit_each(examples, folds, fit, columns))
 
     # A candidate counts for a sample only if there was time for it in all of that sample's fits.
-    n_finished = F.min(F.size("ensembles")).over(Window.partitionBy("sample_id")).alias("n_finished")
-    held_out = tree_fits.select("sample_id", "fold", n_finished, "held_out")
-    values = [linear_value(PREDICTORS).alias(LINEAR.model_id)] + [
-        F.when(F.col("n_finished") > index, F.get("values", index)).alias(model_id)
-        for index, model_id in enumerate(model_ids[1:])
-    ]
+    held_out = tree_fits.selectExpr("*", "min(n_fitted) OVER (PARTITION BY sample_id) AS n_finished")
+    cells = held_out.selectExpr("sample_id", "fold", "n_finished", "inline(held_out)")
+    values = [f"{linear_value(PREDICTORS)} AS {LINEAR.model_id}"]
+    values += [f"IF(n_finished > {i}, estimates[{i}], NULL) AS {model_id}" for i, model_id in enumerate(model_ids[1:])]
     base = materialize(
-        examples.join(linear_fits, ["sample_id", "fold"])
-        .join(held_out.select("sample_id", "fold", "n_finished", F.inline("held_out")), ["sample_id", "fold", "cell"])
-        .select(*SAMPLE_SITE, "avg", "fold", "n_finished", *values)
+        examples.join(cells, ["sample_id", "fold", "cell"])
+        .join(linear_fits, ["sample_id", "fold"])
+        .selectExpr(*SAMPLE_SITE, "avg", "fold", "n_finished", *values)
     )
 
     blends = lookup_table(least_squares(base, model_ids, folds))
-    stacked = F.when(F.col("n_finished") > 0, linear_value(model_ids)).alias(STACKED.model_id)
-    out_of_fold = base.join(blends, ["sample_id", "fold"]).select(*SAMPLE_SITE, "avg", "fold", *model_ids, stacked)
+    stacked = f"IF(n_finished > 0, {linear_value(model_ids)}, NULL) AS {STACKED.model_id}"
+    out_of_fold = base.join(blends, ["sample_id", "fold"]).selectExpr(*SAMPLE_SITE, "avg", "fold", *model_ids, stacked)
     return Search(candidates, out_of_fold, linear_fits, tree_fits, blends)
 
 
 def _fit_tree_candidates(
     candidates: Sequence[Candidate], seconds: float, seed: int, sample: SampleCells, fold: int
 ) -> dict:
-    """Fit candidates in turn while there is time, and evaluate them on the cells of the left-out fold."""
+    """Fit candidates in turn while there is time. Keep their values on the left-out fold, or else their trees."""
     deadline, ensembles = time.monotonic() + seconds, []
     for family, depth in candidates:
         if time.monotonic() >= deadline:
@@ -171,6 +165,8 @@ def _fit_tree_candidates(
             valid = sample.validation_fold(fold)
             ensembles.append(trees.boost(sample.without(fold, valid), sample.only(valid), depth)[0])
 
+    if fold == NO_FOLD:
+        return {"n_fitted": len(ensembles), "ensembles": list(map(as_rows, ensembles))}
     cells = sample.ids_in(fold)
     values = np.reshape([trees.predict(each, cell_bins(cells)) for each in ensembles], (len(ensembles), len(cells)))
-    return {"ensembles": list(map(as_rows, ensembles)), "held_out": list(zip(cells.tolist(), values.T.tolist()))}
+    return {"n_fitted": len(ensembles), "held_out": list(zip(cells.tolist(), values.T.tolist()))}

@@ -83,7 +83,7 @@ def grow(
 
 
 def forest(train: Cells, depth: int, seed: int) -> list[Tree]:
-    """A random forest. Each tree redraws the number of rows in every cell, and its leaves hold its share of the mean."""
+    """A random forest. Each tree redraws every cell's number of rows; its leaves hold its share of the mean."""
     random, trees = np.random.default_rng(seed), []
     for _ in range(FOREST_TREES):
         drawn = random.poisson(train.rows).astype(float)

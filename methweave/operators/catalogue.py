@@ -1,32 +1,27 @@
 """Decide which sites of the catalogue may be reported and may serve as neighbours."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from methweave.functions import exprs
 from methweave.functions.genome import SEX_CHROMOSOMES, SITE
 from methweave.operators.intervals import sites_in_regions
 
 
 def classify_positions(catalogue: DataFrame, blacklist: DataFrame | None = None) -> DataFrame:
-    """One row per position of either table, with its ``end_pos`` and why it might be left out.
+    """One row per position of either table: its ``end_pos``, and whether it is ``blacklisted`` and ``eligible``.
 
     ``end_pos`` is null where the catalogue lacks the position. A single aggregation removes the repeats of both
     tables and matches them up.
     """
-    positions = catalogue.select(*SITE, "end_pos", F.lit(False).alias("blacklisted"))
+    positions = catalogue.selectExpr(*SITE, "end_pos", "false AS listed")
     if blacklist is not None:
-        listed = blacklist.select(*SITE, F.lit(True).alias("blacklisted"))
-        positions = positions.unionByName(listed, allowMissingColumns=True)
-    return positions.groupBy(SITE).agg(
-        F.max("end_pos").alias("end_pos"),
-        F.bool_or("blacklisted").alias("blacklisted"),
-        F.bool_or(F.col("blacklisted") | F.col("chr").isin(*SEX_CHROMOSOMES)).alias("excluded"),
+        positions = positions.union(blacklist.selectExpr(*SITE, "NULL", "true"))
+    figures = exprs(
+        "max(end_pos) AS end_pos",
+        "bool_or(listed) AS blacklisted",
+        f"max(end_pos) IS NOT NULL AND NOT bool_or(listed OR chr IN {SEX_CHROMOSOMES}) AS eligible",
     )
-
-
-def is_eligible() -> Column:
-    """Whether a row of :func:`classify_positions` is an eligible site."""
-    return F.col("end_pos").isNotNull() & ~F.col("excluded")
+    return positions.groupBy(SITE).agg(*figures)
 
 
 def eligible_sites(
@@ -35,5 +30,6 @@ def eligible_sites(
     """The distinct catalogue sites outside the sex chromosomes, the blacklisted positions and the given intervals."""
     if excluded_regions is not None:
         covered = sites_in_regions(catalogue, excluded_regions)
-        blacklist = covered if blacklist is None else covered.unionByName(blacklist.select(SITE))
-    return classify_positions(catalogue, blacklist).where(is_eligible()).select(*SITE, "end_pos")
+        blacklist = covered if blacklist is None else covered.union(blacklist.selectExpr(*SITE))
+    positions = classify_positions(catalogue, blacklist)
+    return positions.where("eligible AND chr IS NOT NULL AND start_pos IS NOT NULL").selectExpr(*SITE, "end_pos")

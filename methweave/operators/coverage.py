@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
-from methweave.functions.genome import SAMPLE_SITE, bare_chr
+from methweave.functions import exprs
+from methweave.functions.genome import BARE_CHR, SAMPLE_SITE
 from methweave.functions.stats import nearest_index
 from methweave.operators.strands import distinct_calls, merge_strands
 from methweave.settings import DEFAULTS, Settings
@@ -15,21 +15,22 @@ OBSERVED_COLUMNS = [*SAMPLE_SITE, "strand", "total_coverage", "avg"]
 
 
 def coverage_counts(sites: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFrame:
-    """The number of sites, ``n_sites``, at each ``total_coverage``.
+    """The number of sites, ``n_sites``, at each non-null ``total_coverage``.
 
     It takes about k * k / 2 reads to make k different coverages, so this stays small for any sample. Everything
     that needs coverage in order works on these counts, never on the sites.
     """
-    covered = sites.where(F.col("total_coverage").isNotNull())
-    return covered.groupBy(*by, "total_coverage").agg(F.count("*").alias("n_sites"))
+    return sites.groupBy(*by, "total_coverage").agg(*exprs("count(total_coverage) AS n_sites")).where("n_sites > 0")
 
 
 def cumulative_coverage(counts: DataFrame, by: Sequence[str] = ("sample_id",)) -> DataFrame:
     """Add to coverage counts ``n_at_least``, the sites with that coverage or more, and ``n_all``."""
-    deepest_first = Window.partitionBy(*by).orderBy(F.desc("total_coverage"))
-    everything = deepest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_sites = F.sum("n_sites")
-    return counts.withColumns({"n_at_least": n_sites.over(deepest_first), "n_all": n_sites.over(everything)})
+    deepest_first = f"PARTITION BY {', '.join(by)} ORDER BY total_coverage DESC"
+    return counts.selectExpr(
+        "*",
+        f"sum(n_sites) OVER ({deepest_first}) AS n_at_least",
+        f"sum(n_sites) OVER ({deepest_first} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_all",
+    )
 
 
 def coverage_summary(counts: DataFrame, settings: Settings = DEFAULTS, by: Sequence[str] = ("sample_id",)) -> DataFrame:
@@ -38,30 +39,22 @@ def coverage_summary(counts: DataFrame, settings: Settings = DEFAULTS, by: Seque
     ``n_low`` sites are below the minimum and ``n_capped`` at or above the cap; in a shallow sample a site can be
     both. ``n_observed`` are neither.
     """
-    coverage, n_sites, n_all = F.col("total_coverage"), F.col("n_sites"), F.col("n_all")
-    capped = n_all - F.col("n_at_least") + n_sites > nearest_index(n_all, settings.coverage_quantile)
-    low = coverage < settings.min_coverage
-
-    def sites_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, n_sites).otherwise(0))
-
-    return (
-        cumulative_coverage(counts, by)
-        .groupBy(*by)
-        .agg(
-            F.sum(n_sites).alias("n_sites"),
-            (F.sum(coverage * n_sites) / F.sum(n_sites)).alias("mean_coverage"),
-            F.min(F.when(capped, coverage)).alias("cap"),
-            sites_where(low).alias("n_low"),
-            sites_where(capped).alias("n_capped"),
-            sites_where(~low & ~capped).alias("n_observed"),
-        )
+    capped = f"n_all - n_at_least + n_sites > {nearest_index('n_all', settings.coverage_quantile)}"
+    low = f"total_coverage < {settings.min_coverage}"
+    figures = exprs(
+        "sum(n_sites) AS n_sites",
+        "sum(total_coverage * n_sites) / sum(n_sites) AS mean_coverage",
+        f"min(IF({capped}, total_coverage, NULL)) AS cap",
+        f"sum(IF({low}, n_sites, 0)) AS n_low",
+        f"sum(IF({capped}, n_sites, 0)) AS n_capped",
+        f"sum(IF({low} OR {capped}, 0, n_sites)) AS n_observed",
     )
+    return cumulative_coverage(counts, by).groupBy(*by).agg(*figures)
 
 
-def passes_coverage(coverage: Column, cap: Column, settings: Settings) -> Column:
+def passes_coverage(coverage: str, cap: str, settings: Settings) -> str:
     """Whether a coverage reaches the minimum and stays strictly below the cap."""
-    return (coverage >= settings.min_coverage) & (coverage < cap)
+    return f"({coverage} >= {settings.min_coverage} AND {coverage} < {cap})"
 
 
 def observed_sites(cohort: Cohort, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,21 +64,17 @@ def observed_sites(cohort: Cohort, settings: Settings = DEFAULTS) -> DataFrame:
     calls keep their own position, and the deepest passing call stands for a position that has several.
     """
     sites = merge_strands(cohort.calls) if settings.merge_strands else _calls_as_sites(cohort.calls)
-    caps = coverage_summary(coverage_counts(sites), settings).select("sample_id", "cap")
-    passes = passes_coverage(F.col("total_coverage"), F.col("cap"), settings)
-    passing = sites.join(cohort.lookup(caps), "sample_id").where(passes)
-    return (passing if settings.merge_strands else _deepest_calls(passing)).select(OBSERVED_COLUMNS)
+    caps = coverage_summary(coverage_counts(sites), settings)
+    passing = sites.join(cohort.lookup(caps), "sample_id").where(passes_coverage("total_coverage", "cap", settings))
+    return (passing if settings.merge_strands else _deepest_calls(passing)).selectExpr(*OBSERVED_COLUMNS)
 
 
 def _calls_as_sites(calls: DataFrame) -> DataFrame:
-    return distinct_calls(calls).withColumns(
-        {"chr": bare_chr(), "total_coverage": F.col("coverage"), "avg": F.col("percent_methylated")}
-    )
+    values = "coverage AS total_coverage", "percent_methylated AS avg"
+    return distinct_calls(calls).selectExpr("sample_id", f"{BARE_CHR} AS chr", "start_pos", "strand", *values)
 
 
 def _deepest_calls(calls: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy(SAMPLE_SITE).orderBy(
-        F.desc("total_coverage"), F.desc("avg"), F.asc_nulls_last("strand")
-    )
-    ranked = calls.where(F.col("avg").isNotNull()).withColumn("choice", F.row_number().over(best_first))
-    return ranked.where(F.col("choice") == 1)
+    best_first = "PARTITION BY sample_id, chr, start_pos ORDER BY total_coverage DESC, avg DESC, strand NULLS LAST"
+    ranked = calls.where("avg IS NOT NULL").selectExpr("*", f"row_number() OVER ({best_first}) AS choice")
+    return ranked.where("choice = 1")

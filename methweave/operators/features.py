@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methweave.functions import exprs
 from methweave.functions.methylation import FAR_BIN, distance_bin, within_reach
 from methweave.functions.stats import pearson
 from methweave.operators.neighbours import leave_one_out
@@ -21,8 +22,8 @@ def with_error_limit(errors: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
     A site that its neighbours predict that badly is more likely a variant or an artefact than something to learn.
     """
-    limits = exact_quantile(errors, "error", settings.error_quantile).withColumnRenamed("quantile", "error_limit")
-    return errors.join(limits, "sample_id").withColumn("kept", F.col("error") < F.col("error_limit"))
+    limited = errors.join(exact_quantile(errors, "error", settings.error_quantile), "sample_id")
+    return limited.selectExpr("* EXCEPT (quantile)", "quantile AS error_limit", "error < quantile AS kept")
 
 
 def trim_outliers(errors: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,23 +36,19 @@ def correlation_profile(pairs: DataFrame, by: Sequence[str] = ("sample_id",)) ->
 
     Sites beyond the last bin count as unrelated. Bins whose correlation is undefined are left out.
     """
-    dist_bin = distance_bin(F.col("f_dist")).alias("dist_bin")
-    return (
-        pairs.groupBy(*by, dist_bin)
-        .agg(F.count("*").alias("n_pairs"), pearson("avg", "f_meth").alias("corr"))
-        .withColumn("corr", F.when(F.col("dist_bin") == FAR_BIN, 0.0).otherwise(F.col("corr")))
-        .where(F.col("corr").isNotNull())
-    )
+    corr = f"IF(dist_bin = {FAR_BIN}, 0, {pearson('avg', 'f_meth')}) AS corr"
+    binned = pairs.selectExpr("*", f"{distance_bin('f_dist')} AS dist_bin")
+    return binned.groupBy(*by, "dist_bin").agg(*exprs("count(*) AS n_pairs", corr)).where("corr IS NOT NULL")
 
 
 def with_predictors(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the :data:`PREDICTORS` to rows with neighbours. A distance that the profile lacks has a null correlation."""
     for side in "bf":
-        lookup = profile.select("sample_id", "dist_bin", F.col("corr").alias(f"{side}_corr"))
-        binned = rows.withColumn("dist_bin", distance_bin(F.col(f"{side}_dist")))
-        rows = binned.join(lookup, ["sample_id", "dist_bin"], "left")
-    logarithms = {f"lg_{name}": F.log1p(name) for name in ("b_dist", "f_dist", "b_meth", "f_meth")}
-    return rows.withColumns(logarithms).drop("dist_bin")
+        lookup = profile.selectExpr(f"sample_id AS {side}_sample", f"dist_bin AS {side}_bin", f"corr AS {side}_corr")
+        same_bin = f"{side}_sample = sample_id AND {side}_bin = {distance_bin(f'{side}_dist')}"
+        rows = rows.join(lookup, F.expr(same_bin), "left")
+    logarithms = [f"log1p({name}) AS lg_{name}" for name in ("b_dist", "f_dist", "b_meth", "f_meth")]
+    return rows.selectExpr("* EXCEPT (b_sample, b_bin, f_sample, f_bin)", *logarithms)
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,12 @@
 """From a cohort's calls to its interpolated sites, as one lazy plan for all samples."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
 from methweave.functions.genome import SAMPLE_SITE, SITE, tile_of
-from methweave.functions.methylation import IMPUTED_LABEL, interpolated
+from methweave.functions.methylation import IMPUTED_LABEL, INTERPOLATED
 from methweave.operators.coverage import observed_sites
-from methweave.operators.neighbours import align_to_catalogue, link_sites
+from methweave.operators.neighbours import align_to_catalogue, is_short, link_sites
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
 
 
@@ -17,8 +16,11 @@ def usable_sites(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS
 
 
 def link_cohort(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS, reach: int = NO_LIMIT) -> DataFrame:
-    """Link every sample's usable sites to their neighbours, across all tiles of the catalogue."""
-    tiles = cohort.for_each_sample(sites.select("chr", tile_of().alias("tile")).distinct())
+    """Link every sample's usable sites to their neighbours within ``reach``, ready to be aligned under ``settings``."""
+    tiles = None
+    if not is_short(2 * settings.max_distance):
+        # A gap within the distance limit may then span tiles in which a sample has no site at all.
+        tiles = cohort.for_each_sample(sites.selectExpr("chr", f"{tile_of()} AS tile").distinct())
     return link_sites(usable_sites(cohort, sites, settings).drop("total_coverage"), reach, tiles=tiles)
 
 
@@ -28,23 +30,22 @@ def align_cohort(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS
     return align_to_catalogue(linked, sites, settings.max_distance)
 
 
-def fill_gaps(aligned: DataFrame, estimate: Column) -> DataFrame:
-    """Result rows: ``avg`` where it was observed, else ``estimate``.
+def fill_gaps(aligned: DataFrame, estimate: str) -> DataFrame:
+    """Result rows: ``avg`` where it was observed, else the expression ``estimate``.
 
     ``sample`` is the provenance label of the written files. A sample may itself be named like that label, so code
     should rely on ``is_imputed``.
     """
-    missing = F.col("avg").isNull()
-    return aligned.select(
+    return aligned.selectExpr(
         *SAMPLE_SITE,
         "end_pos",
         "strand",
-        F.when(missing, IMPUTED_LABEL).otherwise(F.col("sample_id")).alias("sample"),
-        F.coalesce("avg", estimate).alias("avg"),
-        missing.alias("is_imputed"),
+        f"IF(avg IS NULL, '{IMPUTED_LABEL}', sample_id) AS sample",
+        f"coalesce(avg, {estimate}) AS avg",
+        "avg IS NULL AS is_imputed",
     )
 
 
 def interpolate_cohort(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sample's observed sites, and its missing sites within reach filled by linear interpolation."""
-    return fill_gaps(align_cohort(cohort, sites, settings), interpolated())
+    return fill_gaps(align_cohort(cohort, sites, settings), INTERPOLATED)

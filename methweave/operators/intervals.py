@@ -7,85 +7,70 @@ interval makes a handful of rows however long it is, and its long runs read sums
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methweave.functions import array_of, exprs
 from methweave.functions.genome import SITE
 
 # Cell widths as powers of two, each with the width of its parent. The last parent is the whole chromosome.
 _CHROMOSOME_BITS = 63
 _LEVELS = ((0, 10), (10, 15), (15, 20), (20, 27), (27, _CHROMOSOME_BITS))
-_PARENT = ["chr", "level", "parent"]
+
+_CELL_IN_RUN = "chr = run_chr AND level = run_level AND parent = run_parent AND cell >= run_start AND cell < run_end"
 
 
 def sites_in_regions(sites: DataFrame, regions: DataFrame) -> DataFrame:
     """``chr`` and ``start_pos`` of the sites that lie in any of the regions. A site may be listed more than once."""
-    cells = sites.select(*SITE, F.inline(_cells(_LEVELS))).alias("site")
-    runs = _runs(regions, []).distinct().alias("run")
-    same_parent = [F.col(f"site.{name}") == F.col(f"run.{name}") for name in _PARENT]
-    return cells.join(runs, [*same_parent, _in_run()], "left_semi").select(SITE)
+    cells = sites.selectExpr(*SITE, _cells(_LEVELS))
+    return cells.join(_runs(regions, []).distinct(), F.expr(_CELL_IN_RUN), "left_semi").selectExpr(*SITE)
 
 
 def sum_by_region(
     rows: DataFrame, regions: DataFrame, by: Sequence[str], region_columns: Sequence[str], measures: Sequence[str]
 ) -> DataFrame:
-    """Sum the ``measures`` of the positioned ``rows`` in each region, separately for each value of ``by``."""
-    sums = [F.sum(name).alias(name) for name in measures]
+    """Sum the ``measures`` of the positioned ``rows`` in each region, separately for each value of ``by``.
+
+    ``rows`` is read twice, so materialize it first.
+    """
+    sums = exprs(*[f"sum({name}) AS {name}" for name in measures])
 
     def in_cells(source: DataFrame, levels: Sequence[tuple[int, int]]) -> DataFrame:
-        return source.select(*by, "chr", F.inline(_cells(levels)), *measures)
+        return source.selectExpr(*by, "chr", _cells(levels), *measures)
 
-    narrow = in_cells(rows, _LEVELS[1:2]).groupBy(*by, "chr", F.col("cell").alias("start_pos")).agg(*sums)
-    wide = in_cells(narrow, _LEVELS[1:]).groupBy(*by, *_PARENT, "cell").agg(*sums)
+    narrow = in_cells(rows, _LEVELS[1:2]).groupBy(*by, "chr", F.expr("cell AS start_pos")).agg(*sums)
+    wide = in_cells(narrow, _LEVELS[1:]).groupBy(*by, "chr", "level", "parent", "cell").agg(*sums)
     cells = in_cells(rows, _LEVELS[:1]).unionByName(wide)
-    return cells.join(_runs(regions, region_columns), _PARENT).where(_in_run()).groupBy(*by, *region_columns).agg(*sums)
-
-
-def _round_down(position: Column, bits: int) -> Column:
-    return F.shiftleft(F.shiftright(position, bits), bits)
+    return cells.join(_runs(regions, region_columns), F.expr(_CELL_IN_RUN)).groupBy(*by, *region_columns).agg(*sums)
 
 
-def _round_up(position: Column, bits: int) -> Column:
-    return -_round_down(-position, bits)
+def _round_down(position: str, bits: int) -> str:
+    return f"shiftleft(shiftright({position}, {bits}), {bits})"
 
 
-def _in_run() -> Column:
-    return (F.col("cell") >= F.col("run_start")) & (F.col("cell") < F.col("run_end"))
+def _round_up(position: str, bits: int) -> str:
+    return "-" + _round_down(f"-{position}", bits)
 
 
-def _cells(levels: Sequence[tuple[int, int]]) -> Column:
-    """The cell that holds ``start_pos`` at each level, given by its first base."""
-    position = F.col("start_pos")
-    return F.array(
-        *[
-            F.struct(
-                F.lit(bits).alias("level"),
-                F.shiftright(position, parent_bits).alias("parent"),
-                _round_down(position, bits).alias("cell"),
-            )
-            for bits, parent_bits in levels
-        ]
-    )
+def _cells(levels: Sequence[tuple[int, int]]) -> str:
+    """Generator: the cell that holds ``start_pos`` at each level, given by its first base."""
+    cells = [
+        f"struct({bits}, shiftright(start_pos, {parent_bits}), {_round_down('start_pos', bits)})"
+        for bits, parent_bits in levels
+    ]
+    return f"inline({array_of(cells)}) AS (level, parent, cell)"
 
 
 def _runs(regions: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Cut each region into disjoint runs of whole cells. Empty and reversed regions have none."""
-    start, end = F.col("start_pos"), F.col("end_pos")
     runs = []
     for bits, parent_bits in _LEVELS:
-        first, last = _round_up(start, bits), _round_down(end, bits)
+        first, last = _round_up("start_pos", bits), _round_down("end_pos", bits)
         if parent_bits == _CHROMOSOME_BITS:
             bounds = [(first, last)]
         else:
-            first_parent, last_parent = _round_up(start, parent_bits), _round_down(end, parent_bits)
-            bounds = [(first, F.least(last, first_parent)), (F.greatest(first_parent, last_parent), last)]
-        runs += [
-            F.struct(
-                F.lit(bits).alias("level"),
-                F.shiftright(run_start, parent_bits).alias("parent"),
-                run_start.alias("run_start"),
-                run_end.alias("run_end"),
-            )
-            for run_start, run_end in bounds
-        ]
-    return regions.select(*keep, "chr", F.inline(F.array(*runs))).where(F.col("run_start") < F.col("run_end"))
+            first_parent, last_parent = _round_up("start_pos", parent_bits), _round_down("end_pos", parent_bits)
+            bounds = [(first, f"least({last}, {first_parent})"), (f"greatest({first_parent}, {last_parent})", last)]
+        runs += [f"struct({bits}, shiftright({start}, {parent_bits}), {start}, {end})" for start, end in bounds]
+    cut = f"inline({array_of(runs)}) AS (run_level, run_parent, run_start, run_end)"
+    return regions.selectExpr(*keep, "chr AS run_chr", cut).where("run_start < run_end")

@@ -8,9 +8,10 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methweave.functions import double, exprs
 from methweave.functions.genome import SITE
 from methweave.functions.stats import TOLERANCE, denoised
 from methweave.workspace import arrow_schema, materialize
@@ -23,13 +24,12 @@ _MOMENTS = (
 )
 
 
-def site_matrix(rows: DataFrame, width: int, *aggregates: Column) -> DataFrame:
+def site_matrix(rows: DataFrame, width: int, *aggregates: str) -> DataFrame:
     """One row per site with ``avgs``: the ``avg`` of its row in each ``slot`` below ``width``, or null."""
-    sites = rows.groupBy(SITE).agg(*aggregates, F.collect_list(F.struct("slot", "avg")).alias("filled"))
-    empty_slots = F.array_except(F.sequence(F.lit(0), F.lit(width - 1)), F.col("filled.slot"))
-    no_value = F.lit(None).cast("double").alias("avg")
-    blanks = F.transform(empty_slots, lambda slot: F.struct(slot.alias("slot"), no_value))
-    return sites.withColumn("avgs", F.sort_array(F.concat("filled", blanks))["avg"]).drop("filled")
+    sites = rows.groupBy(SITE).agg(*exprs(*aggregates, "collect_list(struct(slot, avg)) AS filled"))
+    empty_slots = f"array_except(sequence(0, {width - 1}), filled.slot)"
+    blanks = f"transform({empty_slots}, slot -> named_struct('slot', slot, 'avg', double(NULL)))"
+    return sites.selectExpr("* EXCEPT (filled)", f"sort_array(concat(filled, {blanks})).avg AS avgs")
 
 
 def compare_columns(matrix: DataFrame, partners: Mapping[int, Sequence[int]]) -> DataFrame:
@@ -49,21 +49,18 @@ def compare_columns(matrix: DataFrame, partners: Mapping[int, Sequence[int]]) ->
     batches = materialize(matrix.select("avgs").mapInArrow(reduce_batches, _MOMENTS))
 
     # A batch's moments are taken about its own means, which keeps them precise. Here they move to the common means.
-    n = F.col("n")
-    means = [(F.sum(n * F.col(f"mean_{side}")) / F.sum(n)).alias(f"centre_{side}") for side in "ab"]
-    shift_a, shift_b = (F.col(f"mean_{side}") - F.col(f"centre_{side}") for side in "ab")
-    products = F.sum(F.col("products") + n * shift_a * shift_b)
-    squares = F.sum(F.col("squares_a") + n * shift_a * shift_a) * F.sum(F.col("squares_b") + n * shift_b * shift_b)
-    both_vary = F.least(*[F.max(f"high_{side}") - F.min(f"low_{side}") for side in "ab"]) >= TOLERANCE
-    return (
-        batches.join(batches.groupBy(_PAIR).agg(*means), _PAIR)
-        .groupBy(_PAIR)
-        .agg(
-            F.sum(n).alias("n_sites"),
-            (F.sum("distance") / F.sum(n)).alias("mean_abs_diff"),
-            F.when(both_vary, denoised(F.try_divide(products, F.sqrt(squares)))).alias("corr"),
-        )
+    centres = batches.groupBy(_PAIR).agg(*exprs("sum(n * mean_a) / sum(n) AS a", "sum(n * mean_b) / sum(n) AS b"))
+    corr = denoised(
+        """try_divide(
+            sum(products + n * (mean_a - a) * (mean_b - b)),
+            sqrt(sum(squares_a + n * pow(mean_a - a, 2)) * sum(squares_b + n * pow(mean_b - b, 2))))"""
     )
+    figures = exprs(
+        "sum(n) AS n_sites",
+        "sum(distance) / sum(n) AS mean_abs_diff",
+        f"IF(least(max(high_a) - min(low_a), max(high_b) - min(low_b)) >= {double(TOLERANCE)}, {corr}, NULL) AS corr",
+    )
+    return batches.join(centres, _PAIR).groupBy(_PAIR).agg(*figures)
 
 
 def centred_gram_matrix(matrix: DataFrame, width: int) -> np.ndarray:

@@ -9,38 +9,38 @@ its own sites could have as neighbours, so the result is exactly that of one win
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methweave.functions.genome import TILE_BASES, TILE_BITS, tile_of
-from methweave.functions.methylation import interpolated, within_reach
-
-# The longest reach for which tiles borrow margins.
-SHORT_REACH = TILE_BASES
+from methweave.functions import exprs
+from methweave.functions.genome import TILE_BASES, tile_of
+from methweave.functions.methylation import INTERPOLATED, within_reach
 
 # Gaps are matched to catalogue sites in buckets of 2 ** _BUCKET_BITS bases.
 _BUCKET_BITS = 9
 
+_OBSERVED_AT = "IF(avg IS NULL, NULL, start_pos)"
+_DISTANCES = ("start_pos - b_start AS b_dist", "f_start - start_pos AS f_dist")
 
-def along_tile(by: Sequence[str] = ("sample_id",)) -> WindowSpec:
-    """The rows of one tile, own and borrowed, in genome order."""
-    return Window.partitionBy(*by, "chr", "tile").orderBy("start_pos")
 
+def is_short(reach: int) -> bool:
+    """Whether a reach is limited, and to so few bases that tiles can borrow margins of that width."""
+    return 0 < reach <= TILE_BASES
 
-def previous_non_null(column: str) -> Column:
-    """Window function: the nearest non-null value in an earlier row."""
-    return F.expr(f"lag({column}) IGNORE NULLS")
 
+def along_tile(by: Sequence[str] = ("sample_id",)) -> str:
+    """Window: the rows of one tile, own and borrowed, in genome order.
 
-def next_non_null(column: str) -> Column:
-    """Window function: the nearest non-null value in a later row. Unlike a frame that is open ahead, it is linear."""
-    return F.expr(f"lead({column}) IGNORE NULLS")
+    The leading hash changes no partition. It lets the sort tell tiles apart without comparing their names.
+    """
+    tile = ", ".join([*by, "chr", "tile"])
+    return f"(PARTITION BY xxhash64({tile}), {tile} ORDER BY start_pos)"
 
 
 def with_margins(rows: DataFrame, reach: int) -> DataFrame:
     """Add ``tile``, repeating each row for every tile that lies within ``reach`` bases of it."""
-    position = F.col("start_pos")
-    return rows.withColumn("tile", F.explode(F.sequence(tile_of(position - reach), tile_of(position + reach))))
+    first, last = tile_of(f"start_pos - {reach}"), tile_of(f"start_pos + {reach}")
+    return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS tile")
 
 
 def link_sites(
@@ -54,33 +54,30 @@ def link_sites(
         rows: At most one row per ``by``, ``chr`` and ``start_pos``. Rows with a null ``avg`` are not observed.
         reach: Neighbours farther away than this may be reported as absent. 0 or less finds them at any distance.
         by: The columns that tell one series of sites from another.
-        tiles: ``by``, ``chr`` and ``tile`` of tiles that should be linked even if they have no rows of their own.
+        tiles: ``by``, ``chr`` and ``tile`` of tiles to link even if they are far from any row. Only a reach that is
+            not short needs them, and only for aligning to the catalogue.
     """
-    tiled = with_margins(rows, reach) if 0 < reach <= SHORT_REACH else _with_nearest_outside(rows, by, tiles)
-    window = along_tile(by)
-    return (
-        tiled.withColumn("observed_at", _observed_at())
-        .withColumns(
-            {
-                "b_start": previous_non_null("observed_at").over(window),
-                "b_meth": previous_non_null("avg").over(window),
-                "f_start": next_non_null("observed_at").over(window),
-                "f_meth": next_non_null("avg").over(window),
-            }
-        )
-        .drop("observed_at")
+    tiled = with_margins(rows, reach) if is_short(reach) else _with_nearest_outside(rows, by, tiles)
+    # Unlike a frame that is open towards the end, looking ahead with lead takes linear time.
+    nearest = f"IGNORE NULLS OVER {along_tile(by)}"
+    return tiled.selectExpr(
+        "*",
+        f"lag({_OBSERVED_AT}) {nearest} AS b_start",
+        f"lag(avg) {nearest} AS b_meth",
+        f"lead({_OBSERVED_AT}) {nearest} AS f_start",
+        f"lead(avg) {nearest} AS f_meth",
     )
 
 
 def own_sites(linked: DataFrame) -> DataFrame:
     """Each linked row once, with the distances ``b_dist`` and ``f_dist`` to its neighbours."""
-    return _with_distances(linked.where(F.col("tile") == tile_of()))
+    return linked.where(f"tile = {tile_of()}").selectExpr("*", *_DISTANCES)
 
 
 def leave_one_out(linked: DataFrame) -> DataFrame:
     """Predict each observed site from its neighbours: ``fast_res`` is the interpolated value, ``error`` its miss."""
-    observed = own_sites(linked).where(F.col("avg").isNotNull())
-    return observed.withColumns({"fast_res": interpolated(), "error": F.abs(interpolated() - F.col("avg"))})
+    observed = own_sites(linked).where("avg IS NOT NULL")
+    return observed.selectExpr("*", f"{INTERPOLATED} AS fast_res", f"abs({INTERPOLATED} - avg) AS error")
 
 
 def align_to_catalogue(
@@ -98,61 +95,51 @@ def align_to_catalogue(
         max_distance: 0 or less keeps every site of every linked tile.
         by: The columns that tell one series of sites from another.
     """
-    anchor, following = F.col("start_pos"), F.col("f_start")
-    tile_start = F.shiftleft("tile", TILE_BITS)
-    claim_end = following - 1
+    claim_end = "f_start - 1"
     if max_distance > 0:
-        claim_end = F.when(following - anchor <= 2 * max_distance, claim_end).otherwise(anchor)
-    first, last = F.greatest(anchor, tile_start), F.least(claim_end, tile_start + (TILE_BASES - 1))
-    stretches = linked.where(first <= last).select(
+        claim_end = f"IF(f_start - start_pos <= {2 * max_distance}, {claim_end}, start_pos)"
+    first, last = f"greatest(start_pos, tile * {TILE_BASES})", f"least({claim_end}, (tile + 1) * {TILE_BASES} - 1)"
+    stretches = linked.where(f"{first} <= {last}").selectExpr(
         *by,
-        "chr",
-        F.explode(F.sequence(F.shiftright(first, _BUCKET_BITS), F.shiftright(last, _BUCKET_BITS))).alias("bucket"),
-        first.alias("first"),
-        last.alias("last"),
-        anchor.alias("anchor"),
+        "chr AS on_chr",
+        "start_pos AS anchor",
+        f"{first} AS first_pos",
+        f"{last} AS last_pos",
+        f"explode(sequence({_bucket(first)}, {_bucket(last)})) AS bucket",
         *["strand", "avg", "b_start", "b_meth", "f_start", "f_meth"],
     )
-    observed = F.col("start_pos") == F.col("anchor")
-    aligned = (
-        stretches.join(sites.withColumn("bucket", F.shiftright("start_pos", _BUCKET_BITS)), ["chr", "bucket"])
-        .where(F.col("start_pos").between(F.col("first"), F.col("last")))
-        .select(
-            *by,
-            *["chr", "start_pos", "end_pos"],
-            F.when(observed, F.col("strand")).alias("strand"),
-            F.when(observed, F.col("avg")).alias("avg"),
-            F.when(observed, F.col("b_start")).otherwise(F.col("anchor")).alias("b_start"),
-            "f_start",
-            F.when(observed, F.col("b_meth")).otherwise(F.col("avg")).alias("b_meth"),
-            "f_meth",
-        )
+    in_stretch = f"chr = on_chr AND {_bucket('start_pos')} = bucket AND start_pos BETWEEN first_pos AND last_pos"
+    aligned = stretches.join(sites, F.expr(in_stretch)).selectExpr(
+        *by,
+        *["chr", "start_pos", "end_pos"],
+        "IF(start_pos = anchor, strand, NULL) AS strand",
+        "IF(start_pos = anchor, avg, NULL) AS avg",
+        "IF(start_pos = anchor, b_start, anchor) AS b_start",
+        "f_start",
+        "IF(start_pos = anchor, b_meth, avg) AS b_meth",
+        "f_meth",
     )
-    return _with_distances(aligned).where(F.col("avg").isNotNull() | within_reach(max_distance))
+    return aligned.selectExpr("*", *_DISTANCES).where(f"avg IS NOT NULL OR {within_reach(max_distance)}")
 
 
 def missing_sites(linked: DataFrame, sites: DataFrame, max_distance: int) -> DataFrame:
     """The rows of :func:`align_to_catalogue` that are not observed."""
-    return align_to_catalogue(linked, sites, max_distance).where(F.col("avg").isNull())
+    return align_to_catalogue(linked, sites, max_distance).where("avg IS NULL")
 
 
 def observed_as_own_neighbours(aligned: DataFrame) -> DataFrame:
     """Make each observed site its own nearest neighbour on both sides, at distance 0."""
-    return _with_distances(
-        aligned.withColumns(
-            {f"{side}_start": F.coalesce(_observed_at(), f"{side}_start") for side in "bf"}
-            | {f"{side}_meth": F.coalesce("avg", f"{side}_meth") for side in "bf"}
-        )
-    )
+    return aligned.selectExpr(
+        "* EXCEPT (b_start, f_start, b_meth, f_meth, b_dist, f_dist)",
+        f"coalesce({_OBSERVED_AT}, b_start) AS b_start",
+        f"coalesce({_OBSERVED_AT}, f_start) AS f_start",
+        "coalesce(avg, b_meth) AS b_meth",
+        "coalesce(avg, f_meth) AS f_meth",
+    ).selectExpr("*", *_DISTANCES)
 
 
-def _observed_at() -> Column:
-    return F.when(F.col("avg").isNotNull(), F.col("start_pos"))
-
-
-def _with_distances(rows: DataFrame) -> DataFrame:
-    position = F.col("start_pos")
-    return rows.withColumns({"b_dist": position - F.col("b_start"), "f_dist": F.col("f_start") - position})
+def _bucket(position: str) -> str:
+    return f"shiftright({position}, {_BUCKET_BITS})"
 
 
 def _with_nearest_outside(rows: DataFrame, by: Sequence[str], tiles: DataFrame | None) -> DataFrame:
@@ -161,23 +148,20 @@ def _with_nearest_outside(rows: DataFrame, by: Sequence[str], tiles: DataFrame |
     A tile with no observed site before it gets a row of nulls instead, which claims its leading bases.
     """
     key = [*by, "chr", "tile"]
-    tiled = rows.withColumn("tile", tile_of())
-    members = tiled.select(*key, _observed_at().alias("start_pos"), "avg")
+    tiled = rows.selectExpr("*", f"{tile_of()} AS tile")
+    members = tiled.selectExpr(*key, f"{_OBSERVED_AT} AS at", "avg")
     if tiles is not None:
-        members = members.unionByName(tiles, allowMissingColumns=True)
-
-    def site(position: Column, value: Column) -> Column:
-        return F.when(position.isNotNull(), F.struct(position.alias("start_pos"), value.alias("avg")))
+        members = members.union(tiles.selectExpr(*key, "NULL", "NULL"))
 
-    summary = members.groupBy(key).agg(
-        site(F.min("start_pos"), F.min_by("avg", "start_pos")).alias("first_site"),
-        site(F.max("start_pos"), F.max_by("avg", "start_pos")).alias("last_site"),
+    ends = exprs(
+        "nvl2(min(at), named_struct('start_pos', min(at), 'avg', min_by(avg, at)), NULL) AS first_site",
+        "nvl2(max(at), named_struct('start_pos', max(at), 'avg', max_by(avg, at)), NULL) AS last_site",
     )
-    tile_order = Window.partitionBy(*by, "chr").orderBy("tile")
-    outside = summary.select(
-        *key,
-        previous_non_null("last_site").over(tile_order).alias("before"),
-        next_non_null("first_site").over(tile_order).alias("after"),
+    nearest = f"IGNORE NULLS OVER (PARTITION BY {', '.join(key[:-1])} ORDER BY tile)"
+    borrowed = (
+        members.groupBy(key)
+        .agg(*ends)
+        .selectExpr(*key, f"lag(last_site) {nearest} AS before", f"lead(first_site) {nearest} AS after")
+        .selectExpr(*key, "inline(IF(after IS NULL, array(before), array(before, after)))")
     )
-    lent = F.when(F.col("after").isNull(), F.array("before")).otherwise(F.array("before", "after"))
-    return tiled.unionByName(outside.select(*key, F.inline(lent)), allowMissingColumns=True)
+    return tiled.unionByName(borrowed, allowMissingColumns=True)

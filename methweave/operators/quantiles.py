@@ -1,13 +1,13 @@
 """An exact quantile per sample of a column whose values are nearly all different."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from methweave.functions import exprs
 from methweave.functions.stats import nearest_index
-from methweave.workspace import lookup_table
+from methweave.workspace import broadcast_within_bound, materialize
 
-# The first pass cuts log(1 + value) into buckets of 1 / _BUCKETS_PER_LOG_UNIT, since the range is not yet known.
-_BUCKETS_PER_LOG_UNIT = 64
+# The buckets of the first pass, which does not know the range of the values yet. They widen as the values grow.
+_COARSE_BUCKET = "floor(ln(1 + value) * 32)"
 
 
 def exact_quantile(rows: DataFrame, column: str, quantile: float, fan_out: int = 65_536) -> DataFrame:
@@ -20,26 +20,29 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float, fan_out: int =
     Returns:
         ``sample_id`` and ``quantile``, marked for broadcast if small.
     """
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = rows.select("sample_id", F.col(column).alias("value")).where(value.isNotNull())
-    coarse = F.floor(F.log1p(value) * _BUCKETS_PER_LOG_UNIT)
-    brackets = _narrow(values, ["sample_id"], coarse, nearest_index(F.col("n_all"), quantile))
-
-    finer = F.when(F.col("n") <= fan_out, value).otherwise(F.floor(F.try_divide(value - low, high - low) * fan_out))
-    while not brackets.where(low < high).isEmpty():
-        inside = values.join(brackets, "sample_id").where(value.between(low, high))
-        brackets = _narrow(inside, ["sample_id", "index"], finer, F.col("index"))
-    return brackets.select("sample_id", low.alias("quantile"))
-
-
-def _narrow(values: DataFrame, by: list[str], bucket: Column, index: Column) -> DataFrame:
+    values = rows.selectExpr("sample_id", f"{column} AS value").where("value IS NOT NULL")
+    brackets = _narrow(values, ["sample_id"], _COARSE_BUCKET, nearest_index("n_all", quantile))
+    finer = f"IF(n <= {fan_out}, value, floor(try_divide(value - low, high - low) * {fan_out}))"
+    while True:
+        n_samples, most_undecided = brackets.selectExpr("count(*)", "ifnull(max(IF(low < high, n, 0)), 0)").first()
+        if most_undecided > 0:
+            inside = values.join(broadcast_within_bound(brackets, n_samples), "sample_id")
+            brackets = _narrow(inside.where("value BETWEEN low AND high"), ["sample_id", "index"], finer, "index")
+        if most_undecided <= fan_out:
+            return broadcast_within_bound(brackets.selectExpr("sample_id", "low AS quantile"), n_samples)
+
+
+def _narrow(values: DataFrame, by: list[str], bucket: str, index: str) -> DataFrame:
     """Per sample, the range ``low`` to ``high`` and size ``n`` of the bucket that holds ``index``, and where in it."""
-    counts = values.groupBy(*by, bucket.alias("bucket")).agg(
-        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+    ascending = "PARTITION BY sample_id ORDER BY low"
+    return materialize(
+        values.groupBy(*by, *exprs(f"{bucket} AS bucket"))
+        .agg(*exprs("count(*) AS n", "min(value) AS low", "max(value) AS high"))
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({ascending}) - n AS n_before",
+            f"sum(n) OVER ({ascending} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_all",
+        )
+        .selectExpr("sample_id", "low", "high", "n", f"{index} - n_before AS index")
+        .where("index >= 0 AND index < n")
     )
-    ascending = Window.partitionBy("sample_id").orderBy("low")
-    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = counts.withColumns(
-        {"n_before": F.sum("n").over(ascending) - F.col("n"), "n_all": F.sum("n").over(everything)}
-    ).select("sample_id", "low", "high", "n", (index - F.col("n_before")).alias("index"))
-    return lookup_table(placed.where(F.col("index").between(0, F.col("n") - 1)))

@@ -10,8 +10,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from methweave.functions.genome import SAMPLE_SITE, tile_of
 from methweave.functions.stats import TOLERANCE
@@ -39,7 +38,7 @@ def find_spikes(
         spikes = materialize(blocks.applyInArrow(lambda block: check(block), _SPIKES))
         passes.append(spikes)
 
-        unsettled = spikes.where(F.col("round_no") == rounds[-1]).select(_CHROMOSOME)
+        unsettled = spikes.where(f"round_no = {rounds[-1]}").select(_CHROMOSOME)
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, passes)
         still_changing = remaining.join(unsettled.distinct(), _CHROMOSOME, "left_semi")
@@ -48,14 +47,15 @@ def find_spikes(
 
 def _with_blocks(sites: DataFrame, block_sites: int, margin: int) -> DataFrame:
     """Send each tile to every block that needs one of its sites. ``sites_before`` counts those before the tile."""
-    tiled = sites.withColumn("tile", tile_of())
-    through_tile = F.sum("count").over(Window.partitionBy(_CHROMOSOME).orderBy("tile"))
-    tiles = tiled.groupBy(*_CHROMOSOME, "tile").count().withColumn("sites_before", through_tile - F.col("count"))
-    first = F.greatest(F.col("sites_before") - margin, F.lit(0))
-    last = F.col("sites_before") + F.col("count") - 1 + margin
-    blocks = F.explode(F.sequence(F.floor(first / block_sites), F.floor(last / block_sites)))
-    routes = tiles.select(*_CHROMOSOME, "tile", "sites_before", blocks.alias("block"))
-    return tiled.join(routes, [*_CHROMOSOME, "tile"]).drop("tile")
+    tiled = sites.selectExpr("*", f"{tile_of()} AS tile")
+    first, last = f"greatest(sites_before - {margin}, 0)", f"(sites_before + count - 1 + {margin})"
+    routes = (
+        tiled.groupBy(*_CHROMOSOME, "tile")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY sample_id, chr ORDER BY tile) - count AS sites_before")
+        .selectExpr("*", f"explode(sequence({first} div {block_sites}, {last} div {block_sites})) AS block")
+    )
+    return tiled.join(routes, [*_CHROMOSOME, "tile"]).drop("tile", "count")
 
 
 def _check_block(rounds: range, max_error: float, block_sites: int, block: pa.Table) -> pa.Table:

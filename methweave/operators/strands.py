@@ -1,53 +1,53 @@
 """Merge the calls on the two strands of each CpG site."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from methweave.functions.genome import SAMPLE_SITE, bare_chr, is_stranded, site_start
+from methweave.functions import exprs
+from methweave.functions.genome import BARE_CHR, IS_STRANDED, SAMPLE_SITE, SITE_START
 
 CALL_COLUMNS = ["sample_id", "chr", "start_pos", "end_pos", "strand", "coverage", "percent_methylated"]
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:
     """Each call once, however often it was delivered. Copies collapse before the shuffle."""
-    located = F.col("sample_id").isNotNull() & F.col("chr").isNotNull() & F.col("start_pos").isNotNull()
-    return calls.where(located).select(CALL_COLUMNS).distinct()
+    located = calls.where("sample_id IS NOT NULL AND chr IS NOT NULL AND start_pos IS NOT NULL")
+    return located.selectExpr(*CALL_COLUMNS).distinct()
 
 
 def calls_by_site(calls: DataFrame) -> DataFrame:
     """The distinct ``+`` and ``-`` calls, moved to the start of their site, with nulls counted as 0."""
     # The keys cannot be null here. Declaring that keeps later joins from pushing null checks of their own below
     # the aggregation, so that every reader of the merged sites shares one shuffle.
-    return distinct_calls(calls.where(is_stranded())).select(
+    return distinct_calls(calls.where(IS_STRANDED)).selectExpr(
         "sample_id",
-        F.coalesce(bare_chr(), F.lit("")).alias("chr"),
-        F.coalesce(site_start(), F.lit(0)).alias("start_pos"),
+        f"coalesce({BARE_CHR}, '') AS chr",
+        f"coalesce({SITE_START}, 0) AS start_pos",
         "strand",
-        F.coalesce("coverage", F.lit(0)).alias("coverage"),
-        F.coalesce("percent_methylated", F.lit(0.0)).alias("percent_methylated"),
+        "coalesce(coverage, 0) AS coverage",
+        "coalesce(percent_methylated, 0) AS percent_methylated",
     )
 
 
-def strand_sum(strand: str, value: Column) -> Column:
+def strand_sum(strand: str, value: str) -> str:
     """Aggregate: the sum of ``value`` over the calls of one strand, null if that strand has none."""
-    return F.sum(F.when(F.col("strand") == strand, value))
+    return f"sum(IF(strand = '{strand}', {value}, NULL))"
 
 
-def site_columns(plus_reads: Column, minus_reads: Column, weighted_percent: Column) -> list[Column]:
+def site_columns(plus_reads: str, minus_reads: str, weighted_percent: str) -> list[str]:
     """A site's ``strand``, ``total_coverage`` and ``avg``, which is null without reads.
 
     The reads of a strand are null if it has no call; ``weighted_percent`` sums coverage times percent over both.
+    Every column names its inputs in the same order, or Spark would not share a shuffle between their readers.
     """
-    reads = F.coalesce(plus_reads, F.lit(0)) + F.coalesce(minus_reads, F.lit(0))
+    reads = f"coalesce({plus_reads}, 0) + coalesce({minus_reads}, 0)"
     return [
-        F.when(minus_reads.isNull(), "+").when(plus_reads.isNull(), "-").otherwise("+/-").alias("strand"),
-        reads.alias("total_coverage"),
-        F.try_divide(weighted_percent, reads).alias("avg"),
+        f"CASE WHEN {plus_reads} IS NULL THEN '-' WHEN {minus_reads} IS NULL THEN '+' ELSE '+/-' END AS strand",
+        f"{reads} AS total_coverage",
+        f"try_divide({weighted_percent}, {reads}) AS avg",
     ]
 
 
 def merge_strands(calls: DataFrame) -> DataFrame:
     """One row per sample and site with reads: its strands, total coverage and coverage-weighted methylation."""
-    reads = F.col("coverage")
-    columns = site_columns(strand_sum("+", reads), strand_sum("-", reads), F.sum(reads * F.col("percent_methylated")))
-    return calls_by_site(calls).groupBy(SAMPLE_SITE).agg(*columns).where(F.col("avg").isNotNull())
+    site = site_columns(strand_sum("+", "coverage"), strand_sum("-", "coverage"), "sum(coverage * percent_methylated)")
+    return calls_by_site(calls).groupBy(SAMPLE_SITE).agg(*exprs(*site)).where("avg IS NOT NULL")

@@ -4,50 +4,47 @@ A versioned table of calls records which update wrote each row. It keeps withdra
 update which arrives late cannot bring a withdrawn call back. Merging is therefore idempotent and independent of order.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methweave.functions.genome import bare_chr
+from methweave.functions.genome import BARE_CHR
 from methweave.operators.strands import CALL_COLUMNS
 
 VERSIONED_COLUMNS = [*CALL_COLUMNS, "update_id", "called_at", "withdrawn"]
 
+# An update as a value that sorts after those it supersedes: by called_at, then by update_id.
+UPDATE_VERSION = "struct(called_at, update_id, withdrawn, chr, end_pos, coverage, percent_methylated)"
+
 # What makes two rows the same call. The chromosome is compared without its prefix.
 _IDENTITY = ["sample_id", "bare_chr", "start_pos", "strand"]
 
 
-def update_version() -> Column:
-    """An update as a struct that sorts after those it supersedes: by ``called_at``, then by ``update_id``."""
-    return F.struct("called_at", "update_id", "withdrawn", "chr", "end_pos", "coverage", "percent_methylated")
-
-
 def latest_updates(updates: DataFrame) -> DataFrame:
     """The winning update of each call, withdrawals included, with its ``bare_chr``. Works on a stream too."""
-    versions = updates.withColumn("bare_chr", bare_chr()).groupBy(_IDENTITY)
-    return versions.agg(F.max(update_version()).alias("winner")).select(*_IDENTITY, "winner.*")
+    versions = _with_bare_chr(updates).groupBy(_IDENTITY)
+    return versions.agg(F.expr(f"max({UPDATE_VERSION}) AS winner")).selectExpr(*_IDENTITY, "winner.*")
 
 
 def as_versioned(calls: DataFrame) -> DataFrame:
     """Plain calls as a versioned table that no update has touched."""
-    return calls.select(
-        *CALL_COLUMNS,
-        F.lit(None).cast("bigint").alias("update_id"),
-        F.lit(None).cast("timestamp").alias("called_at"),
-        F.lit(False).alias("withdrawn"),
+    return calls.selectExpr(
+        *CALL_COLUMNS, "bigint(NULL) AS update_id", "timestamp(NULL) AS called_at", "false AS withdrawn"
     )
 
 
 def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
     """The versioned table after ``updates``: the winning update of a call replaces all of that call's rows."""
-    original = F.col("update_id").isNull()
-    winners = latest_updates(versioned.where(~original).unionByName(updates.select(VERSIONED_COLUMNS)))
-    untouched = without_keys(versioned.where(original).withColumn("bare_chr", bare_chr()), winners, _IDENTITY)
-    return untouched.unionByName(winners).select(VERSIONED_COLUMNS)
+    earlier = versioned.where("update_id IS NOT NULL")
+    winners = latest_updates(earlier.unionByName(updates.selectExpr(*VERSIONED_COLUMNS)))
+    untouched = without_keys(_with_bare_chr(versioned.where("update_id IS NULL")), winners, _IDENTITY)
+    return untouched.unionByName(winners).selectExpr(*VERSIONED_COLUMNS)
 
 
 def current_calls(versioned: DataFrame) -> DataFrame:
     """The calls of a versioned table that stand, with the ``update_id`` that wrote them, if any."""
-    return versioned.where(~F.col("withdrawn")).select(*CALL_COLUMNS, "update_id")
+    return versioned.where("NOT withdrawn").selectExpr(*CALL_COLUMNS, "update_id")
 
 
 def updated_calls(calls: DataFrame, updates: DataFrame) -> DataFrame:
@@ -55,7 +52,11 @@ def updated_calls(calls: DataFrame, updates: DataFrame) -> DataFrame:
     return current_calls(merge_updates(as_versioned(calls), updates))
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` does not occur in ``others``. Nulls match each other."""
-    same_key = [F.col(f"row.{name}").eqNullSafe(F.col(f"other.{name}")) for name in key]
-    return rows.alias("row").join(others.select(key).alias("other"), same_key, "left_anti")
+    keys = others.selectExpr(*[f"{name} AS other_{name}" for name in key])
+    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), "left_anti")
+
+
+def _with_bare_chr(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{BARE_CHR} AS bare_chr")

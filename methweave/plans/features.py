@@ -1,8 +1,8 @@
 """The stages between observed sites and model input."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from methweave.functions import exprs
 from methweave.functions.genome import SAMPLE_SITE
 from methweave.functions.methylation import within_reach
 from methweave.operators import features
@@ -21,7 +21,7 @@ _NEIGHBOURS = ["b_meth", "f_meth", "b_dist", "f_dist"]
 def leave_one_out_errors(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each usable site interpolated from the two next to it, and how far that misses its measured value."""
     errors = leave_one_out(Study(spark, study_dir).linked)
-    return errors.select(*SAMPLE_SITE, "avg", *_NEIGHBOURS, "fast_res", "error")
+    return errors.selectExpr(*SAMPLE_SITE, "avg", *_NEIGHBOURS, "fast_res", "error")
 
 
 LEAVE_ONE_OUT_ERRORS_SQL = sql.leave_one_out()
@@ -29,17 +29,14 @@ LEAVE_ONE_OUT_ERRORS_SQL = sql.leave_one_out()
 
 def error_trim(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each sample's exact error limit, and how many sites stay below it, in all and within the distance limit."""
-    errors = materialize(leave_one_out_errors(spark, study_dir).select("sample_id", "b_dist", "f_dist", "error"))
-    return (
-        features.with_error_limit(errors)
-        .groupBy("sample_id")
-        .agg(
-            F.count("error").alias("n_errors"),
-            F.max("error_limit").alias("error_limit"),
-            F.count_if("kept").alias("n_kept"),
-            F.count_if(F.col("kept") & within_reach(DEFAULTS.max_distance)).alias("n_within"),
-        )
+    errors = materialize(leave_one_out_errors(spark, study_dir).selectExpr("sample_id", "b_dist", "f_dist", "error"))
+    figures = exprs(
+        "count(error) AS n_errors",
+        "max(error_limit) AS error_limit",
+        "count_if(kept) AS n_kept",
+        f"count_if(kept AND {within_reach(DEFAULTS.max_distance)}) AS n_within",
     )
+    return features.with_error_limit(errors).groupBy("sample_id").agg(*figures)
 
 
 _LIMITED_ERRORS_SQL = f"""
@@ -56,10 +53,10 @@ ERROR_TRIM_SQL = f"""
 
 def correlation_profile(spark: SparkSession, study_dir: str) -> DataFrame:
     """How the correlation of neighbouring sites falls with distance in each sample, with and without the limit."""
-    errors = leave_one_out_errors(spark, study_dir).select("sample_id", "avg", "f_meth", "b_dist", "f_dist", "error")
-    both, unlimited = F.lit([DEFAULTS.max_distance, NO_LIMIT]), F.lit([NO_LIMIT])
-    limits = F.explode(F.when(within_reach(DEFAULTS.max_distance), both).otherwise(unlimited))
-    pairs = features.trim_outliers(materialize(errors)).withColumn("max_distance", limits)
+    errors = materialize(leave_one_out_errors(spark, study_dir).selectExpr("sample_id", "avg", *_NEIGHBOURS, "error"))
+    limit = DEFAULTS.max_distance
+    limits = f"explode(IF({within_reach(limit)}, array({limit}, {NO_LIMIT}), array({NO_LIMIT}))) AS max_distance"
+    pairs = features.trim_outliers(errors).selectExpr("*", limits)
     return features.correlation_profile(pairs, by=["sample_id", "max_distance"])
 
 
@@ -87,7 +84,7 @@ def _with_predictors_sql(rows: str, columns: str) -> str:
 
 def training_features(spark: SparkSession, study_dir: str) -> DataFrame:
     """What each sample's model learns from: its usable sites, without outliers, and their six predictors."""
-    return Study(spark, study_dir).features.training.select(*SAMPLE_SITE, "avg", *_NEIGHBOURS, *PREDICTORS)
+    return Study(spark, study_dir).features.training.selectExpr(*SAMPLE_SITE, "avg", *_NEIGHBOURS, *PREDICTORS)
 
 
 TRAINING_FEATURES_SQL = _with_predictors_sql(
@@ -100,7 +97,7 @@ def scoring_features(spark: SparkSession, study_dir: str) -> DataFrame:
     """The six predictors of every missing site that is within reach of two observed neighbours."""
     study = Study(spark, study_dir)
     missing = missing_sites(study.features.linked, study.sites, DEFAULTS.max_distance)
-    return features.with_predictors(missing, study.features.profile).select(*SAMPLE_SITE, *PREDICTORS)
+    return features.with_predictors(missing, study.features.profile).selectExpr(*SAMPLE_SITE, *PREDICTORS)
 
 
 SCORING_FEATURES_SQL = _with_predictors_sql(

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methweave.operators.neighbours import missing_sites
+from methweave.operators.imputation import align_cohort
 from methweave.operators.strands import merge_strands
 from methweave.plans import sql
 from methweave.plans.preparation import COVERAGE_CAP_SQL
 from methweave.plans.study import Study
 from methweave.reports import quality
-from methweave.settings import NO_LIMIT
+from methweave.settings import NO_LIMIT, Settings
 
 
 def sample_qc_funnel(spark: SparkSession, study_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ IMPUTATION_YIELD_SQL = f"""
 def gap_runs(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each sample's runs of consecutive missing sites, and how much of each run can be filled."""
     study = Study(spark, study_dir)
-    return quality.gap_runs(missing_sites(study.linked, study.sites, NO_LIMIT))
+    return quality.gap_runs(align_cohort(study.cohort, study.sites, Settings(max_distance=NO_LIMIT)))
 
 
 GAP_RUNS_SQL = f"""

@@ -3,34 +3,21 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
-from methweave.functions.genome import SAMPLE_SITE, SITE
-from methweave.functions.methylation import distance_bin, interpolated, within_reach
-from methweave.functions.stats import denoised, error_summary
-from methweave.operators import neighbours
+from methweave.functions import array_of, exprs
+from methweave.functions.genome import SAMPLE_SITE, SITE, TILE_BASES
+from methweave.functions.methylation import INTERPOLATED, distance_bin, within_reach
+from methweave.functions.stats import error_summary
 from methweave.operators.coverage import coverage_counts, coverage_summary, passes_coverage
 from methweave.operators.imputation import align_cohort, usable_sites
+from methweave.operators.neighbours import align_to_catalogue, along_tile, is_short, link_sites, own_sites, with_margins
 from methweave.operators.strands import calls_by_site
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
 from methweave.workspace import materialize
 
 
-def _for_every_setting(figures: DataFrame, cohort: Cohort, setting: str, values: Sequence[int]) -> DataFrame:
-    """Complete ``figures`` to one row per sample and value of a setting, with counts of 0 where it has none."""
-    wanted = cohort.roster().select("sample_id", F.explode(F.lit(list(values))).alias(setting))
-    counts = [name for name in figures.columns if name.startswith("n_")]
-    return wanted.join(cohort.lookup(figures, len(values)), ["sample_id", setting], "left").fillna(0, counts)
-
-
-def _require_distance_limit(settings: Settings) -> int:
-    if not 0 < settings.max_distance <= neighbours.SHORT_REACH:
-        raise ValueError(f"This report needs a max_distance from 1 to {neighbours.SHORT_REACH}")
-    return settings.max_distance
-
-
 def min_coverage_sweep(
     cohort: Cohort, sites: DataFrame, minimums: Sequence[int], settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -38,17 +25,15 @@ def min_coverage_sweep(
 
     Strands are merged and caps found once; only the neighbour search runs per minimum.
     """
-    reach, series = _require_distance_limit(settings), ["sample_id", "min_coverage"]
+    reach, series = _short_reach(settings), ["sample_id", "min_coverage"]
     usable = (
         usable_sites(cohort, sites, replace(settings, min_coverage=min(minimums)))
-        .withColumn("min_coverage", F.explode(F.lit(list(minimums))))
-        .where(F.col("total_coverage") >= F.col("min_coverage"))
+        .selectExpr("*", f"explode({array_of(minimums)}) AS min_coverage")
+        .where("total_coverage >= min_coverage")
     )
-    aligned = neighbours.align_to_catalogue(neighbours.link_sites(usable, reach, series), sites, reach, series)
+    aligned = _with_error(align_to_catalogue(link_sites(usable, reach, series), sites, reach, series), "avg", reach)
     figures = aligned.groupBy(series).agg(
-        F.count("avg").alias("n_observed"),
-        F.count_if(F.col("avg").isNull()).alias("n_imputed"),
-        *error_summary(F.when(within_reach(reach), interpolated() - F.col("avg")), "n_tested"),
+        *exprs("count(avg) AS n_observed", "count_if(avg IS NULL) AS n_imputed", *error_summary("error", "n_tested"))
     )
     return _for_every_setting(figures.drop("rmse"), cohort, "min_coverage", minimums)
 
@@ -60,37 +45,38 @@ def max_distance_sweep(
 
     Each site is counted once, under the tightest limit that reaches it; wider limits add up these counts.
     """
-    error, limit = F.abs(interpolated() - F.col("avg")), F.col("max_distance")
-    tightest = F.coalesce(*[F.when(within_reach(each), each) for each in sorted(limits) if each > 0], F.lit(None))
+    reaching = array_of(f"IF({within_reach(limit)}, {limit}, NULL)" for limit in limits if limit > 0)
+    per_tightest = exprs(
+        "count_if(avg IS NULL) AS n_missing", "count(avg) AS n", "sum(error) AS errors", "sum(error * error) AS squares"
+    )
+    per_limit = exprs(
+        "sum(n_missing) AS n_imputed",
+        "sum(n) AS n_tested",
+        "try_divide(sum(errors), sum(n)) AS mae",
+        "sqrt(try_divide(sum(squares), sum(n))) AS rmse",
+    )
     figures = (
         align_cohort(cohort, sites, replace(settings, max_distance=NO_LIMIT))
-        .dropna(subset=["b_dist", "f_dist"])
-        .groupBy("sample_id", tightest.alias("tightest"))
-        .agg(
-            F.count_if(F.col("avg").isNull()).alias("n_imputed"),
-            F.count("avg").alias("n_tested"),
-            F.sum(error).alias("errors"),
-            F.sum(error * error).alias("squares"),
-        )
-        .withColumn("max_distance", F.explode(F.lit(list(limits))))
-        .where((limit <= NO_LIMIT) | (F.col("tightest") <= limit))
+        .where("b_dist IS NOT NULL AND f_dist IS NOT NULL")
+        .selectExpr("*", f"array_min({reaching}) AS tightest", f"abs({INTERPOLATED} - avg) AS error")
+        .groupBy("sample_id", "tightest")
+        .agg(*per_tightest)
+        .selectExpr("*", f"explode({array_of(limits)}) AS max_distance")
+        .where(f"max_distance <= {NO_LIMIT} OR tightest <= max_distance")
         .groupBy("sample_id", "max_distance")
-        .agg(
-            F.sum("n_imputed").alias("n_imputed"),
-            F.sum("n_tested").alias("n_tested"),
-            F.try_divide(F.sum("errors"), F.sum("n_tested")).alias("mae"),
-            F.sqrt(F.try_divide(F.sum("squares"), F.sum("n_tested"))).alias("rmse"),
-        )
+        .agg(*per_limit)
     )
     return _for_every_setting(figures, cohort, "max_distance", limits)
 
 
 def error_by_distance(errors: DataFrame) -> DataFrame:
     """The cohort's leave-one-out error by the distance bins of the nearer and the farther neighbour."""
-    near = distance_bin(F.least("b_dist", "f_dist")).alias("near_bin")
-    far = distance_bin(F.greatest("b_dist", "f_dist")).alias("far_bin")
-    figures = errors.dropna(subset=["error"]).groupBy(near, far).agg(*error_summary(F.col("error"), "n_sites"))
-    return figures.withColumns({name: denoised(F.col(name)) for name in ("mae", "rmse")})
+    return (
+        errors.where("error IS NOT NULL")
+        .selectExpr("error", "least(b_dist, f_dist) AS near", "greatest(b_dist, f_dist) AS far")
+        .groupBy(*exprs(f"{distance_bin('near')} AS near_bin", f"{distance_bin('far')} AS far_bin"))
+        .agg(*exprs(*error_summary("error", "n_sites")))
+    )
 
 
 def block_holdout_accuracy(usable: DataFrame, block_bases: int, settings: Settings = DEFAULTS) -> DataFrame:
@@ -99,27 +85,24 @@ def block_holdout_accuracy(usable: DataFrame, block_bases: int, settings: Settin
     The neighbours of a site are then the last site of an earlier block and the first of a later one, so all blocks
     are tested in the same pass.
     """
-    reach, window = _require_distance_limit(settings), neighbours.along_tile()
-    block, site = F.floor(F.col("start_pos") / block_bases), F.struct("start_pos", "avg")
-    edges = neighbours.with_margins(usable, reach).withColumns(
-        {
-            "opens_block": F.when(~block.eqNullSafe(F.lag(block).over(window)), site),
-            "closes_block": F.when(~block.eqNullSafe(F.lead(block).over(window)), site),
-        }
-    )
-    before = neighbours.previous_non_null("closes_block").over(window)
-    after = neighbours.next_non_null("opens_block").over(window)
-    linked = edges.withColumns({"before": before, "after": after}).withColumns(
-        {
-            "b_start": F.col("before.start_pos"),
-            "b_meth": F.col("before.avg"),
-            "f_start": F.col("after.start_pos"),
-            "f_meth": F.col("after.avg"),
-        }
+    reach, window = _short_reach(settings), along_tile()
+    linked = (
+        with_margins(usable.selectExpr("*", f"start_pos div {block_bases} AS block"), reach)
+        .selectExpr(
+            "*",
+            f"NOT block <=> lag(block) OVER {window} AS opens_block",
+            f"NOT block <=> lead(block) OVER {window} AS closes_block",
+        )
+        .selectExpr(
+            "*",
+            f"lag(IF(closes_block, start_pos, NULL)) IGNORE NULLS OVER {window} AS b_start",
+            f"lag(IF(closes_block, avg, NULL)) IGNORE NULLS OVER {window} AS b_meth",
+            f"lead(IF(opens_block, start_pos, NULL)) IGNORE NULLS OVER {window} AS f_start",
+            f"lead(IF(opens_block, avg, NULL)) IGNORE NULLS OVER {window} AS f_meth",
+        )
     )
-    error = F.when(within_reach(reach), interpolated() - F.col("avg"))
-    hidden = neighbours.own_sites(linked).groupBy("sample_id")
-    return hidden.agg(F.count("*").alias("n_hidden"), *error_summary(error, "n_filled"))
+    hidden = _with_error(own_sites(linked), "avg", reach).groupBy("sample_id")
+    return hidden.agg(*exprs("count(*) AS n_hidden", *error_summary("error", "n_filled")))
 
 
 def low_depth_accuracy(
@@ -129,30 +112,51 @@ def low_depth_accuracy(
 
     The strands are merged for all depths in one aggregation, so the calls are shuffled only once.
     """
-    depths, series = sorted({1, *divisors}), ["sample_id", "divisor"]
-
-    def at_depth(divisor: int) -> Column:
-        reads = F.expr(f"coverage div {divisor}")
-        mean = F.try_divide(F.sum(reads * F.col("percent_methylated")), F.sum(reads))
-        return F.struct(F.lit(divisor).alias("divisor"), F.sum(reads).alias("total_coverage"), mean.alias("avg"))
-
-    merged = calls_by_site(cohort.calls).groupBy(SAMPLE_SITE).agg(F.array(*map(at_depth, depths)).alias("depths"))
-    thinned = materialize(merged).select(*SAMPLE_SITE, F.col("depths")[0].alias("full"), F.inline("depths"))
-    counts = coverage_counts(thinned.where(F.col("total_coverage") > 0), series)
+    series = ["sample_id", "divisor"]
+    depths = array_of(
+        f"""named_struct(
+            'divisor', {divisor},
+            'total_coverage', sum(coverage div {divisor}),
+            'avg', try_divide(sum(coverage div {divisor} * percent_methylated), sum(coverage div {divisor})))"""
+        for divisor in sorted({1, *divisors})
+    )
+    merged = materialize(calls_by_site(cohort.calls).groupBy(SAMPLE_SITE).agg(*exprs(f"{depths} AS depths")))
+    counts = coverage_counts(merged.selectExpr("sample_id", "inline(depths)").where("total_coverage > 0"), series)
     caps = coverage_summary(counts, settings, series).groupBy("sample_id")
-    caps = caps.agg(F.map_from_entries(F.collect_list(F.struct("divisor", "cap"))).alias("caps"))
+    caps = caps.agg(*exprs("map_from_entries(collect_list(struct(divisor, cap))) AS caps"))
 
-    in_full = passes_coverage(F.col("full.total_coverage"), F.try_element_at("caps", F.lit(1)), settings)
-    in_thinned = passes_coverage(F.col("total_coverage"), F.try_element_at("caps", F.col("divisor")), settings)
     values = (
-        thinned.where(F.col("divisor").isin(*divisors) & (F.col("full.total_coverage") >= settings.min_coverage))
-        .join(cohort.lookup(caps), "sample_id")
-        .withColumns({"truth": F.when(in_full, F.col("full.avg")), "avg": F.when(in_thinned, F.col("avg"))})
+        merged.where(f"depths[0].total_coverage >= {settings.min_coverage}")
         .join(sites, SITE, "left_semi")
-        .select(*series, *SITE, "truth", "avg")
+        .join(cohort.lookup(caps), "sample_id")
+        .selectExpr(*SAMPLE_SITE, "caps", "depths[0] AS deep", "inline(depths)")
+        .where(f"array_contains({array_of(divisors)}, divisor)")
+        .selectExpr(
+            *series,
+            *SITE,
+            f"IF({passes_coverage('deep.total_coverage', 'caps[1]', settings)}, deep.avg, NULL) AS truth",
+            f"IF({passes_coverage('total_coverage', 'caps[divisor]', settings)}, avg, NULL) AS avg",
+        )
     )
-    linked = neighbours.own_sites(neighbours.link_sites(values, settings.max_distance, series))
-    lost = linked.where(F.col("truth").isNotNull() & F.col("avg").isNull())
-    error = F.when(within_reach(settings.max_distance), interpolated() - F.col("truth"))
-    figures = lost.groupBy(series).agg(F.count("*").alias("n_lost"), *error_summary(error, "n_recovered"))
+    lost = own_sites(link_sites(values, settings.max_distance, series)).where("truth IS NOT NULL AND avg IS NULL")
+    recovered = _with_error(lost, "truth", settings.max_distance).groupBy(series)
+    figures = recovered.agg(*exprs("count(*) AS n_lost", *error_summary("error", "n_recovered")))
     return _for_every_setting(figures, cohort, "divisor", divisors)
+
+
+def _with_error(rows: DataFrame, truth: str, max_distance: int) -> DataFrame:
+    """Add the ``error`` of interpolation, which is null for a site out of reach."""
+    return rows.selectExpr("*", f"IF({within_reach(max_distance)}, {INTERPOLATED} - {truth}, NULL) AS error")
+
+
+def _for_every_setting(figures: DataFrame, cohort: Cohort, setting: str, values: Sequence[int]) -> DataFrame:
+    """Complete ``figures`` to one row per sample and value of a setting, with counts of 0 where it has none."""
+    wanted = cohort.roster().selectExpr("sample_id", f"explode({array_of(values)}) AS {setting}")
+    counts = [name for name in figures.columns if name.startswith("n_")]
+    return wanted.join(cohort.lookup(figures, len(values)), ["sample_id", setting], "left").fillna(0, counts)
+
+
+def _short_reach(settings: Settings) -> int:
+    if not is_short(settings.max_distance):
+        raise ValueError(f"This report needs a max_distance from 1 to {TILE_BASES}")
+    return settings.max_distance

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methweave.cohort import Cohort
+from methweave.functions import double, exprs
 from methweave.functions.genome import SITE
 from methweave.functions.stats import TOLERANCE, denoised
 from methweave.operators.intervals import sum_by_region
@@ -23,12 +24,11 @@ NEGLIGIBLE = 1e-6
 def cohort_matrix(imputed: DataFrame, cohort: Cohort) -> DataFrame:
     """One row per site with ``avgs``, its value in each sample in the order of ``cohort.sample_ids``."""
     slotted = imputed.join(cohort.lookup(cohort.roster()), "sample_id")
-    counts = F.count("avg").alias("n_values"), F.count_if("is_imputed").alias("n_imputed")
-    return site_matrix(slotted, len(cohort.sample_ids), *counts)
+    return site_matrix(slotted, len(cohort.sample_ids), "count(avg) AS n_values", "count_if(is_imputed) AS n_imputed")
 
 
-def _name_at(sample_ids: list[str], slot: Column) -> Column:
-    return F.get(F.lit(sample_ids).cast("array<string>"), slot)
+def _name_at(sample_ids: list[str], index: str) -> Column:
+    return F.get(F.lit(sample_ids).cast("array<string>"), F.expr(index))
 
 
 def sample_correlation(imputed: DataFrame, cohort: Cohort) -> DataFrame:
@@ -36,7 +36,7 @@ def sample_correlation(imputed: DataFrame, cohort: Cohort) -> DataFrame:
     names = list(cohort.sample_ids)
     later = {slot: range(slot + 1, len(names)) for slot in range(len(names) - 1)}
     return compare_columns(cohort_matrix(imputed, cohort), later).select(
-        *[_name_at(names, F.col(f"slot_{side}")).alias(f"sample_{side}") for side in "ab"],
+        *[_name_at(names, f"slot_{side}").alias(f"sample_{side}") for side in "ab"],
         *["n_sites", "mean_abs_diff", "corr"],
     )
 
@@ -55,76 +55,76 @@ def replicate_concordance(imputed: DataFrame, cohort: Cohort, sample_sheet: Data
     partners = {slots[name] + odd: [slots[other] for other in replicates[name]] for name in names for odd in (0, 1)}
     roster = literal_table(imputed.sparkSession, slots.items(), "sample_id string, slot int")
     slotted = imputed.join(cohort.lookup(roster), "sample_id")
-    matrix = site_matrix(slotted.withColumn("slot", F.col("slot") + F.col("is_imputed").cast("int")), 2 * len(names))
+    matrix = site_matrix(slotted.withColumn("slot", F.expr("slot + int(is_imputed)")), 2 * len(names))
     return compare_columns(matrix, partners).select(
-        _name_at(names, F.shiftright("slot_a", 1)).alias("sample_id"),
-        _name_at(names, F.shiftright("slot_b", 1)).alias("replicate_id"),
-        (F.col("slot_a").bitwiseAND(1) == 1).alias("is_imputed"),
-        *["n_sites", F.col("mean_abs_diff").alias("mae"), "corr"],
+        _name_at(names, "int(slot_a div 2)").alias("sample_id"),
+        _name_at(names, "int(slot_b div 2)").alias("replicate_id"),
+        *exprs("boolean(slot_a & 1) AS is_imputed", "n_sites", "mean_abs_diff AS mae", "corr"),
     )
 
 
 def region_methylation(imputed: DataFrame, regions: DataFrame) -> DataFrame:
     """Each sample's mean methylation in every region that holds one of its sites, with and without imputed sites."""
-    is_imputed = F.col("is_imputed")
     measures = {
-        "n_observed": (~is_imputed).cast("bigint"),
-        "n_imputed": is_imputed.cast("bigint"),
-        "observed_total": F.when(~is_imputed, F.col("avg")),
-        "total": F.col("avg"),
+        "n_observed": "bigint(NOT is_imputed)",
+        "n_imputed": "bigint(is_imputed)",
+        "observed_total": "IF(is_imputed, NULL, avg)",
+        "total": "avg",
     }
-    sums = sum_by_region(imputed.withColumns(measures), regions, ["sample_id"], ["region_id", "kind"], list(measures))
-    return sums.select(
+    values = [f"{value} AS {name}" for name, value in measures.items()]
+    rows = materialize(imputed.where("avg IS NOT NULL").selectExpr("sample_id", *SITE, *values))
+    return sum_by_region(rows, regions, ["sample_id"], ["region_id", "kind"], list(measures)).selectExpr(
         *["sample_id", "region_id", "kind", "n_observed", "n_imputed"],
-        F.try_divide("observed_total", "n_observed").alias("mean_observed"),
-        (F.col("total") / (F.col("n_observed") + F.col("n_imputed"))).alias("mean_all"),
+        "try_divide(observed_total, n_observed) AS mean_observed",
+        "total / (n_observed + n_imputed) AS mean_all",
     )
 
 
 def most_variable_sites(imputed: DataFrame, cohort: Cohort, top: int) -> DataFrame:
     """The ``top`` sites by variance across samples, among those with a value in at least half of the cohort."""
-    spread = imputed.groupBy(SITE).agg(
-        F.count("avg").alias("n_samples"), F.avg("avg").alias("mean_avg"), F.var_samp("avg").alias("variance")
-    )
-    common = spread.where(F.col("n_samples") >= max(2, len(cohort.sample_ids) / 2))
     # Rounding keeps the last bits of a sum from deciding between sites of equal variance.
-    entries = common.select(F.struct((-F.round("variance", 6)).alias("order"), *common.columns).alias("site"))
+    order = "-round(variance, 6) AS steadiness"
     return (
-        entries.orderBy("site")
+        imputed.groupBy(SITE)
+        .agg(*exprs("count(avg) AS n_samples", "avg(avg) AS mean_avg", "var_samp(avg) AS variance"))
+        .where(f"n_samples >= 2 AND 2 * n_samples >= {len(cohort.sample_ids)}")
+        .selectExpr(f"struct({order}, chr, start_pos, n_samples, mean_avg, variance) AS site")
+        .orderBy("site")
         .limit(top)
-        .agg(F.sort_array(F.collect_list("site")).alias("sites"))
-        .select(F.posexplode("sites").alias("index", "site"))
-        .select("site.*", (F.col("index") + 1).alias("site_rank"))
-        .select(*SITE, "site_rank", "n_samples", "mean_avg", "variance")
+        .selectExpr("sort_array(collect_list(site)) AS sites")
+        .selectExpr("posexplode(sites) AS (index, site)")
+        .selectExpr("site.*", "index + 1 AS site_rank")
+        .selectExpr(*SITE, "site_rank", "n_samples", "mean_avg", "variance")
     )
 
 
 def group_differences(imputed: DataFrame, cohort: Cohort, sample_sheet: DataFrame) -> DataFrame:
     """Welch's t statistic of cases against controls, at every site with at least two values in each group."""
-    groups = ("case", "control")
     members = (
-        sample_sheet.where(F.col("sample_id").isin(*cohort.sample_ids))
-        .select("sample_id", F.lower(F.trim("study_group")).alias("study_group"))
-        .where(F.col("study_group").isin(*groups))
+        sample_sheet.selectExpr("sample_id", "lower(trim(study_group)) AS study_group")
+        .where("study_group IN ('case', 'control')")
+        .join(cohort.roster(), "sample_id", "left_semi")
         .distinct()
     )
     figures = []
-    for group in groups:
-        value = F.when(F.col("study_group") == group, F.col("avg"))
-        figures += [
-            F.count(value).alias(f"n_{group}"),
-            denoised(F.avg(value)).alias(f"mean_{group}"),
-            F.try_divide(F.var_samp(value), F.count(value)).alias(f"uncertainty_{group}"),
-        ]
-    standard_error = F.sqrt(F.col("uncertainty_case") + F.col("uncertainty_control"))
-    t_stat = denoised(F.try_divide(F.col("mean_case") - F.col("mean_control"), standard_error))
+    for group in ("case", "control"):
+        value = f"IF(study_group = '{group}', avg, NULL)"
+        figures += exprs(
+            f"count({value}) AS n_{group}",
+            f"{denoised(f'avg({value})')} AS mean_{group}",
+            f"var_samp({value}) AS variance_{group}",
+        )
+    t_stat = denoised("try_divide(mean_case - mean_control, standard_error)")
     return (
-        imputed.join(cohort.lookup(members, len(groups)), "sample_id")
+        imputed.join(cohort.lookup(members, rows_per_sample=2), "sample_id")
         .groupBy(SITE)
         .agg(*figures)
-        .where(F.least("n_case", "n_control") >= 2)
-        .withColumn("t_stat", F.when(standard_error >= NEGLIGIBLE, t_stat))
-        .select(*SITE, "n_case", "n_control", "mean_case", "mean_control", "t_stat")
+        .where("n_case >= 2 AND n_control >= 2")
+        .selectExpr("*", "sqrt(variance_case / n_case + variance_control / n_control) AS standard_error")
+        .selectExpr(
+            *[*SITE, "n_case", "n_control", "mean_case", "mean_control"],
+            f"IF(standard_error >= {double(NEGLIGIBLE)}, {t_stat}, NULL) AS t_stat",
+        )
     )
 
 

@@ -1,31 +1,44 @@
 """Check deliveries, calls and the catalogue for what would silently distort an imputation."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methweave.functions.genome import SEX_CHROMOSOMES, SITE, bare_chr, is_stranded
+from methweave.functions import exprs
+from methweave.functions.genome import BARE_CHR, IS_STRANDED, SEX_CHROMOSOMES, SITE
 from methweave.functions.methylation import within_reach
-from methweave.operators.catalogue import classify_positions, is_eligible
+from methweave.operators.catalogue import classify_positions
 from methweave.operators.neighbours import link_sites, own_sites
 from methweave.operators.strands import CALL_COLUMNS
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
-from methweave.sources.bed import BED_SUFFIX, line_content, line_fault
-from methweave.workspace import lookup_table
+from methweave.sources.bed import BED_SUFFIX, LINE_CONTENT, line_fault, without_suffix
+from methweave.workspace import lookup_table, materialize
 
+_ODD_CALLS = {
+    "n_not_one_base": "end_pos - start_pos != 1",
+    "n_unknown_strand": f"NOT {IS_STRANDED}",
+    "n_no_coverage": "coalesce(coverage, 0) = 0",
+    "n_null_percent": "percent_methylated IS NULL",
+    "n_over_100": "percent_methylated > 100",
+}
 
-def _sample_in_folder(folder: str) -> Column:
-    """The sample of a ``file_path`` that a run on ``folder`` would read, and null for any other file."""
-    name = F.substr("file_path", F.lit(len(folder) + 2))
-    is_bed = name.endswith(BED_SUFFIX) & ~name.startswith(".") & ~name.contains("/")
-    return F.when(F.col("file_path").startswith(f"{folder}/") & is_bed, F.left(name, F.length(name) - len(BED_SUFFIX)))
+
+def _with_sample(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``sample_id`` of each ``file_path`` that a run on ``folder`` would read, and null for any other."""
+    name = f"substr(file_path, {len(folder) + 2})"
+    is_bed = F.expr(f"endswith({name}, '{BED_SUFFIX}') AND NOT startswith({name}, '.') AND NOT contains({name}, '/')")
+    is_read = F.col("file_path").startswith(f"{folder}/") & is_bed
+    return files.withColumn("sample_id", F.when(is_read, F.expr(without_suffix(name))))
 
 
 def malformed_lines(lines: DataFrame, folder: str) -> DataFrame:
     """The archived ``lines`` that a run on ``folder`` would find malformed, with the ``reason``."""
-    read = lines.where(_sample_in_folder(folder).isNotNull())
-    first_lines = lookup_table(read.groupBy("file_path").agg(F.min("line_no").alias("line_no")))
-    faulty = read.withColumn("reason", line_fault(line_content())).where(F.col("reason").isNotNull())
-    return faulty.join(first_lines, ["file_path", "line_no"], "left_anti")
+    files = _with_sample(lines.groupBy("file_path").agg(*exprs("min(line_no) AS first_line")), folder)
+    return (
+        lines.join(lookup_table(files.where("sample_id IS NOT NULL")), "file_path")
+        .where("line_no > first_line")
+        .selectExpr("file_path", "line_no", "line_text", f"{line_fault(LINE_CONTENT)} AS reason")
+        .where("reason IS NOT NULL")
+    )
 
 
 def file_manifest(lines: DataFrame, folder: str) -> DataFrame:
@@ -33,100 +46,79 @@ def file_manifest(lines: DataFrame, folder: str) -> DataFrame:
 
     The first line of a file is always skipped, so ``first_line_is_call`` warns that a call would be lost.
     """
-    content = F.col("content")
-    checked = lines.select("file_path", "line_no", line_content().alias("content"))
-    checked = checked.withColumn("malformed", line_fault(content).isNotNull())
-    checked = checked.withColumn("call", (content != "") & ~F.col("malformed"))
-
-    def after_first_line(flag: str) -> Column:
-        return F.count_if(flag) - F.min_by(flag, "line_no").cast("int")
-
-    files = checked.groupBy("file_path").agg(
-        F.count("*").alias("n_lines"),
-        after_first_line("call").alias("n_calls"),
-        after_first_line("malformed").alias("n_malformed"),
-        F.min_by("call", "line_no").alias("first_line_is_call"),
+    figures = exprs(
+        "count(*) AS n_lines",
+        "count_if(is_call) - int(min_by(is_call, line_no)) AS n_calls",
+        "count_if(malformed) - int(min_by(malformed, line_no)) AS n_malformed",
+        "min_by(is_call, line_no) AS first_line_is_call",
+    )
+    files = (
+        lines.selectExpr("file_path", "line_no", f"{LINE_CONTENT} AS content")
+        .selectExpr("*", f"{line_fault('content')} IS NOT NULL AS malformed")
+        .selectExpr("*", "content != '' AND NOT malformed AS is_call")
+        .groupBy("file_path")
+        .agg(*figures)
     )
-    is_read = F.col("sample_id").isNotNull()
-    status = (
-        F.when(~is_read, "ignored")
-        .when(F.col("n_malformed") > 0, "rejected")
-        .when(F.col("n_calls") == 0, "empty")
-        .otherwise("accepted")
+    return _with_sample(files, folder).selectExpr(
+        "file_path",
+        "n_lines",
+        """CASE WHEN sample_id IS NULL THEN 'ignored' WHEN n_malformed > 0 THEN 'rejected'
+                WHEN n_calls = 0 THEN 'empty' ELSE 'accepted' END AS status""",
+        "sample_id",
+        *[f"nvl2(sample_id, {name}, NULL) AS {name}" for name in ("n_calls", "n_malformed", "first_line_is_call")],
     )
-    details = [F.when(is_read, F.col(name)).alias(name) for name in ("n_calls", "n_malformed", "first_line_is_call")]
-    named = files.withColumn("sample_id", _sample_in_folder(folder))
-    return named.select("file_path", "n_lines", status.alias("status"), "sample_id", *details)
 
 
 def audit_calls(calls: DataFrame) -> DataFrame:
     """Per sample, how many calls are repeated, conflict with another, or have an odd extent, strand or value."""
-    faults = {
-        "n_not_one_base": F.col("end_pos") - F.col("start_pos") != 1,
-        "n_unknown_strand": ~is_stranded(),
-        "n_no_coverage": F.coalesce("coverage", F.lit(0)) == 0,
-        "n_null_percent": F.col("percent_methylated").isNull(),
-        "n_over_100": F.col("percent_methylated") > 100,
-    }
-    distinct = calls.groupBy(CALL_COLUMNS).agg(F.count("*").alias("n_copies"))
-    positions = distinct.groupBy("sample_id", bare_chr(), "start_pos", "strand").agg(
-        F.sum("n_copies").alias("n_rows"),
-        F.count("*").alias("n_distinct"),
-        *[F.count_if(fault).alias(name) for name, fault in faults.items()],
+    per_position = exprs(
+        "sum(count) AS n_rows",
+        "count(*) AS n_distinct",
+        *[f"count_if({condition}) AS {name}" for name, condition in _ODD_CALLS.items()],
     )
-    return positions.groupBy("sample_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        (F.sum("n_rows") - F.sum("n_distinct")).alias("n_repeated"),
-        F.count_if(F.col("n_distinct") > 1).alias("n_conflicts"),
-        *[F.sum(name).alias(name) for name in faults],
+    per_sample = exprs(
+        "sum(n_rows) AS n_rows",
+        "sum(n_rows - n_distinct) AS n_repeated",
+        "count_if(n_distinct > 1) AS n_conflicts",
+        *[f"sum({name}) AS {name}" for name in _ODD_CALLS],
     )
+    distinct = calls.groupBy(CALL_COLUMNS).count()
+    positions = distinct.groupBy("sample_id", F.expr(BARE_CHR), "start_pos", "strand").agg(*per_position)
+    return positions.groupBy("sample_id").agg(*per_sample)
 
 
 def audit_chromosome_names(calls: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each sample's spellings of chromosomes, their bare names, and whether the catalogue knows these."""
-    known = catalogue.select(F.col("chr").alias("bare_chr"), F.lit(True).alias("known")).distinct()
-    status = (
-        F.when(F.col("bare_chr").isin(*SEX_CHROMOSOMES), "excluded").when(F.col("known"), "known").otherwise("unknown")
-    )
+    status = f"CASE WHEN bare_chr IN {SEX_CHROMOSOMES} THEN 'excluded' WHEN known THEN 'known' ELSE 'unknown' END"
     return (
         calls.groupBy("sample_id", "chr")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("bare_chr", bare_chr())
-        .join(known, "bare_chr", "left")
-        .select("sample_id", "chr", "bare_chr", "n_rows", status.alias("status"))
+        .count()
+        .selectExpr("*", f"{BARE_CHR} AS bare_chr")
+        .join(catalogue.selectExpr("chr AS bare_chr", "true AS known").distinct(), "bare_chr", "left")
+        .selectExpr("sample_id", "chr", "bare_chr", "count AS n_rows", f"{status} AS status")
     )
 
 
 def audit_catalogue(catalogue: DataFrame, blacklist: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per chromosome, how catalogue and blacklist overlap, and how many sites are too isolated to be imputed."""
-    positions = classify_positions(catalogue, blacklist.where(F.col("chr").isNotNull()))
+    positions = materialize(classify_positions(catalogue, blacklist).where("chr IS NOT NULL"))
     # Eligible sites are linked like the sites of a sample that observes them all.
-    linked = link_sites(positions.withColumn("avg", F.when(is_eligible(), 0.0)), NO_LIMIT, by=[])
-    without_position = positions.where(F.col("start_pos").isNull())
-    in_catalogue = F.col("end_pos").isNotNull()
-    return (
-        own_sites(linked)
-        .unionByName(without_position, allowMissingColumns=True)
-        .groupBy("chr")
-        .agg(
-            F.count_if(in_catalogue).alias("n_sites"),
-            F.count_if(in_catalogue & F.col("blacklisted")).alias("n_blacklisted"),
-            F.count_if(~in_catalogue & F.col("start_pos").isNotNull()).alias("n_unmatched"),
-            F.count_if(is_eligible()).alias("n_eligible"),
-            F.max(F.when(is_eligible(), F.col("f_dist"))).alias("max_gap"),
-            F.count_if(is_eligible() & ~within_reach(settings.max_distance).eqNullSafe(True)).alias("n_isolated"),
-        )
+    linked = link_sites(positions.where("eligible").selectExpr("*", "0D AS avg"), NO_LIMIT, by=[])
+    figures = exprs(
+        "count(end_pos) AS n_sites",
+        "count_if(end_pos IS NOT NULL AND blacklisted) AS n_blacklisted",
+        "count(start_pos) - count(end_pos) AS n_unmatched",
+        "count_if(eligible) AS n_eligible",
+        "max(f_dist) AS max_gap",
+        f"count_if(eligible AND NOT {within_reach(settings.max_distance)}) AS n_isolated",
     )
+    everything = own_sites(linked).unionByName(positions.where("NOT eligible"), allowMissingColumns=True)
+    return everything.groupBy("chr").agg(*figures)
 
 
 def off_catalogue_sites(observed: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The observed positions that the catalogue lacks, pooled over samples: variants, or a wrong genome build."""
-    return (
-        observed.join(catalogue.select(SITE).distinct(), SITE, "left_anti")
-        .groupBy(SITE)
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.sum("total_coverage").alias("total_coverage"),
-            F.avg("avg").alias("mean_avg"),
-        )
-    )
+    figures = exprs("count(*) AS n_samples", "sum(total_coverage) AS total_coverage", "avg(avg) AS mean_avg")
+    # An anti join could be pushed below the strand merge, whose shuffle the coverage caps would then not share.
+    listed = catalogue.selectExpr(*SITE, "true AS listed").distinct()
+    return observed.groupBy(SITE).agg(*figures).join(listed, SITE, "left").where("listed IS NULL").drop("listed")

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
-from methweave.functions.genome import SITE, bare_chr, is_stranded, site_start
+from methweave.functions import array_of, double, exprs
+from methweave.functions.genome import BARE_CHR, IS_STRANDED, SITE_START
 from methweave.settings import DEFAULTS, Settings
 from methweave.workspace import materialize
 
@@ -16,37 +16,28 @@ ERROR_ACCURACY = 2_000
 
 # A set sketch keeps the 2 ** SKETCH_BITS smallest hashes: it is exact up to that size, then off by about 0.8 percent.
 SKETCH_BITS = 14
+_SITE_SKETCH = f"theta_sketch_agg(xxhash64(chr, start_pos), {SKETCH_BITS}) AS sketch"
 
 
 def coverage_quantiles(merged: DataFrame, per_mille: Sequence[int]) -> DataFrame:
     """Estimates of each sample's coverage quantiles, given in thousandths."""
-    estimates = F.percentile_approx("total_coverage", [each / 1000 for each in per_mille], COVERAGE_ACCURACY)
-    by_quantile = F.explode(F.map_from_arrays(F.lit(list(per_mille)), "estimates"))
+    quantiles = array_of(double(each / 1000) for each in per_mille)
+    estimates = f"percentile_approx(total_coverage, {quantiles}, {COVERAGE_ACCURACY})"
     return (
         merged.groupBy("sample_id")
-        .agg(F.count("*").alias("n_sites"), estimates.alias("estimates"))
-        .select("*", by_quantile.alias("per_mille", "coverage_estimate"))
-        .select("sample_id", "per_mille", "n_sites", "coverage_estimate")
+        .agg(*exprs("count(*) AS n_sites", f"map_from_arrays({array_of(per_mille)}, {estimates}) AS estimates"))
+        .selectExpr("*", "explode(estimates) AS (per_mille, coverage_estimate)")
+        .selectExpr("sample_id", "per_mille", "n_sites", "coverage_estimate")
     )
 
 
 def error_limit(errors: DataFrame, cohort: Cohort, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimate of each sample's error limit, and the exact number of leave-one-out errors below it."""
-    errors = materialize(errors.select("sample_id", "error").dropna())
-    estimate = F.percentile_approx("error", settings.error_quantile, ERROR_ACCURACY).alias("limit_estimate")
-    return (
-        errors.join(cohort.lookup(errors.groupBy("sample_id").agg(estimate)), "sample_id")
-        .groupBy("sample_id")
-        .agg(
-            F.count("*").alias("n_errors"),
-            F.max("limit_estimate").alias("limit_estimate"),
-            F.count_if(F.col("error") < F.col("limit_estimate")).alias("n_kept"),
-        )
-    )
-
-
-def _site_sketch() -> Column:
-    return F.theta_sketch_agg(F.xxhash64(*SITE), SKETCH_BITS).alias("sketch")
+    errors = materialize(errors.where("error IS NOT NULL").selectExpr("sample_id", "error"))
+    estimate = f"percentile_approx(error, {double(settings.error_quantile)}, {ERROR_ACCURACY}) AS estimate"
+    limited = errors.join(cohort.lookup(errors.groupBy("sample_id").agg(*exprs(estimate))), "sample_id")
+    figures = exprs("count(*) AS n_errors", "max(estimate) AS limit_estimate", "count_if(error < estimate) AS n_kept")
+    return limited.groupBy("sample_id").agg(*figures)
 
 
 def distinct_sites(calls: DataFrame, sample_sheet: DataFrame) -> DataFrame:
@@ -54,44 +45,38 @@ def distinct_sites(calls: DataFrame, sample_sheet: DataFrame) -> DataFrame:
 
     The calls are scanned once and never shuffled; tissues and the cohort merge the sketches of their samples.
     """
-    samples = (
-        calls.where(is_stranded() & (F.col("coverage") > 0))
-        .withColumns({"chr": bare_chr(), "start_pos": site_start()})
-        .groupBy("sample_id")
-        .agg(F.count("*").alias("n_calls"), _site_sketch())
-        .join(sample_sheet.select("sample_id", "tissue"), "sample_id", "left")
-    )
-    names = F.array("sample_id", F.coalesce("tissue", F.lit("unknown")), F.lit("all"))
-    groups = F.explode(F.map_from_arrays(F.lit(["sample", "tissue", "cohort"]), names)).alias("scope", "group_name")
-    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
+    groups = "map('sample', sample_id, 'tissue', coalesce(tissue, 'unknown'), 'cohort', 'all')"
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {SKETCH_BITS})) AS sites_estimate"
     return (
-        samples.select(groups, "n_calls", "sketch")
+        calls.where(f"{IS_STRANDED} AND coverage > 0")
+        .selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")
+        .groupBy("sample_id")
+        .agg(*exprs("count(*) AS n_calls", _SITE_SKETCH))
+        .join(sample_sheet, "sample_id", "left")
+        .selectExpr(f"explode({groups}) AS (scope, group_name)", "n_calls", "sketch")
         .groupBy("scope", "group_name")
-        .agg(F.sum("n_calls").alias("n_calls"), estimate.alias("sites_estimate"))
+        .agg(*exprs("sum(n_calls) AS n_calls", estimate))
     )
 
 
 def sample_overlap(observed: DataFrame, cohort: Cohort) -> DataFrame:
     """An estimate, for every two samples, of the sites both observe as a share of those that either observes."""
-    sketches = observed.groupBy("sample_id").agg(F.count("*").alias("n"), _site_sketch())
+    sketches = observed.groupBy("sample_id").agg(*exprs("count(*) AS n", _SITE_SKETCH))
     sketches = materialize(sketches.join(cohort.lookup(cohort.roster()), "sample_id"))
 
     def side(suffix: str) -> DataFrame:
-        return sketches.select(
-            F.col("sample_id").alias(f"sample_{suffix}"),
-            *[F.col(name).alias(f"{name}_{suffix}") for name in ("slot", "n", "sketch")],
-        )
+        columns = [f"{name} AS {name}_{suffix}" for name in ("slot", "n", "sketch")]
+        return sketches.selectExpr(f"sample_id AS sample_{suffix}", *columns)
 
-    last_slot = len(cohort.sample_ids) - 1
-    later_slots = F.explode(F.sequence(F.col("slot_a") + 1, F.lit(last_slot)))
     # Both sets are measured on the hashes that their union keeps, so the share cannot exceed 1.
-    either = F.theta_union("sketch_a", "sketch_b", SKETCH_BITS)
-    both = F.theta_intersection(F.theta_intersection("sketch_a", "sketch_b"), either)
-    share = F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)
+    either = f"theta_union(sketch_a, sketch_b, {SKETCH_BITS})"
+    both = f"theta_intersection(theta_intersection(sketch_a, sketch_b), {either})"
+    share = f"theta_sketch_estimate({both}) / theta_sketch_estimate({either}) AS jaccard_estimate"
+    last_slot = len(cohort.sample_ids) - 1
     return (
         side("a")
-        .where(F.col("slot_a") < last_slot)
-        .withColumn("slot_b", later_slots)
+        .where(f"slot_a < {last_slot}")
+        .selectExpr("*", f"explode(sequence(slot_a + 1, {last_slot})) AS slot_b")
         .join(side("b"), "slot_b")
-        .select("sample_a", "sample_b", "n_a", "n_b", share.alias("jaccard_estimate"))
+        .selectExpr("sample_a", "sample_b", "n_a", "n_b", share)
     )

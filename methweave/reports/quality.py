@@ -1,10 +1,10 @@
 """How deep and complete each sample is, and what imputation makes of it."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
-from methweave.functions.genome import SAMPLE_SITE, SITE, is_stranded
+from methweave.functions import double, exprs
+from methweave.functions.genome import IS_STRANDED, SAMPLE_SITE, SITE
 from methweave.functions.methylation import within_reach
 from methweave.functions.stats import TOLERANCE, pearson
 from methweave.operators.coverage import coverage_counts, coverage_summary, cumulative_coverage
@@ -16,101 +16,108 @@ BAND_WIDTH, LAST_BAND = 10, 9
 
 
 def _count_by_origin(imputed: DataFrame, *by: str) -> DataFrame:
-    is_imputed = F.col("is_imputed")
-    return imputed.groupBy(*by).agg(
-        F.count_if(~is_imputed).alias("n_observed"),
-        F.count_if(is_imputed).alias("n_imputed"),
-        F.avg(F.when(~is_imputed, F.col("avg"))).alias("mean_observed"),
-        F.avg(F.when(is_imputed, F.col("avg"))).alias("mean_imputed"),
+    figures = exprs(
+        "count_if(NOT is_imputed) AS n_observed",
+        "count_if(is_imputed) AS n_imputed",
+        "avg(IF(is_imputed, NULL, avg)) AS mean_observed",
+        "avg(IF(is_imputed, avg, NULL)) AS mean_imputed",
     )
+    return imputed.groupBy(*by).agg(*figures)
 
 
 def funnel(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per sample, the sites that each stage of a run keeps, drops and fills. A low site does not count as capped."""
     # The stranded calls are counted from the shuffle that the strand merge needs anyway.
     stranded = calls_by_site(cohort.calls).select("sample_id")
-    unstranded = distinct_calls(cohort.calls.where(~is_stranded())).select("sample_id")
-    calls = stranded.union(unstranded).groupBy("sample_id").agg(F.count("*").alias("n_calls"))
+    unstranded = distinct_calls(cohort.calls.where(f"NOT {IS_STRANDED}")).select("sample_id")
+    calls = stranded.union(unstranded).groupBy("sample_id").agg(*exprs("count(*) AS n_calls"))
     coverage = coverage_summary(coverage_counts(merge_strands(cohort.calls)), settings)
     result = _count_by_origin(interpolate_cohort(cohort, sites, settings), "sample_id")
 
-    counts = cohort.roster()
+    counts = cohort.roster().withColumn("n_eligible", sites.selectExpr("count(*)").scalar())
     for table in (calls, coverage, result.withColumnRenamed("n_observed", "n_used")):
         counts = counts.join(cohort.lookup(table), "sample_id", "left")
-    n_eligible = sites.select(F.count("*")).scalar()
-    return counts.fillna(0).select(
+    return counts.fillna(0).selectExpr(
         *["sample_id", "n_calls", "n_sites", "n_low"],
-        (F.col("n_sites") - F.col("n_low") - F.col("n_observed")).alias("n_capped"),
+        "n_sites - n_low - n_observed AS n_capped",
         *["n_observed", "n_used", "n_imputed"],
-        (n_eligible - F.col("n_used") - F.col("n_imputed")).alias("n_unfilled"),
+        "n_eligible - n_used - n_imputed AS n_unfilled",
     )
 
 
 def coverage_histogram(merged: DataFrame) -> DataFrame:
     """Each sample's number of sites at every coverage, and the number and share with at least that coverage."""
     cumulative = cumulative_coverage(coverage_counts(merged))
-    return cumulative.withColumn("share_at_least", F.col("n_at_least") / F.col("n_all")).drop("n_all")
+    return cumulative.selectExpr("* EXCEPT (n_all)", "n_at_least / n_all AS share_at_least")
 
 
 def strand_concordance(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per sample, how well the two strands agree at the sites where each reaches the minimum coverage by itself."""
-    reads, values = F.col("coverage"), []
-    for strand, name in (("+", "on_plus"), ("-", "on_minus")):
-        mean = F.try_divide(strand_sum(strand, reads * F.col("percent_methylated")), strand_sum(strand, reads))
-        values.append(F.when(strand_sum(strand, reads) >= settings.min_coverage, mean).alias(name))
-    pairs = calls_by_site(calls).groupBy(SAMPLE_SITE).agg(*values).dropna(subset=["on_plus", "on_minus"])
-    return pairs.groupBy("sample_id").agg(
-        F.count("*").alias("n_pairs"),
-        F.avg("on_plus").alias("mean_plus"),
-        F.avg("on_minus").alias("mean_minus"),
-        F.avg(F.abs(F.col("on_plus") - F.col("on_minus"))).alias("mean_abs_diff"),
-        pearson("on_plus", "on_minus").alias("corr"),
+
+    def value_on(strand: str) -> str:
+        reads, weighted = strand_sum(strand, "coverage"), strand_sum(strand, "coverage * percent_methylated")
+        return f"IF({reads} >= {settings.min_coverage}, try_divide({weighted}, {reads}), NULL)"
+
+    figures = exprs(
+        "count(*) AS n_pairs",
+        "avg(on_plus) AS mean_plus",
+        "avg(on_minus) AS mean_minus",
+        "avg(abs(on_plus - on_minus)) AS mean_abs_diff",
+        f"{pearson('on_plus', 'on_minus')} AS corr",
+    )
+    return (
+        calls_by_site(calls)
+        .groupBy(SAMPLE_SITE)
+        .agg(*exprs(f"{value_on('+')} AS on_plus", f"{value_on('-')} AS on_minus"))
+        .where("on_plus IS NOT NULL AND on_minus IS NOT NULL")
+        .groupBy("sample_id")
+        .agg(*figures)
     )
 
 
 def imputation_yield(imputed: DataFrame, cohort: Cohort, sites: DataFrame) -> DataFrame:
     """Per sample and chromosome, the share of the eligible sites that has a value before and after imputation."""
-    chromosomes = cohort.for_each_sample(sites.groupBy("chr").agg(F.count("*").alias("n_eligible")))
-    n_eligible, n_observed, n_imputed = F.col("n_eligible"), F.col("n_observed"), F.col("n_imputed")
-    return (
-        chromosomes.join(_count_by_origin(imputed, "sample_id", "chr"), ["sample_id", "chr"], "left")
-        .select("sample_id", "chr", n_eligible, n_observed, n_imputed)
-        .fillna(0)
-        .withColumns({"share_before": n_observed / n_eligible, "share_after": (n_observed + n_imputed) / n_eligible})
+    chromosomes = cohort.for_each_sample(sites.groupBy("chr").agg(*exprs("count(*) AS n_eligible")))
+    counts = chromosomes.join(_count_by_origin(imputed, "sample_id", "chr"), ["sample_id", "chr"], "left")
+    return counts.fillna(0).selectExpr(
+        *["sample_id", "chr", "n_eligible", "n_observed", "n_imputed"],
+        "n_observed / n_eligible AS share_before",
+        "(n_observed + n_imputed) / n_eligible AS share_after",
     )
 
 
-def gap_runs(missing: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The runs of consecutive missing sites, from all missing sites with their neighbours at any distance.
+def gap_runs(aligned: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The runs of consecutive missing sites, from a cohort aligned without distance limit.
 
     The sites of a run are exactly those that share both neighbours, so a plain aggregation finds runs of any length.
     """
-    return (
-        missing.groupBy("sample_id", "chr", "b_start", "f_start")
-        .agg(
-            F.min("start_pos").alias("first_pos"),
-            F.max("start_pos").alias("last_pos"),
-            F.count("*").alias("n_sites"),
-            (F.col("f_start") - F.col("b_start")).alias("flank_distance"),
-            F.count_if(within_reach(settings.max_distance)).alias("n_imputable"),
-        )
-        .drop("b_start", "f_start")
+    figures = exprs(
+        "min(start_pos) AS first_pos",
+        "max(start_pos) AS last_pos",
+        "count(*) AS n_sites",
+        "f_start - b_start AS flank_distance",
+        f"count_if({within_reach(settings.max_distance)}) AS n_imputable",
     )
+    runs = aligned.where("avg IS NULL").groupBy("sample_id", "chr", "b_start", "f_start")
+    return runs.agg(*figures).drop("b_start", "f_start")
 
 
 def site_missingness(imputed: DataFrame, cohort: Cohort, sites: DataFrame) -> DataFrame:
     """Per eligible site, in how many samples it is observed, imputed or left empty."""
-    n_unfilled = len(cohort.sample_ids) - F.col("n_observed") - F.col("n_imputed")
+    n_unfilled = f"{len(cohort.sample_ids)} - n_observed - n_imputed AS n_unfilled"
     return (
         sites.join(_count_by_origin(imputed, *SITE), SITE, "left")
         .fillna(0, ["n_observed", "n_imputed"])
-        .select(*SITE, "n_observed", "n_imputed", n_unfilled.alias("n_unfilled"), "mean_observed", "mean_imputed")
+        .selectExpr(*SITE, "n_observed", "n_imputed", n_unfilled, "mean_observed", "mean_imputed")
     )
 
 
 def value_distribution(imputed: DataFrame) -> DataFrame:
     """Each sample's observed and imputed values in bands of ten points. The last band is open upwards."""
-    band = F.least(F.floor(F.col("avg") / BAND_WIDTH + TOLERANCE), F.lit(LAST_BAND)).cast("int")
-    counts = imputed.groupBy("sample_id", "is_imputed", band.alias("band")).agg(F.count("*").alias("n_sites"))
-    of_same_origin = F.sum("n_sites").over(Window.partitionBy("sample_id", "is_imputed"))
-    return counts.withColumn("share", F.col("n_sites") / of_same_origin)
+    return (
+        imputed.where("avg IS NOT NULL")
+        .selectExpr("*", f"int(least(floor(avg / {BAND_WIDTH} + {double(TOLERANCE)}), {LAST_BAND})) AS band")
+        .groupBy("sample_id", "is_imputed", "band")
+        .agg(*exprs("count(*) AS n_sites"))
+        .selectExpr("*", "n_sites / sum(n_sites) OVER (PARTITION BY sample_id, is_imputed) AS share")
+    )

@@ -1,7 +1,17 @@
 """Spark settings that suit methylation data."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# Settings that only take effect when a session is created.
+STARTUP_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # Jobs repeat the same few stages for every batch and pass; keep their generated code instead of recompiling it.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RUNTIME_DEFAULTS = {
     # A call compresses to a few bytes, so Spark's usual floors on the size of a task would leave most cores idle
     # on a small study. Neither setting has any effect once the input is large.
@@ -15,6 +25,12 @@ RUNTIME_DEFAULTS = {
 }
 
 
+def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session with the settings of this module, overridden by ``options``."""
+    builder = SparkSession.builder.appName("methweave").config(map={**STARTUP_OPTIONS, **(options or {})})
+    return apply_defaults(builder.getOrCreate())
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set each of :data:`RUNTIME_DEFAULTS` for which the session has no value of its own."""
     for key, value in RUNTIME_DEFAULTS.items():

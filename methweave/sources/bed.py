@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from methweave.cohort import Cohort
+from methweave.functions import exprs
 from methweave.operators.strands import CALL_COLUMNS
 from methweave.sources.filesystem import FileSystem, literal_path
 from methweave.sources.single_files import MOUNTED
@@ -20,15 +20,15 @@ log = logging.getLogger(__name__)
 
 BED_SUFFIX = ".bed"
 
-# The fields of a line that are read, as column: (field number, type). Further fields are ignored.
-_FIELDS = {
-    "chr": (1, "string"),
-    "start_pos": (2, "bigint"),
-    "end_pos": (3, "bigint"),
-    "strand": (6, "string"),
-    "coverage": (10, "bigint"),
-    "percent_methylated": (11, "double"),
-}
+# The fields of a line that are read, as (column, field number, type). The others are ignored.
+_FIELDS = (
+    ("chr", 1, "string"),
+    ("start_pos", 2, "bigint"),
+    ("end_pos", 3, "bigint"),
+    ("strand", 6, "string"),
+    ("coverage", 10, "bigint"),
+    ("percent_methylated", 11, "double"),
+)
 
 # What each of the first eleven fields may hold, and the fault of a line that goes wrong by a given field.
 _ANY, _WHOLE = r"[^\t]*+", "[0-9]{1,18}"
@@ -38,29 +38,31 @@ _FAULTS = {1: "bad_chr", 3: "bad_position", 10: "bad_coverage", 11: "bad_percent
 # Spark's readers skip names that start with an underscore, so such a file is read under a name between these two.
 _ALIAS_PREFIX, _ALIAS_SUFFIX = "alias", ".alias"
 
+# A line without the carriage return of a Windows line end.
+LINE_CONTENT = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 
-def decoded(name: Column) -> Column:
-    """A file name from Spark's ``_metadata``, which is URL-encoded but keeps plus signs as they are."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
+def decoded(name: str) -> str:
+    """Expression: a name from Spark's ``_metadata``, which is URL-encoded but keeps plus signs as they are."""
+    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
 
-def line_content() -> Column:
-    """``line_text`` without the carriage return of a Windows line end."""
-    text = F.col("line_text")
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
+def without_suffix(file_name: str) -> str:
+    """Expression: the name of a BED file without its suffix."""
+    return f"left({file_name}, length({file_name}) - {len(BED_SUFFIX)})"
 
-def line_fault(content: Column) -> Column:
-    """Why a line is no valid call, or null if it is one or is empty. A valid line is matched only once."""
 
-    def starts_with(fields: Sequence[str]) -> Column:
-        return content.rlike("^" + r"\t".join(fields) + r"(?:\t|\z)")
+def line_fault(content: str) -> str:
+    """Expression: why a line is no valid call, or null if it is one or is empty. A valid line is matched only once."""
 
-    fault = F.when((content == "") | starts_with(_FIELD_PATTERNS), None)
-    fault = fault.when(~starts_with([_ANY] * len(_FIELD_PATTERNS)), "too_few_fields")
-    for n_fields, name in _FAULTS.items():
-        fault = fault.when(~starts_with(_FIELD_PATTERNS[:n_fields]), name)
-    return fault
+    def starts_with(fields: Sequence[str]) -> str:
+        pattern = "^" + r"\t".join(fields) + r"(?:\t|\z)"
+        return f"{content} RLIKE r'{pattern}'"
+
+    checks = {"too_few_fields": [_ANY] * len(_FIELD_PATTERNS)}
+    checks |= {fault: _FIELD_PATTERNS[:n_fields] for n_fields, fault in _FAULTS.items()}
+    faults = " ".join(f"WHEN NOT {starts_with(fields)} THEN '{fault}'" for fault, fields in checks.items())
+    return f"CASE WHEN {content} = '' OR {starts_with(_FIELD_PATTERNS)} THEN NULL {faults} END"
 
 
 def sample_of(path: str) -> str:
@@ -104,17 +106,13 @@ class Delivery:
 
     def calls(self) -> DataFrame:
         """The calls of all well-formed lines."""
-        return self.lines.where(F.col("reason").isNull()).select(CALL_COLUMNS)
+        return self.lines.where("reason IS NULL").selectExpr(*CALL_COLUMNS)
 
     def accept(self) -> tuple[Cohort, list[RejectedFile]]:
         """The cohort of the files without any malformed line, and the other files, which are also logged."""
-        faults = (
-            self.lines.where(F.col("reason").isNotNull())
-            .groupBy("sample_id")
-            .agg(F.count("*"), F.min("line_no"), F.min_by("reason", "line_no"))
-            .collect()
-        )
-        rejected = sorted(RejectedFile(sample_id + BED_SUFFIX, *details) for sample_id, *details in faults)
+        details = exprs("count(*)", "min(line_no)", "min_by(reason, line_no)")
+        faults = self.lines.where("reason IS NOT NULL").groupBy("sample_id").agg(*details).collect()
+        rejected = sorted(RejectedFile(sample_id + BED_SUFFIX, *fault) for sample_id, *fault in faults)
         for file in rejected:
             log.warning("Rejected %s: %d malformed lines, first line %d (%s)", *file)
         accepted = set(self.sample_ids) - {row.sample_id for row in faults}
@@ -127,45 +125,42 @@ def read_bed_files(spark: SparkSession, paths: Sequence[str]) -> Delivery:
     The files are read as text because Spark's CSV reader cannot skip exactly one line, nor say what is wrong with a
     line. Each split numbers its own lines, and the line counts of the earlier splits turn these into line numbers.
     """
-    text = spark.read.text([literal_path(_readable(spark, path)) for path in paths], lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_no"),
-        F.col("value").alias("line_text"),
+    text = spark.read.text([literal_path(_readable(spark, path)) for path in paths], lineSep="\n").selectExpr(
+        "_metadata.file_name",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS row_no",
+        "value AS line_text",
     )
     parsed = materialize(_parse(text))
 
-    name = F.regexp_replace(decoded(F.col("file_name")), rf"(?s)^{_ALIAS_PREFIX}(.*)\{_ALIAS_SUFFIX}\z", "$1")
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
+    true_name = rf"regexp_replace({decoded('file_name')}, r'(?s)^{_ALIAS_PREFIX}(.*)\{_ALIAS_SUFFIX}\z', '$1')"
     splits = (
         parsed.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("row_no").alias("last_row_no"))
-        .select(
+        .agg(*exprs("count(*) AS n_lines", "max(row_no) AS last_row_no"))
+        .selectExpr(
             "file_name",
             "split",
-            F.left(name, F.length(name) - len(BED_SUFFIX)).alias("sample_id"),
-            (lines_so_far - F.col("last_row_no")).alias("shift"),
+            f"{without_suffix(true_name)} AS sample_id",
+            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split) - last_row_no AS shift",
         )
     )
     lines = (
         parsed.join(lookup_table(splits), ["file_name", "split"])
-        .select((F.col("row_no") + F.col("shift")).alias("line_no"), "reason", *CALL_COLUMNS)
-        .where((F.col("line_no") > 1) & (F.col("chr").isNotNull() | F.col("reason").isNotNull()))
+        .selectExpr("row_no + shift AS line_no", "reason", *CALL_COLUMNS)
+        .where("line_no > 1 AND (chr IS NOT NULL OR reason IS NOT NULL)")
     )
     return Delivery(lines, tuple(sorted(sample_of(path) for path in paths)))
 
 
 def _parse(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the ``reason`` why it is malformed, or else by its typed fields."""
-    checked = lines.withColumn("line_text", line_content()).withColumn("reason", line_fault(F.col("line_text")))
-    split = F.when(F.col("reason").isNull(), F.split("line_text", "\t", len(_FIELD_PATTERNS) + 1))
-
-    def field(number: int, data_type: str) -> Column:
-        value = F.get("fields", number - 1)
-        return F.when(value != "", value.cast(data_type))
-
-    typed = {name: field(number, data_type) for name, (number, data_type) in _FIELDS.items()}
-    return checked.withColumn("fields", split).withColumns(typed).drop("line_text", "fields")
+    typed = [f"CAST(nullif(get(fields, {number - 1}), '') AS {kind}) AS {name}" for name, number, kind in _FIELDS]
+    return (
+        lines.selectExpr("*", f"{LINE_CONTENT} AS content")
+        .selectExpr("*", f"{line_fault('content')} AS reason")
+        .selectExpr("*", rf"IF(reason IS NULL, split(content, '\t', {len(_FIELD_PATTERNS) + 1}), NULL) AS fields")
+        .selectExpr("* EXCEPT (line_text, content, fields)", *typed)
+    )
 
 
 def _readable(spark: SparkSession, path: str) -> str:

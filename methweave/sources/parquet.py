@@ -26,7 +26,7 @@ def gathered_by(rows: DataFrame, column: str) -> DataFrame:
 
     A large value is still spread over many tasks: by segment, and further wherever Spark finds a partition too big.
     """
-    return rows.withColumn("segment", segment_of()).hint("rebalance", column, "segment").drop("segment")
+    return rows.selectExpr("*", f"{segment_of()} AS segment").hint("rebalance", column, "segment").drop("segment")
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:

@@ -9,8 +9,7 @@ import json
 from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from methweave.functions.genome import segment_of
@@ -32,14 +31,15 @@ class SampleStore:
         spark: The session to read and write with.
         root: The folder of the table. It is opened as last committed, or as an empty table.
         columns: The schema as DDL.
-        segment: The segment of a row; by default that of ``start_pos``.
+        segment: The expression for the segment of a row.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: str, segment: Column | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, columns: str, segment: str = segment_of()) -> None:
         self.root = root
         self._spark = spark
         self._columns = columns
-        self._segment = (segment_of() if segment is None else segment).cast("bigint")
+        self._names = StructType.fromDDL(columns).names
+        self._segment = segment
         self._filesystem = FileSystem(spark, root)
         self._written: list[OwnFolder] = []
 
@@ -72,7 +72,7 @@ class SampleStore:
 
     def parts_touched_by(self, rows: DataFrame) -> list[Part]:
         """The parts that ``rows`` belong to, stored or not."""
-        return [tuple(part) for part in rows.select("sample_id", self._segment).distinct().collect()]
+        return [tuple(part) for part in rows.selectExpr("sample_id", self._segment).distinct().collect()]
 
     def replace_samples(self, rows: DataFrame, sample_ids: Collection[str], run: int | None = None) -> None:
         """Make ``rows`` all that is stored for the given samples, and record these as committed."""
@@ -83,18 +83,17 @@ class SampleStore:
         if parts:
             self._commit(self.stage(rows), parts, {sample: self._runs.get(sample) for sample, _ in parts})
 
-    def upsert(self, changes: DataFrame, key: list[str], deleted: Column) -> None:
-        """Insert or replace one row per ``key``, or remove it where ``deleted`` holds. Materialize ``changes`` first."""
+    def upsert(self, changes: DataFrame, key: list[str], deleted: str) -> None:
+        """Merge materialized ``changes``, one per ``key``. Where the condition ``deleted`` holds, the row goes."""
         parts = self.parts_touched_by(changes)
         kept = without_keys(self.read_parts(parts), changes, key)
-        self.replace_parts(kept.unionByName(changes.where(~deleted).select(kept.columns)), parts)
+        self.replace_parts(kept.unionByName(changes.where(f"NOT ({deleted})").selectExpr(*self._names)), parts)
 
     def stage(self, rows: DataFrame) -> OwnFolder:
         """Write ``rows`` to a new folder, where no reader sees them until a manifest names it."""
         folder = self._filesystem.new_folder(self.root, f"v{self._version + 1}-")
         split = ["part_sample", "part_segment"]
-        names = StructType.fromDDL(self._columns).names
-        placed = rows.select(*names, F.col("sample_id").alias(split[0]), self._segment.alias(split[1]))
+        placed = rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
         placed.hint("rebalance", *split).write.partitionBy(split).parquet(folder.path)
         return folder
 

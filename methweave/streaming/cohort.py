@@ -24,7 +24,7 @@ _COVERAGE_STATUS = "sample_id string, n_sites bigint, mean_coverage double, cap
 
 def open_coverage_status(spark: SparkSession, job_dir: str) -> SampleStore:
     """The figures that :func:`track_coverage` last published."""
-    return SampleStore(spark, f"{job_dir}/status", _COVERAGE_STATUS, segment=F.lit(0))
+    return SampleStore(spark, f"{job_dir}/status", _COVERAGE_STATUS, segment="0")
 
 
 def track_coverage(
@@ -36,11 +36,11 @@ def track_coverage(
     """
     spark = updates.sparkSession
     calls = _open_or_fill_calls(initial, job_dir)
-    counts = SampleStore(spark, f"{job_dir}/coverage-counts", _COVERAGE_COUNTS, segment=F.col("segment"))
+    counts = SampleStore(spark, f"{job_dir}/coverage-counts", _COVERAGE_COUNTS, segment="segment")
     status = open_coverage_status(spark, job_dir)
 
     def histograms(stored: DataFrame) -> DataFrame:
-        sites = merge_strands(current_calls(stored)).withColumn("segment", segment_of())
+        sites = merge_strands(current_calls(stored)).selectExpr("*", f"{segment_of()} AS segment")
         return coverage_counts(sites, by=["sample_id", "segment"])
 
     def publish(sample_ids: set[str]) -> None:

@@ -7,13 +7,14 @@ counts however late it is, so the state remembers every call, withdrawn ones inc
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from methweave.functions.genome import SAMPLE_SITE, bare_chr, is_stranded, segment_of, site_start
+from methweave.functions import exprs
+from methweave.functions.genome import BARE_CHR, IS_STRANDED, SAMPLE_SITE, SITE_START, segment_of
 from methweave.operators.strands import site_columns
-from methweave.operators.updates import latest_updates, update_version
+from methweave.operators.updates import UPDATE_VERSION, latest_updates
 from methweave.sources import schemas
 from methweave.sources.store import SampleStore
 from methweave.streaming import runner
@@ -30,24 +31,24 @@ class FeedTable:
         changes: Turns the updates into the table's rows, with ``deleted`` true where a row must go.
         columns: The schema of the table.
         key: The columns that identify a row.
-        segment: How a sample's rows are split into parts that are rewritten on their own.
+        segment: The expression that splits a sample's rows into parts that are rewritten on their own.
     """
 
     changes: Callable[[DataFrame], DataFrame]
     columns: str
     key: list[str]
-    segment: Callable[[], Column] = segment_of
+    segment: str = segment_of()
 
     def open(self, spark: SparkSession, folder: str) -> SampleStore:
         """The table in ``folder`` as it is now."""
-        return SampleStore(spark, folder, self.columns, self.segment())
+        return SampleStore(spark, folder, self.columns, self.segment)
 
     def maintain(self, updates: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
         """Start or resume merging the stream ``updates`` into the table in ``folder``."""
         store = self.open(updates.sparkSession, folder)
 
         def merge(changes: DataFrame) -> None:
-            store.upsert(materialize(changes), self.key, F.col("deleted"))
+            store.upsert(materialize(changes), self.key, "deleted")
 
         return runner.start(self.changes(updates), merge, folder, interval)
 
@@ -60,46 +61,34 @@ def call_changes(updates: DataFrame) -> DataFrame:
 def site_changes(updates: DataFrame) -> DataFrame:
     """Each site merged from the winning version of both of its calls, however far apart these arrive."""
 
-    def winner(strand: str) -> Column:
-        latest = F.max(F.when(F.col("strand") == strand, F.col("version")))
-        return F.when(~latest["withdrawn"], latest)
-
-    def reads(call: str) -> Column:
-        return F.when(F.col(call).isNotNull(), F.coalesce(f"{call}.coverage", F.lit(0)))
-
-    def weighted(call: str) -> Column:
-        return F.coalesce(F.col(f"{call}.coverage") * F.col(f"{call}.percent_methylated"), F.lit(0.0))
+    def standing(strand: str) -> str:
+        winner = f"max(IF(strand = '{strand}', version, NULL))"
+        return f"IF({winner}.withdrawn, NULL, {winner})"
 
+    calls = ("plus_call", "minus_call")
+    reads = [f"nvl2({call}, coalesce({call}.coverage, 0), NULL)" for call in calls]
+    weighted = " + ".join(f"coalesce({call}.coverage * {call}.percent_methylated, 0)" for call in calls)
+    site = "sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos"
     return (
-        updates.where(is_stranded())
-        .withColumns({"version": update_version(), "chr": bare_chr(), "start_pos": site_start()})
+        updates.where(IS_STRANDED)
+        .selectExpr(*site, "strand", f"{UPDATE_VERSION} AS version")
         .groupBy(SAMPLE_SITE)
-        .agg(winner("+").alias("plus_call"), winner("-").alias("minus_call"))
-        .select(
-            *SAMPLE_SITE,
-            *site_columns(reads("plus_call"), reads("minus_call"), weighted("plus_call") + weighted("minus_call")),
-        )
-        .withColumn("deleted", F.col("avg").isNull())
+        .agg(*exprs(f"{standing('+')} AS plus_call", f"{standing('-')} AS minus_call"))
+        .selectExpr(*SAMPLE_SITE, *site_columns(*reads, weighted))
+        .selectExpr("*", "avg IS NULL AS deleted")
     )
 
 
 def hourly_rates(updates: DataFrame) -> DataFrame:
     """The volume, withdrawals, late messages and coverage of the feed per sample and UTC hour of ``called_at``."""
-    return (
-        updates.dropDuplicates(["update_id"])
-        .groupBy("sample_id", F.window("called_at", "1 hour"))
-        .agg(
-            F.count("*").alias("n_updates"),
-            F.count_if("withdrawn").alias("n_withdrawn"),
-            F.count_if(F.col("received_at") > F.col("called_at") + F.expr(LATE_AFTER)).alias("n_late"),
-            F.avg(F.when(~F.col("withdrawn"), F.col("coverage"))).alias("mean_coverage"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "deleted": F.lit(False)})
+    figures = exprs(
+        "count(*) AS n_updates",
+        "count_if(withdrawn) AS n_withdrawn",
+        f"count_if(received_at > called_at + {LATE_AFTER}) AS n_late",
+        "avg(IF(withdrawn, NULL, coverage)) AS mean_coverage",
     )
-
-
-def _four_weeks() -> Column:
-    return F.floor(F.unix_seconds("window_start") / (28 * 24 * 3600))
+    hours = updates.dropDuplicates(["update_id"]).groupBy("sample_id", F.window("called_at", "1 hour"))
+    return hours.agg(*figures).selectExpr("*", "window.start AS window_start", "false AS deleted")
 
 
 LATEST_CALLS = FeedTable(
@@ -115,5 +104,5 @@ UPDATE_RATES = FeedTable(
     "sample_id string, window_start timestamp, n_updates bigint, n_withdrawn bigint, n_late bigint, "
     "mean_coverage double",
     key=["sample_id", "window_start"],
-    segment=_four_weeks,
+    segment="unix_seconds(window_start) div (28 * 24 * 3600)",
 )
