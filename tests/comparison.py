@@ -1,10 +1,13 @@
-"""Compare Spark results with DuckDB statements over the same study folder."""
+"""Compare Spark results with each other and with DuckDB statements over the same study folder."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("meth_calls", "bed_lines", "cpg_sites", "site_blacklist", "call_updates", "genome_regions", "sample_sheet")
 
@@ -47,3 +50,22 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name)
     else:
         assert actual.equals(expected), name
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples in Spark's sort order."""
+    frame = frame.select(*columns) if columns else frame
+    return [tuple(row) for row in frame.orderBy(frame.columns).collect()]
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Change some SQL options of the session for the length of a block."""
+    before = {key: spark.conf.get(key) for key in options}
+    try:
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
