@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     add("output_dir", help="folder for the results")
     add("--blacklist", dest="blacklist_path", help="Parquet table of positions to leave out")
     add("--pattern", help="comma-separated regular expressions that select files")
+    add("--header", action=argparse.BooleanOptionalAction, default=True, help="skip the first line of each file")
     add("--min-coverage", type=int, default=DEFAULTS.min_coverage, help="fewest reads of an observed site")
     add("--max-distance", type=int, default=DEFAULTS.max_distance, help="farthest neighbour in bases; 0 is no limit")
     add("--merge-strands", action=argparse.BooleanOptionalAction, default=True, help="merge the strands of each site")

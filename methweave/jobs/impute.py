@@ -51,8 +51,9 @@ def impute_cohort(
         excluded_regions: Intervals to leave out.
         settings: Thresholds, strand merging, method and model limits.
     """
-    rows, report = _impute(Cohort.of(calls), eligible_sites(catalogue, blacklist, excluded_regions), settings)
-    write_sample_folders(rows, output_dir)
+    cohort = Cohort.of(calls)
+    rows, report = _impute(cohort, eligible_sites(catalogue, blacklist, excluded_regions), settings)
+    write_sample_folders(rows, cohort.sample_ids, output_dir)
     _publish_leaderboard(report, output_dir)
     return replace(report, written=[output_dir])
 
@@ -65,6 +66,7 @@ def impute_bed_folder(
     *,
     blacklist_path: str | None = None,
     pattern: str | None = None,
+    header: bool = True,
     settings: Settings = DEFAULTS,
 ) -> RunReport:
     """Impute a folder of per-sample BED files and write ``imputed_<sample>.bed`` for each sample with rows.
@@ -78,6 +80,7 @@ def impute_bed_folder(
         output_dir: The folder for the results. Existing results are never overwritten.
         blacklist_path: A Parquet table of positions to leave out.
         pattern: Comma-separated regular expressions that select files.
+        header: Whether each file starts with a line to skip.
         settings: Thresholds, strand merging, method and model limits.
 
     Raises:
@@ -91,7 +94,7 @@ def impute_bed_folder(
 
     blacklist = read_blacklist(spark, blacklist_path) if blacklist_path else None
     sites = eligible_sites(read_catalogue(spark, catalogue_path), blacklist)
-    cohort, rejected = read_bed_files(spark, paths).accept()
+    cohort, rejected = read_bed_files(spark, paths, header).accept()
     rows, report = _impute(cohort, sites, settings)
     written = write_result_files(rows, cohort.sample_ids, output_dir)
     _publish_leaderboard(report, output_dir)

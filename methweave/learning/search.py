@@ -42,6 +42,9 @@ CANDIDATES = (
     Candidate("boosted", 6),
 )
 
+# In a search, a boosting round counts as a gain only if it lowers the validation error by this share.
+MIN_BOOSTING_GAIN = 1e-3
+
 
 @dataclass(frozen=True)
 class Search:
@@ -129,14 +132,14 @@ def search_models(training: DataFrame, settings: Settings = DEFAULTS, refit: boo
     folds = [*FOLDS, NO_FOLD] if refit else FOLDS
     examples = materialize(training_examples(training, settings.seed))
 
-    linear_fits = lookup_table(least_squares(examples, PREDICTORS, folds))
     fit = partial(_fit_tree_candidates, candidates[1:], settings.max_runtime_secs / len(folds), settings.seed)
     columns = f"n_fitted int, held_out array<struct<cell: int, estimates: array<double>>>, ensembles array<{TREES}>"
     tree_fits = materialize(fit_each(examples, folds, fit, columns))
+    linear_fits = lookup_table(least_squares(examples, PREDICTORS, folds))
 
     # A candidate counts for a sample only if there was time for it in all of that sample's fits.
     held_out = tree_fits.selectExpr("*", "min(n_fitted) OVER (PARTITION BY sample_id) AS n_finished")
-    cells = held_out.selectExpr("sample_id", "fold", "n_finished", "inline(held_out)")
+    cells = lookup_table(held_out.selectExpr("sample_id", "fold", "n_finished", "inline(held_out)"))
     values = [f"{linear_value(PREDICTORS)} AS {LINEAR.model_id}"]
     values += [f"IF(n_finished > {i}, estimates[{i}], NULL) AS {model_id}" for i, model_id in enumerate(model_ids[1:])]
     base = materialize(
@@ -163,7 +166,7 @@ def _fit_tree_candidates(
             ensembles.append(trees.forest(sample.without(fold), depth, seed))
         else:
             valid = sample.validation_fold(fold)
-            ensembles.append(trees.boost(sample.without(fold, valid), sample.only(valid), depth)[0])
+            ensembles.append(trees.boost(sample.without(fold, valid), sample.only(valid), depth, MIN_BOOSTING_GAIN)[0])
 
     if fold == NO_FOLD:
         return {"n_fitted": len(ensembles), "ensembles": list(map(as_rows, ensembles))}

@@ -92,8 +92,11 @@ def forest(train: Cells, depth: int, seed: int) -> list[Tree]:
     return trees
 
 
-def boost(train: Cells, valid: Cells, depth: int) -> tuple[list[Tree], list[float]]:
-    """Gradient-boosted trees up to their best round, and the validation mean squared error after every round run."""
+def boost(train: Cells, valid: Cells, depth: int, min_gain: float = 0.0) -> tuple[list[Tree], list[float]]:
+    """Gradient-boosted trees up to their best round, and the validation mean squared error after every round run.
+
+    A round is the new best if it lowers that error by more than the share ``min_gain``.
+    """
     mean = train.total.sum() / max(train.rows.sum(), 1)
     fitted, checked = np.full(len(train.rows), mean), np.full(len(valid.rows), mean)
     trees, curve, best = [], [], 0
@@ -103,5 +106,6 @@ def boost(train: Cells, valid: Cells, depth: int) -> tuple[list[Tree], list[floa
         fitted += predict(trees[-1:], train.bins)
         checked += predict(trees[-1:], valid.bins)
         curve.append(valid.squared_error(checked) / max(valid.rows.sum(), 1))
-        best = int(np.argmin(curve)) + 1
+        if best == 0 or curve[-1] < curve[best - 1] * (1 - min_gain):
+            best = len(curve)
     return [trees[0]._replace(leaf=trees[0].leaf + mean), *trees[1:best]], curve

@@ -63,15 +63,19 @@ def observed_sites(cohort: Cohort, settings: Settings = DEFAULTS) -> DataFrame:
     The cap is taken over all of a sample's sites, whether or not the catalogue lists them. Without strand merging,
     calls keep their own position, and the deepest passing call stands for a position that has several.
     """
-    sites = merge_strands(cohort.calls) if settings.merge_strands else _calls_as_sites(cohort.calls)
-    caps = coverage_summary(coverage_counts(sites), settings)
+    if settings.merge_strands:
+        sites = counted = merge_strands(cohort.calls)
+    else:
+        # Copies would move the cap, but cannot change which call is the deepest.
+        sites, counted = _calls_as_sites(cohort.calls), _calls_as_sites(distinct_calls(cohort.calls))
+    caps = coverage_summary(coverage_counts(counted), settings)
     passing = sites.join(cohort.lookup(caps), "sample_id").where(passes_coverage("total_coverage", "cap", settings))
     return (passing if settings.merge_strands else _deepest_calls(passing)).selectExpr(*OBSERVED_COLUMNS)
 
 
 def _calls_as_sites(calls: DataFrame) -> DataFrame:
     values = "coverage AS total_coverage", "percent_methylated AS avg"
-    return distinct_calls(calls).selectExpr("sample_id", f"{BARE_CHR} AS chr", "start_pos", "strand", *values)
+    return calls.selectExpr("sample_id", f"{BARE_CHR} AS chr", "start_pos", "strand", *values)
 
 
 def _deepest_calls(calls: DataFrame) -> DataFrame:

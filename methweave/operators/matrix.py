@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methweave.functions import double, exprs
+from methweave.functions import array_of, double, exprs
 from methweave.functions.genome import SITE
 from methweave.functions.stats import TOLERANCE, denoised
 from methweave.workspace import arrow_schema, materialize
@@ -23,13 +23,32 @@ _MOMENTS = (
     "mean_b double, squares_b double, low_b double, high_b double"
 )
 
+# Slots are pivoted in blocks of this many, which keeps the work per row the same however wide the matrix is.
+_BLOCK_SLOTS = 32
 
-def site_matrix(rows: DataFrame, width: int, *aggregates: str) -> DataFrame:
-    """One row per site with ``avgs``: the ``avg`` of its row in each ``slot`` below ``width``, or null."""
-    sites = rows.groupBy(SITE).agg(*exprs(*aggregates, "collect_list(struct(slot, avg)) AS filled"))
-    empty_slots = f"array_except(sequence(0, {width - 1}), filled.slot)"
-    blanks = f"transform({empty_slots}, slot -> named_struct('slot', slot, 'avg', double(NULL)))"
-    return sites.selectExpr("* EXCEPT (filled)", f"sort_array(concat(filled, {blanks})).avg AS avgs")
+
+def site_matrix(rows: DataFrame, width: int, **counted: str) -> DataFrame:
+    """One row per site with ``avgs``: the ``avg`` of its row in each ``slot`` below ``width``, or null.
+
+    Each keyword adds a column with the number of the site's rows that meet the given condition.
+    """
+    size = min(max(width, 1), _BLOCK_SLOTS)
+    pivoted = array_of(f"max(IF(offset = {offset}, avg, NULL))" for offset in range(size))
+    # A site has at most one row per slot, so there is nothing to combine before the shuffle.
+    blocks = (
+        rows.repartition(*SITE)
+        .selectExpr("*", f"int(slot div {size}) AS block", f"pmod(slot, {size}) AS offset")
+        .groupBy(*SITE, "block")
+        .agg(*exprs(*[f"count_if({test}) AS {name}" for name, test in counted.items()], f"{pivoted} AS avgs"))
+    )
+    if width <= size:
+        return blocks.drop("block")
+
+    by_number = "map_from_entries(collect_list(struct(block, avgs))) AS blocks"
+    sites = blocks.groupBy(SITE).agg(*exprs(*[f"sum({name}) AS {name}" for name in counted], by_number))
+    block = f"coalesce(blocks[number], array_repeat(double(NULL), {size}))"
+    joined = f"flatten(transform(sequence(0, {(width - 1) // size}), number -> {block}))"
+    return sites.selectExpr(*SITE, *counted, f"slice({joined}, 1, {width}) AS avgs")
 
 
 def compare_columns(matrix: DataFrame, partners: Mapping[int, Sequence[int]]) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from methweave.functions import exprs
 from methweave.functions.genome import BARE_CHR, IS_STRANDED, SAMPLE_SITE, SITE_START
-
-CALL_COLUMNS = ["sample_id", "chr", "start_pos", "end_pos", "strand", "coverage", "percent_methylated"]
+from methweave.sources.schemas import CALL_COLUMNS
 
 
 def distinct_calls(calls: DataFrame) -> DataFrame:

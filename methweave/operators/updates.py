@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methweave.functions.genome import BARE_CHR
-from methweave.operators.strands import CALL_COLUMNS
+from methweave.sources.schemas import CALL_COLUMNS
 
 VERSIONED_COLUMNS = [*CALL_COLUMNS, "update_id", "called_at", "withdrawn"]
 
@@ -38,7 +38,8 @@ def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
     """The versioned table after ``updates``: the winning update of a call replaces all of that call's rows."""
     earlier = versioned.where("update_id IS NOT NULL")
     winners = latest_updates(earlier.unionByName(updates.selectExpr(*VERSIONED_COLUMNS)))
-    untouched = without_keys(_with_bare_chr(versioned.where("update_id IS NULL")), winners, _IDENTITY)
+    originals = _with_bare_chr(versioned.where("update_id IS NULL"))
+    untouched = without_keys(originals, _with_bare_chr(updates).select(_IDENTITY).distinct(), _IDENTITY)
     return untouched.unionByName(winners).selectExpr(*VERSIONED_COLUMNS)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methweave.operators.imputation import usable_sites
+from methweave.operators.imputation import interpolate_cohort, usable_sites
 from methweave.operators.neighbours import leave_one_out
 from methweave.plans import sql
 from methweave.plans.study import Study
@@ -110,7 +110,8 @@ LOW_DEPTH_ACCURACY_SQL = " UNION ALL ".join(
 def replicate_concordance(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each sample's imputed and observed values against what a replicate of the same specimen measured."""
     study = Study(spark, study_dir)
-    return analysis.replicate_concordance(study.imputed, study.cohort, study.sample_sheet)
+    replicates = analysis.find_replicates(study.cohort, study.sample_sheet)
+    return analysis.replicate_concordance(interpolate_cohort(study.cohort.only(replicates), study.sites), replicates)
 
 
 REPLICATE_CONCORDANCE_SQL = f"""

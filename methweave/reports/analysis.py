@@ -1,6 +1,7 @@
 """Analyses of an imputed cohort, across samples, sites and regions."""
 
 from collections import defaultdict
+from collections.abc import Collection, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from methweave.functions.genome import SITE
 from methweave.functions.stats import TOLERANCE, denoised
 from methweave.operators.intervals import sum_by_region
 from methweave.operators.matrix import centred_gram_matrix, compare_columns, site_matrix
-from methweave.workspace import literal_table, materialize
+from methweave.workspace import broadcast_within_bound, literal_table, materialize
 
 # Principal components come from a matrix of samples by samples, which has to fit in the memory of one process.
 MAX_COMPONENT_SAMPLES = 4096
@@ -24,7 +25,7 @@ NEGLIGIBLE = 1e-6
 def cohort_matrix(imputed: DataFrame, cohort: Cohort) -> DataFrame:
     """One row per site with ``avgs``, its value in each sample in the order of ``cohort.sample_ids``."""
     slotted = imputed.join(cohort.lookup(cohort.roster()), "sample_id")
-    return site_matrix(slotted, len(cohort.sample_ids), "count(avg) AS n_values", "count_if(is_imputed) AS n_imputed")
+    return site_matrix(slotted, len(cohort.sample_ids), n_values="avg IS NOT NULL", n_imputed="is_imputed")
 
 
 def _name_at(sample_ids: list[str], index: str) -> Column:
@@ -41,20 +42,23 @@ def sample_correlation(imputed: DataFrame, cohort: Cohort) -> DataFrame:
     )
 
 
-def replicate_concordance(imputed: DataFrame, cohort: Cohort, sample_sheet: DataFrame) -> DataFrame:
-    """How each sample's observed and its imputed values agree with what a replicate of the same specimen observed."""
+def find_replicates(cohort: Cohort, sample_sheet: DataFrame) -> dict[str, set[str]]:
+    """For each sample of the cohort that has any, the other samples of the same donor and tissue."""
     registered = sample_sheet.dropna(subset=["donor_id", "tissue"]).where(F.col("sample_id").isin(*cohort.sample_ids))
     specimens = defaultdict(set)
     for row in registered.select("sample_id", "donor_id", "tissue").dropDuplicates(["sample_id"]).collect():
         specimens[row.donor_id, row.tissue].add(row.sample_id)
-    replicates = {name: group - {name} for group in specimens.values() if len(group) > 1 for name in group}
+    return {name: group - {name} for group in specimens.values() if len(group) > 1 for name in group}
 
+
+def replicate_concordance(imputed: DataFrame, replicates: Mapping[str, Collection[str]]) -> DataFrame:
+    """How each sample's observed and its imputed values agree with what each of its ``replicates`` observed."""
     # Each sample gets two columns of the matrix: an even one for its observed values, then one for its imputed ones.
     names = sorted(replicates)
     slots = {name: 2 * index for index, name in enumerate(names)}
     partners = {slots[name] + odd: [slots[other] for other in replicates[name]] for name in names for odd in (0, 1)}
     roster = literal_table(imputed.sparkSession, slots.items(), "sample_id string, slot int")
-    slotted = imputed.join(cohort.lookup(roster), "sample_id")
+    slotted = imputed.join(broadcast_within_bound(roster, len(names)), "sample_id")
     matrix = site_matrix(slotted.withColumn("slot", F.expr("slot + int(is_imputed)")), 2 * len(names))
     return compare_columns(matrix, partners).select(
         _name_at(names, "int(slot_a div 2)").alias("sample_id"),

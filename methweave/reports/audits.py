@@ -8,9 +8,9 @@ from methweave.functions.genome import BARE_CHR, IS_STRANDED, SEX_CHROMOSOMES, S
 from methweave.functions.methylation import within_reach
 from methweave.operators.catalogue import classify_positions
 from methweave.operators.neighbours import link_sites, own_sites
-from methweave.operators.strands import CALL_COLUMNS
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
 from methweave.sources.bed import BED_SUFFIX, LINE_CONTENT, line_fault, without_suffix
+from methweave.sources.schemas import CALL_COLUMNS
 from methweave.workspace import lookup_table, materialize
 
 _ODD_CALLS = {

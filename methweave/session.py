@@ -10,6 +10,8 @@ STARTUP_OPTIONS = {
     # Jobs repeat the same few stages for every batch and pass; keep their generated code instead of recompiling it.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without this, a long-running stream would keep the intermediate results of all of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 RUNTIME_DEFAULTS = {
@@ -17,6 +19,12 @@ RUNTIME_DEFAULTS = {
     # on a small study. Neither setting has any effect once the input is large.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most aggregations here have about as many keys as rows, so Spark's extra map for few keys only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Lets different queries share the compiled code of the stages that they have in common.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A catalogue too large to broadcast is hashed where its partitions prove small, which spares sorting the sites.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # No update is ever dropped for lateness, so streaming state keeps growing and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,8 +40,10 @@ def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set each of :data:`RUNTIME_DEFAULTS` for which the session has no value of its own."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    """Set :data:`RUNTIME_DEFAULTS`, and shuffle partitions to suit the cores, wherever the session has no value."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if spark.sparkContext.master.startswith("local") else max(2000, 8 * cores)
+    for key, value in {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

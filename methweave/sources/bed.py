@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from methweave.cohort import Cohort
 from methweave.functions import exprs
-from methweave.operators.strands import CALL_COLUMNS
 from methweave.sources.filesystem import FileSystem, literal_path
+from methweave.sources.schemas import CALL_COLUMNS
 from methweave.sources.single_files import MOUNTED
 from methweave.workspace import lookup_table, materialize, scratch_path
 
@@ -99,7 +99,7 @@ class RejectedFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The parsed lines of some BED files, apart from empty ones and each file's first."""
+    """The parsed lines of some BED files, apart from headers and empty lines."""
 
     lines: DataFrame
     sample_ids: tuple[str, ...]
@@ -119,9 +119,11 @@ class Delivery:
         return Cohort(self.calls(), self.sample_ids).only(accepted), rejected
 
 
-def read_bed_files(spark: SparkSession, paths: Sequence[str]) -> Delivery:
+def read_bed_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> Delivery:
     """Read and check BED files with different names, in one pass and with large files split over many tasks.
 
+    With ``header``, the first line of each file is skipped, whatever it holds.
+
     The files are read as text because Spark's CSV reader cannot skip exactly one line, nor say what is wrong with a
     line. Each split numbers its own lines, and the line counts of the earlier splits turn these into line numbers.
     """
@@ -147,7 +149,7 @@ def read_bed_files(spark: SparkSession, paths: Sequence[str]) -> Delivery:
     lines = (
         parsed.join(lookup_table(splits), ["file_name", "split"])
         .selectExpr("row_no + shift AS line_no", "reason", *CALL_COLUMNS)
-        .where("line_no > 1 AND (chr IS NOT NULL OR reason IS NOT NULL)")
+        .where(f"line_no > {int(header)} AND (chr IS NOT NULL OR reason IS NOT NULL)")
     )
     return Delivery(lines, tuple(sorted(sample_of(path) for path in paths)))
 

@@ -10,6 +10,8 @@ from methweave.sources import schemas
 # Site lists made from BED files usually keep BED's own column names.
 _BED_NAMES = {"start": "start_pos", "end": "end_pos"}
 
+_TASKS_PER_KEY = 3
+
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """Read the list of all CpG sites: ``chr``, ``start_pos`` (or ``start``) and ``end_pos`` (or ``end``)."""
@@ -21,21 +23,24 @@ def read_blacklist(spark: SparkSession, path: str) -> DataFrame:
     return _read_site_list(spark, path, schemas.BLACKLIST)
 
 
-def gathered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Bring the positioned rows of each value of ``column`` together, so that they are written as few, large files.
+def gathered_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, so that they are written as few, large files.
 
-    A large value is still spread over many tasks: by segment, and further wherever Spark finds a partition too big.
+    Each key is still dealt to a few tasks, and to more wherever Spark finds a partition too big.
     """
-    return rows.selectExpr("*", f"{segment_of()} AS segment").hint("rebalance", column, "segment").drop("segment")
+    # A recomputed double may differ in its last bit, and a retried task must still send its row the same way.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind]
+    lane = f"xxhash64({', '.join(keys)}, pmod(hash({', '.join(exact)}), {_TASKS_PER_KEY})) AS lane"
+    return rows.selectExpr("*", lane).hint("rebalance", "lane").drop("lane")
 
 
 def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
-    """Write a new table, optionally with a folder per value of a non-null text column, and return it as stored."""
+    """Write a new table and return it as stored. Rows with a position can be split by a non-null text column."""
     reader = rows.sparkSession.read.schema(rows.schema)
     if split_by is None:
         rows.write.parquet(path)
         return reader.parquet(path)
-    gathered_by(rows, split_by).write.partitionBy(split_by).parquet(path)
+    gathered_by(rows, split_by, segment_of()).write.partitionBy(split_by).parquet(path)
     # Spark reads the folder of an empty name as null.
     return reader.parquet(path).fillna("", [split_by]).select(rows.columns)
 

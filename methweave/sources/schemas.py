@@ -4,6 +4,7 @@ CALLS = (
     "sample_id string, chr string, start_pos bigint, end_pos bigint, strand string, coverage bigint, "
     "percent_methylated double"
 )
+CALL_COLUMNS = [column.split()[0] for column in CALLS.split(",")]
 CATALOGUE = "chr string, start_pos bigint, end_pos bigint"
 BLACKLIST = "chr string, start_pos bigint"
 UPDATES = f"update_id bigint, {CALLS}, withdrawn boolean, called_at timestamp, received_at timestamp"

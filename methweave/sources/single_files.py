@@ -18,6 +18,9 @@ from methweave.workspace import broadcast_within_bound, literal_table
 
 MOUNTED = "file:"
 
+# Up to this size in all, copying the parts takes less time than starting tasks for it.
+SMALL_OUTPUT_BYTES = 64 * 2**20
+
 
 def write_single_files(
     rows: DataFrame,
@@ -53,7 +56,7 @@ def write_single_files(
         ordered.select("file_no", *columns).write.partitionBy("file_no").save(staging, **writer_options)
         parts = _ordered_parts(filesystem, staging)
         if staging.startswith(MOUNTED):
-            joined = _join_on_executors(spark, parts, first_line)
+            joined = _join_at_offsets(spark, parts, first_line)
         else:
             joined = {source: _join_in_place(filesystem, source, files, first_line) for source, files in parts.items()}
         targets = {source: f"{folder}/{file_names[int(source.rpartition('=')[2])]}" for source in joined}
@@ -74,7 +77,7 @@ def _ordered_parts(filesystem: FileSystem, staging: str) -> dict[str, list[Entry
     return parts
 
 
-def _join_on_executors(spark: SparkSession, parts: dict[str, list[Entry]], first_line: str) -> dict[str, str]:
+def _join_at_offsets(spark: SparkSession, parts: dict[str, list[Entry]], first_line: str) -> dict[str, str]:
     joined = {source: f"{source}/joined" for source in parts}
     copies = []
     for source, files in parts.items():
@@ -82,7 +85,11 @@ def _join_on_executors(spark: SparkSession, parts: dict[str, list[Entry]], first
         with open(target, "xb") as file:
             offsets = accumulate((part.size for part in files), initial=file.write(first_line.encode()))
         copies += [(part.path.removeprefix(MOUNTED), target, offset) for part, offset in zip(files, offsets)]
-    spark.sparkContext.parallelize(copies).foreach(_copy_to_offset)
+    if sum(part.size for files in parts.values() for part in files) > SMALL_OUTPUT_BYTES:
+        spark.sparkContext.parallelize(copies, len(copies)).foreach(_copy_to_offset)
+    else:
+        for copy in copies:
+            _copy_to_offset(copy)
     return joined
 
 

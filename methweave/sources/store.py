@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from methweave.functions.genome import segment_of
 from methweave.operators.updates import without_keys
 from methweave.sources.filesystem import FileSystem, OwnFolder, literal_path
+from methweave.sources.parquet import gathered_by
 from methweave.workspace import literal_table
 
 # One genome segment of one sample: the unit in which a store is rewritten.
@@ -94,7 +95,7 @@ class SampleStore:
         folder = self._filesystem.new_folder(self.root, f"v{self._version + 1}-")
         split = ["part_sample", "part_segment"]
         placed = rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
-        placed.hint("rebalance", *split).write.partitionBy(split).parquet(folder.path)
+        gathered_by(placed, *split).write.partitionBy(split).parquet(folder.path)
         return folder
 
     def _parts_of_samples(self, sample_ids: Collection[str]) -> list[Part]:

@@ -1,30 +1,34 @@
-"""Keep a stored cohort, and what follows from it, current as re-calls and withdrawals stream in.
+"""Keep what follows from a cohort's calls current as re-calls and withdrawals stream in.
 
-The stored calls are the state of these jobs, so nothing is kept in Spark's state store. Each job owns a folder, which
-it fills from the initial cohort on its first start.
+Stored tables are the state of these jobs, so nothing is kept in Spark's state store. Each job owns a folder, which it
+fills from the initial cohort on its first start.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from methweave.cohort import Cohort
-from methweave.functions.genome import segment_of
+from methweave.functions import exprs
+from methweave.functions.genome import BARE_CHR, SITE_START
 from methweave.jobs.stored import apply_updates, open_calls, open_results, store_calls, store_imputation
 from methweave.operators.coverage import coverage_counts, coverage_summary
 from methweave.operators.strands import merge_strands
-from methweave.operators.updates import current_calls
+from methweave.operators.updates import current_calls, updated_calls
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources.store import SampleStore
 from methweave.streaming import runner
+from methweave.workspace import materialize
 
-_COVERAGE_COUNTS = "sample_id string, segment bigint, total_coverage bigint, n_sites bigint"
+_COVERAGE_COUNTS = "sample_id string, total_coverage bigint, n_sites bigint"
 _COVERAGE_STATUS = "sample_id string, n_sites bigint, mean_coverage double, cap bigint, n_observed bigint"
+_ONE_SEGMENT = "0"
 
 
 def open_coverage_status(spark: SparkSession, job_dir: str) -> SampleStore:
     """The figures that :func:`track_coverage` last published."""
-    return SampleStore(spark, f"{job_dir}/status", _COVERAGE_STATUS, segment="0")
+    return SampleStore(spark, f"{job_dir}/status", _COVERAGE_STATUS, _ONE_SEGMENT)
 
 
 def track_coverage(
@@ -32,32 +36,37 @@ def track_coverage(
 ) -> StreamingQuery:
     """Publish after each batch every sample's number of sites, mean coverage, coverage cap and usable sites.
 
-    A coverage histogram is stored per part, so a batch recounts only the parts that it touches.
+    The initial calls are merged once, into a coverage histogram per sample, and are never copied; they must be the
+    same at every start. A batch corrects that histogram by merging only the sites that updates have touched.
     """
     spark = updates.sparkSession
-    calls = _open_or_fill_calls(initial, job_dir)
-    counts = SampleStore(spark, f"{job_dir}/coverage-counts", _COVERAGE_COUNTS, segment="segment")
+    initial_counts = SampleStore(spark, f"{job_dir}/initial-counts", _COVERAGE_COUNTS, _ONE_SEGMENT)
+    winners = open_calls(spark, f"{job_dir}/winning-updates")
     status = open_coverage_status(spark, job_dir)
 
-    def histograms(stored: DataFrame) -> DataFrame:
-        sites = merge_strands(current_calls(stored)).selectExpr("*", f"{segment_of()} AS segment")
-        return coverage_counts(sites, by=["sample_id", "segment"])
-
-    def publish(sample_ids: set[str]) -> None:
-        totals = counts.read(sample_ids).groupBy("sample_id", "total_coverage").agg(F.sum("n_sites").alias("n_sites"))
-        status.replace_samples(coverage_summary(totals, settings), sample_ids)
-
     def handle(batch: DataFrame) -> None:
-        if parts := apply_updates(calls, batch):
-            counts.replace_parts(histograms(calls.read_parts(parts)), parts)
-            publish({sample_id for sample_id, _ in parts})
+        if sample_ids := {sample_id for sample_id, _ in apply_updates(winners, batch)}:
+            changes = _coverage_changes(initial.only(sample_ids).calls, winners.read(sample_ids))
+            counts = initial_counts.read(sample_ids).unionByName(changes).groupBy("sample_id", "total_coverage")
+            counts = counts.agg(*exprs("sum(n_sites) AS n_sites")).where("n_sites > 0")
+            status.replace_samples(coverage_summary(counts, settings), sample_ids)
 
     if status.is_new:
-        counts.replace_samples(histograms(calls.read()), calls.samples)
-        publish(set(calls.samples))
+        initial_counts.replace_samples(coverage_counts(merge_strands(initial.calls)), initial.sample_ids)
+        status.replace_samples(coverage_summary(initial_counts.read(), settings), initial.sample_ids)
     return runner.start(updates, handle, job_dir, interval)
 
 
+def _coverage_changes(calls: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each site that ``updates`` touch, -1 site at its coverage in ``calls`` and +1 at its coverage after them."""
+    site = f"{BARE_CHR} AS site_chr", f"{SITE_START} AS site_start"
+    touched = updates.selectExpr("sample_id", *site).distinct()
+    before = materialize(calls.selectExpr("*", *site).join(touched, touched.columns, "left_semi"))
+    removed = merge_strands(before).selectExpr("sample_id", "total_coverage", "-1 AS n_sites")
+    added = merge_strands(updated_calls(before, updates)).selectExpr("sample_id", "total_coverage", "1 AS n_sites")
+    return removed.unionByName(added)
+
+
 def open_refreshed_results(spark: SparkSession, job_dir: str) -> SampleStore:
     """The imputed sites that :func:`refresh_imputation` keeps."""
     return open_results(spark, f"{job_dir}/results")
@@ -71,11 +80,11 @@ def refresh_imputation(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, impute again the samples that it names. Other samples are neither read nor written."""
-    calls = _open_or_fill_calls(initial, job_dir)
+    """Merge each batch into the stored calls and impute its samples again. Others are neither read nor written."""
+    calls = open_calls(updates.sparkSession, f"{job_dir}/calls")
     results = open_refreshed_results(updates.sparkSession, job_dir)
 
-    def impute(sample_ids: set[str]) -> None:
+    def impute(sample_ids: Collection[str]) -> None:
         cohort = Cohort(current_calls(calls.read(sample_ids)), tuple(sorted(sample_ids)))
         store_imputation(results, cohort, sites, settings)
 
@@ -83,13 +92,8 @@ def refresh_imputation(
         if parts := apply_updates(calls, batch):
             impute({sample_id for sample_id, _ in parts})
 
-    if results.is_new:
-        impute(set(calls.samples))
-    return runner.start(updates, handle, job_dir, interval)
-
-
-def _open_or_fill_calls(initial: Cohort, job_dir: str) -> SampleStore:
-    calls = open_calls(initial.calls.sparkSession, f"{job_dir}/calls")
     if calls.is_new:
         store_calls(calls, initial)
-    return calls
+    if results.is_new:
+        impute(calls.samples)
+    return runner.start(updates, handle, job_dir, interval)

@@ -144,7 +144,8 @@ def expected_lines(name):
     return [HEADER] + [f"{chr_}\t{at}\t{at + 2}\t\t{name}\t{at / 7}" for chr_ in "123" for at in range(300)]
 
 
-def test_a_file_written_by_many_tasks_is_whole_and_in_order(shuffled_result, tmp_path):
+def test_a_file_written_by_many_tasks_is_whole_and_in_order(shuffled_result, tmp_path, monkeypatch):
+    monkeypatch.setattr("methweave.sources.single_files.SMALL_OUTPUT_BYTES", 0)
     written = write_result_files(shuffled_result, ["a", "b", "no rows"], str(tmp_path))
     assert [Path(path).read_text().splitlines() for path in written] == [expected_lines("a"), expected_lines("b")]
 
@@ -163,8 +164,9 @@ def test_renaming_never_replaces_a_file(spark, tmp_path):
         FileSystem(spark, source).rename(source, target)
 
 
-def test_every_part_of_a_sample_folder_has_a_header(shuffled_result, tmp_path):
-    write_sample_folders(shuffled_result, str(tmp_path / "out"))
+@pytest.mark.parametrize("n_other_samples", [0, 100])
+def test_every_part_of_a_sample_folder_has_a_header(shuffled_result, tmp_path, n_other_samples):
+    write_sample_folders(shuffled_result, ["a", "b", *map(str, range(n_other_samples))], str(tmp_path / "out"))
     parts = [part.read_text().splitlines() for part in (tmp_path / "out" / "sample_id=a").glob("part-*")]
     assert {lines[0] for lines in parts} == {HEADER}
     assert sorted(line for lines in parts for line in lines[1:]) == sorted(expected_lines("a")[1:])
