@@ -6,7 +6,7 @@ SAMPLE_SITE = ["sample_id", *SITE]
 # The genome is cut up at two scales, given as powers of two. A tile is the unit of work of the ordered operators,
 # so that no task ever holds a whole chromosome. A segment is the unit in which stored tables are rewritten.
 TILE_BITS = 16
-SEGMENT_BITS = 24
+SEGMENT_BITS = 27
 TILE_BASES = 1 << TILE_BITS
 
 # The sex chromosomes are never imputed.

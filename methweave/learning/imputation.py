@@ -11,6 +11,7 @@ from methweave.functions.genome import SAMPLE_SITE
 from methweave.functions.methylation import INTERPOLATED, clip_percent, within_reach
 from methweave.learning.ensembles import train_forests
 from methweave.learning.examples import MIN_TRAINING_ROWS, training_examples
+from methweave.learning.pooled import PooledImputer
 from methweave.learning.scoring import Imputer
 from methweave.learning.search import search_models
 from methweave.operators.features import Features
@@ -39,20 +40,20 @@ def impute_with_best_models(cohort: Cohort, sites: DataFrame, settings: Settings
     leaderboard = materialize(search.leaderboard())
     untrained = report_untrained(cohort, leaderboard)
     imputer = Imputer(search.leaders(leaderboard), features.profile)
-    rows = _fill(features.linked.where(~F.col("sample_id").isin(*untrained)), sites, imputer, settings)
-    return LearnedImputation(rows, imputer, leaderboard, untrained)
+    trained = features.linked.where(~F.col("sample_id").isin(*untrained))
+    predicted = imputer.predict(missing_sites(trained, sites, settings.max_distance))
+    return LearnedImputation(_with_observed(predicted, trained), imputer, leaderboard, untrained)
 
 
 def impute_with_pooled_model(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Let one forest, trained on all samples together, predict every missing site, even of very sparse samples."""
     features = Features.of(link_cohort(cohort, sites, settings), settings)
-    pooled = training_examples(features.training, settings.seed).withColumn("sample_id", F.lit("cohort"))
-    model = materialize(train_forests(pooled, settings.seed))
-    rows = _fill(features.linked, sites, Imputer(cohort.for_each_sample(model), features.profile), settings)
-    if model.isEmpty():
-        log.warning("The whole cohort has fewer than %d training rows, so nothing is imputed", MIN_TRAINING_ROWS)
-        return rows.where(F.lit(False))
-    return rows
+    missing = missing_sites(features.linked, sites, settings.max_distance)
+    imputer = PooledImputer.train(features, settings.seed)
+    if imputer is None:
+        log.warning("The whole cohort has under %d training rows, so it gives no result", MIN_TRAINING_ROWS)
+        return fill_gaps(missing.where("false"), "NULL")
+    return _with_observed(imputer.predict(missing), features.linked)
 
 
 def train_imputer(features: Features, settings: Settings = DEFAULTS) -> Imputer:
@@ -83,7 +84,7 @@ def report_untrained(cohort: Cohort, trained: DataFrame) -> tuple[str, ...]:
     return untrained
 
 
-def _fill(linked: DataFrame, sites: DataFrame, imputer: Imputer, settings: Settings) -> DataFrame:
-    predicted = imputer.predict(missing_sites(linked, sites, settings.max_distance))
+def _with_observed(predicted: DataFrame, linked: DataFrame) -> DataFrame:
+    """Result rows for the predicted sites and the observed ones, which are clipped to the same range."""
     observed = own_sites(linked).withColumn("avg", F.expr(clip_percent("avg")))
     return fill_gaps(observed.unionByName(predicted, allowMissingColumns=True), "predicted")

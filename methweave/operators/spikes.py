@@ -21,7 +21,7 @@ _SPIKES = "sample_id string, chr string, start_pos bigint, avg double, round_no
 
 
 def find_spikes(
-    observed: DataFrame, max_error: float = 50.0, block_sites: int = 65_536, rounds_per_pass: int = 10
+    observed: DataFrame, max_error: float = 50.0, block_sites: int = 16_384, rounds_per_pass: int = 8
 ) -> DataFrame:
     """The removed sites, each with the repetition ``round_no`` that removed it and its leave-one-out ``error`` then.
 

@@ -12,10 +12,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from methweave.functions.genome import SEGMENT_BITS, TILE_BASES
 from methweave.sources import schemas
 from methweave.workspace import arrow_schema
 
-CLUSTERS = {"1": (0, 2**16, 5 * 2**16, 2**24, 2**33), "2": (3 * 2**16,), "X": (2**16,), "MT": (9000,)}
+CLUSTERS = {
+    "1": (0, TILE_BASES, 5 * TILE_BASES, 2**SEGMENT_BITS, 2**33),
+    "2": (3 * TILE_BASES,),
+    "X": (TILE_BASES,),
+    "MT": (9000,),
+}
 
 # Each sample's share of the sites that have calls, and its usual coverage.
 SAMPLES = {
@@ -84,7 +90,7 @@ def _sites(chance: random.Random) -> list[tuple]:
 def _calls(chance: random.Random, sites: list[tuple], sample_id: str, share: float, depth: int) -> list[tuple]:
     calls = []
     for chr_, start, _ in sites:
-        if chance.random() > share or (sample_id == "0042" and 2**17 < start < 2**25):
+        if chance.random() > share or (sample_id == "0042" and 2**17 < start < 2**30):
             continue
         level = 50 + 45 * math.sin(start / 1500) if chance.random() > 0.06 else chance.choice((0, 100))
         for offset, strand in chance.choices(((0, "+"), (1, "-")), k=chance.choice((1, 2, 2, 3))):

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from methweave.functions.genome import SAMPLE_SITE
 from methweave.learning import trees
@@ -147,7 +148,7 @@ def test_a_stacked_leader_predicts_the_blend_of_its_members(awkward):
     search = search_models(training, Settings(max_models=3))
 
     def predictions(model_id):
-        board = literal_table(awkward.spark, [("deep", model_id, 1)], "sample_id string, model_id string, model_rank int")
+        board = search.leaderboard().where(f"model_id = '{model_id}'").withColumn("model_rank", F.lit(1))
         scored = Imputer(search.leaders(board), awkward.features.profile).predict(training.drop(*PREDICTORS))
         return scored.toArrow().to_pandas().sort_values(SAMPLE_SITE)["predicted"].to_numpy()
 
