@@ -64,6 +64,22 @@ ERROR_BY_DISTANCE_SQL = f"""
     FROM ({sql.leave_one_out()}) WHERE error IS NOT NULL GROUP BY 1, 2"""
 
 
+def imputation_uncertainty(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Every interpolated value with the error that its sample shows at similar distances from the neighbours."""
+    study = Study(spark, study_dir)
+    return accuracy.imputation_uncertainty(study.cohort, study.sites)
+
+
+_REMOTENESS_SQL = "floor(log2(greatest(b_dist * f_dist // (b_dist + f_dist), 1))) AS remoteness"
+
+IMPUTATION_UNCERTAINTY_SQL = f"""
+    SELECT sample_id, chr, start_pos, {sql.INTERPOLATED} AS avg, coalesce(n_tested, 0) AS n_tested, expected_rmse
+    FROM (SELECT *, {_REMOTENESS_SQL} FROM ({sql.neighbours()}) WHERE avg IS NULL AND b_dist <= 1000 AND f_dist <= 1000)
+    LEFT JOIN (SELECT sample_id, {_REMOTENESS_SQL}, count(*) AS n_tested, sqrt(avg(error * error)) AS expected_rmse
+               FROM ({sql.leave_one_out()}) WHERE b_dist <= 1000 AND f_dist <= 1000 GROUP BY ALL)
+    USING (sample_id, remoteness)"""
+
+
 def block_holdout_accuracy(spark: SparkSession, study_dir: str) -> DataFrame:
     """Each sample's interpolation error when whole stretches of 500 bases are missing."""
     study = Study(spark, study_dir)

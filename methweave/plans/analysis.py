@@ -88,6 +88,21 @@ GROUP_DIFFERENCES_SQL = f"""
     WHERE n_case >= 2 AND n_control >= 2"""
 
 
+def differential_regions(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Stretches of three or more nearby sites where cases differ from controls in the same direction."""
+    return analysis.differential_regions(group_differences(spark, study_dir), min_t=2.0, max_gap=1000, min_sites=3)
+
+
+DIFFERENTIAL_REGIONS_SQL = f"""
+    SELECT chr, min(start_pos) AS first_pos, max(start_pos) AS last_pos, count(*) AS n_sites,
+           avg(mean_case - mean_control) AS mean_difference, sum(t_stat) AS total_t_stat
+    FROM (SELECT *, count(*) FILTER (continues IS NOT TRUE) OVER (PARTITION BY chr ORDER BY start_pos) AS run
+          FROM (SELECT *, lag(direction) OVER w = direction AND start_pos - lag(start_pos) OVER w <= 1000 AS continues
+                FROM (SELECT *, if(abs(t_stat) >= 2, sign(t_stat), 0) AS direction FROM ({GROUP_DIFFERENCES_SQL}))
+                WINDOW w AS (PARTITION BY chr ORDER BY start_pos)))
+    WHERE direction <> 0 GROUP BY chr, run HAVING count(*) >= 3"""
+
+
 def sample_components(spark: SparkSession, study_dir: str) -> DataFrame:
     """The imputed samples on their first three principal components, which show tissues and batch effects."""
     study = Study(spark, study_dir)

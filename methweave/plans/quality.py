@@ -54,6 +54,20 @@ STRAND_CONCORDANCE_SQL = f"""
     WHERE p.total_coverage >= 10 AND m.total_coverage >= 10 GROUP BY sample_id"""
 
 
+def chromosome_dosage(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Each sample's depth per chromosome against its usual depth, to find lost chromosomes and check its sex."""
+    study = Study(spark, study_dir)
+    return quality.chromosome_dosage(study.cohort, study.catalogue)
+
+
+CHROMOSOME_DOSAGE_SQL = f"""
+    SELECT *, mean_coverage / nullif(median(mean_coverage) FILTER (chr NOT IN ('X', 'Y')) OVER w, 0) AS dosage
+    FROM (SELECT sample_id, chr, count(*) AS n_sites, avg(coalesce(total_coverage, 0)) AS mean_coverage
+          FROM (SELECT DISTINCT unnest((SELECT list(sample_id) FROM ({sql.SAMPLES}))) AS sample_id, * FROM cpg_sites)
+          LEFT JOIN ({sql.merged()}) USING (sample_id, chr, start_pos) GROUP BY ALL)
+    WINDOW w AS (PARTITION BY sample_id)"""
+
+
 def imputation_yield(spark: SparkSession, study_dir: str) -> DataFrame:
     """How complete each sample's chromosomes are before and after imputation."""
     study = Study(spark, study_dir)

@@ -15,7 +15,7 @@ from methweave.operators.imputation import align_cohort, usable_sites
 from methweave.operators.neighbours import align_to_catalogue, along_tile, is_short, link_sites, own_sites, with_margins
 from methweave.operators.strands import calls_by_site
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
-from methweave.workspace import materialize
+from methweave.workspace import lookup_table, materialize
 
 
 def min_coverage_sweep(
@@ -79,6 +79,29 @@ def error_by_distance(errors: DataFrame) -> DataFrame:
     )
 
 
+def imputation_uncertainty(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each interpolated value with the error to expect of it, so that later analyses can weight or drop it.
+
+    That is the sample's leave-one-out error at sites whose neighbours are similarly far. Between two known values
+    of a random walk the variance grows with ``b_dist * f_dist / (b_dist + f_dist)``, so sites are classed by powers
+    of two of that. ``expected_rmse`` is null for a class in which the sample has no observed site.
+    """
+    key = ["sample_id", "remoteness"]
+    flanked = materialize(
+        align_cohort(cohort, sites, settings)
+        .where(f"{INTERPOLATED} IS NOT NULL AND {within_reach(settings.max_distance)}")
+        .selectExpr(
+            *SAMPLE_SITE,
+            f"{INTERPOLATED} AS avg",
+            f"{INTERPOLATED} - avg AS error",
+            "length(bin(floor(double(b_dist) * f_dist / (b_dist + f_dist)))) AS remoteness",
+        )
+    )
+    classes = lookup_table(flanked.groupBy(key).agg(*exprs(*error_summary("error", "n_tested"))))
+    imputed = flanked.where("error IS NULL").join(classes, key)
+    return imputed.selectExpr(*SAMPLE_SITE, "avg", "n_tested", "rmse AS expected_rmse")
+
+
 def block_holdout_accuracy(usable: DataFrame, block_bases: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Per sample, the interpolation error of its usable sites when the whole block around each is hidden.
 

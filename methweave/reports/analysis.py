@@ -13,6 +13,8 @@ from methweave.functions.genome import SITE
 from methweave.functions.stats import TOLERANCE, denoised
 from methweave.operators.intervals import sum_by_region
 from methweave.operators.matrix import centred_gram_matrix, compare_columns, site_matrix
+from methweave.operators.neighbours import link_sites, own_sites
+from methweave.settings import NO_LIMIT
 from methweave.workspace import broadcast_within_bound, literal_table, materialize
 
 # Principal components come from a matrix of samples by samples, which has to fit in the memory of one process.
@@ -132,6 +134,29 @@ def group_differences(imputed: DataFrame, cohort: Cohort, sample_sheet: DataFram
     )
 
 
+def differential_regions(differences: DataFrame, min_t: float, max_gap: int, min_sites: int) -> DataFrame:
+    """Runs of consecutive sites of :func:`group_differences` in which cases differ from controls in the same way.
+
+    A site differs if its t statistic reaches ``min_t`` in either direction. A run ends at a site that does not differ
+    in its direction or lies more than ``max_gap`` bases on, and is reported if it has at least ``min_sites``.
+    """
+    direction = f"IF(abs(t_stat) >= {double(min_t)}, sign(t_stat), 0) AS avg"
+    tested = differences.selectExpr(*SITE, "t_stat", "mean_case - mean_control AS difference", direction)
+    opens_run = f"IF(b_meth = avg AND b_dist <= {max_gap}, NULL, avg) AS avg"
+    differing = own_sites(link_sites(tested, max_gap, by=[])).where("avg != 0")
+    marked = materialize(differing.selectExpr(*SITE, "t_stat", "difference", opens_run))
+
+    # Only the first site of each run has a value now, so it is the neighbour before all of the run's other sites.
+    figures = exprs(
+        "max(start_pos) AS last_pos",
+        "count(*) AS n_sites",
+        "avg(difference) AS mean_difference",
+        "sum(t_stat) AS total_t_stat",
+    )
+    runs = own_sites(link_sites(marked, NO_LIMIT, by=[])).selectExpr("*", "nvl2(avg, start_pos, b_start) AS first_pos")
+    return runs.groupBy("chr", "first_pos").agg(*figures).where(f"n_sites >= {min_sites}")
+
+
 def sample_components(imputed: DataFrame, cohort: Cohort, n_components: int) -> DataFrame:
     """Each imputed sample's score on the first principal components, over the sites that half of them have.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
 from methweave.functions import double, exprs
-from methweave.functions.genome import IS_STRANDED, SAMPLE_SITE, SITE
+from methweave.functions.genome import IS_STRANDED, SAMPLE_SITE, SEX_CHROMOSOMES, SITE
 from methweave.functions.methylation import within_reach
 from methweave.functions.stats import TOLERANCE, pearson
 from methweave.operators.coverage import coverage_counts, coverage_summary, cumulative_coverage
@@ -75,6 +75,23 @@ def strand_concordance(calls: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
+def chromosome_dosage(cohort: Cohort, catalogue: DataFrame) -> DataFrame:
+    """Each sample's reads per catalogue site on every chromosome, and that ``dosage`` relative to its usual depth.
+
+    The usual depth is the median over all but the sex chromosomes. A lost chromosome stands out with a dosage near
+    0, and those of X and Y show the donor's sex, which exposes swapped samples before they are imputed.
+    """
+    sites = catalogue.selectExpr(*SITE).distinct()
+    reads = merge_strands(cohort.calls).join(sites, SITE).groupBy("sample_id", "chr")
+    usual = f"median(IF(chr IN {SEX_CHROMOSOMES}, NULL, mean_coverage)) OVER (PARTITION BY sample_id)"
+    return (
+        cohort.for_each_sample(sites.groupBy("chr").agg(*exprs("count(*) AS n_sites")))
+        .join(reads.agg(*exprs("sum(total_coverage) AS n_reads")), ["sample_id", "chr"], "left")
+        .selectExpr("sample_id", "chr", "n_sites", "coalesce(n_reads, 0) / n_sites AS mean_coverage")
+        .selectExpr("*", f"try_divide(mean_coverage, {usual}) AS dosage")
+    )
+
+
 def imputation_yield(imputed: DataFrame, cohort: Cohort, sites: DataFrame) -> DataFrame:
     """Per sample and chromosome, the share of the eligible sites that has a value before and after imputation."""
     chromosomes = cohort.for_each_sample(sites.groupBy("chr").agg(*exprs("count(*) AS n_eligible")))

@@ -92,7 +92,8 @@ def _calls(chance: random.Random, sites: list[tuple], sample_id: str, share: flo
     for chr_, start, _ in sites:
         if chance.random() > share or (sample_id == "0042" and 2**17 < start < 2**30):
             continue
-        level = 50 + 45 * math.sin(start / 1500) if chance.random() > 0.06 else chance.choice((0, 100))
+        swing = -45 if sample_id in ("deep", "0042") and start < 2**17 else 45
+        level = 50 + swing * math.sin(start / 1500) if chance.random() > 0.06 else chance.choice((0, 100))
         for offset, strand in chance.choices(((0, "+"), (1, "-")), k=chance.choice((1, 2, 2, 3))):
             spelling = chance.choice(("chr{}", "chr{}", "{}", "CHR{}", "{}Chr", "chrcHr{}")).format(chr_)
             strand = strand if chance.random() > 0.04 else chance.choice((".", "*", "", None))

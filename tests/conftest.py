@@ -1,7 +1,8 @@
 """One local Spark session, and the study folders that the tests read."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from hypothesis import settings
@@ -48,3 +49,17 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> St
 def realistic(spark: SparkSession) -> Study:
     """A study that is large enough to train on."""
     return Study(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def side_by_side() -> Callable:
+    """Run queries on a study at the same time, since each is too small to keep more than one core busy.
+
+    A query that fails raises only when its own result is asked for.
+    """
+
+    def run(study: Study, queries: Iterable[Callable]) -> dict[Callable, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(lambda q: q(study.spark, study.folder).toArrow(), query) for query in queries}
+
+    return run

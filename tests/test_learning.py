@@ -38,6 +38,23 @@ def run(query, study, *arguments):
     return query(study.spark, study.folder, *arguments).toArrow().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def result_of(realistic, side_by_side):
+    queries = [
+        models.saved_model_rescore,
+        models.stacked_ensemble,
+        models.learned_holdout_predictions,
+        imputation.pooled_model_impute,
+        models.model_search_timed,
+        models.linear_model_fit,
+        models.forest_depth_search,
+        models.boosting_early_stop,
+        models.feature_importance,
+    ]
+    results = side_by_side(realistic, queries)
+    return lambda query: results[query].result().to_pandas()
+
+
 @pytest.fixture(scope="module")
 def training(realistic):
     """The training rows of the samples that have enough of them, with their interpolation error."""
@@ -77,8 +94,8 @@ def test_least_squares_spreads_equal_inputs_and_ignores_constant_ones(spark):
     assert [fit.intercept, *fit.weights] == pytest.approx([3, 2, 2, 0, 0], abs=1e-9)
 
 
-def test_linear_fit_equals_a_direct_solution(realistic, training):
-    fits = run(models.linear_model_fit, realistic).set_index("sample_id")
+def test_linear_fit_equals_a_direct_solution(result_of, training):
+    fits = result_of(models.linear_model_fit).set_index("sample_id")
     assert set(fits.index) == set(training["sample_id"])
     for sample_id, rows in training.groupby("sample_id"):
         weights = np.linalg.lstsq(design(rows, PREDICTORS), rows["avg"])[0]
@@ -86,8 +103,8 @@ def test_linear_fit_equals_a_direct_solution(realistic, training):
         assert list(fits.loc[sample_id]) == pytest.approx([len(rows), *weights, error], rel=1e-7)
 
 
-def test_out_of_fold_predictions_come_from_the_other_folds(realistic, training):
-    result = run(models.stacked_ensemble, realistic)
+def test_out_of_fold_predictions_come_from_the_other_folds(result_of, training):
+    result = result_of(models.stacked_ensemble)
     assert len(result) == len(training) and np.isfinite(result.filter(like="_pred")).all(axis=None)
     bases = ["linear_pred", "forest_pred", "boosted_pred"]
     for _, rows in result.merge(training.drop(columns="avg"), on=SAMPLE_SITE).groupby("sample_id"):
@@ -128,6 +145,11 @@ def test_leaderboard_ranks_four_families_and_names_untrained_samples(realistic,
         assert baseline.n < PLENTY or rows["rmse"].iloc[0] < baseline.interpolation
 
 
+def test_every_candidate_fits_into_the_default_time(result_of, baselines):
+    tried = result_of(models.model_search_timed).groupby("sample_id")["model_id"].agg(set)
+    assert dict(tried) == dict.fromkeys(baselines.index, {"stacked", *[model.model_id for model in CANDIDATES]})
+
+
 @pytest.mark.parametrize(
     ("settings", "expected"),
     [
@@ -159,8 +181,8 @@ def test_a_stacked_leader_predicts_the_blend_of_its_members(awkward):
     np.testing.assert_allclose(predictions("stacked")[unclipped], expected[unclipped])
 
 
-def test_forest_depth_search_chooses_the_lowest_error(realistic, baselines):
-    result = run(models.forest_depth_search, realistic)
+def test_forest_depth_search_chooses_the_lowest_error(result_of, baselines):
+    result = result_of(models.forest_depth_search)
     assert set(result["sample_id"]) == set(baselines.index)
     for sample_id, rows in result.sort_values(["cv_rmse", "max_depth"]).groupby("sample_id"):
         baseline = baselines.loc[sample_id]
@@ -169,8 +191,8 @@ def test_forest_depth_search_chooses_the_lowest_error(realistic, baselines):
             assert rows["cv_rmse"].max() < baseline.spread and rows["cv_rmse"].min() < 1.05 * baseline.interpolation
 
 
-def test_boosting_stops_three_rounds_after_its_best(realistic, baselines):
-    result = run(models.boosting_early_stop, realistic)
+def test_boosting_stops_three_rounds_after_its_best(result_of, baselines):
+    result = result_of(models.boosting_early_stop)
     assert dict(zip(result["sample_id"], result["n_rows"])) == dict(baselines["n"])
     for row in result.itertuples():
         assert row.n_valid > 0 and row.n_rounds == len(row.valid_mse) == min(row.best_round + 3, 100)
@@ -179,14 +201,14 @@ def test_boosting_stops_three_rounds_after_its_best(realistic, baselines):
         assert row.n_rows < PLENTY or min(row.valid_mse) < baselines.spread[row.sample_id] ** 2 / 2
 
 
-def test_neighbour_values_matter_most(realistic, baselines):
-    shares = run(models.feature_importance, realistic).pivot(index="sample_id", columns="predictor")["importance"]
+def test_neighbour_values_matter_most(result_of, baselines):
+    shares = result_of(models.feature_importance).pivot(index="sample_id", columns="predictor")["importance"]
     assert set(shares) == set(PREDICTORS) and (shares >= 0).all(axis=None) and np.allclose(shares.sum(axis=1), 1)
     assert ((shares["lg_b_meth"] + shares["lg_f_meth"])[baselines["n"] >= PLENTY] > 0.5).all()
 
 
-def test_models_match_interpolation_on_hidden_sites(realistic):
-    result = run(models.learned_holdout_predictions, realistic)
+def test_models_match_interpolation_on_hidden_sites(result_of, realistic):
+    result = result_of(models.learned_holdout_predictions)
     without_hidden = sql.imputed(sql.neighbours(f"SELECT * FROM ({sql.observed()}) WHERE start_pos % 5 <> 0"))
     statement = f"""
         SELECT sample_id, chr, start_pos, o.avg AS actual, i.avg AS interpolated
@@ -214,12 +236,12 @@ def test_learned_imputation_fills_the_gaps_of_trained_samples(realistic, interpo
     assert dict(board["sample_id"].value_counts()) == dict.fromkeys(baselines.index, len(CANDIDATES) + 1)
 
 
-def test_pooled_model_fills_the_gaps_of_every_sample(realistic, interpolated):
-    assert_fills_the_same_gaps(run(imputation.pooled_model_impute, realistic), interpolated)
+def test_pooled_model_fills_the_gaps_of_every_sample(result_of, interpolated):
+    assert_fills_the_same_gaps(result_of(imputation.pooled_model_impute), interpolated)
 
 
-def test_saved_models_predict_the_same_for_the_same_input(realistic, interpolated, baselines):
-    result = run(models.saved_model_rescore, realistic)
+def test_saved_models_predict_the_same_for_the_same_input(result_of, realistic, interpolated, baselines):
+    result = result_of(models.saved_model_rescore)
     gaps = sql_frame(realistic.folder, sql.imputed_calls(CALLS_UPSERT_SQL))
     gaps = gaps[gaps["is_imputed"] & gaps["sample_id"].isin(baselines.index)]
     both = result.merge(gaps, on=SAMPLE_SITE)
