@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, FileExistsError) as error:
         logging.error("%s", error)
         return NOTHING_DONE
-    return SAMPLES_LEFT_OUT if report.rejected_files or report.untrained_samples else 0
+    return SAMPLES_LEFT_OUT if report.rejected_files or report.untrained_samples or report.empty_samples else 0
 
 
 if __name__ == "__main__":

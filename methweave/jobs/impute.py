@@ -11,7 +11,7 @@ from methweave.learning.imputation import impute_with_best_models
 from methweave.operators.catalogue import eligible_sites
 from methweave.operators.imputation import interpolate_cohort
 from methweave.settings import DEFAULTS, Settings
-from methweave.sources.bed import RejectedFile, find_bed_files, read_bed_files, sample_of
+from methweave.sources.bed import MalformedFile, find_bed_files, read_bed_files, sample_of
 from methweave.sources.filesystem import FileSystem
 from methweave.sources.parquet import read_blacklist, read_catalogue, write_table
 from methweave.sources.results import TSV_WRITE, result_file_name, write_result_files, write_sample_folders
@@ -24,11 +24,20 @@ LEADERBOARD_FOLDER = "_leaderboard"
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run wrote, and what it had to leave out."""
+    """What a run wrote, and what it had to leave out.
+
+    Attributes:
+        written: The paths of the results.
+        rejected_files: The BED files that were left out for their malformed lines.
+        untrained_samples: The samples of a learned run that had too few training rows.
+        empty_samples: The other BED files' samples that got no result file, for lack of a usable site.
+        leaderboard: The ranking of each sample's models in a learned run.
+    """
 
     written: Sequence[str] = ()
-    rejected_files: Sequence[RejectedFile] = ()
+    rejected_files: Sequence[MalformedFile] = ()
     untrained_samples: Sequence[str] = ()
+    empty_samples: Sequence[str] = ()
     leaderboard: DataFrame | None = None
 
 
@@ -98,13 +107,17 @@ def impute_bed_folder(
     rows, report = _impute(cohort, sites, settings)
     written = write_result_files(rows, cohort.sample_ids, output_dir)
     _publish_leaderboard(report, output_dir)
+    if empty := sorted(set(cohort.sample_ids).difference(written, report.untrained_samples)):
+        log.warning("No result for samples without a usable site: %s", ", ".join(empty))
     log.info("Wrote %d of %d samples to %s", len(written), len(paths), output_dir)
-    return replace(report, written=written, rejected_files=rejected)
+    return replace(report, written=list(written.values()), rejected_files=rejected, empty_samples=empty)
 
 
 def load_bed_folder(spark: SparkSession, input_dir: str, table_dir: str, pattern: str | None = None) -> DataFrame:
     """Store the well-formed calls of a folder of BED files as a new table split by sample, and return it."""
     delivery = read_bed_files(spark, find_bed_files(spark, input_dir, pattern))
+    for file in delivery.malformed_files():
+        log.warning("Left out lines of %s", file)
     return write_table(delivery.calls(), table_dir, split_by="sample_id")
 
 

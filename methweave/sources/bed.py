@@ -88,7 +88,7 @@ def find_bed_files(spark: SparkSession, folder: str, pattern: str | None = None)
     return paths
 
 
-class RejectedFile(NamedTuple):
+class MalformedFile(NamedTuple):
     """A file with malformed lines, and the first of them."""
 
     name: str
@@ -96,6 +96,9 @@ class RejectedFile(NamedTuple):
     line_no: int
     reason: str
 
+    def __str__(self) -> str:
+        return f"{self.name}: {self.n_malformed} malformed, from line {self.line_no} ({self.reason})"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -108,14 +111,18 @@ class Delivery:
         """The calls of all well-formed lines."""
         return self.lines.where("reason IS NULL").selectExpr(*CALL_COLUMNS)
 
-    def accept(self) -> tuple[Cohort, list[RejectedFile]]:
-        """The cohort of the files without any malformed line, and the other files, which are also logged."""
+    def malformed_files(self) -> list[MalformedFile]:
+        """The files that have a malformed line, by name."""
         details = exprs("count(*)", "min(line_no)", "min_by(reason, line_no)")
         faults = self.lines.where("reason IS NOT NULL").groupBy("sample_id").agg(*details).collect()
-        rejected = sorted(RejectedFile(sample_id + BED_SUFFIX, *fault) for sample_id, *fault in faults)
+        return sorted(MalformedFile(sample_id + BED_SUFFIX, *fault) for sample_id, *fault in faults)
+
+    def accept(self) -> tuple[Cohort, list[MalformedFile]]:
+        """The cohort of the files without any malformed line, and the other files, which are also logged."""
+        rejected = self.malformed_files()
         for file in rejected:
-            log.warning("Rejected %s: %d malformed lines, first line %d (%s)", *file)
-        accepted = set(self.sample_ids) - {row.sample_id for row in faults}
+            log.warning("Rejected %s", file)
+        accepted = set(self.sample_ids) - {sample_of(file.name) for file in rejected}
         return Cohort(self.calls(), self.sample_ids).only(accepted), rejected
 
 

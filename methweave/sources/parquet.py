@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from methweave.functions.genome import segment_of
 from methweave.sources import schemas
+from methweave.sources.filesystem import FileSystem
 
 # Site lists made from BED files usually keep BED's own column names.
 _BED_NAMES = {"start": "start_pos", "end": "end_pos"}
@@ -47,6 +48,8 @@ def write_table(rows: DataFrame, path: str, split_by: str | None = None) -> Data
 
 def _read_site_list(spark: SparkSession, path: str, columns: str) -> DataFrame:
     """Read a site list and cast it to its schema, since other tools store positions in all kinds of integers."""
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"There is no site list at {path}")
     stored = spark.read.parquet(path)
     stored = stored.withColumnsRenamed({old: new for old, new in _BED_NAMES.items() if new not in stored.columns})
     return stored.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(columns)])

@@ -31,7 +31,7 @@ def write_single_files(
     order: Sequence[str],
     first_line: str = "",
     **writer_options: str | bool,
-) -> list[str]:
+) -> dict[str, str]:
     """Write each row to the file in its ``file_name`` column. A file appears only once it is complete.
 
     Args:
@@ -44,7 +44,7 @@ def write_single_files(
         writer_options: ``format`` and the options of a line-based Spark writer.
 
     Returns:
-        The paths of the written files.
+        The path of each written file, by name.
     """
     spark = rows.sparkSession
     filesystem = FileSystem(spark, folder)
@@ -59,10 +59,10 @@ def write_single_files(
             joined = _join_at_offsets(spark, parts, first_line)
         else:
             joined = {source: _join_in_place(filesystem, source, files, first_line) for source, files in parts.items()}
-        targets = {source: f"{folder}/{file_names[int(source.rpartition('=')[2])]}" for source in joined}
-        for source, target in targets.items():
-            filesystem.rename(joined[source], target)
-    return sorted(targets.values())
+        finished = {file_names[int(source.rpartition("=")[2])]: path for source, path in joined.items()}
+        for name, path in finished.items():
+            filesystem.rename(path, f"{folder}/{name}")
+    return {name: f"{folder}/{name}" for name in finished}
 
 
 def _ordered_parts(filesystem: FileSystem, staging: str) -> dict[str, list[Entry]]:

@@ -12,7 +12,7 @@ from methweave.__main__ import NOTHING_DONE, SAMPLES_LEFT_OUT, main
 from methweave.jobs.impute import impute_bed_folder, load_bed_folder
 from methweave.settings import Settings
 from methweave.sources import schemas
-from methweave.sources.bed import RejectedFile, find_bed_files, read_bed_files, sample_of
+from methweave.sources.bed import MalformedFile, find_bed_files, read_bed_files, sample_of
 from methweave.sources.filesystem import FileSystem
 from methweave.sources.results import read_result_files, write_result_files, write_sample_folders
 from methweave.workspace import literal_table
@@ -90,11 +90,16 @@ def test_a_malformed_file_is_reported_and_does_not_stop_the_others(spark, folder
     assert [path.read_text() for path in (tmp_path / "out").iterdir()] == [f"{HEADER}\n1\t800\t802\t.\ts1\t10.0\n"]
 
 
+def test_a_sample_without_usable_sites_is_reported(spark, folders, tmp_path):
+    write_lines(tmp_path / "in" / "failed run.bed", ["header"])
+    assert impute_bed_folder(spark, *folders).empty_samples == ["failed run"]
+
+
 @pytest.mark.parametrize("method", ["fast", "learned"])
 def test_a_run_in_which_every_file_is_rejected_writes_no_result(spark, folders, tmp_path, method):
     write_lines(tmp_path / "in" / "s1.bed", ["header", "chr1\t5"])
     report = impute_bed_folder(spark, *folders, settings=Settings(method=method, max_distance=0))
-    assert report.rejected_files == [RejectedFile("s1.bed", 1, 2, "too_few_fields")]
+    assert report.rejected_files == [MalformedFile("s1.bed", 1, 2, "too_few_fields")]
     assert read_result_files(spark, report.written).isEmpty()
 
 
@@ -112,13 +117,23 @@ def test_selection_ignores_where_the_folder_lies(spark, tmp_path):
         find_bed_files(spark, str(folder), "lung")
 
 
-def test_exactly_the_first_line_is_skipped(spark, tmp_path):
+def test_a_missing_catalogue_is_named(spark, folders):
+    with pytest.raises(FileNotFoundError, match="sites.parquet.typo"):
+        impute_bed_folder(spark, folders[0], folders[1] + ".typo", folders[2])
+
+
+def test_a_file_without_header_can_be_read_whole(spark, tmp_path):
+    assert read_bed_files(spark, [write_lines(tmp_path / "s.bed", LINES)], header=False).calls().count() == len(LINES)
+
+
+def test_exactly_the_first_line_is_skipped(spark, tmp_path, caplog):
     line = bed_line("chr1", 1, 2, None, None, "33.3")
     write_lines(tmp_path / "in" / "blank first.bed", ["", line + "\r", "", line + '\t"x\ty'])
     write_lines(tmp_path / "in" / "007.bed", [line, line, "not a call"])
     call = ("chr1", 1, 2, None, None, 33.3)
     table = load_bed_folder(spark, str(tmp_path / "in"), str(tmp_path / "calls"))
     assert rows_of(table) == [("007", *call), ("blank first", *call), ("blank first", *call)]
+    assert "007.bed: 1 malformed, from line 3" in caplog.text
 
 
 def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_path):
@@ -129,7 +144,7 @@ def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_pat
     assert delivery.lines.where("line_no != start_pos").isEmpty()
     cohort, rejected = delivery.accept()
     assert cohort.calls.count() == 999
-    assert rejected == [RejectedFile("b.bed", 2, 777, "too_few_fields")]
+    assert rejected == [MalformedFile("b.bed", 2, 777, "too_few_fields")]
 
 
 @pytest.fixture
@@ -147,7 +162,8 @@ def expected_lines(name):
 def test_a_file_written_by_many_tasks_is_whole_and_in_order(shuffled_result, tmp_path, monkeypatch):
     monkeypatch.setattr("methweave.sources.single_files.SMALL_OUTPUT_BYTES", 0)
     written = write_result_files(shuffled_result, ["a", "b", "no rows"], str(tmp_path))
-    assert [Path(path).read_text().splitlines() for path in written] == [expected_lines("a"), expected_lines("b")]
+    assert list(written) == ["a", "b"]
+    assert all(Path(path).read_text().splitlines() == expected_lines(name) for name, path in written.items())
 
 
 def test_a_store_that_cannot_join_files_keeps_ordered_parts(spark, shuffled_result, tmp_path):
@@ -155,7 +171,7 @@ def test_a_store_that_cannot_join_files_keeps_ordered_parts(spark, shuffled_resu
     written = write_result_files(shuffled_result, ["a", "b"], "viewfs://store/data/out")
     parts = sorted((tmp_path / "out" / "imputed_a.bed").glob("[!.]*"))
     assert "".join(part.read_text() for part in parts).splitlines() == expected_lines("a")
-    assert_same_rows(read_result_files(spark, written), shuffled_result)
+    assert_same_rows(read_result_files(spark, written.values()), shuffled_result)
 
 
 def test_renaming_never_replaces_a_file(spark, tmp_path):
