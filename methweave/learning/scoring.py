@@ -10,7 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from methweave.functions import double
+from methweave.functions.genome import SAMPLE_SITE
 from methweave.functions.methylation import clip_percent
+from methweave.functions.stats import TOLERANCE
 from methweave.learning import trees
 from methweave.learning.ensembles import TREES
 from methweave.learning.examples import cell_bins, with_model_input
@@ -64,3 +67,15 @@ class Imputer:
         scored = prepared.join(lookup_table(per_cell.applyInArrow(evaluate, _CELL_MODELS)), ["sample_id", "cell"])
         estimate = f"IF(lg_b_meth IS NULL, mean_avg, {linear_value(PREDICTORS)} + tree_value) AS estimate"
         return scored.selectExpr("*", estimate).selectExpr(*rows.columns, f"{clip_percent('estimate')} AS predicted")
+
+
+def compare_predictions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each site predicted ``after``, with any prediction from ``before`` and whether its neighbours are the same."""
+    shifts = ", ".join(f"abs(a.{name} - b.{name})" for name in ("b_dist", "f_dist", "b_meth", "f_meth"))
+    both = after.alias("a").join(before.alias("b"), SAMPLE_SITE, "left")
+    return both.selectExpr(
+        *SAMPLE_SITE,
+        f"coalesce(greatest({shifts}) <= {double(TOLERANCE)}, false) AS same_inputs",
+        "b.predicted AS predicted_before",
+        "a.predicted",
+    )

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from methweave.functions import exprs
 from methweave.functions.genome import TILE_BASES, tile_of
-from methweave.functions.methylation import INTERPOLATED, within_reach
+from methweave.functions.methylation import INTERPOLATED
 
 # Gaps are matched to catalogue sites in buckets of 2 ** _BUCKET_BITS bases.
-_BUCKET_BITS = 9
+_BUCKET_BITS = 8
 
 _OBSERVED_AT = "IF(avg IS NULL, NULL, start_pos)"
 _DISTANCES = ("start_pos - b_start AS b_dist", "f_start - start_pos AS f_dist")
@@ -95,9 +95,14 @@ def align_to_catalogue(
         max_distance: 0 or less keeps every site of every linked tile.
         by: The columns that tell one series of sites from another.
     """
+    in_stretch = f"chr = on_chr AND {_bucket('start_pos')} = bucket AND start_pos BETWEEN first_pos AND last_pos"
     claim_end = "f_start - 1"
     if max_distance > 0:
-        claim_end = f"IF(f_start - start_pos <= {2 * max_distance}, {claim_end}, start_pos)"
+        linked = linked.where("start_pos IS NOT NULL")
+        reached = f"least({claim_end}, start_pos + {max_distance})"
+        claim_end = f"IF(f_start - start_pos <= {2 * max_distance}, {reached}, start_pos)"
+        in_stretch += f" AND (start_pos = anchor OR f_start - start_pos <= {max_distance})"
+
     first, last = f"greatest(start_pos, tile * {TILE_BASES})", f"least({claim_end}, (tile + 1) * {TILE_BASES} - 1)"
     stretches = linked.where(f"{first} <= {last}").selectExpr(
         *by,
@@ -105,11 +110,10 @@ def align_to_catalogue(
         "start_pos AS anchor",
         f"{first} AS first_pos",
         f"{last} AS last_pos",
-        f"explode(sequence({_bucket(first)}, {_bucket(last)})) AS bucket",
         *["strand", "avg", "b_start", "b_meth", "f_start", "f_meth"],
     )
-    in_stretch = f"chr = on_chr AND {_bucket('start_pos')} = bucket AND start_pos BETWEEN first_pos AND last_pos"
-    aligned = stretches.join(sites, F.expr(in_stretch)).selectExpr(
+    buckets = stretches.selectExpr("*", f"explode(sequence({_bucket('first_pos')}, {_bucket('last_pos')})) AS bucket")
+    aligned = buckets.join(sites, F.expr(in_stretch)).selectExpr(
         *by,
         *["chr", "start_pos", "end_pos"],
         "IF(start_pos = anchor, strand, NULL) AS strand",
@@ -119,7 +123,7 @@ def align_to_catalogue(
         "IF(start_pos = anchor, b_meth, avg) AS b_meth",
         "f_meth",
     )
-    return aligned.selectExpr("*", *_DISTANCES).where(f"avg IS NOT NULL OR {within_reach(max_distance)}")
+    return aligned.selectExpr("*", *_DISTANCES)
 
 
 def missing_sites(linked: DataFrame, sites: DataFrame, max_distance: int) -> DataFrame:

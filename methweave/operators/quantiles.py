@@ -14,22 +14,25 @@ def exact_quantile(rows: DataFrame, column: str, quantile: float, fan_out: int =
     """Per sample, the non-null value of a non-negative column that stands nearest to ``quantile`` in order.
 
     The values are never sorted. Each pass counts them in buckets and keeps only the bucket with the wanted index,
-    which the next pass cuts into ``fan_out`` smaller ones, until a single value is left. That takes two passes for
-    millions of rows per sample and three for billions. ``rows`` is read once per pass, so materialize it first.
+    which the next pass cuts into ``fan_out`` smaller ones, until a single value is left. ``rows`` is read twice, so
+    materialize it first; any further passes read only what is left.
 
     Returns:
         ``sample_id`` and ``quantile``, marked for broadcast if small.
     """
     values = rows.selectExpr("sample_id", f"{column} AS value").where("value IS NOT NULL")
     brackets = _narrow(values, ["sample_id"], _COARSE_BUCKET, nearest_index("n_all", quantile))
-    finer = f"IF(n <= {fan_out}, value, floor(try_divide(value - low, high - low) * {fan_out}))"
     while True:
         n_samples, most_undecided = brackets.selectExpr("count(*)", "ifnull(max(IF(low < high, n, 0)), 0)").first()
-        if most_undecided > 0:
-            inside = values.join(broadcast_within_bound(brackets, n_samples), "sample_id")
-            brackets = _narrow(inside.where("value BETWEEN low AND high"), ["sample_id", "index"], finer, "index")
+        inside = values.join(broadcast_within_bound(brackets, n_samples), "sample_id")
+        inside = inside.where("value BETWEEN low AND high")
         if most_undecided <= fan_out:
-            return broadcast_within_bound(brackets.selectExpr("sample_id", "low AS quantile"), n_samples)
+            found = _narrow(inside, ["sample_id", "index"], "value", "index")
+            return broadcast_within_bound(found.selectExpr("sample_id", "low AS quantile"), n_samples)
+
+        inside = materialize(inside)
+        finer = f"floor(try_divide(value - low, high - low) * {fan_out})"
+        values, brackets = inside.select("sample_id", "value"), _narrow(inside, ["sample_id", "index"], finer, "index")
 
 
 def _narrow(values: DataFrame, by: list[str], bucket: str, index: str) -> DataFrame:

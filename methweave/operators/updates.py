@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from methweave.cohort import Cohort, list_samples
 from methweave.functions.genome import BARE_CHR
 from methweave.sources.schemas import CALL_COLUMNS
 
@@ -53,6 +54,12 @@ def updated_calls(calls: DataFrame, updates: DataFrame) -> DataFrame:
     return current_calls(merge_updates(as_versioned(calls), updates))
 
 
+def updated_samples(cohort: Cohort, updates: DataFrame) -> Cohort:
+    """The samples that ``updates`` name, new ones included, with their calls as they then stand."""
+    named = cohort.only(list_samples(updates))
+    return Cohort(updated_calls(named.calls, updates), named.sample_ids)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``key`` does not occur in ``others``. Nulls match each other."""
     keys = others.selectExpr(*[f"{name} AS other_{name}" for name in key])

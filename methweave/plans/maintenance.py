@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methweave.cohort import Cohort, list_samples
 from methweave.jobs import stored
 from methweave.operators.catalogue import eligible_sites
-from methweave.operators.updates import current_calls, updated_calls
+from methweave.operators.updates import current_calls, updated_samples
 from methweave.plans import sql
 from methweave.plans.study import Study
 
@@ -40,9 +39,7 @@ def reimpute_updated_samples(spark: SparkSession, study_dir: str, output_dir: st
     study = Study(spark, study_dir)
     results = stored.open_results(spark, study.output(output_dir, "results"))
     stored.store_imputation(results, study.cohort, study.sites)
-    named = study.cohort.only(list_samples(study.updates))
-    updated = Cohort(updated_calls(named.calls, study.updates), named.sample_ids)
-    return stored.reimpute_samples(results, updated, study.sites)
+    return stored.reimpute_samples(results, updated_samples(study.cohort, study.updates), study.sites)
 
 
 REIMPUTE_UPDATED_SAMPLES_SQL = f"""

@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from methweave.cohort import Cohort, list_samples
 from methweave.jobs import stored
 from methweave.operators.catalogue import eligible_sites
 from methweave.operators.imputation import interpolate_cohort
-from methweave.operators.updates import current_calls, updated_calls
+from methweave.operators.updates import current_calls, updated_samples
 from methweave.plans import sql
 from methweave.plans.maintenance import CALLS_UPSERT_SQL
 from methweave.settings import Settings
@@ -95,8 +94,7 @@ def test_reimputing_leaves_the_new_result_and_touches_no_other_sample(awkward, t
     results = stored.open_results(awkward.spark, str(tmp_path))
     stored.store_imputation(results, awkward.cohort, awkward.sites)
     untouched = set(results.read(["imputed"]).inputFiles())
-    updated = Cohort.of(updated_calls(awkward.calls, awkward.updates)).only(list_samples(awkward.updates))
-    stored.reimpute_samples(results, updated, awkward.sites)
+    stored.reimpute_samples(results, updated_samples(awkward.cohort, awkward.updates), awkward.sites)
     assert_same_rows(results.read(), run_sql(awkward.folder, sql.imputed_calls(CALLS_UPSERT_SQL)))
     assert set(results.read(["imputed"]).inputFiles()) == untouched
 
