@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from methweave.functions.genome import SAMPLE_SITE, tile_of
 from methweave.functions.stats import TOLERANCE
-from methweave.workspace import materialize
+from methweave.workspace import lookup_table, materialize
 
 _CHROMOSOME = ["sample_id", "chr"]
 _SPIKES = "sample_id string, chr string, start_pos bigint, avg double, round_no int, error double"
@@ -55,7 +55,7 @@ def _with_blocks(sites: DataFrame, block_sites: int, margin: int) -> DataFrame:
         .selectExpr("*", "sum(count) OVER (PARTITION BY sample_id, chr ORDER BY tile) - count AS sites_before")
         .selectExpr("*", f"explode(sequence({first} div {block_sites}, {last} div {block_sites})) AS block")
     )
-    return tiled.join(routes, [*_CHROMOSOME, "tile"]).drop("tile", "count")
+    return tiled.join(lookup_table(routes), [*_CHROMOSOME, "tile"]).drop("tile", "count")
 
 
 def _check_block(rounds: range, max_error: float, block_sites: int, block: pa.Table) -> pa.Table:

@@ -8,8 +8,9 @@ from methweave.cohort import Cohort
 from methweave.operators.catalogue import eligible_sites
 from methweave.operators.features import Features
 from methweave.operators.imputation import interpolate_cohort, link_cohort
-from methweave.session import apply_defaults
+from methweave.session import apply_defaults, make_room
 from methweave.sources import schemas
+from methweave.sources.filesystem import FileSystem
 from methweave.workspace import scratch_path
 
 
@@ -19,6 +20,7 @@ class Study:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = apply_defaults(spark)
         self.folder = folder
+        make_room(spark, FileSystem(spark, folder).size(self.path("meth_calls")))
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

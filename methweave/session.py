@@ -15,9 +15,10 @@ STARTUP_OPTIONS = {
 }
 
 RUNTIME_DEFAULTS = {
-    # A call compresses to a few bytes, so Spark's usual floors on the size of a task would leave most cores idle
-    # on a small study. Neither setting has any effect once the input is large.
+    # A call compresses to a few bytes, so Spark's usual bounds on the size of a task would leave most cores idle on
+    # a small study, and make tasks spill on a large one.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.maxPartitionBytes": "24m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Most aggregations here have about as many keys as rows, so Spark's extra map for few keys only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
@@ -32,6 +33,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A shuffle partition should get about a million calls, until there are so many that scheduling them costs too much.
+_CALL_BYTES_PER_PARTITION = 8 * 2**20
+_MOST_PARTITIONS = 200_000
+
 
 def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session with the settings of this module, overridden by ``options``."""
@@ -47,3 +52,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def make_room(spark: SparkSession, parquet_bytes: int) -> None:
+    """Let shuffles start with enough partitions for this many bytes of calls. Spark merges those that stay small."""
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    cores = spark.sparkContext.defaultParallelism
+    needed = min(parquet_bytes // (_CALL_BYTES_PER_PARTITION * cores) * cores, _MOST_PARTITIONS)
+    if needed > int(spark.conf.get(key, None) or spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(key, needed)

@@ -52,6 +52,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or under a folder, and 0 if there is none."""
+        return self._fs.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

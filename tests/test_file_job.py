@@ -174,6 +174,14 @@ def test_a_store_that_cannot_join_files_keeps_ordered_parts(spark, shuffled_resu
     assert_same_rows(read_result_files(spark, written.values()), shuffled_result)
 
 
+def test_a_file_system_that_can_join_files_does_so_in_the_given_order(spark, tmp_path):
+    head, second, first = (write_lines(tmp_path / name, [name]) for name in ("head", "a", "b"))
+    filesystem = FileSystem(spark, head)
+    filesystem._fs = filesystem._fs.getRawFileSystem()
+    assert filesystem.concat(head, [first, second])
+    assert Path(head).read_text().split()[-2:] == ["b", "a"]
+
+
 def test_renaming_never_replaces_a_file(spark, tmp_path):
     source, target = write_lines(tmp_path / "new", ["new"]), write_lines(tmp_path / "old", ["old"])
     with pytest.raises(FileExistsError):

@@ -8,6 +8,7 @@ import pytest
 from methweave import workspace
 from methweave.cohort import list_samples
 from methweave.plans import accuracy, analysis, audits, features, preparation, quality
+from methweave.session import apply_defaults, make_room
 from tests.comparison import session_options
 
 
@@ -66,6 +67,22 @@ def test_too_many_sample_names_are_refused_rather_than_collected(awkward, monkey
         list_samples(awkward.calls)
 
 
+def test_shuffles_grow_with_the_input_but_never_shrink(spark):
+    key, partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    try:
+        for size in (2**20, 2**40, 2**35):
+            make_room(spark, size)
+            partitions.append(spark.conf.get(key, None))
+    finally:
+        spark.conf.unset(key)
+    assert partitions[0] is None and partitions[1] == partitions[2] and int(partitions[1]) > 100_000
+
+
+def test_defaults_leave_chosen_options_alone(spark):
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1g"}):
+        assert apply_defaults(spark).conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert workspace.scratch_path(spark, "x").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
 
