@@ -61,7 +61,7 @@ def impute_cohort(
         settings: Thresholds, strand merging, method and model limits.
     """
     cohort = Cohort.of(calls)
-    rows, report = _impute(cohort, eligible_sites(catalogue, blacklist, excluded_regions), settings)
+    rows, report = impute_rows(cohort, eligible_sites(catalogue, blacklist, excluded_regions), settings)
     write_sample_folders(rows, cohort.sample_ids, output_dir)
     _publish_leaderboard(report, output_dir)
     return replace(report, written=[output_dir])
@@ -104,7 +104,7 @@ def impute_bed_folder(
     blacklist = read_blacklist(spark, blacklist_path) if blacklist_path else None
     sites = eligible_sites(read_catalogue(spark, catalogue_path), blacklist)
     cohort, rejected = read_bed_files(spark, paths, header).accept()
-    rows, report = _impute(cohort, sites, settings)
+    rows, report = impute_rows(cohort, sites, settings)
     written = write_result_files(rows, cohort.sample_ids, output_dir)
     _publish_leaderboard(report, output_dir)
     if empty := sorted(set(cohort.sample_ids).difference(written, report.untrained_samples)):
@@ -121,7 +121,8 @@ def load_bed_folder(spark: SparkSession, input_dir: str, table_dir: str, pattern
     return write_table(delivery.calls(), table_dir, split_by="sample_id")
 
 
-def _impute(cohort: Cohort, sites: DataFrame, settings: Settings) -> tuple[DataFrame, RunReport]:
+def impute_rows(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, RunReport]:
+    """A cohort's result rows by the method of the settings, and what there is to report before they are written."""
     if settings.method == "fast":
         return interpolate_cohort(cohort, sites, settings), RunReport()
     learned = impute_with_best_models(cohort, sites, settings)

@@ -8,7 +8,7 @@ from methweave.cohort import Cohort
 from methweave.functions import double, exprs
 from methweave.functions.genome import SAMPLE_SITE, SITE, SITE_START, segment_of
 from methweave.functions.methylation import INTERPOLATED, within_reach
-from methweave.operators.imputation import interpolate_cohort
+from methweave.jobs.impute import impute_rows
 from methweave.operators.neighbours import link_sites, own_sites
 from methweave.operators.strands import distinct_calls
 from methweave.operators.updates import as_versioned, merge_updates
@@ -49,8 +49,9 @@ def apply_updates(calls: SampleStore, updates: DataFrame) -> list[Part]:
 def store_imputation(
     results: SampleStore, cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS, run: int | None = None
 ) -> None:
-    """Interpolate a cohort and store it in one commit, in place of anything stored for its samples."""
-    results.replace_samples(interpolate_cohort(cohort, sites, settings), cohort.sample_ids, run)
+    """Impute a cohort and store it in one commit, in place of anything stored for its samples."""
+    rows, _ = impute_rows(cohort, sites, settings)
+    results.replace_samples(rows, cohort.sample_ids, run)
 
 
 def resume_imputation(
@@ -110,6 +111,8 @@ def apply_blacklist(results: SampleStore, blacklist: DataFrame, settings: Settin
     Coverage caps do not depend on the blacklist, so the stored rows are all that is needed; no call is read again.
     ``settings`` must be those of the stored result.
     """
+    if settings.method != "fast":
+        raise ValueError("A new blacklist changes what models learn: use reimpute_samples for a learned result")
     remaining = (
         results.read()
         .join(blacklist.selectExpr(*SITE, "true AS listed").distinct(), SITE, "left")

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from methweave.functions.stats import TOLERANCE
+
 FOREST_TREES = 10
 FOREST_PREDICTORS_PER_SPLIT = 4
 LEARNING_RATE = 0.3
@@ -16,6 +18,9 @@ MAX_BOOSTING_ROUNDS = 100
 STOPPING_ROUNDS = 3
 MIN_LEAF_ROWS = 5
 
+# The threshold of a node that is not worth splitting. It sends all cells to the left.
+_NO_SPLIT = 2**31 - 1
+
 
 class Cells(NamedTuple):
     """Grid cells: the bin of each predictor (predictors by cells), and the count, sum and sum of squares of targets."""
@@ -55,26 +60,17 @@ def grow(
     bins: np.ndarray, rows: np.ndarray, total: np.ndarray, depth: int, random: np.random.Generator | None = None
 ) -> Tree:
     """The greedy regression tree, one level at a time. With ``random``, each split sees only some predictors."""
-    n_predictors, n_bins = len(bins), bins.max(initial=0) + 1
-    slots = bins + n_bins * np.arange(n_predictors)[:, None]
-    weights = np.tile(rows, n_predictors), np.tile(total, n_predictors)
     cell = np.arange(len(rows))
     node, levels = np.zeros_like(cell), []
     for level in range(depth):
-        shape = (2**level, n_predictors, n_bins)
-        index = (slots + node * (n_predictors * n_bins)).ravel()
-        n_left, left = (np.bincount(index, weight, np.prod(shape)).reshape(shape).cumsum(2) for weight in weights)
-        n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
-        allowed = np.minimum(n_left, n_right) >= MIN_LEAF_ROWS
+        gains = _split_gains(bins, rows, total, node, n_nodes=2**level)
         if random is not None:
-            allowed &= (random.random(shape[:2]).argsort(1) < FOREST_PREDICTORS_PER_SPLIT)[..., None]
-        contrast, size = (left * n_right - right * n_left) ** 2, n_left * n_right * (n_left + n_right)
-        gains = np.divide(contrast, size, out=np.zeros(shape), where=allowed).reshape(shape[0], -1)
-
-        gain = gains.max(1)
-        predictor, threshold = np.divmod(gains.argmax(1), n_bins)
-        unsplit = gain < 1e-9
-        threshold[unsplit], gain[unsplit] = np.iinfo(np.int32).max, 0
+            gains[random.random(gains.shape[:2]).argsort(1) >= FOREST_PREDICTORS_PER_SPLIT] = 0
+
+        by_node = gains.reshape(len(gains), -1)
+        gain = by_node.max(1)
+        predictor, threshold = np.unravel_index(by_node.argmax(1), gains.shape[1:])
+        threshold = np.where(gain > 0, threshold, _NO_SPLIT)
         node = 2 * node + (bins[predictor[node], cell] > threshold[node])
         levels.append((predictor, threshold, gain))
 
@@ -82,6 +78,22 @@ def grow(
     return Tree(*map(np.concatenate, zip(*levels)), leaf)
 
 
+def _split_gains(bins: np.ndarray, rows: np.ndarray, total: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The squared error that each split would remove, as nodes by predictors by thresholds; 0 if it is not allowed."""
+    n_bins = bins.max(initial=0) + 1
+    slots = node * n_bins + bins
+
+    def left_and_right(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        histograms = [np.bincount(slot, values, n_nodes * n_bins).reshape(n_nodes, n_bins) for slot in slots]
+        left = np.stack(histograms, axis=1).cumsum(2)
+        return left, left[..., -1:] - left
+
+    (n_left, n_right), (left, right) = left_and_right(rows), left_and_right(total)
+    allowed = np.minimum(n_left, n_right) >= MIN_LEAF_ROWS
+    gains = (left * n_right - right * n_left) ** 2 / np.where(allowed, n_left * n_right * (n_left + n_right), np.inf)
+    return np.where(gains > TOLERANCE, gains, 0)
+
+
 def forest(train: Cells, depth: int, seed: int) -> list[Tree]:
     """A random forest. Each tree redraws every cell's number of rows; its leaves hold its share of the mean."""
     random, trees = np.random.default_rng(seed), []

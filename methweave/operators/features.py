@@ -67,7 +67,7 @@ class Features:
 
     @classmethod
     def of(cls, linked: DataFrame, settings: Settings = DEFAULTS) -> "Features":
-        """Build the features of sites linked at any distance: outliers are judged before the distance limit."""
+        """Build the features of sites linked at any distance: outliers are trimmed before the distance limit."""
         linked = materialize(linked)
         examples = trim_outliers(leave_one_out(linked), settings).where(within_reach(settings.max_distance))
         profile = lookup_table(correlation_profile(examples))

@@ -110,12 +110,12 @@ def align_to_catalogue(
         "start_pos AS anchor",
         f"{first} AS first_pos",
         f"{last} AS last_pos",
-        *["strand", "avg", "b_start", "b_meth", "f_start", "f_meth"],
+        "strand", "avg", "b_start", "b_meth", "f_start", "f_meth",
     )
     buckets = stretches.selectExpr("*", f"explode(sequence({_bucket('first_pos')}, {_bucket('last_pos')})) AS bucket")
     aligned = buckets.join(sites, F.expr(in_stretch)).selectExpr(
         *by,
-        *["chr", "start_pos", "end_pos"],
+        "chr", "start_pos", "end_pos",
         "IF(start_pos = anchor, strand, NULL) AS strand",
         "IF(start_pos = anchor, avg, NULL) AS avg",
         "IF(start_pos = anchor, b_start, anchor) AS b_start",

@@ -6,7 +6,7 @@ margin of sites on both sides. A check looks two sites outwards and never remove
 ``2 ** (n + 1) - 2`` sites keeps a block exact through ``n`` repetitions.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,10 @@ def find_spikes(
     of the site after it. ``block_sites`` and ``rounds_per_pass`` only shape the work, not the result.
     """
     remaining = materialize(observed.select(*SAMPLE_SITE, "avg"))
-    margin = 2 ** (rounds_per_pass + 1) - 2
     passes: list[DataFrame] = []
     while True:
         rounds = range(len(passes) * rounds_per_pass + 1, (len(passes) + 1) * rounds_per_pass + 1)
-        check = partial(_check_block, rounds, max_error, block_sites)
-        blocks = _with_blocks(remaining, block_sites, margin).groupBy(*_CHROMOSOME, "block")
-        spikes = materialize(blocks.applyInArrow(lambda block: check(block), _SPIKES))
+        spikes = materialize(_one_pass(remaining, rounds, max_error, block_sites))
         passes.append(spikes)
 
         unsettled = spikes.where(f"round_no = {rounds[-1]}").select(_CHROMOSOME)
@@ -45,6 +42,21 @@ def find_spikes(
         remaining = materialize(still_changing.join(spikes, SAMPLE_SITE, "left_anti"))
 
 
+def _one_pass(sites: DataFrame, rounds: range, max_error: float, block_sites: int) -> DataFrame:
+    """The spikes of the given repetitions. Each block reports only its own sites, not those of its margins."""
+
+    def check_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("start_pos")
+        round_no, error = _repeat_check(block["start_pos"].to_numpy(), block["avg"].to_numpy(), rounds, max_error)
+        rank = block["sites_before"][0].as_py() + np.arange(len(block))
+        own = rank // block_sites == block["block"][0].as_py()
+        site = {name: block[name] for name in (*SAMPLE_SITE, "avg")}
+        return pa.table({**site, "round_no": round_no, "error": error}).filter(own & (round_no > 0))
+
+    blocks = _with_blocks(sites, block_sites, margin=2 ** (len(rounds) + 1) - 2)
+    return blocks.groupBy(*_CHROMOSOME, "block").applyInArrow(check_block, _SPIKES)
+
+
 def _with_blocks(sites: DataFrame, block_sites: int, margin: int) -> DataFrame:
     """Send each tile to every block that needs one of its sites. ``sites_before`` counts those before the tile."""
     tiled = sites.selectExpr("*", f"{tile_of()} AS tile")
@@ -58,24 +70,19 @@ def _with_blocks(sites: DataFrame, block_sites: int, margin: int) -> DataFrame:
     return tiled.join(lookup_table(routes), [*_CHROMOSOME, "tile"]).drop("tile", "count")
 
 
-def _check_block(rounds: range, max_error: float, block_sites: int, block: pa.Table) -> pa.Table:
-    """Repeat the check on one block and its margins, and return the block's own spikes."""
-    block = block.sort_by("start_pos")
-    position, value = block["start_pos"].to_numpy(), block["avg"].to_numpy()
-    removed_in, final_error = np.zeros(len(block), np.int32), np.zeros(len(block))
+def _repeat_check(
+    position: np.ndarray, value: np.ndarray, rounds: range, max_error: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of some consecutive sites, the repetition that removes it (0 if none does) and its error then."""
+    removed_in, final_error = np.zeros(len(value), np.int32), np.zeros(len(value))
     for round_no in rounds:
-        left = np.flatnonzero(removed_in == 0)
-        gap, level = np.diff(position[left]), value[left]
+        remaining = np.flatnonzero(removed_in == 0)
+        gap, level = np.diff(position[remaining]), value[remaining]
         error = np.abs((level[:-2] * gap[1:] + level[2:] * gap[:-1]) / (gap[1:] + gap[:-1]) - level[1:-1])
         rise = np.diff(error, prepend=0, append=0)
         spike = (error - max_error > TOLERANCE) & (rise[:-1] > TOLERANCE) & (rise[1:] <= TOLERANCE)
         if not spike.any():
             break
-        removed = left[1:-1][spike]
+        removed = remaining[1:-1][spike]
         removed_in[removed], final_error[removed] = round_no, error[spike]
-
-    rank = block["sites_before"][0].as_py() + np.arange(len(block))
-    own = rank // block_sites == block["block"][0].as_py()
-    checked = block.select([*SAMPLE_SITE, "avg"])
-    checked = checked.append_column("round_no", pa.array(removed_in)).append_column("error", pa.array(final_error))
-    return checked.filter(pa.array(own & (removed_in > 0)))
+    return removed_in, final_error

@@ -31,7 +31,7 @@ SAMPLE_QC_FUNNEL_SQL = f"""
 
 
 def coverage_histogram(spark: SparkSession, study_dir: str) -> DataFrame:
-    """Each sample's full coverage distribution, to judge its depth and choose thresholds."""
+    """Each sample's full coverage distribution, to assess its depth and choose thresholds."""
     return quality.coverage_histogram(merge_strands(Study(spark, study_dir).calls))
 
 

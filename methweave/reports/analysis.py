@@ -40,7 +40,7 @@ def sample_correlation(imputed: DataFrame, cohort: Cohort) -> DataFrame:
     later = {slot: range(slot + 1, len(names)) for slot in range(len(names) - 1)}
     return compare_columns(cohort_matrix(imputed, cohort), later).select(
         *[_name_at(names, f"slot_{side}").alias(f"sample_{side}") for side in "ab"],
-        *["n_sites", "mean_abs_diff", "corr"],
+        "n_sites", "mean_abs_diff", "corr",
     )
 
 
@@ -80,7 +80,7 @@ def region_methylation(imputed: DataFrame, regions: DataFrame) -> DataFrame:
     values = [f"{value} AS {name}" for name, value in measures.items()]
     rows = materialize(imputed.where("avg IS NOT NULL").selectExpr("sample_id", *SITE, *values))
     return sum_by_region(rows, regions, ["sample_id"], ["region_id", "kind"], list(measures)).selectExpr(
-        *["sample_id", "region_id", "kind", "n_observed", "n_imputed"],
+        "sample_id", "region_id", "kind", "n_observed", "n_imputed",
         "try_divide(observed_total, n_observed) AS mean_observed",
         "total / (n_observed + n_imputed) AS mean_all",
     )
@@ -128,7 +128,7 @@ def group_differences(imputed: DataFrame, cohort: Cohort, sample_sheet: DataFram
         .where("n_case >= 2 AND n_control >= 2")
         .selectExpr("*", "sqrt(variance_case / n_case + variance_control / n_control) AS standard_error")
         .selectExpr(
-            *[*SITE, "n_case", "n_control", "mean_case", "mean_control"],
+            *SITE, "n_case", "n_control", "mean_case", "mean_control",
             f"IF(standard_error >= {double(NEGLIGIBLE)}, {t_stat}, NULL) AS t_stat",
         )
     )

@@ -38,9 +38,9 @@ def funnel(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> D
     for table in (calls, coverage, result.withColumnRenamed("n_observed", "n_used")):
         counts = counts.join(cohort.lookup(table), "sample_id", "left")
     return counts.fillna(0).selectExpr(
-        *["sample_id", "n_calls", "n_sites", "n_low"],
+        "sample_id", "n_calls", "n_sites", "n_low",
         "n_sites - n_low - n_observed AS n_capped",
-        *["n_observed", "n_used", "n_imputed"],
+        "n_observed", "n_used", "n_imputed",
         "n_eligible - n_used - n_imputed AS n_unfilled",
     )
 
@@ -97,7 +97,7 @@ def imputation_yield(imputed: DataFrame, cohort: Cohort, sites: DataFrame) -> Da
     chromosomes = cohort.for_each_sample(sites.groupBy("chr").agg(*exprs("count(*) AS n_eligible")))
     counts = chromosomes.join(_count_by_origin(imputed, "sample_id", "chr"), ["sample_id", "chr"], "left")
     return counts.fillna(0).selectExpr(
-        *["sample_id", "chr", "n_eligible", "n_observed", "n_imputed"],
+        "sample_id", "chr", "n_eligible", "n_observed", "n_imputed",
         "n_observed / n_eligible AS share_before",
         "(n_observed + n_imputed) / n_eligible AS share_after",
     )

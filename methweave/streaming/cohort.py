@@ -14,7 +14,7 @@ from methweave.functions import exprs
 from methweave.functions.genome import BARE_CHR, SITE_START
 from methweave.jobs.stored import apply_updates, open_calls, open_results, store_calls, store_imputation
 from methweave.operators.coverage import coverage_counts, coverage_summary
-from methweave.operators.strands import merge_strands
+from methweave.operators.strands import distinct_calls, merge_strands
 from methweave.operators.updates import current_calls, updated_calls
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources.store import SampleStore
@@ -61,7 +61,7 @@ def _coverage_changes(calls: DataFrame, updates: DataFrame) -> DataFrame:
     """For each site that ``updates`` touch, -1 site at its coverage in ``calls`` and +1 at its coverage after them."""
     site = f"{BARE_CHR} AS site_chr", f"{SITE_START} AS site_start"
     touched = updates.selectExpr("sample_id", *site).distinct()
-    before = materialize(calls.selectExpr("*", *site).join(touched, touched.columns, "left_semi"))
+    before = materialize(distinct_calls(calls).selectExpr("*", *site).join(touched, touched.columns, "left_semi"))
     removed = merge_strands(before).selectExpr("sample_id", "total_coverage", "-1 AS n_sites")
     added = merge_strands(updated_calls(before, updates)).selectExpr("sample_id", "total_coverage", "1 AS n_sites")
     return removed.unionByName(added)

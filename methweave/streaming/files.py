@@ -18,7 +18,7 @@ def watch_bed_folder(
     files_per_batch: int = 100,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume interpolating the files that arrive in ``input_dir`` into the result store in ``results_dir``.
+    """Start or resume imputing the files that arrive in ``input_dir`` into the result store in ``results_dir``.
 
     Files must appear whole, by being moved into place. One with a malformed line is logged and left out.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from methweave.sources.filesystem import FileSystem
+
 # Most rows of a narrow lookup table that may be broadcast. Larger tables are joined through a shuffle.
 BROADCAST_ROWS = 500_000
 
@@ -20,11 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or current.rpartition("/")[0] != FileSystem(spark, configured).qualified(configured):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="methweave-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="methweave-"))
     return context.getCheckpointDir()
 
 
