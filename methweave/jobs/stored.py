@@ -9,7 +9,7 @@ from methweave.functions import double, exprs
 from methweave.functions.genome import SAMPLE_SITE, SITE, SITE_START, segment_of
 from methweave.functions.methylation import INTERPOLATED, within_reach
 from methweave.jobs.impute import impute_rows
-from methweave.operators.neighbours import link_sites, own_sites
+from methweave.operators.neighbours import around, link_sites, own_sites
 from methweave.operators.strands import distinct_calls
 from methweave.operators.updates import as_versioned, merge_updates
 from methweave.settings import DEFAULTS, Settings
@@ -109,12 +109,12 @@ def apply_blacklist(results: SampleStore, blacklist: DataFrame, settings: Settin
     """Take newly blacklisted positions out of a stored interpolation, and return the sites removed or changed.
 
     Coverage caps do not depend on the blacklist, so the stored rows are all that is needed; no call is read again.
-    ``settings`` must be those of the stored result.
+    Only the rows around blacklisted positions are looked at anew. ``settings`` must be those of the stored result.
     """
     if settings.method != "fast":
         raise ValueError("A new blacklist changes what models learn: use reimpute_samples for a learned result")
     remaining = (
-        results.read()
+        around(results.read(), blacklist, settings.max_distance)
         .join(blacklist.selectExpr(*SITE, "true AS listed").distinct(), SITE, "left")
         .selectExpr("* EXCEPT (avg)", "avg AS old_avg", "IF(listed OR is_imputed, NULL, avg) AS avg")
     )
@@ -125,7 +125,7 @@ def apply_blacklist(results: SampleStore, blacklist: DataFrame, settings: Settin
     changes = materialize(
         own_sites(link_sites(remaining, settings.max_distance))
         .selectExpr("* EXCEPT (avg)", change_kind)
-        .where("change_kind IS NOT NULL")
+        .where("is_near AND change_kind IS NOT NULL")
         .selectExpr("*", f"IF(change_kind = 'changed', {INTERPOLATED}, NULL) AS new_avg")
     )
     results.upsert(changes.withColumnRenamed("new_avg", "avg"), SAMPLE_SITE, deleted="change_kind != 'changed'")
