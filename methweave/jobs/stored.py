@@ -9,9 +9,11 @@ from methweave.functions import double, exprs
 from methweave.functions.genome import SAMPLE_SITE, SITE, SITE_START, segment_of
 from methweave.functions.methylation import INTERPOLATED, within_reach
 from methweave.jobs.impute import impute_rows
-from methweave.operators.neighbours import around, link_sites, own_sites
+from methweave.operators.imputation import interpolate_observed
+from methweave.operators.neighbours import link_sites, own_sites
 from methweave.operators.strands import distinct_calls
 from methweave.operators.updates import as_versioned, merge_updates
+from methweave.operators.zones import Zones
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources import schemas
 from methweave.sources.store import Part, SampleStore
@@ -105,6 +107,16 @@ def reimpute_samples(
     )
 
 
+def patch_interpolation(
+    results: SampleStore, observed: DataFrame, changed: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS
+) -> None:
+    """Redo a stored interpolation around each sample's ``changed`` sites, from its current ``observed`` sites."""
+    zones = Zones.around(changed, settings.max_distance, by=["sample_id"])
+    fresh = zones.affected(interpolate_observed(zones.needed(observed), sites, settings))
+    parts = results.parts_touched_by(zones.edges())
+    results.replace_parts(zones.unaffected(results.read_parts(parts)).unionByName(fresh), parts)
+
+
 def apply_blacklist(results: SampleStore, blacklist: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Take newly blacklisted positions out of a stored interpolation, and return the sites removed or changed.
 
@@ -113,21 +125,27 @@ def apply_blacklist(results: SampleStore, blacklist: DataFrame, settings: Settin
     """
     if settings.method != "fast":
         raise ValueError("A new blacklist changes what models learn: use reimpute_samples for a learned result")
-    remaining = (
-        around(results.read(), blacklist, settings.max_distance)
-        .join(blacklist.selectExpr(*SITE, "true AS listed").distinct(), SITE, "left")
-        .selectExpr("* EXCEPT (avg)", "avg AS old_avg", "IF(listed OR is_imputed, NULL, avg) AS avg")
-    )
+    if settings.max_distance > 0:
+        zones = Zones.around(blacklist, settings.max_distance)
+        changes = materialize(zones.affected(_blacklist_changes(zones.needed(results.read()), blacklist, settings)))
+    else:
+        changes = materialize(_blacklist_changes(results.read(), blacklist, settings))
+    results.upsert(changes.withColumnRenamed("new_avg", "avg"), SAMPLE_SITE, deleted="change_kind != 'changed'")
+    reported = changes.where(f"change_kind != 'changed' OR {_VALUE_MOVED}")
+    return reported.selectExpr(*SAMPLE_SITE, "change_kind", "old_avg", "new_avg")
+
+
+def _blacklist_changes(stored: DataFrame, blacklist: DataFrame, settings: Settings) -> DataFrame:
+    """The ``stored`` rows that go or get a ``new_avg`` once blacklisted sites no longer serve as neighbours."""
+    marked = stored.join(blacklist.selectExpr(*SITE, "true AS listed").distinct(), SITE, "left")
+    remaining = marked.selectExpr("* EXCEPT (avg)", "avg AS old_avg", "IF(listed OR is_imputed, NULL, avg) AS avg")
     change_kind = f"""
         CASE WHEN listed THEN 'blacklisted'
              WHEN is_imputed AND NOT {within_reach(settings.max_distance)} THEN 'out_of_reach'
              WHEN is_imputed AND NOT {INTERPOLATED} <=> old_avg THEN 'changed' END AS change_kind"""
-    changes = materialize(
+    return (
         own_sites(link_sites(remaining, settings.max_distance))
         .selectExpr("* EXCEPT (avg)", change_kind)
-        .where("is_near AND change_kind IS NOT NULL")
+        .where("change_kind IS NOT NULL")
         .selectExpr("*", f"IF(change_kind = 'changed', {INTERPOLATED}, NULL) AS new_avg")
     )
-    results.upsert(changes.withColumnRenamed("new_avg", "avg"), SAMPLE_SITE, deleted="change_kind != 'changed'")
-    reported = changes.where(f"change_kind != 'changed' OR {_VALUE_MOVED}")
-    return reported.selectExpr(*SAMPLE_SITE, "change_kind", "old_avg", "new_avg")

@@ -49,3 +49,10 @@ def fill_gaps(aligned: DataFrame, estimate: str) -> DataFrame:
 def interpolate_cohort(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every sample's observed sites, and its missing sites within reach filled by linear interpolation."""
     return fill_gaps(align_cohort(cohort, sites, settings), INTERPOLATED)
+
+
+def interpolate_observed(observed: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like :func:`interpolate_cohort`, for sites that already passed the coverage filter and a short distance limit."""
+    usable = observed.selectExpr(*SAMPLE_SITE, "strand", "avg").join(sites, SITE)
+    linked = link_sites(usable, settings.max_distance)
+    return fill_gaps(align_to_catalogue(linked, sites, settings.max_distance), INTERPOLATED)

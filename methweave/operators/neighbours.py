@@ -43,18 +43,6 @@ def with_margins(rows: DataFrame, reach: int) -> DataFrame:
     return rows.selectExpr("*", f"explode(sequence({first}, {last})) AS tile")
 
 
-def around(rows: DataFrame, positions: DataFrame, reach: int) -> DataFrame:
-    """The rows needed to look at everything within ``reach`` of some ``positions``; all rows if it is unlimited.
-
-    ``is_near`` marks at least the rows within that reach. The others are there to serve as their neighbours.
-    """
-    if reach <= 0:
-        return rows.selectExpr("*", "true AS is_near")
-    steps = positions.selectExpr("chr", f"start_pos div {reach} AS centre", "explode(sequence(-2, 2)) AS step")
-    zones = steps.groupBy(*exprs("chr", "centre + step AS zone")).agg(*exprs("bool_or(abs(step) <= 1) AS is_near"))
-    return rows.selectExpr("*", f"start_pos div {reach} AS zone").join(zones, ["chr", "zone"]).drop("zone")
-
-
 def link_sites(
     rows: DataFrame, reach: int, by: Sequence[str] = ("sample_id",), tiles: DataFrame | None = None
 ) -> DataFrame:

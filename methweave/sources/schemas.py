@@ -13,6 +13,7 @@ SAMPLE_SHEET = "sample_id string, donor_id bigint, tissue string, study_group st
 BED_LINES = "file_path string, line_no bigint, line_text string"
 
 VERSIONED_CALLS = f"{CALLS}, update_id bigint, called_at timestamp, withdrawn boolean"
+MERGED_SITES = "sample_id string, chr string, start_pos bigint, strand string, total_coverage bigint, avg double"
 RESULT = "sample_id string, chr string, start_pos bigint, end_pos bigint, strand string, sample string, avg double"
 STORED_RESULT = f"{RESULT}, is_imputed boolean"
 

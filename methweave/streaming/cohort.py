@@ -1,7 +1,7 @@
-"""Keep what follows from a cohort's calls current as re-calls and withdrawals stream in.
+"""Keep a cohort's calls, and what follows from them, current as re-calls and withdrawals stream in.
 
 Stored tables are the state of these jobs, so nothing is kept in Spark's state store. Each job owns a folder, which it
-fills from the initial cohort on its first start.
+fills from the initial cohort on its first start. Samples that a batch does not name are left alone.
 """
 
 from collections.abc import Collection
@@ -10,61 +10,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from methweave.cohort import Cohort
-from methweave.functions import exprs
-from methweave.functions.genome import BARE_CHR, SITE_START
-from methweave.jobs.stored import apply_updates, open_calls, open_results, store_calls, store_imputation
-from methweave.operators.coverage import coverage_counts, coverage_summary
-from methweave.operators.strands import distinct_calls, merge_strands
-from methweave.operators.updates import current_calls, updated_calls
+from methweave.functions.genome import BARE_CHR, SAMPLE_SITE, SITE_START
+from methweave.jobs.stored import apply_updates, open_calls, open_results, patch_interpolation, store_imputation
+from methweave.operators.coverage import coverage_counts, coverage_summary, passes_coverage
+from methweave.operators.imputation import interpolate_observed
+from methweave.operators.neighbours import is_short
+from methweave.operators.strands import merge_strands
+from methweave.operators.updates import updated_calls
 from methweave.settings import DEFAULTS, Settings
+from methweave.sources import schemas
 from methweave.sources.store import SampleStore
 from methweave.streaming import runner
-from methweave.workspace import materialize
+from methweave.workspace import broadcast_within_bound, lookup_table, materialize
 
-_COVERAGE_COUNTS = "sample_id string, total_coverage bigint, n_sites bigint"
 _COVERAGE_STATUS = "sample_id string, n_sites bigint, mean_coverage double, cap bigint, n_observed bigint"
-_ONE_SEGMENT = "0"
 
 
-def open_coverage_status(spark: SparkSession, job_dir: str) -> SampleStore:
-    """The figures that :func:`track_coverage` last published."""
-    return SampleStore(spark, f"{job_dir}/status", _COVERAGE_STATUS, _ONE_SEGMENT)
-
+class LiveCalls:
+    """A cohort's current calls, stored as the initial ones plus the winning update of each call that has any.
 
-def track_coverage(
-    initial: Cohort, updates: DataFrame, job_dir: str, settings: Settings = DEFAULTS, interval: str | None = None
-) -> StreamingQuery:
-    """Publish after each batch every sample's number of sites, mean coverage, coverage cap and usable sites.
-
-    The initial calls are merged once, into a coverage histogram per sample, and are never copied; they must be the
-    same at every start. A batch corrects that histogram by merging only the sites that updates have touched.
+    The initial calls are neither copied nor rewritten, so they must be the same at every start.
     """
-    spark = updates.sparkSession
-    initial_counts = SampleStore(spark, f"{job_dir}/initial-counts", _COVERAGE_COUNTS, _ONE_SEGMENT)
-    winners = open_calls(spark, f"{job_dir}/winning-updates")
-    status = open_coverage_status(spark, job_dir)
 
-    def handle(batch: DataFrame) -> None:
-        if sample_ids := {sample_id for sample_id, _ in apply_updates(winners, batch)}:
-            changes = _coverage_changes(initial.only(sample_ids).calls, winners.read(sample_ids))
-            counts = initial_counts.read(sample_ids).unionByName(changes).groupBy("sample_id", "total_coverage")
-            counts = counts.agg(*exprs("sum(n_sites) AS n_sites")).where("n_sites > 0")
-            status.replace_samples(coverage_summary(counts, settings), sample_ids)
-
-    if status.is_new:
-        initial_counts.replace_samples(coverage_counts(merge_strands(initial.calls)), initial.sample_ids)
-        status.replace_samples(coverage_summary(initial_counts.read(), settings), initial.sample_ids)
-    return runner.start(updates, handle, job_dir, interval)
+    def __init__(self, initial: Cohort, job_dir: str) -> None:
+        spark = initial.calls.sparkSession
+        self._initial = initial
+        self._winners = open_calls(spark, f"{job_dir}/winning-updates")
+        self._initial_sites = SampleStore(spark, f"{job_dir}/initial-sites", schemas.MERGED_SITES)
+
+    def apply(self, updates: DataFrame) -> set[str]:
+        """Store the updates that win, and return the samples that ``updates`` name."""
+        return {sample_id for sample_id, _ in apply_updates(self._winners, updates)}
+
+    def cohort(self, sample_ids: Collection[str]) -> Cohort:
+        """Some samples with their current calls."""
+        named = self._initial.only(sample_ids)
+        return Cohort(updated_calls(named.calls, self._winners.read(sample_ids)), named.sample_ids)
+
+    def merged_sites(self, sample_ids: Collection[str]) -> DataFrame:
+        """The current merged sites of some samples. The initial calls are merged once, and then only where updated."""
+        if self._initial_sites.is_new:
+            self._initial_sites.replace_samples(merge_strands(self._initial.calls), self._initial.sample_ids)
+        stored = self._initial_sites.read(sample_ids)
+        if self._winners.is_new:
+            return stored
+
+        winners = self._winners.read(sample_ids)
+        touched = lookup_table(_sites_of(winners).distinct())
+        site = ["sample_id", "site_chr", "site_start"]
+        calls = self._initial.only(sample_ids).calls
+        calls = calls.selectExpr("*", f"{BARE_CHR} AS site_chr", f"{SITE_START} AS site_start")
+        merged_again = merge_strands(updated_calls(calls.join(touched.toDF(*site), site, "left_semi"), winners))
+        return stored.join(touched, SAMPLE_SITE, "left_anti").unionByName(materialize(merged_again))
 
 
-def _coverage_changes(calls: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each site that ``updates`` touch, -1 site at its coverage in ``calls`` and +1 at its coverage after them."""
-    site = f"{BARE_CHR} AS site_chr", f"{SITE_START} AS site_start"
-    touched = updates.selectExpr("sample_id", *site).distinct()
-    before = materialize(distinct_calls(calls).selectExpr("*", *site).join(touched, touched.columns, "left_semi"))
-    removed = merge_strands(before).selectExpr("sample_id", "total_coverage", "-1 AS n_sites")
-    added = merge_strands(updated_calls(before, updates)).selectExpr("sample_id", "total_coverage", "1 AS n_sites")
-    return removed.unionByName(added)
+def open_coverage_status(spark: SparkSession, job_dir: str) -> SampleStore:
+    """The coverage figures that either job of this module last published."""
+    return SampleStore(spark, f"{job_dir}/status", _COVERAGE_STATUS, segment="0")
 
 
 def open_refreshed_results(spark: SparkSession, job_dir: str) -> SampleStore:
@@ -72,6 +74,23 @@ def open_refreshed_results(spark: SparkSession, job_dir: str) -> SampleStore:
     return open_results(spark, f"{job_dir}/results")
 
 
+def track_coverage(
+    initial: Cohort, updates: DataFrame, job_dir: str, settings: Settings = DEFAULTS, interval: str | None = None
+) -> StreamingQuery:
+    """Publish after each batch every sample's number of merged sites, mean coverage, coverage cap and usable sites."""
+    calls = LiveCalls(initial, job_dir)
+    status = open_coverage_status(updates.sparkSession, job_dir)
+
+    def publish(sample_ids: Collection[str]) -> None:
+        if sample_ids:
+            counts = coverage_counts(calls.merged_sites(sample_ids))
+            status.replace_samples(coverage_summary(counts, settings), sample_ids)
+
+    if status.is_new:
+        publish(initial.sample_ids)
+    return runner.start(updates, lambda batch: publish(calls.apply(batch)), job_dir, interval)
+
+
 def refresh_imputation(
     initial: Cohort,
     sites: DataFrame,
@@ -80,20 +99,45 @@ def refresh_imputation(
     settings: Settings = DEFAULTS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Merge each batch into the stored calls and impute its samples again. Others are neither read nor written."""
-    calls = open_calls(updates.sparkSession, f"{job_dir}/calls")
-    results = open_refreshed_results(updates.sparkSession, job_dir)
+    """Keep the stored calls and the stored imputation current after each batch.
 
-    def impute(sample_ids: Collection[str]) -> None:
-        cohort = Cohort(current_calls(calls.read(sample_ids)), tuple(sorted(sample_ids)))
-        store_imputation(results, cohort, sites, settings)
+    An ordinary interpolation is redone only around updated sites, and around those that a moving coverage cap lets in
+    or shuts out. Under other settings an update can reach farther, so the samples of a batch are redone whole.
+    """
+    calls = LiveCalls(initial, job_dir)
+    results = open_refreshed_results(updates.sparkSession, job_dir)
+    status = open_coverage_status(updates.sparkSession, job_dir)
+
+    def redo_samples(sample_ids: Collection[str], _: DataFrame | None) -> None:
+        store_imputation(results, calls.cohort(sample_ids), sites, settings)
+
+    def redo_surroundings(sample_ids: Collection[str], batch: DataFrame | None) -> None:
+        merged = calls.merged_sites(sample_ids)
+        figures = lookup_table(coverage_summary(coverage_counts(merged), settings))
+        merged = merged.join(figures, "sample_id")
+        passes = passes_coverage("total_coverage", "cap", settings)
+        if batch is None:
+            results.replace_samples(interpolate_observed(merged.where(passes), sites, settings), sample_ids)
+        else:
+            old_caps = status.read(sample_ids).selectExpr("sample_id", "cap AS old_cap")
+            passed = passes_coverage("total_coverage", "coalesce(old_cap, 0)", settings)
+            both = merged.join(broadcast_within_bound(old_caps, len(sample_ids)), "sample_id", "left")
+            changed = _sites_of(batch).union(both.where(f"{passes} != {passed}").select(SAMPLE_SITE))
+            patch_interpolation(results, merged.where(passes), changed, sites, settings)
+        # The caps are stored last, so that a repeated batch still sees how they moved.
+        status.replace_samples(figures, sample_ids)
+
+    is_ordinary = settings.method == "fast" and settings.merge_strands and is_short(settings.max_distance)
+    redo, written_last = (redo_surroundings, status) if is_ordinary else (redo_samples, results)
 
     def handle(batch: DataFrame) -> None:
-        if parts := apply_updates(calls, batch):
-            impute({sample_id for sample_id, _ in parts})
+        if sample_ids := calls.apply(batch):
+            redo(sample_ids, batch)
 
-    if calls.is_new:
-        store_calls(calls, initial)
-    if results.is_new:
-        impute(calls.samples)
+    if written_last.is_new:
+        redo(initial.sample_ids, None)
     return runner.start(updates, handle, job_dir, interval)
+
+
+def _sites_of(calls: DataFrame) -> DataFrame:
+    return calls.selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")

@@ -94,11 +94,7 @@ def hourly_rates(updates: DataFrame) -> DataFrame:
 LATEST_CALLS = FeedTable(
     call_changes, f"update_id bigint, {schemas.CALLS}, called_at timestamp", key=[*SAMPLE_SITE, "strand"]
 )
-MERGED_SITES = FeedTable(
-    site_changes,
-    "sample_id string, chr string, start_pos bigint, strand string, total_coverage bigint, avg double",
-    key=SAMPLE_SITE,
-)
+MERGED_SITES = FeedTable(site_changes, schemas.MERGED_SITES, key=SAMPLE_SITE)
 UPDATE_RATES = FeedTable(
     hourly_rates,
     "sample_id string, window_start timestamp, n_updates bigint, n_withdrawn bigint, n_late bigint, "

@@ -3,12 +3,14 @@
 import logging
 import os
 import random
+from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from methweave.cohort import Cohort
+from methweave.functions.genome import SEGMENT_BITS
 from methweave.jobs.stored import open_results
 from methweave.operators.coverage import coverage_counts, coverage_summary
 from methweave.operators.imputation import interpolate_cohort
@@ -16,9 +18,12 @@ from methweave.operators.strands import merge_strands
 from methweave.operators.updates import updated_calls
 from methweave.plans import sql
 from methweave.plans.maintenance import CALLS_UPSERT_SQL, WINNING_UPDATES_SQL
+from methweave.settings import Settings
+from methweave.sources import schemas
 from methweave.streaming import cohort, feed, runner
 from methweave.streaming.files import watch_bed_folder
-from tests.awkward_study import bed_line
+from methweave.workspace import literal_table
+from tests.awkward_study import bed_line, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 STANDING_SQL = f"SELECT * REPLACE (bare_chr AS chr) FROM ({WINNING_UPDATES_SQL}) WHERE NOT withdrawn"
@@ -85,6 +90,30 @@ def test_refreshed_imputation(awkward, replay):
     results = cohort.open_refreshed_results(awkward.spark, job_dir)
     assert_same_rows(results.read(), run_sql(awkward.folder, sql.imputed_calls(CALLS_UPSERT_SQL)))
     assert all("/v1-" in path for path in results.read(["imputed"]).inputFiles())
+    calls = cohort.LiveCalls(awkward.cohort, job_dir).cohort(results.samples).calls
+    assert_same_rows(calls.distinct(), run_sql(awkward.folder, CALLS_UPSERT_SQL))
+
+
+@pytest.mark.parametrize("settings", [Settings(), Settings(max_distance=0)])
+def test_a_moving_cap_changes_sites_far_from_the_update(spark, tmp_path, settings):
+    far = 2**SEGMENT_BITS
+    coverage = {100: 20, 200: 20, far - 50: 20, far + 50: 90}
+    calls = [("s", "1", at, at + 1, "+", reads, 50.0) for at, reads in coverage.items()]
+    initial = Cohort.of(literal_table(spark, calls, schemas.CALLS))
+    sites = literal_table(spark, [("1", at, at + 2) for at in (*coverage, far - 10)], schemas.CATALOGUE)
+    (tmp_path / "feed").mkdir()
+
+    def filled_after_recall(update_id, reads):
+        at = datetime(2025, 3, update_id, tzinfo=timezone.utc)
+        update = (update_id, "s", "chr1", 100, 101, "+", reads, 50.0, False, at, at)
+        write_table(tmp_path / "feed", str(update_id), [update], schemas.UPDATES)
+        updates = runner.read_update_feed(spark, str(tmp_path / "feed"))
+        cohort.refresh_imputation(initial, sites, updates, str(tmp_path / "job"), settings).awaitTermination()
+        results = cohort.open_refreshed_results(spark, str(tmp_path / "job")).read()
+        return sorted(row.start_pos for row in results.where("avg IS NOT NULL").collect())
+
+    assert filled_after_recall(1, reads=500) == [200, far - 50, far - 10, far + 50]
+    assert filled_after_recall(2, reads=20) == [100, 200, far - 50]
 
 
 def test_arriving_files_are_imputed_once_each(awkward, tmp_path, caplog):
