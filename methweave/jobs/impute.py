@@ -97,7 +97,7 @@ def impute_bed_folder(
         FileExistsError: If the output folder already has a result for a selected file.
     """
     paths = find_bed_files(spark, input_dir, pattern)
-    present = {entry.name for entry in FileSystem(spark, output_dir).glob(output_dir, "*")}
+    present = {entry.name for entry in FileSystem(spark, output_dir).entries(output_dir)}
     if clashes := present.intersection(result_file_name(sample_of(path)) for path in paths):
         raise FileExistsError(f"{output_dir} already holds {', '.join(sorted(clashes))}")
 

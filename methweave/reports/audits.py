@@ -9,7 +9,7 @@ from methweave.functions.methylation import within_reach
 from methweave.operators.catalogue import classify_positions
 from methweave.operators.neighbours import link_sites, own_sites
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
-from methweave.sources.bed import BED_SUFFIX, LINE_CONTENT, line_fault, without_suffix
+from methweave.sources.bed import BED_SUFFIX, LINE_CONTENT, line_fault
 from methweave.sources.schemas import CALL_COLUMNS
 from methweave.workspace import lookup_table, materialize
 
@@ -27,7 +27,7 @@ def _with_sample(files: DataFrame, folder: str) -> DataFrame:
     name = f"substr(file_path, {len(folder) + 2})"
     is_bed = F.expr(f"endswith({name}, '{BED_SUFFIX}') AND NOT startswith({name}, '.') AND NOT contains({name}, '/')")
     is_read = F.col("file_path").startswith(f"{folder}/") & is_bed
-    return files.withColumn("sample_id", F.when(is_read, F.expr(without_suffix(name))))
+    return files.withColumn("sample_id", F.when(is_read, F.expr(f"left({name}, length({name}) - {len(BED_SUFFIX)})")))
 
 
 def malformed_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Read per-sample BED files of methylation calls."""
 
 import logging
-import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -11,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from methweave.cohort import Cohort
 from methweave.functions import exprs
-from methweave.sources.filesystem import FileSystem, literal_path
+from methweave.sources.filesystem import FileSystem
+from methweave.sources.sample_files import SampleFiles
 from methweave.sources.schemas import CALL_COLUMNS
-from methweave.sources.single_files import MOUNTED
-from methweave.workspace import lookup_table, materialize, scratch_path
+from methweave.workspace import lookup_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,23 +34,10 @@ _ANY, _WHOLE = r"[^\t]*+", "[0-9]{1,18}"
 _FIELD_PATTERNS = [r"[^\t]++", _WHOLE, _WHOLE, *[_ANY] * 6, f"(?:{_WHOLE})?", rf"(?:{_WHOLE}(?:\.[0-9]+)?)?"]
 _FAULTS = {1: "bad_chr", 3: "bad_position", 10: "bad_coverage", 11: "bad_percent"}
 
-# Spark's readers skip names that start with an underscore, so such a file is read under a name between these two.
-_ALIAS_PREFIX, _ALIAS_SUFFIX = "alias", ".alias"
-
 # A line without the carriage return of a Windows line end.
 LINE_CONTENT = r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
 
 
-def decoded(name: str) -> str:
-    """Expression: a name from Spark's ``_metadata``, which is URL-encoded but keeps plus signs as they are."""
-    return f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
-
-
-def without_suffix(file_name: str) -> str:
-    """Expression: the name of a BED file without its suffix."""
-    return f"left({file_name}, length({file_name}) - {len(BED_SUFFIX)})"
-
-
 def line_fault(content: str) -> str:
     """Expression: why a line is no valid call, or null if it is one or is empty. A valid line is matched only once."""
 
@@ -70,14 +56,19 @@ def sample_of(path: str) -> str:
     return path.rpartition("/")[2].removesuffix(BED_SUFFIX)
 
 
+def list_bed_files(spark: SparkSession, folder: str) -> list[str]:
+    """The BED files directly in ``folder``, apart from those whose name starts with a dot."""
+    files = [entry for entry in FileSystem(spark, folder).entries(folder) if entry.is_file]
+    return [file.path for file in files if file.name.endswith(BED_SUFFIX) and not file.name.startswith(".")]
+
+
 def find_bed_files(spark: SparkSession, folder: str, pattern: str | None = None) -> list[str]:
-    """The BED files directly in ``folder``, apart from those whose name starts with a dot.
+    """The BED files of ``folder`` that ``pattern`` selects. It is an error if there are none.
 
     ``pattern`` is a comma-separated list of regular expressions, one of which must match somewhere in
     ``<folder name>/<file name>``. The rest of the path is left out, so moving the folder never changes the selection.
     """
-    entries = FileSystem(spark, folder).glob(folder, f"*{BED_SUFFIX}")
-    paths = [entry.path for entry in entries if entry.is_file and not entry.name.startswith(".")]
+    paths = list_bed_files(spark, folder)
     if not paths:
         raise FileNotFoundError(f"There is no {BED_SUFFIX} file in {folder}")
     if pattern:
@@ -134,27 +125,21 @@ def read_bed_files(spark: SparkSession, paths: Sequence[str], header: bool = Tru
     The files are read as text because Spark's CSV reader cannot skip exactly one line, nor say what is wrong with a
     line. Each split numbers its own lines, and the line counts of the earlier splits turn these into line numbers.
     """
-    text = spark.read.text([literal_path(_readable(spark, path)) for path in paths], lineSep="\n").selectExpr(
-        "_metadata.file_name",
+    files = SampleFiles(spark, {path: sample_of(path) for path in paths})
+    text = spark.read.text(files.paths, lineSep="\n").selectExpr(
+        "_metadata.file_path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS row_no",
         "value AS line_text",
     )
-    parsed = materialize(_parse(text))
-
-    true_name = rf"regexp_replace({decoded('file_name')}, r'(?s)^{_ALIAS_PREFIX}(.*)\{_ALIAS_SUFFIX}\z', '$1')"
+    parsed = materialize(_parse(files.tag(text).drop("file_path")))
     splits = (
-        parsed.groupBy("file_name", "split")
+        parsed.groupBy("sample_id", "split")
         .agg(*exprs("count(*) AS n_lines", "max(row_no) AS last_row_no"))
-        .selectExpr(
-            "file_name",
-            "split",
-            f"{without_suffix(true_name)} AS sample_id",
-            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY split) - last_row_no AS shift",
-        )
+        .selectExpr("*", "sum(n_lines) OVER (PARTITION BY sample_id ORDER BY split) - last_row_no AS shift")
     )
     lines = (
-        parsed.join(lookup_table(splits), ["file_name", "split"])
+        parsed.join(lookup_table(splits), ["sample_id", "split"])
         .selectExpr("row_no + shift AS line_no", "reason", *CALL_COLUMNS)
         .where(f"line_no > {int(header)} AND (chr IS NOT NULL OR reason IS NOT NULL)")
     )
@@ -170,18 +155,3 @@ def _parse(lines: DataFrame) -> DataFrame:
         .selectExpr("*", rf"IF(reason IS NULL, split(content, '\t', {len(_FIELD_PATTERNS) + 1}), NULL) AS fields")
         .selectExpr("* EXCEPT (line_text, content, fields)", *typed)
     )
-
-
-def _readable(spark: SparkSession, path: str) -> str:
-    """``path``, or an alias in the shared folder if Spark would skip it: a link where possible, else a copy."""
-    name = path.rpartition("/")[2]
-    if not name.startswith("_"):
-        return path
-    folder = scratch_path(spark, "aliases")
-    alias = f"{folder}/{_ALIAS_PREFIX}{name}{_ALIAS_SUFFIX}"
-    if path.startswith(MOUNTED) and alias.startswith(MOUNTED):
-        FileSystem(spark, folder).make_folder(folder)
-        os.symlink(path.removeprefix(MOUNTED), alias.removeprefix(MOUNTED))
-    else:
-        FileSystem(spark, path).copy(path, alias)
-    return alias

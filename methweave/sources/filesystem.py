@@ -2,13 +2,16 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
+# The scheme of paths that are mounted, and so can also be opened without Hadoop.
+MOUNTED = "file:"
+
 
 class Entry(NamedTuple):
     """A file or folder, by its fully qualified path."""
@@ -44,11 +47,18 @@ class FileSystem:
         self._path = self._hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(path).getFileSystem(self._conf)
+        if self.qualified(path).startswith(MOUNTED):
+            # Without this, every file would get a hidden checksum file next to it.
+            self._fs = self._hadoop.fs.FileSystem.getLocal(self._conf).getRaw()
 
     def qualified(self, path: str) -> str:
         """The absolute form of ``path``, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def uri(self, qualified_path: str) -> str:
+        """A qualified path as Spark's ``_metadata`` gives it."""
+        return self._path(qualified_path).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -59,10 +69,13 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def entries(self, path: str) -> list[Entry]:
+        """What lies directly in a folder, by path. A file lists itself, and a missing path nothing."""
+        return _as_entries(self._fs.listStatus(self._path(path))) if self.exists(path) else []
+
     def glob(self, folder: str, pattern: str) -> list[Entry]:
         """The entries under ``folder`` that match a relative glob pattern, by path."""
-        found = self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
-        return sorted(Entry(status.getPath().toString(), status.getLen(), status.isFile()) for status in found)
+        return _as_entries(self._fs.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or [])
 
     def rename(self, source: str, target: str) -> None:
         if self.exists(target):
@@ -119,3 +132,7 @@ class FileSystem:
             yield folder.path
         finally:
             folder.remove()
+
+
+def _as_entries(statuses: Iterable) -> list[Entry]:
+    return sorted(Entry(status.getPath().toString(), status.getLen(), status.isFile()) for status in statuses)

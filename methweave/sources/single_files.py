@@ -13,11 +13,9 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methweave.sources.filesystem import Entry, FileSystem
+from methweave.sources.filesystem import MOUNTED, Entry, FileSystem
 from methweave.workspace import broadcast_within_bound, literal_table
 
-MOUNTED = "file:"
-
 # Up to this size in all, copying the parts takes less time than starting tasks for it.
 SMALL_OUTPUT_BYTES = 64 * 2**20
 

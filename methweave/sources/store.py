@@ -98,6 +98,14 @@ class SampleStore:
         gathered_by(placed, *split).write.partitionBy(split).parquet(folder.path)
         return folder
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier or unfinished writes that hold no current row, for the owner to remove."""
+        in_use = self._folders_in_use()
+        return [entry.path for entry in self._filesystem.glob(self.root, "v[0-9]*-*") if entry.name not in in_use]
+
+    def _folders_in_use(self) -> set[str]:
+        return {path.partition("/")[0] for path in self._folders.values()}
+
     def _parts_of_samples(self, sample_ids: Collection[str]) -> list[Part]:
         wanted = set(sample_ids)
         return [part for part in self._folders if part[0] in wanted]
@@ -113,7 +121,7 @@ class SampleStore:
         manifest = {"version": version, "samples": runs, "parts": [[*part, folders[part]] for part in sorted(folders)]}
         self._filesystem.write_text(f"{self.root}/_manifests/{version:012d}.json", json.dumps(manifest))
 
-        self._remove_own_folders(keep={path.partition("/")[0] for path in self._folders.values()})
+        self._remove_own_folders(keep=self._folders_in_use())
         self._written.append(staged)
         self._version, self._runs, self._folders = version, runs, folders
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from methweave.jobs.stored import open_results, store_imputation
 from methweave.settings import DEFAULTS, Settings
-from methweave.sources.bed import BED_SUFFIX, read_bed_files, sample_of
+from methweave.sources.bed import BED_SUFFIX, list_bed_files, read_bed_files, sample_of
 from methweave.sources.filesystem import FileSystem, literal_path
 from methweave.streaming import runner
 
@@ -23,21 +23,23 @@ def watch_bed_folder(
     Files must appear whole, by being moved into place. One with a malformed line is logged and left out.
 
     The stream carries only the names of new files; each batch reads them with the ordinary reader, split over many
-    tasks. Spark announces no file whose name starts with an underscore, so those are picked up with the next batch.
+    tasks. Spark announces no file whose name starts with an underscore, so each start and batch looks for those.
     """
     spark = sites.sparkSession
     results = open_results(spark, results_dir)
-    filesystem = FileSystem(spark, input_dir)
-    folder = filesystem.qualified(input_dir)
+    folder = FileSystem(spark, input_dir).qualified(input_dir)
 
-    def handle(arrivals: DataFrame) -> None:
-        announced = [row.path for row in arrivals.collect() if row.path.rpartition("/")[0] == folder]
-        unannounced = [entry.path for entry in filesystem.glob(folder, f"_*{BED_SUFFIX}") if entry.is_file]
+    def impute(announced: list[str]) -> None:
+        unannounced = [path for path in list_bed_files(spark, folder) if sample_of(path).startswith("_")]
         finished = results.samples
         if paths := sorted({path for path in announced + unannounced if sample_of(path) not in finished}):
             cohort, _ = read_bed_files(spark, paths).accept()
             store_imputation(results, cohort, sites, settings)
 
+    def handle(arrivals: DataFrame) -> None:
+        impute([row.path for row in arrivals.collect() if row.path.rpartition("/")[0] == folder])
+
+    impute([])
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

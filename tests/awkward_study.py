@@ -148,6 +148,7 @@ def _bed_lines(chance: random.Random, sites: list[tuple]) -> list[tuple]:
         "inbox/imputed.bed": body(),
         "inbox/_kidney_d22.bed": ["header", *body()],
         "inbox/a[1]{x}*100%25.bed": ["header", *body()],
+        "inbox/run 12:30, é#?\\.bed": ["header", *body()],
         "inbox/lung_corrupted.bed": ["header", *body(), *corrupted],
         "inbox/header only.bed": ["header"],
         "inbox/.hidden.bed": ["header", *corrupted],

@@ -90,6 +90,14 @@ def test_a_malformed_file_is_reported_and_does_not_stop_the_others(spark, folder
     assert [path.read_text() for path in (tmp_path / "out").iterdir()] == [f"{HEADER}\n1\t800\t802\t.\ts1\t10.0\n"]
 
 
+def test_any_file_name_makes_a_sample(spark, folders, tmp_path):
+    names = ["_early", "12:30", "a[1]{x}*", "100%25 é+#?", "imputed", "s1"]
+    for name in names:
+        write_lines(tmp_path / "in" / f"{name}.bed", ["header", *LINES])
+    result = read_result_files(spark, impute_bed_folder(spark, *folders).written)
+    assert dict(result.groupBy("sample_id").count().collect()) == dict.fromkeys(names, 8)
+
+
 def test_a_sample_without_usable_sites_is_reported(spark, folders, tmp_path):
     write_lines(tmp_path / "in" / "failed run.bed", ["header"])
     assert impute_bed_folder(spark, *folders).empty_samples == ["failed run"]
@@ -177,7 +185,6 @@ def test_a_store_that_cannot_join_files_keeps_ordered_parts(spark, shuffled_resu
 def test_a_file_system_that_can_join_files_does_so_in_the_given_order(spark, tmp_path):
     head, second, first = (write_lines(tmp_path / name, [name]) for name in ("head", "a", "b"))
     filesystem = FileSystem(spark, head)
-    filesystem._fs = filesystem._fs.getRawFileSystem()
     assert filesystem.concat(head, [first, second])
     assert Path(head).read_text().split()[-2:] == ["b", "a"]
 

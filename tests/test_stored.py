@@ -53,6 +53,7 @@ def test_a_writer_frees_only_what_it_wrote_itself(spark, store):
     for value in range(4):
         writer.replace_samples(literal_table(spark, [("a", 1, value)], COLUMNS), ["a", "b"])
     assert sorted(path.name[:2] for path in Path(store.root).glob("v*")) == ["v1", "v4", "v5"]
+    assert [Path(path).name[:2] for path in writer.superseded_folders()] == ["v1", "v4"]
     assert rows_of(writer.read()) == [("a", 1, 3)]
 
 
