@@ -9,7 +9,7 @@ from methweave import workspace
 from methweave.cohort import list_samples
 from methweave.plans import accuracy, analysis, audits, features, preparation, quality
 from methweave.session import apply_defaults, make_room
-from tests.comparison import session_options
+from tests.comparison import assert_same_rows, session_options
 
 
 def final_plan(frame):
@@ -54,6 +54,19 @@ def test_no_task_gets_a_whole_sample_or_chromosome(awkward, query):
         assert "tile#" in keys
 
 
+def test_results_survive_the_loss_of_everything_that_executors_hold(awkward):
+    frames = [awkward.imputed.select("*"), awkward.features.training.select("*")]
+    before = [frame.toArrow() for frame in frames]
+
+    context = awkward.spark.sparkContext
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    for frame, rows in zip(frames, before):
+        assert_same_rows(frame, rows)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(workspace, "BROADCAST_ROWS", 10)
     with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
