@@ -107,37 +107,40 @@ def refresh_imputation(
     calls = LiveCalls(initial, job_dir)
     results = open_refreshed_results(updates.sparkSession, job_dir)
     status = open_coverage_status(updates.sparkSession, job_dir)
+    is_ordinary = settings.method == "fast" and settings.merge_strands and is_short(settings.max_distance)
 
-    def redo_samples(sample_ids: Collection[str], _: DataFrame | None) -> None:
-        store_imputation(results, calls.cohort(sample_ids), sites, settings)
-
-    def redo_surroundings(sample_ids: Collection[str], batch: DataFrame | None) -> None:
+    def refresh(sample_ids: Collection[str], batch: DataFrame | None = None) -> None:
+        if not is_ordinary:
+            store_imputation(results, calls.cohort(sample_ids), sites, settings)
+            return
         merged = calls.merged_sites(sample_ids)
         figures = lookup_table(coverage_summary(coverage_counts(merged), settings))
-        merged = merged.join(figures, "sample_id")
-        passes = passes_coverage("total_coverage", "cap", settings)
+        with_caps = merged.join(figures, "sample_id")
+        observed = with_caps.where(passes_coverage("total_coverage", "cap", settings))
         if batch is None:
-            results.replace_samples(interpolate_observed(merged.where(passes), sites, settings), sample_ids)
+            results.replace_samples(interpolate_observed(observed, sites, settings), sample_ids)
         else:
-            old_caps = status.read(sample_ids).selectExpr("sample_id", "cap AS old_cap")
-            passed = passes_coverage("total_coverage", "coalesce(old_cap, 0)", settings)
-            both = merged.join(broadcast_within_bound(old_caps, len(sample_ids)), "sample_id", "left")
-            changed = _sites_of(batch).union(both.where(f"{passes} != {passed}").select(SAMPLE_SITE))
-            patch_interpolation(results, merged.where(passes), changed, sites, settings)
+            old_figures = broadcast_within_bound(status.read(sample_ids), len(sample_ids))
+            changed = _sites_of(batch).union(_crossed_by_cap(with_caps, old_figures, settings))
+            patch_interpolation(results, observed, changed, sites, settings)
         # The caps are stored last, so that a repeated batch still sees how they moved.
         status.replace_samples(figures, sample_ids)
 
-    is_ordinary = settings.method == "fast" and settings.merge_strands and is_short(settings.max_distance)
-    redo, written_last = (redo_surroundings, status) if is_ordinary else (redo_samples, results)
-
     def handle(batch: DataFrame) -> None:
         if sample_ids := calls.apply(batch):
-            redo(sample_ids, batch)
+            refresh(sample_ids, batch)
 
-    if written_last.is_new:
-        redo(initial.sample_ids, None)
+    if results.is_new or (is_ordinary and status.is_new):
+        refresh(initial.sample_ids)
     return runner.start(updates, handle, job_dir, interval)
 
 
+def _crossed_by_cap(with_caps: DataFrame, old_figures: DataFrame, settings: Settings) -> DataFrame:
+    """The sites that pass the coverage filter under only one of their sample's new ``cap`` and its old one."""
+    passes, passed = (passes_coverage("total_coverage", cap, settings) for cap in ("cap", "coalesce(old_cap, 0)"))
+    both = with_caps.join(old_figures.selectExpr("sample_id", "cap AS old_cap"), "sample_id", "left")
+    return both.where(f"{passes} != {passed}").select(SAMPLE_SITE)
+
+
 def _sites_of(calls: DataFrame) -> DataFrame:
     return calls.selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")
