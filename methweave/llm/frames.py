@@ -12,6 +12,7 @@ from methweave.workspace import broadcast_within_bound, scratch_path, shared_fol
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_FAST_ZSTD = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 # Only the heaviest keys are salted. Any other key holds less than a ten-thousandth of the rows.
 _HOT_KEYS = 10_000
@@ -36,12 +37,12 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_FREE_SHUFFLES)
 
 
-def store(frame: DataFrame, path: str | None = None) -> DataFrame:
+def store(frame: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``frame`` as a table in the shared folder and read it back, so that no lost executor can change it."""
     spark = frame.sparkSession
     path = path or scratch_path(spark, "table")
     with freeing_shuffles(spark):
-        frame.write.options(compression="zstd", **{"parquet.compression.codec.zstd.level": "1"}).parquet(path)
+        frame.write.options(**_FAST_ZSTD).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(literal_path(path))
 
 
@@ -77,22 +78,33 @@ def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str], how: str = "inner", strategy: str | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    salt_by: Sequence[str],
+    how: str = "inner",
+    weights: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` with one row per ``key``, spreading frequent keys over many tasks.
+    """Join ``rows`` to ``table`` on ``key``, spreading the rows of frequent keys over many tasks.
 
-    ``table.n_rows`` says roughly how many of ``rows`` have each key, and ``salt_by`` names columns that vary among
-    them. ``strategy`` is a join hint.
+    ``weights``, by default ``table`` itself, has one row per key whose ``n_rows`` says roughly how many of ``rows``
+    have that key. ``salt_by`` names columns that vary among those rows, and ``strategy`` is a join hint.
     """
     ways = F.least(F.ceil(F.col("n_rows") / _ROWS_PER_SALT), F.lit(4 * shuffle_partitions(rows.sparkSession)))
-    heavy = table.where(F.col("n_rows") > _ROWS_PER_SALT).orderBy(F.desc("n_rows"), key).limit(_HOT_KEYS)
-    hot = F.broadcast(heavy.select(key, ways.alias("ways")))
+    heavy = (table if weights is None else weights).where(F.col("n_rows") > _ROWS_PER_SALT)
+    hot = F.broadcast(heavy.orderBy(F.desc("n_rows"), key).limit(_HOT_KEYS).select(key, ways.alias("ways")))
     spread = F.coalesce("ways", F.lit(1))
     left = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.xxhash64(*salt_by), spread)).drop("ways")
     right = table.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1))).drop("ways")
     return left.join(right.hint(strategy) if strategy else right, [key, "salt"], how).drop("salt")
 
 
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """The ``n_rows`` of each ``key``."""
+    return rows.groupBy(key).agg(F.count("*").alias("n_rows"))
+
+
 def running_total(rows: DataFrame, order: Sequence[str], weight: str) -> DataFrame:
     """Add ``before``: the sum of ``weight`` over all earlier rows in a global ``order`` without ties.
 

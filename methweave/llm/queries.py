@@ -1,10 +1,18 @@
 """Ready-made queries: each applies one operator to a whole table of a corpus folder and reports what it did."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from methweave.llm.decontamination import contamination_report, find_contamination
+from methweave.llm.embedding_dedup import embedding_groups
+from methweave.llm.language import train_language_model
+from methweave.llm.license_scan import find_licenses
+from methweave.llm.line_dedup import drop_frequent_lines
+from methweave.llm.packing import pack_documents
+from methweave.llm.secret_scan import find_secrets
 from methweave.llm.simhash import simhash_groups
 from methweave.llm.substring_dedup import remove_repeats
+from methweave.llm.tokens import tokenizer_file
 from methweave.session import apply_defaults, make_room
 from methweave.sources.filesystem import FileSystem
 
@@ -16,6 +24,49 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per vector, its number of links at a cosine of 0.9 or more, and the group that these links form."""
+    return embedding_groups(read_table(spark, corpus_dir, "embeddings"), threshold=0.9)
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The predicted language of every document. A third of them is held out of training, to measure accuracy on."""
+    docs = read_table(spark, corpus_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 3
+    prediction = train_language_model(docs.where(fold != 1)).predict(spark, F.col("text"))
+    return docs.select("doc_id", fold.eqNullSafe(1).alias("held_out"), F.inline(F.array(prediction)))
+
+
+def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, and a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, corpus_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 1024)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def document_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, its secrets counted by kind, a digest of those that fixed patterns find, and a list of all."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_secrets(read_table(spark, corpus_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken")).select(
+        "doc_id",
+        *map(count, ("assign", "access", "hex")),
+        F.sha2(listing(F.filter("spans", lambda span: span["kind"] != "random")), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+        count("random"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, whether it holds at least 80% of the five-word shingles of a benchmark item."""
+    docs = read_table(spark, corpus_dir, "documents")
+    return contamination_report(docs, find_contamination(docs, read_table(spark, corpus_dir, "benchmark"), 5, 0.8))
+
+
 def repeated_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, what the removal of repeated 100-byte strings takes away, and a digest of what is left."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -28,6 +79,22 @@ def repeated_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, its best match with a known license, if any, and all of its matches."""
+    return find_licenses(read_table(spark, corpus_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"get(matches, 0).{field} AS {field}" for field in ("license", "category", "coverage")),
+        "bigint(size(matches)) AS n_matches",
+        "matches",
+    )
+
+
+def frequent_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Per document, how many lines go because ten or more documents have them, and a digest of what is left."""
+    stripped = drop_frequent_lines(read_table(spark, corpus_dir, "documents"), min_docs=10)
+    return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def simhash_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, its SimHash of four-word shingles and its group of fingerprints at most four bits apart."""
     groups = simhash_groups(read_table(spark, corpus_dir, "documents"), shingle_words=4, max_distance=4)
