@@ -1,146 +1,111 @@
-"""Train forests and boosted trees for every sample and fold from a single aggregation.
+"""MLlib's forests and boosted trees, fitted for each sample on all of its rows and its raw predictors."""
 
-Fitting MLlib's tree learners per sample, candidate and fold would scan the training rows once per level of every
-tree. Here Spark scans them once, into counts and sums per sample, grid cell and fold. The grid bounds these statistics
-whatever the size of a sample, and each sample and fold becomes a small task that chooses its splits from them.
-"""
-
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from methweave.functions import array_of, exprs
-from methweave.learning import trees
-from methweave.learning.examples import FOLDS, MIN_TRAINING_ROWS, NO_FOLD, cell_bins
+from methweave.learning.candidates import Boosted, Forest
+from methweave.learning.examples import FOLDS, Examples, Sample
+from methweave.learning.per_sample import side_by_side
 from methweave.operators.features import PREDICTORS
-from methweave.workspace import arrow_schema
-
-TREES = "array<struct<predictor: array<int>, threshold: array<int>, gain: array<double>, leaf: array<double>>>"
-FOREST_DEPTH = 8
-BOOSTED_DEPTH = 4
-
-# Targets are summed as multiples of 1 / 1024. Such sums are exact, so ties between splits do not depend on row order.
-_TARGET = "rint(avg * 1024) / 1024"
-
+from methweave.workspace import literal_table
 
-class SampleCells(NamedTuple):
-    """A sample's occupied cells, and their rows, totals and squares as statistics by cells by folds."""
+TreeModel = RandomForestRegressionModel | GBTRegressionModel
 
-    ids: np.ndarray
-    statistics: np.ndarray
+MAX_BOOSTING_ROUNDS = 100
+STOPPING_ROUNDS = 3
+_MIN_LEAF_ROWS = 5
+_PREDICTORS_PER_SPLIT = 4
 
-    def ids_in(self, fold: int) -> np.ndarray:
-        return self.ids[self.statistics[0, :, fold] > 0]
 
-    def only(self, fold: int) -> trees.Cells:
-        return self.without(*set(FOLDS) - {fold})
+def fit_trees(candidate: Forest | Boosted, rows: DataFrame, seed: int) -> TreeModel:
+    """Fit ``label`` to ``features``. The model writes its predictions to a column named by the ``model_id``."""
+    shared = {"maxDepth": candidate.depth, "minInstancesPerNode": _MIN_LEAF_ROWS, "predictionCol": candidate.model_id}
+    if isinstance(candidate, Forest):
+        choice = str(_PREDICTORS_PER_SPLIT)
+        estimator = RandomForestRegressor(numTrees=candidate.trees, featureSubsetStrategy=choice, seed=seed, **shared)
+    else:
+        # MLlib steps along the gradient of the squared error, which is twice the residual.
+        estimator = GBTRegressor(maxIter=candidate.rounds, stepSize=candidate.learning_rate / 2, seed=seed, **shared)
+    return estimator.fit(rows)
 
-    def without(self, *folds: int) -> trees.Cells:
-        statistics = self.statistics[:, :, ~np.isin(FOLDS, folds)].sum(2)
-        occupied = statistics[0] > 0
-        return trees.Cells(cell_bins(self.ids[occupied]), *statistics[:, occupied])
 
-    def validation_fold(self, left_out: int) -> int:
-        """The first fold with rows after the one left out. Boosting stops by it, and so never sees the other."""
-        in_turn = np.roll(FOLDS, -(left_out + 1))
-        return int(in_turn[self.statistics[0].any(0)[in_turn].argmax()])
+def fit_folds(candidate: Forest | Boosted, rows: DataFrame, seed: int) -> dict[int, TreeModel]:
+    """One model for each fold, trained on all the others."""
+    return side_by_side(rows.sparkSession, lambda fold: fit_trees(candidate, rows.where(f"fold != {fold}"), seed), FOLDS)
 
 
-def fit_each(
-    examples: DataFrame, folds: Sequence[int], fit: Callable[[SampleCells, int], dict], columns: str
-) -> DataFrame:
-    """Call ``fit`` once per sample and left-out fold. Samples with too few rows are skipped.
+def predict_out_of_fold(rows: DataFrame, fitted: Sequence[Mapping[int, TreeModel]]) -> DataFrame:
+    """Add to each row the predictions of the models that did not see its fold."""
 
-    Returns:
-        ``sample_id``, ``fold``, the sample's number of rows ``n_train``, and the ``columns`` that ``fit`` returns.
-    """
-    statistics = {"n": "1D", "total": _TARGET, "squares": f"({_TARGET}) * ({_TARGET})"}
-    by_fold = [
-        array_of(f"sum(IF(fold = {fold}, {term}, 0D))" for fold in FOLDS) + f" AS {name}"
-        for name, term in statistics.items()
-    ]
-    cells = examples.groupBy("sample_id", "cell").agg(*exprs(*by_fold))
-    columns = f"sample_id string, fold int, n_train bigint, {columns}"
-    schema = arrow_schema(columns)
+    def predict(fold: int) -> DataFrame:
+        return reduce(lambda scored, models: models[fold].transform(scored), fitted, rows.where(f"fold = {fold}"))
 
-    def fit_one(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cell")
-        values = np.array([table[name].combine_chunks().flatten().to_numpy() for name in statistics])
-        n_train, fold = int(values[0].sum()), table["fold"][0].as_py()
-        if n_train < MIN_TRAINING_ROWS:
-            return schema.empty_table()
-        sample = SampleCells(table["cell"].to_numpy(), values.reshape(len(statistics), -1, len(FOLDS)))
-        key = {"sample_id": table["sample_id"][0].as_py(), "fold": fold, "n_train": n_train}
-        return pa.Table.from_pylist([key | fit(sample, fold)], schema)
+    return reduce(DataFrame.union, map(predict, FOLDS))
 
-    # The statistics are small but slow to fit, so Spark must not merge their partitions by size.
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
-    spread = cells.selectExpr("*", f"explode({array_of(folds)}) AS fold").repartition(tasks, "sample_id", "fold")
-    return spread.groupBy("sample_id", "fold").applyInArrow(fit_one, columns)
 
+def until_no_gain(errors: Sequence[float]) -> list[float]:
+    """A learning curve up to the first round that is the third in a row without a new minimum."""
+    stops = (length for length in range(1, len(errors)) if length - np.argmin(errors[:length]) > STOPPING_ROUNDS)
+    return list(errors[: next(stops, len(errors))])
 
-def as_rows(ensemble: Sequence[trees.Tree]) -> list[dict]:
-    """Trees as values of the :data:`TREES` type."""
-    return [{name: values.tolist() for name, values in tree._asdict().items()} for tree in ensemble]
 
+def learning_curve(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
+    """The mean squared error on ``rows`` after each round."""
+    return list(model.evaluateEachIteration(rows, "squared"))
 
-def train_forests(examples: DataFrame, seed: int) -> DataFrame:
-    """A random forest per sample, trained on all of its rows, as a table of models for scoring."""
 
-    def fit(sample: SampleCells, fold: int) -> dict:
-        cells = sample.without(fold)
-        return {
-            "model_id": f"forest_depth_{FOREST_DEPTH}",
-            "mean_avg": cells.total.sum() / cells.rows.sum(),
-            "intercept": 0.0,
-            "weights": [0.0] * len(PREDICTORS),
-            "trees": as_rows(trees.forest(cells, FOREST_DEPTH, seed)),
-        }
+def best_round(sample: Sample, rows: DataFrame, models: Mapping[int, GBTRegressionModel]) -> int:
+    """The number of rounds at which early stopping on the cross-validated error ends up."""
+    sizes = {fold: size for fold, size in zip(FOLDS, sample.fold_sizes) if size}
+    curves = side_by_side(rows.sparkSession, lambda fold: learning_curve(models[fold], rows[rows.fold == fold]), sizes)
+    return 1 + int(np.argmin(until_no_gain(np.average(list(curves.values()), 0, list(sizes.values())))))
 
-    columns = f"model_id string, mean_avg double, intercept double, weights array<double>, trees {TREES}"
-    return fit_each(examples, [NO_FOLD], fit, columns).drop("fold", "n_train")
 
-
-def compare_forest_depths(examples: DataFrame, depths: Sequence[int], seed: int) -> DataFrame:
+def compare_forest_depths(examples: Examples, depths: Sequence[int], seed: int) -> DataFrame:
     """Each sample's cross-validated error per forest depth, with the best depth marked as ``chosen``."""
+    forests = [Forest(depth) for depth in depths]
 
-    def fit(sample: SampleCells, fold: int) -> dict:
-        train, test = sample.without(fold), sample.only(fold)
-        predictions = {depth: trees.predict(trees.forest(train, depth, seed), test.bins) for depth in depths}
-        return {"scores": [(depth, test.squared_error(values)) for depth, values in predictions.items()]}
+    def fit(sample: Sample, rows: DataFrame) -> list[tuple]:
+        scored = predict_out_of_fold(rows, [fit_folds(forest, rows, seed) for forest in forests])
+        errors = scored.selectExpr(*[f"sqrt(avg(pow({forest.model_id} - avg, 2)))" for forest in forests]).first()
+        _, chosen = min(zip(errors, depths))
+        return [(depth, sample.n_train, error, depth == chosen) for depth, error in zip(depths, errors)]
 
-    scores = fit_each(examples, FOLDS, fit, "scores array<struct<max_depth: int, squared_error: double>>")
-    return (
-        scores.selectExpr("sample_id", "n_train", "inline(scores)")
-        .groupBy("sample_id", "max_depth", "n_train")
-        .agg(*exprs("sqrt(sum(squared_error) / n_train) AS cv_rmse"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY sample_id ORDER BY cv_rmse, max_depth) = 1 AS chosen")
-    )
+    results = examples.fit_each(fit, jobs_each=len(FOLDS))
+    return _table(examples, results, "max_depth int, n_train bigint, cv_rmse double, chosen boolean")
 
 
-def boosting_curves(examples: DataFrame) -> DataFrame:
+def boosting_curves(examples: Examples, seed: int) -> DataFrame:
     """Each sample's validation error after every boosting round, with a fifth of its rows held out to stop by."""
 
-    def fit(sample: SampleCells, fold: int) -> dict:
-        held_out = sample.validation_fold(fold)
-        valid = sample.only(held_out)
-        kept, curve = trees.boost(sample.without(held_out), valid, BOOSTED_DEPTH)
-        return {"n_valid": int(valid.rows.sum()), "n_rounds": len(curve), "best_round": len(kept), "valid_mse": curve}
+    def fit(sample: Sample, rows: DataFrame) -> list[tuple]:
+        fold, n_valid = next((fold, size) for fold, size in zip(FOLDS, sample.fold_sizes) if size)
+        # MLlib can neither wait three rounds for a gain nor resume a fit, so ever longer fits are tried.
+        for rounds in (MAX_BOOSTING_ROUNDS // 6, MAX_BOOSTING_ROUNDS // 3, MAX_BOOSTING_ROUNDS):
+            model = fit_trees(Boosted(rounds=rounds), rows[rows.fold != fold], seed)
+            curve = until_no_gain(learning_curve(model, rows[rows.fold == fold]))
+            if len(curve) - np.argmin(curve) > STOPPING_ROUNDS:
+                break
+        return [(sample.n_train, n_valid, len(curve), 1 + int(np.argmin(curve)), curve)]
 
-    curves = fit_each(examples, [NO_FOLD], fit, "n_valid bigint, n_rounds int, best_round int, valid_mse array<double>")
-    return curves.drop("fold").withColumnRenamed("n_train", "n_rows")
+    columns = "n_rows bigint, n_valid bigint, n_rounds int, best_round int, valid_mse array<double>"
+    return _table(examples, examples.fit_each(fit), columns)
 
 
-def predictor_importance(examples: DataFrame, seed: int) -> DataFrame:
+def predictor_importance(examples: Examples, seed: int) -> DataFrame:
     """Each predictor's share of the squared error that the splits of a sample's random forest remove."""
 
-    def fit(sample: SampleCells, fold: int) -> dict:
-        forest = trees.forest(sample.without(fold), FOREST_DEPTH, seed)
-        gains = sum(np.bincount(tree.predictor, tree.gain, len(PREDICTORS)) for tree in forest)
-        return {"shares": list(zip(PREDICTORS, gains / (gains.sum() or 1)))}
+    def fit(sample: Sample, rows: DataFrame) -> list[tuple]:
+        shares = fit_trees(Forest(), rows, seed).featureImportances.toArray()
+        return [(name, sample.n_train, share) for name, share in zip(PREDICTORS, shares)]
+
+    return _table(examples, examples.fit_each(fit), "predictor string, n_train bigint, importance double")
+
 
-    shares = fit_each(examples, [NO_FOLD], fit, "shares array<struct<predictor: string, importance: double>>")
-    return shares.selectExpr("*", "inline(shares)").selectExpr("sample_id", "predictor", "n_train", "importance")
+def _table(examples: Examples, results: Mapping[str, list[tuple]], columns: str) -> DataFrame:
+    rows = [(sample_id, *row) for sample_id, own in results.items() for row in own]
+    return literal_table(examples.rows.sparkSession, rows, f"sample_id string, {columns}")

@@ -1,9 +1,17 @@
-"""Turn feature rows into model input: predictors without nulls, a cell of the predictor grid, and a fold."""
+"""Turn feature rows into model input: predictors without nulls, and a fold."""
 
-import numpy as np
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from methweave.functions.genome import SAMPLE_SITE
+from methweave.functions import array_of, exprs
+from methweave.functions.genome import SAMPLE_SITE, SITE
+from methweave.learning.per_sample import of_sample, side_by_side, split_by_sample
 from methweave.operators.features import PREDICTORS
 
 MIN_TRAINING_ROWS = 50
@@ -12,24 +20,13 @@ MIN_TRAINING_ROWS = 50
 FOLDS = (0, 1, 2, 3, 4)
 NO_FOLD = -1
 
-# Where trees may split each predictor, as (scale, lowest edge, highest edge, number of evenly spaced edges): at
-# about 30, 100, 300 and 1000 bases, at every tenth percent, and at two correlations. The edges are fixed, so they
-# cost no pass over the data and a saved model fits any later input. They make a grid of 27,225 cells.
-_GRID = (
-    ("lg_b_dist", 3.45, 6.9, 4),
-    ("lg_f_dist", 3.45, 6.9, 4),
-    ("expm1(lg_b_meth)", 4.9, 94.9, 10),
-    ("expm1(lg_f_meth)", 4.9, 94.9, 10),
-    ("b_corr", 0.3, 0.6, 2),
-    ("f_corr", 0.3, 0.6, 2),
-)
-
 # An absent neighbour counts as lying this far away, where sites are unrelated.
 _ABSENT_DISTANCE = 2000
+_ROWS_PER_TASK = 250_000
 
 
 def with_model_input(rows: DataFrame) -> DataFrame:
-    """Fill the null predictors and add the grid ``cell``.
+    """Fill the null predictors.
 
     An unknown correlation counts as 0. An absent neighbour counts as far away and like the other one, so the
     methylation predictors stay null only for a site without any neighbour.
@@ -41,19 +38,58 @@ def with_model_input(rows: DataFrame) -> DataFrame:
             f"coalesce(lg_{side}_meth, lg_{other}_meth) AS lg_{side}_meth",
             f"coalesce({side}_corr, 0) AS {side}_corr",
         ]
-    cell = "0"
-    for scale, lowest, highest, n_edges in _GRID:
-        cell = f"({cell}) * {n_edges + 1} + width_bucket({scale}, {lowest}, {highest}, {n_edges - 1})"
-    complete = rows.selectExpr(f"* EXCEPT ({', '.join(PREDICTORS)})", *filled)
-    return complete.selectExpr("*", f"int(coalesce({cell}, 0)) AS cell")
+    return rows.selectExpr(f"* EXCEPT ({', '.join(PREDICTORS)})", *filled)
+
+
+def with_features(rows: DataFrame) -> DataFrame:
+    """Add the predictors as MLlib's ``features``. Single precision keeps the last bits of sums from moving a split."""
+    values = array_of(f"float(coalesce({name}, 0))" for name in PREDICTORS)
+    return rows.withColumn("features", array_to_vector(F.expr(values)))
 
 
 def training_examples(training: DataFrame, seed: int) -> DataFrame:
     """Training rows as model input. The ``fold`` is a hash of the site, so no retry or partitioning can change it."""
     fold = f"int(pmod(xxhash64({seed}, chr, start_pos), {len(FOLDS)})) AS fold"
-    return with_model_input(training).selectExpr(*SAMPLE_SITE, "avg", *PREDICTORS, "cell", fold)
+    return with_model_input(training).selectExpr(*SAMPLE_SITE, "avg", *PREDICTORS, fold)
+
+
+class Sample(NamedTuple):
+    """A sample with enough rows to train on, and its position ``slot`` among those."""
+
+    slot: int
+    sample_id: str
+    n_train: int
+    mean_avg: float
+    fold_sizes: list[int]
+
+
+@dataclass(frozen=True)
+class Examples:
+    """A cohort's training examples, stored by sample."""
+
+    rows: DataFrame
+    samples: dict[str, Sample]
+
+    @classmethod
+    def of(cls, training: DataFrame, seed: int) -> "Examples":
+        rows = split_by_sample(training_examples(training, seed))
+        figures = exprs("count(*) AS n_train", "avg(avg)", array_of(f"count_if(fold = {fold})" for fold in FOLDS))
+        trainable = sorted(rows.groupBy("sample_id").agg(*figures).where(f"n_train >= {MIN_TRAINING_ROWS}").collect())
+        return cls(rows, {row.sample_id: Sample(slot, *row) for slot, row in enumerate(trainable)})
+
+    def fit_each[Fit](self, fit: Callable[[Sample, DataFrame], Fit], jobs_each: int = 1) -> dict[str, Fit]:
+        """Call ``fit`` with every sample and all of its rows, cached and ready for MLlib, several samples at a time.
+
+        A forest draws rows by their place in a partition, so the layout depends on nothing but the sample's own rows.
+        """
 
+        def with_rows(sample_id: str) -> Fit:
+            sample = self.samples[sample_id]
+            spread = of_sample(self.rows, sample_id).repartition(math.ceil(sample.n_train / _ROWS_PER_TASK), *SITE)
+            rows = with_features(spread.sortWithinPartitions(SITE)).withColumn("label", F.expr("double(float(avg))"))
+            try:
+                return fit(sample, rows.persist())
+            finally:
+                rows.unpersist()
 
-def cell_bins(cells: np.ndarray) -> np.ndarray:
-    """The bin of each predictor in each cell, as predictors by cells."""
-    return np.array(np.unravel_index(cells, [n_edges + 1 for *_, n_edges in _GRID]))
+        return side_by_side(self.rows.sparkSession, with_rows, self.samples, jobs_each)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from methweave.cohort import Cohort, list_samples
 from methweave.functions.genome import SAMPLE_SITE
 from methweave.functions.methylation import INTERPOLATED, clip_percent, within_reach
-from methweave.learning.ensembles import train_forests
-from methweave.learning.examples import MIN_TRAINING_ROWS, training_examples
+from methweave.learning.candidates import Forest
+from methweave.learning.ensembles import fit_trees
+from methweave.learning.examples import MIN_TRAINING_ROWS, Examples, Sample
 from methweave.learning.pooled import PooledImputer
-from methweave.learning.scoring import Imputer
+from methweave.learning.scoring import Imputer, SampleModel
 from methweave.learning.search import search_models
 from methweave.operators.features import Features
 from methweave.operators.imputation import fill_gaps, link_cohort, usable_sites
@@ -58,8 +59,11 @@ def impute_with_pooled_model(cohort: Cohort, sites: DataFrame, settings: Setting
 
 def train_imputer(features: Features, settings: Settings = DEFAULTS) -> Imputer:
     """A forest per sample, without a search. It is rarely far behind the leader and much cheaper to get."""
-    examples = training_examples(features.training, settings.seed)
-    return Imputer(materialize(train_forests(examples, settings.seed)), features.profile)
+
+    def fit(sample: Sample, rows: DataFrame) -> SampleModel:
+        return SampleModel.of_trees(fit_trees(Forest(), rows, settings.seed), sample.mean_avg)
+
+    return Imputer(Examples.of(features.training, settings.seed).fit_each(fit), features.profile)
 
 
 def predict_hidden_sites(cohort: Cohort, sites: DataFrame, hidden: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,15 +13,18 @@ from methweave.learning.examples import MIN_TRAINING_ROWS
 from methweave.workspace import arrow_schema
 
 _FIT = (
-    "sample_id string, fold int, n_train bigint, mean_avg double, intercept double, weights array<double>, rmse double"
+    "sample_id string, fold int, penalty double, n_train bigint, mean_avg double, intercept double, "
+    "weights array<double>, rmse double"
 )
 
 # Directions of the input with less than this share of the largest variance are rounding noise.
 _RANK_TOLERANCE = 1e-11
 
 
-def least_squares(examples: DataFrame, inputs: Sequence[str], folds: Sequence[int]) -> DataFrame:
-    """Fit ``avg`` to the ``inputs``, once per sample and left-out fold. Null inputs count as 0.
+def least_squares(
+    examples: DataFrame, inputs: Sequence[str], folds: Sequence[int], penalties: Sequence[float] = (0.0,)
+) -> DataFrame:
+    """Fit ``avg`` to the ``inputs``, once per sample, left-out fold and ridge penalty. Null inputs count as 0.
 
     Spark sums the products of all terms per fold; a fit only has to add up the folds it uses and solve a tiny system.
     Among equally good fits the one with the smallest weights is taken. Samples with too few rows get no fit.
@@ -43,7 +46,7 @@ def least_squares(examples: DataFrame, inputs: Sequence[str], folds: Sequence[in
             used = sample["fold"].to_numpy() != fold
             varies = highest[used].max(0, initial=-np.inf) - lowest[used].min(0, initial=np.inf) >= TOLERANCE
             key = {"sample_id": sample["sample_id"][0].as_py(), "fold": fold}
-            fits.append(key | _solve(products[used].sum(0), varies))
+            fits += [key | _solve(products[used].sum(0), varies, penalty) for penalty in penalties]
         return pa.Table.from_pylist(fits, schema)
 
     return examples.groupBy("sample_id", "fold").agg(*sums).groupBy("sample_id").applyInArrow(fit_sample, _FIT)
@@ -55,7 +58,7 @@ def linear_value(inputs: Sequence[str]) -> str:
     return f"(intercept + {' + '.join(terms)})"
 
 
-def _solve(products: np.ndarray, varies: np.ndarray) -> dict:
+def _solve(products: np.ndarray, varies: np.ndarray, penalty: float) -> dict:
     moments = np.zeros((len(varies) + 2,) * 2)
     moments[np.triu_indices(len(moments))] = products
     moments += np.triu(moments, 1).T
@@ -64,11 +67,13 @@ def _solve(products: np.ndarray, varies: np.ndarray) -> dict:
     mean = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(mean, mean)
     among_inputs, with_target = covariance[:-1, :-1] * np.outer(varies, varies), covariance[:-1, -1] * varies
-    weights = np.linalg.pinv(among_inputs, _RANK_TOLERANCE, hermitian=True) @ with_target
+    inflated = among_inputs + penalty * np.diag(np.diag(among_inputs))
+    weights = np.linalg.pinv(inflated, _RANK_TOLERANCE, hermitian=True) @ with_target
     return {
+        "penalty": penalty,
         "n_train": int(products[0]),
         "mean_avg": mean[-1],
         "intercept": mean[-1] - weights @ mean[:-1],
         "weights": weights,
-        "rmse": np.sqrt(max(covariance[-1, -1] - weights @ with_target, 0)),
+        "rmse": np.sqrt(max(covariance[-1, -1] - weights @ (2 * with_target - among_inputs @ weights), 0)),
     }

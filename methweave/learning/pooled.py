@@ -1,49 +1,34 @@
-"""One model for a whole cohort. With a single model to fit, MLlib can train on the rows directly."""
+"""One model for a whole cohort."""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from methweave.functions import double
-from methweave.functions.methylation import clip_percent
-from methweave.learning import trees
-from methweave.learning.ensembles import FOREST_DEPTH
-from methweave.learning.examples import MIN_TRAINING_ROWS, with_model_input
+from methweave.learning.candidates import Forest
+from methweave.learning.ensembles import fit_trees
+from methweave.learning.examples import MIN_TRAINING_ROWS, with_features, with_model_input
+from methweave.learning.scoring import SampleModel
 from methweave.operators.features import PREDICTORS, Features, with_predictors
 from methweave.workspace import materialize
 
 
 @dataclass(frozen=True)
 class PooledImputer:
-    """A random forest for all samples, each sample's correlation profile, and the mean of all training rows."""
+    """A random forest for all samples, and each sample's correlation profile."""
 
-    model: PipelineModel
+    model: SampleModel
     profile: DataFrame
-    mean_avg: float
 
     @classmethod
     def train(cls, features: Features, seed: int) -> "PooledImputer | None":
         """Train on the rows of all samples together, or return ``None`` if there are too few even so."""
-        examples = materialize(with_model_input(features.training).selectExpr("avg", *PREDICTORS))
-        n_rows, mean_avg = examples.selectExpr("count(*)", "avg(avg)").first()
+        examples = materialize(with_model_input(features.training).selectExpr("avg AS label", *PREDICTORS))
+        n_rows, mean_avg = examples.selectExpr("count(*)", "avg(label)").first()
         if n_rows < MIN_TRAINING_ROWS:
             return None
-        forest = RandomForestRegressor(
-            labelCol="avg",
-            numTrees=trees.FOREST_TREES,
-            maxDepth=FOREST_DEPTH,
-            featureSubsetStrategy=str(trees.FOREST_PREDICTORS_PER_SPLIT),
-            minInstancesPerNode=trees.MIN_LEAF_ROWS,
-            seed=seed,
-        )
-        assembler = VectorAssembler(inputCols=PREDICTORS, outputCol="features", handleInvalid="keep")
-        return cls(Pipeline(stages=[assembler, forest]).fit(examples), features.profile, mean_avg)
+        forest = fit_trees(Forest(depth=8), with_features(examples), seed)
+        return cls(SampleModel.of_trees(forest, mean_avg), features.profile)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted``, from 0 to 100, to rows with neighbours. A site without any neighbour gets the mean."""
-        scored = self.model.transform(with_model_input(with_predictors(rows, self.profile)))
-        estimate = f"IF(lg_b_meth IS NULL, {double(self.mean_avg)}, prediction)"
-        return scored.selectExpr(*rows.columns, f"{clip_percent(estimate)} AS predicted")
+        return self.model.predict(with_model_input(with_predictors(rows, self.profile)), rows.columns)

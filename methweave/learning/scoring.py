@@ -1,72 +1,97 @@
-"""Apply, save and load trained models.
-
-Models are rows of an ordinary table, one per sample: an intercept, a weight per predictor and a list of trees, whose
-values add up to the prediction.
-"""
+"""Apply, save and load trained models."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from methweave.functions import double
+from methweave.functions import array_of, double
 from methweave.functions.genome import SAMPLE_SITE
 from methweave.functions.methylation import clip_percent
 from methweave.functions.stats import TOLERANCE
-from methweave.learning import trees
-from methweave.learning.ensembles import TREES
-from methweave.learning.examples import cell_bins, with_model_input
+from methweave.learning.ensembles import TreeModel
+from methweave.learning.examples import with_features, with_model_input
 from methweave.learning.linear import linear_value
+from methweave.learning.per_sample import of_sample, side_by_side, split_by_sample
 from methweave.operators.features import PREDICTORS, with_predictors
-from methweave.workspace import arrow_schema, lookup_table, materialize
+from methweave.sources.filesystem import literal_path
+from methweave.workspace import literal_table, lookup_table, scratch_path
 
-_LINEAR_PART = "mean_avg double, intercept double, weights array<double>"
-_MODELS = f"sample_id string, model_id string, {_LINEAR_PART}, trees {TREES}"
-_CELL_MODELS = f"sample_id string, {_LINEAR_PART}, cell int, tree_value double"
+_MODELS = (
+    "slot int, sample_id string, model_id string, mean_avg double, intercept double, weights array<double>, "
+    "shares array<double>"
+)
 _PROFILE = "sample_id string, dist_bin bigint, n_pairs bigint, corr double"
 
 
+class SampleModel(NamedTuple):
+    """A linear model of the predictors plus a weighted sum of ``trees``, and the mean of its training rows."""
+
+    model_id: str
+    mean_avg: float
+    intercept: float
+    weights: Sequence[float]
+    trees: Sequence[tuple[float, TreeModel]]
+
+    @classmethod
+    def of_trees(cls, model: TreeModel, mean_avg: float) -> "SampleModel":
+        return cls(model.getPredictionCol(), mean_avg, 0.0, [0.0] * len(PREDICTORS), [(1.0, model)])
+
+    def predict(self, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        """The ``kept`` columns of model input, and ``predicted``. A site without any neighbour gets the mean."""
+        scored = PipelineModel([model for _, model in self.trees]).transform(with_features(rows))
+        line = f"{double(self.intercept)} AS intercept", f"{array_of(map(double, self.weights))} AS weights"
+        terms = [f"{double(share)} * {model.getPredictionCol()}" for share, model in self.trees]
+        estimate = f"IF(lg_b_meth IS NULL, {double(self.mean_avg)}, {' + '.join([linear_value(PREDICTORS), *terms])})"
+        estimated = scored.selectExpr("*", *line).selectExpr(*kept, f"{estimate} AS estimate")
+        return estimated.selectExpr(*kept, f"{clip_percent('estimate')} AS predicted")
+
+
 @dataclass(frozen=True)
 class Imputer:
     """Each sample's model, with the correlation profile that its predictors were built from."""
 
-    models: DataFrame
+    models: dict[str, SampleModel]
     profile: DataFrame
 
     def save(self, folder: str) -> None:
-        """Write both tables into a new folder."""
-        self.models.write.parquet(f"{folder}/models")
+        """Write the profile, a table of the models' weights and their MLlib parts into a new folder."""
+        spark, models = self.profile.sparkSession, list(self.models.items())
+        rows = [(slot, name, *own[:-1], [share for share, _ in own.trees]) for slot, (name, own) in enumerate(models)]
+        literal_table(spark, rows, _MODELS).write.parquet(f"{folder}/models")
         self.profile.write.parquet(f"{folder}/profile")
 
+        def save_trees(slot: int) -> None:
+            PipelineModel([model for _, model in models[slot][1].trees]).save(f"{folder}/trees/{slot}")
+
+        side_by_side(spark, save_trees, range(len(models)))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Imputer":
         """Read what :meth:`save` wrote."""
+        saved = {row.sample_id: row for row in spark.read.schema(_MODELS).parquet(f"{folder}/models").collect()}
+
+        def load_model(sample_id: str) -> SampleModel:
+            slot, _, *linear_part, shares = saved[sample_id]
+            return SampleModel(*linear_part, list(zip(shares, PipelineModel.load(f"{folder}/trees/{slot}").stages)))
+
         profile = spark.read.schema(_PROFILE).parquet(f"{folder}/profile")
-        return cls(spark.read.schema(_MODELS).parquet(f"{folder}/models"), lookup_table(profile))
+        return cls(side_by_side(spark, load_model, saved), lookup_table(profile))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted``, from 0 to 100, to rows with neighbours. Rows of samples without a model are dropped.
-
-        Trees are evaluated once per grid cell that occurs, not once per row, so the rows never leave the JVM.
-        A site without any neighbour gets the mean of its sample's training rows.
-        """
-        prepared = materialize(with_model_input(with_predictors(rows, self.profile)))
-        occupied = prepared.selectExpr("sample_id AS owner", "cell").distinct()
-        schema = arrow_schema(_CELL_MODELS)
-
-        def evaluate(cells: pa.Table, model: pa.Table) -> pa.Table:
-            if not len(cells) or not len(model):
-                return schema.empty_table()
-            ensemble = [trees.Tree(*map(np.array, tree.values())) for tree in model["trees"][0].as_py()]
-            values = trees.predict(ensemble, cell_bins(cells["cell"].to_numpy()))
-            repeated = model.select(schema.names[:-2]).take(np.zeros(len(cells), int))
-            return pa.Table.from_arrays([*repeated.columns, cells["cell"], pa.array(values)], schema=schema)
-
-        per_cell = occupied.groupBy("owner").cogroup(self.models.groupBy("sample_id"))
-        scored = prepared.join(lookup_table(per_cell.applyInArrow(evaluate, _CELL_MODELS)), ["sample_id", "cell"])
-        estimate = f"IF(lg_b_meth IS NULL, mean_avg, {linear_value(PREDICTORS)} + tree_value) AS estimate"
-        return scored.selectExpr("*", estimate).selectExpr(*rows.columns, f"{clip_percent('estimate')} AS predicted")
+        """Add ``predicted``, from 0 to 100, to rows with neighbours. Rows of samples without a model are dropped."""
+        spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "predictions")
+        prepared = split_by_sample(with_model_input(with_predictors(rows, self.profile)))
+        paths = {sample_id: f"{folder}/{slot}" for slot, sample_id in enumerate(self.models)}
+
+        def score(sample_id: str) -> None:
+            self.models[sample_id].predict(of_sample(prepared, sample_id), rows.columns).write.parquet(paths[sample_id])
+
+        side_by_side(spark, score, self.models)
+        schema = rows.selectExpr("*", "0D AS predicted").schema
+        return spark.read.schema(schema).parquet(*map(literal_path, paths.values()))
 
 
 def compare_predictions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """Cross-validate candidate models and their stacked ensemble, and pick the best for each sample."""
 
 import time
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -11,165 +9,138 @@ from pyspark.sql import DataFrame
 
 from methweave.functions import array_of, exprs
 from methweave.functions.genome import SAMPLE_SITE
-from methweave.learning import trees
-from methweave.learning.ensembles import BOOSTED_DEPTH, FOREST_DEPTH, TREES, SampleCells, as_rows, fit_each
-from methweave.learning.examples import FOLDS, NO_FOLD, cell_bins, training_examples
+from methweave.learning.candidates import Boosted, Candidate, Linear
+from methweave.learning.ensembles import best_round, fit_folds, fit_trees, predict_out_of_fold
+from methweave.learning.examples import FOLDS, NO_FOLD, Examples, Sample
 from methweave.learning.linear import least_squares, linear_value
+from methweave.learning.scoring import SampleModel
 from methweave.operators.features import PREDICTORS
 from methweave.settings import DEFAULTS, Settings
-from methweave.workspace import lookup_table, materialize
+from methweave.sources.filesystem import literal_path
+from methweave.workspace import broadcast_within_bound, literal_table, lookup_table, scratch_path
 
+STACKED = "stacked"
 
-class Candidate(NamedTuple):
-    """A kind of model, with its tree depth if it has trees."""
 
-    family: str
-    depth: int | None = None
+class Outcome(NamedTuple):
+    """The candidates that a sample's search finished, as they are to be refitted, and what it was ``stopped_by``."""
 
-    @property
-    def model_id(self) -> str:
-        return self.family if self.depth is None else f"{self.family}_depth_{self.depth}"
-
-
-LINEAR, STACKED = Candidate("linear"), Candidate("stacked")
-
-# The order in which candidates are tried: one of each family first, so that a tight limit still compares families.
-CANDIDATES = (
-    LINEAR,
-    Candidate("forest", FOREST_DEPTH),
-    Candidate("boosted", BOOSTED_DEPTH),
-    Candidate("forest", 5),
-    Candidate("boosted", 6),
-)
-
-# In a search, a boosting round counts as a gain only if it lowers the validation error by this share.
-MIN_BOOSTING_GAIN = 1e-3
+    finished: list[Candidate]
+    stopped_by: str
 
 
 @dataclass(frozen=True)
 class Search:
-    """The fitted candidates of all samples. Samples with too few training rows do not appear.
+    """The cross-validated candidates of all samples. Samples with too few training rows do not appear.
 
     Attributes:
         candidates: The base models within the model limit.
+        outcomes: How far each sample's search came.
         out_of_fold: Each training row's site, ``avg`` and ``fold``, and one column per ``model_id`` with the value
             from a model that did not see the row. It is null where the time limit ruled the model out.
-        linear_fits: The linear model per sample and left-out fold.
-        tree_fits: The tree ensembles per sample and left-out fold.
+        linear_fits: The linear models per sample, left-out fold and penalty.
         blends: The weights of the stacked ensemble per sample and left-out fold.
     """
 
     candidates: tuple[Candidate, ...]
+    outcomes: dict[str, Outcome]
     out_of_fold: DataFrame
     linear_fits: DataFrame
-    tree_fits: DataFrame
     blends: DataFrame
+    examples: Examples
+    seed: int
 
     def leaderboard(self) -> DataFrame:
         """Each sample's models, ranked by ``deviance``, their cross-validated mean squared error.
 
-        Outliers were trimmed and correlations measured before the folds were drawn, so the figures compare models
-        fairly but flatter them all.
+        ``stopped_by`` is ``time_limit``, ``model_limit`` or ``end_of_candidates``. Outliers were trimmed and
+        correlations measured before the folds were drawn, so the figures compare models fairly but flatter them all.
         """
+        families = {model.model_id: model.family for model in self.candidates} | {STACKED: STACKED}
         scores = array_of(
-            f"struct('{model.model_id}', '{model.family}', avg(pow({model.model_id} - avg, 2)), "
-            f"avg(abs({model.model_id} - avg)))"
-            for model in (*self.candidates, STACKED)
+            f"struct('{name}', '{family}', avg(pow({name} - avg, 2)), avg(abs({name} - avg)))"
+            for name, family in families.items()
         )
         rank = "row_number() OVER (PARTITION BY sample_id ORDER BY deviance, family, model_id) AS model_rank"
+        reasons = [(sample_id, outcome.stopped_by) for sample_id, outcome in self.outcomes.items()]
+        stops = literal_table(self.out_of_fold.sparkSession, reasons, "sample_id string, stopped_by string")
         return (
             self.out_of_fold.groupBy("sample_id")
             .agg(*exprs("count(*) AS n_train", f"{scores} AS scores"))
             .selectExpr("sample_id", "n_train", "inline(scores) AS (model_id, family, deviance, mae)")
             .where("deviance IS NOT NULL")
             .selectExpr("sample_id", "model_id", "family", "n_train", rank, "deviance", "sqrt(deviance) AS rmse", "mae")
+            .join(broadcast_within_bound(stops, len(reasons)), "sample_id")
         )
 
-    def leaders(self, leaderboard: DataFrame) -> DataFrame:
-        """Each sample's best model, trained on all of its rows, as a table of models for scoring.
+    def leaders(self, leaderboard: DataFrame) -> dict[str, SampleModel]:
+        """Each sample's best model, refitted on all of its rows.
 
-        Any leader is a weighted sum of the candidates, so it folds into one linear model plus one list of trees.
+        Any leader is a weighted sum of the candidates, so it folds into one linear model plus some tree models.
         """
-
-        def final(fits: DataFrame, *columns: str) -> DataFrame:
-            return fits.where(f"fold = {NO_FOLD}").selectExpr("sample_id", *columns)
-
-        is_stacked = f"model_id = '{STACKED.model_id}'"
-        alone = array_of(f"double(model_id = '{model.model_id}')" for model in self.candidates)
-        scaled_tree = """named_struct(
-            'predictor', tree.predictor, 'threshold', tree.threshold, 'gain', tree.gain,
-            'leaf', transform(tree.leaf, value -> value * shares[i + 1]))"""
-        return (
-            leaderboard.where("model_rank = 1")
-            .join(final(self.blends, "intercept", "weights"), "sample_id")
-            .selectExpr(
-                "sample_id",
-                "model_id",
-                f"IF({is_stacked}, intercept, 0) AS constant",
-                f"IF({is_stacked}, weights, {alone}) AS shares",
-            )
-            .join(final(self.linear_fits, "mean_avg", "intercept", "weights"), "sample_id")
-            .join(final(self.tree_fits, "ensembles"), "sample_id")
-            .selectExpr(
-                "sample_id",
-                "model_id",
-                "mean_avg",
-                "constant + shares[0] * intercept AS intercept",
-                "transform(weights, weight -> weight * shares[0]) AS weights",
-                f"""flatten(transform(ensembles, (trees, i) ->
-                    transform(filter(trees, tree -> shares[i + 1] != 0), tree -> {scaled_tree}))) AS trees""",
-            )
-        )
-
-
-def search_models(training: DataFrame, settings: Settings = DEFAULTS, refit: bool = True) -> Search:
-    """Fit every candidate within the limits to every sample, on the same five folds.
-
-    With ``refit`` they are also fitted on all rows, which :meth:`Search.leaders` needs and a leaderboard does not.
+        best = dict(leaderboard.where("model_rank = 1").select("sample_id", "model_id").collect())
+        blends = {fit.sample_id: fit for fit in self.blends.where(f"fold = {NO_FOLD}").collect()}
+        lines = {(fit.sample_id, fit.penalty): fit for fit in self.linear_fits.where(f"fold = {NO_FOLD}").collect()}
+
+        def refit(sample: Sample, rows: DataFrame) -> SampleModel:
+            model_id, blend = best[sample.sample_id], blends[sample.sample_id]
+            alone = [float(model.model_id == model_id) for model in self.candidates]
+            intercept, shares = (blend.intercept, blend.weights) if model_id == STACKED else (0.0, alone)
+            weights, trees = np.zeros(len(PREDICTORS)), []
+            for candidate, share in zip(self.outcomes[sample.sample_id].finished, shares):
+                if isinstance(candidate, Linear):
+                    line = lines[sample.sample_id, candidate.penalty]
+                    intercept, weights = intercept + share * line.intercept, weights + share * np.array(line.weights)
+                elif share:
+                    trees.append((share, fit_trees(candidate, rows, self.seed)))
+            return SampleModel(model_id, sample.mean_avg, intercept, weights.tolist(), trees)
+
+        return self.examples.fit_each(refit)
+
+
+def search_models(training: DataFrame, settings: Settings = DEFAULTS) -> Search:
+    """Cross-validate the candidates of the settings in turn, within their limits, on the same five folds.
+
+    Each sample has the time limit to itself. The first candidate is always fitted, no other is begun after the limit,
+    and one that was begun finishes all of its folds.
     """
-    candidates = CANDIDATES[: settings.max_models]
+    spark, candidates = training.sparkSession, settings.candidates[: settings.max_models]
+    examples, folder = Examples.of(training, settings.seed), scratch_path(spark, "out-of-fold")
     model_ids = [model.model_id for model in candidates]
-    folds = [*FOLDS, NO_FOLD] if refit else FOLDS
-    examples = materialize(training_examples(training, settings.seed))
-
-    fit = partial(_fit_tree_candidates, candidates[1:], settings.max_runtime_secs / len(folds), settings.seed)
-    columns = f"n_fitted int, held_out array<struct<cell: int, estimates: array<double>>>, ensembles array<{TREES}>"
-    tree_fits = materialize(fit_each(examples, folds, fit, columns))
-    linear_fits = lookup_table(least_squares(examples, PREDICTORS, folds))
-
-    # A candidate counts for a sample only if there was time for it in all of that sample's fits.
-    held_out = tree_fits.selectExpr("*", "min(n_fitted) OVER (PARTITION BY sample_id) AS n_finished")
-    cells = lookup_table(held_out.selectExpr("sample_id", "fold", "n_finished", "inline(held_out)"))
-    values = [f"{linear_value(PREDICTORS)} AS {LINEAR.model_id}"]
-    values += [f"IF(n_finished > {i}, estimates[{i}], NULL) AS {model_id}" for i, model_id in enumerate(model_ids[1:])]
-    base = materialize(
-        examples.join(cells, ["sample_id", "fold", "cell"])
-        .join(linear_fits, ["sample_id", "fold"])
-        .selectExpr(*SAMPLE_SITE, "avg", "fold", "n_finished", *values)
-    )
-
-    blends = lookup_table(least_squares(base, model_ids, folds))
-    stacked = f"IF(n_finished > 0, {linear_value(model_ids)}, NULL) AS {STACKED.model_id}"
+    penalties = {model.model_id: float(model.penalty) for model in candidates if isinstance(model, Linear)}
+
+    outcomes = examples.fit_each(lambda sample, rows: _try_in_turn(sample, rows, settings, folder), len(FOLDS))
+    added = ["0 AS n_finished", *[f"0D AS {name}" for name in model_ids if name not in penalties]]
+    paths = [literal_path(f"{folder}/{sample.slot}") for sample in examples.samples.values()]
+    base = spark.read.schema(examples.rows.selectExpr("*", *added).schema).parquet(*paths)
+
+    # All linear candidates of all samples and folds come from a single aggregation.
+    linear_fits = lookup_table(least_squares(examples.rows, PREDICTORS, [*FOLDS, NO_FOLD], list(penalties.values())))
+    for name, penalty in penalties.items():
+        value = f"IF(n_finished > {model_ids.index(name)}, {linear_value(PREDICTORS)}, NULL) AS {name}"
+        fits = linear_fits[linear_fits.penalty == penalty]
+        base = base.join(fits, ["sample_id", "fold"]).selectExpr(*base.columns, value)
+
+    blends = lookup_table(least_squares(base, model_ids, [*FOLDS, NO_FOLD]))
+    stacked = f"IF(n_finished > 1, {linear_value(model_ids)}, NULL) AS {STACKED}"
     out_of_fold = base.join(blends, ["sample_id", "fold"]).selectExpr(*SAMPLE_SITE, "avg", "fold", *model_ids, stacked)
-    return Search(candidates, out_of_fold, linear_fits, tree_fits, blends)
+    return Search(candidates, outcomes, out_of_fold, linear_fits, blends, examples, settings.seed)
 
 
-def _fit_tree_candidates(
-    candidates: Sequence[Candidate], seconds: float, seed: int, sample: SampleCells, fold: int
-) -> dict:
-    """Fit candidates in turn while there is time. Keep their values on the left-out fold, or else their trees."""
-    deadline, ensembles = time.monotonic() + seconds, []
-    for family, depth in candidates:
-        if time.monotonic() >= deadline:
+def _try_in_turn(sample: Sample, rows: DataFrame, settings: Settings, folder: str) -> Outcome:
+    """Go through one sample's candidates, and write its rows with the out-of-fold values of those that have trees."""
+    deadline, stopped_by = time.monotonic() + settings.max_runtime_secs, "end_of_candidates"
+    finished, fitted = [], []
+    for candidate in settings.candidates:
+        if len(finished) == settings.max_models or (finished and time.monotonic() >= deadline):
+            stopped_by = "model_limit" if len(finished) == settings.max_models else "time_limit"
             break
-        if family == "forest":
-            ensembles.append(trees.forest(sample.without(fold), depth, seed))
-        else:
-            valid = sample.validation_fold(fold)
-            ensembles.append(trees.boost(sample.without(fold, valid), sample.only(valid), depth, MIN_BOOSTING_GAIN)[0])
-
-    if fold == NO_FOLD:
-        return {"n_fitted": len(ensembles), "ensembles": list(map(as_rows, ensembles))}
-    cells = sample.ids_in(fold)
-    values = np.reshape([trees.predict(each, cell_bins(cells)) for each in ensembles], (len(ensembles), len(cells)))
-    return {"n_fitted": len(ensembles), "held_out": list(zip(cells.tolist(), values.T.tolist()))}
+        if not isinstance(candidate, Linear):
+            fitted.append(fit_folds(candidate, rows, settings.seed))
+        is_boosted = isinstance(candidate, Boosted)
+        finished.append(replace(candidate, rounds=best_round(sample, rows, fitted[-1])) if is_boosted else candidate)
+    scored = predict_out_of_fold(rows, fitted)
+    scored.selectExpr("* EXCEPT (features, label)", f"{len(finished)} AS n_finished").write.parquet(
+        f"{folder}/{sample.slot}"
+    )
+    return Outcome(finished, stopped_by)

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from methweave.learning.candidates import CANDIDATES, Candidate
+
 METHODS = ("fast", "learned")
 NO_LIMIT = 0
 
@@ -17,6 +19,7 @@ class Settings:
         method: ``"fast"`` interpolates linearly; ``"learned"`` chooses and trains a regression model per sample.
         max_runtime_secs: Fitting time per sample after which no further candidate model is started.
         max_models: Most candidate models per sample, not counting their stacked ensemble. ``None`` tries them all.
+        candidates: The models to try, in order: any number of ``Linear``, ``Forest`` and ``Boosted`` ones.
         coverage_quantile: Sites at or above this quantile of their sample's coverage are dropped as pile-ups.
         error_quantile: Sites at or above this quantile of their sample's interpolation error are not trained on.
         seed: Seed of the cross-validation folds and the random forests.
@@ -28,6 +31,7 @@ class Settings:
     method: str = "fast"
     max_runtime_secs: float = 3600
     max_models: int | None = None
+    candidates: tuple[Candidate, ...] = CANDIDATES
     coverage_quantile: float = 0.999
     error_quantile: float = 0.99
     seed: int = 1
@@ -37,6 +41,8 @@ class Settings:
             raise ValueError(f"method must be one of {METHODS}, not {self.method!r}")
         if self.max_models is not None and self.max_models < 1:
             raise ValueError("max_models must be at least 1, or None for no limit")
+        if not 0 < len({model.model_id for model in self.candidates}) == len(self.candidates):
+            raise ValueError("candidates must hold at least one model, and none twice")
         if self.max_runtime_secs <= 0:
             raise ValueError("max_runtime_secs must be positive")
         if not (0 <= self.coverage_quantile <= 1 and 0 <= self.error_quantile <= 1):

@@ -1,20 +1,20 @@
 """The models against direct fits on the same rows, and their accuracy on rows they have not seen."""
 
 import logging
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from methweave.functions.genome import SAMPLE_SITE
-from methweave.learning import trees
+from methweave.learning import ensembles
+from methweave.learning.candidates import CANDIDATES, Boosted, Forest, Linear
 from methweave.learning.examples import NO_FOLD
 from methweave.learning.linear import least_squares
 from methweave.learning.scoring import Imputer
-from methweave.learning.search import CANDIDATES, search_models
+from methweave.learning.search import search_models
 from methweave.operators.features import PREDICTORS
 from methweave.plans import features, imputation, models, sql
 from methweave.plans.maintenance import CALLS_UPSERT_SQL
@@ -72,18 +72,43 @@ def interpolated(realistic):
     return sql_frame(realistic.folder, sql.imputed())
 
 
-def test_a_tree_from_cell_statistics_is_the_tree_of_the_rows(spark):
-    random = np.random.default_rng(1)
-    bins = random.integers(0, 5, (3, 2000))
-    target = 10 * np.sin(bins[0]) + bins[1] * bins[2] + random.normal(size=2000)
-    cells, cell_of_row = np.unique(bins, axis=1, return_inverse=True)
-    tree = trees.grow(cells, np.bincount(cell_of_row).astype(float), np.bincount(cell_of_row, target), depth=4)
+def made_up_training(spark, target):
+    """Training rows of one sample in which only ``b_corr`` varies, and over a narrow range."""
+    others = [f"1D AS {name}" for name in PREDICTORS if name != "b_corr"]
+    rows = spark.range(2000).selectExpr("'s' AS sample_id", "'1' AS chr", "id AS start_pos", *others)
+    return rows.withColumn("b_corr", F.expr("0.7D + start_pos % 20 / 1000")).withColumn("avg", F.expr(target))
 
-    rows = literal_table(spark, zip(bins.T.tolist(), target), "bins array<double>, label double")
-    rows = rows.withColumn("features", array_to_vector("bins"))
-    model = DecisionTreeRegressor(maxDepth=4, minInstancesPerNode=trees.MIN_LEAF_ROWS).fit(rows)
-    assert trees.predict([tree], bins) == pytest.approx([row.prediction for row in model.transform(rows).collect()])
-    assert tree.gain.sum() == pytest.approx(2000 * (target.var() - rms(trees.predict([tree], bins) - target) ** 2))
+
+def test_trees_split_the_raw_predictors_wherever_the_data_says(spark):
+    training = made_up_training(spark, "IF(b_corr > 0.7125, 90D, 10D)")
+    board = search_models(training, Settings(candidates=(Forest(depth=1), Boosted(depth=1, rounds=2)))).leaderboard()
+    errors = dict(board.select("family", "rmse").collect())
+    assert [errors["boosted"], errors["stacked"]] == pytest.approx([0, 0], abs=1e-6)
+    # Some stumps of a forest are not offered the one useful predictor. Without any split the error would be 38.
+    assert errors["forest"] < 19
+
+
+def test_boosting_on_noise_stops_early_and_is_refitted_on_all_rows(spark, monkeypatch):
+    sizes, fit_trees = [], ensembles.fit_trees
+
+    def counting(candidate, rows, seed):
+        sizes.append(rows.count())
+        return fit_trees(candidate, rows, seed)
+
+    for module in ("ensembles", "search"):
+        monkeypatch.setattr(f"methweave.learning.{module}.fit_trees", counting)
+    training = made_up_training(spark, "double(pmod(hash(start_pos), 100))")
+    search = search_models(training, Settings(candidates=(Boosted(depth=1, rounds=8),)))
+    [(_, model)] = search.leaders(search.leaderboard())["s"].trees
+    assert model.getNumTrees < 8
+    assert (sum(sizes[:5]), sizes[5:]) == (4 * 2000, [2000])
+
+
+def test_ridge_inflates_the_variance_of_each_input(spark):
+    rows = [("s", x % 5, float(x), 3.0 + 4 * x) for x in range(-25, 26)]
+    table = literal_table(spark, rows, "sample_id string, fold int, a double, avg double")
+    [fit] = least_squares(table, ["a"], [NO_FOLD], penalties=[1.0]).collect()
+    assert [fit.intercept, *fit.weights, fit.rmse] == pytest.approx([3, 2, rms(2 * np.arange(-25, 26))])
 
 
 def test_least_squares_spreads_equal_inputs_and_ignores_constant_ones(spark):
@@ -122,7 +147,7 @@ def test_out_of_fold_predictions_come_from_the_other_folds(result_of, training):
 
 def test_no_model_sees_the_fold_it_predicts(awkward):
     def predictions(rows):
-        found = search_models(rows, Settings(max_models=3), refit=False).out_of_fold.where("fold = 2")
+        found = search_models(rows, Settings(max_models=3)).out_of_fold.where("fold = 2")
         return found.drop("avg", "stacked").toArrow().to_pandas().sort_values(SAMPLE_SITE, ignore_index=True)
 
     training = awkward.features.training
@@ -145,24 +170,43 @@ def test_leaderboard_ranks_four_families_and_names_untrained_samples(realistic,
         assert baseline.n < PLENTY or rows["rmse"].iloc[0] < baseline.interpolation
 
 
-def test_every_candidate_fits_into_the_default_time(result_of, baselines):
-    tried = result_of(models.model_search_timed).groupby("sample_id")["model_id"].agg(set)
-    assert dict(tried) == dict.fromkeys(baselines.index, {"stacked", *[model.model_id for model in CANDIDATES]})
+def test_the_default_search_tries_eight_models_and_says_why_it_ended(awkward):
+    board = run(models.model_search_timed, awkward)
+    assert set(board.groupby("sample_id")["model_id"].nunique()) == {8 + 1}
+    assert set(board["stopped_by"]) == {"end_of_candidates"}
+
+
+RIDGES = tuple(Linear(penalty) for penalty in range(1, 13))
 
 
 @pytest.mark.parametrize(
-    ("settings", "expected"),
+    ("settings", "expected", "reason"),
     [
-        (Settings(max_models=1), {"linear"}),
-        (Settings(max_models=2), {"linear", "forest_depth_8", "stacked"}),
-        (Settings(max_runtime_secs=1e-12), {"linear"}),
+        (Settings(max_models=1), {"linear"}, "model_limit"),
+        (Settings(max_models=2), {"linear", Forest().model_id, "stacked"}, "model_limit"),
+        (Settings(max_models=8, candidates=RIDGES), {"stacked", *[f"ridge_{n}" for n in range(1, 9)]}, "model_limit"),
+        (Settings(max_runtime_secs=1e-12), {"linear"}, "time_limit"),
     ],
 )
-def test_limits_cut_the_search_short_but_leave_a_model(awkward, settings, expected):
+def test_limits_cut_the_search_short_but_leave_a_model(awkward, settings, expected, reason):
     search = search_models(awkward.features.training, settings)
     board = search.leaderboard()
-    assert {row.model_id for row in board.collect()} == expected
-    assert search.leaders(board).count() == board.select("sample_id").distinct().count()
+    assert {(row.model_id, row.stopped_by) for row in board.collect()} == {(name, reason) for name in expected}
+    assert len(search.leaders(board)) == board.select("sample_id").distinct().count()
+
+
+def test_a_time_limit_ends_a_search_part_way_with_all_folds_complete(awkward, monkeypatch):
+    # A made-up clock on which every tree candidate takes a minute.
+    begun = []
+    monkeypatch.setattr("methweave.learning.search.time", SimpleNamespace(monotonic=lambda: 60 * len(begun)))
+    monkeypatch.setattr(
+        "methweave.learning.search.fit_folds", lambda *given: begun.append(given) or ensembles.fit_folds(*given)
+    )
+    search = search_models(awkward.features.training.where("sample_id = 'deep'"), Settings(max_runtime_secs=90))
+    reported = ["stacked", *[model.model_id for model in CANDIDATES[:3]]]
+    assert dict(search.leaderboard().select("model_id", "stopped_by").collect()) == dict.fromkeys(reported, "time_limit")
+    predictions = search.out_of_fold.toArrow().to_pandas()
+    assert predictions["fold"].nunique() == 5 and predictions[reported].notna().all(axis=None)
 
 
 def test_a_stacked_leader_predicts_the_blend_of_its_members(awkward):
