@@ -14,12 +14,19 @@ from methweave.settings import DEFAULTS, Settings
 from methweave.sources.bed import MalformedFile, find_bed_files, read_bed_files, sample_of
 from methweave.sources.filesystem import FileSystem
 from methweave.sources.parquet import read_blacklist, read_catalogue, write_table
-from methweave.sources.results import TSV_WRITE, result_file_name, write_result_files, write_sample_folders
+from methweave.sources.results import (
+    TSV_WRITE,
+    index_result_files,
+    result_file_name,
+    write_result_files,
+    write_sample_folders,
+)
 
 log = logging.getLogger(__name__)
 
-# The leading underscore hides this folder from Spark when it reads the results next to it.
+# The leading underscore hides these folders from Spark when it reads the results next to them.
 LEADERBOARD_FOLDER = "_leaderboard"
+INDEX_FOLDER = "_index"
 
 
 @dataclass(frozen=True)
@@ -62,7 +69,7 @@ def impute_cohort(
     """
     cohort = Cohort.of(calls)
     rows, report = impute_rows(cohort, eligible_sites(catalogue, blacklist, excluded_regions), settings)
-    write_sample_folders(rows, cohort.sample_ids, output_dir)
+    write_sample_folders(rows, output_dir)
     _publish_leaderboard(report, output_dir)
     return replace(report, written=[output_dir])
 
@@ -113,6 +120,16 @@ def impute_bed_folder(
     return replace(report, written=list(written.values()), rejected_files=rejected, empty_samples=empty)
 
 
+def export_indexed(rows: DataFrame, sample_ids: Sequence[str], output_dir: str, window_bases: int = 16384) -> DataFrame:
+    """Write one genome-ordered BED file per sample, and beside them a Parquet index of what the files hold.
+
+    The index, which is also returned, gives the lines and bytes of every window, so tools can seek instead of scan.
+    """
+    written = write_result_files(rows, sample_ids, output_dir)
+    index = index_result_files(rows.sparkSession, written.values(), window_bases)
+    return write_table(index, f"{output_dir}/{INDEX_FOLDER}")
+
+
 def load_bed_folder(spark: SparkSession, input_dir: str, table_dir: str, pattern: str | None = None) -> DataFrame:
     """Store the well-formed calls of a folder of BED files as a new table split by sample, and return it."""
     delivery = read_bed_files(spark, find_bed_files(spark, input_dir, pattern))

@@ -16,8 +16,9 @@ from methweave.operators.updates import as_versioned, merge_updates
 from methweave.operators.zones import Zones
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources import schemas
+from methweave.sources.parquet import write_table
 from methweave.sources.store import Part, SampleStore
-from methweave.workspace import literal_table, materialize
+from methweave.workspace import literal_table, materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -61,13 +62,18 @@ def resume_imputation(
 ) -> list[str]:
     """Impute the samples that the store does not list as finished, and return their names.
 
-    A stop costs at most one commit's work. What it had half written belongs to no commit, so it is never read, and
-    the next run writes those samples afresh. Samples are labelled with the number of the run that finished them.
+    A stop costs at most one commit's work. What it had half written never enters the store, and the next run
+    writes those samples afresh. Samples are labelled with the number of the run that finished them.
     """
     finished = results.samples
     run = 1 + max(filter(None, finished.values()), default=0)
     pending = [sample_id for sample_id in cohort.sample_ids if sample_id not in finished]
     log.info("Run %d: %d samples finished, %d to go", run, len(finished), len(pending))
+    if len(pending) > samples_per_commit:
+        # Laid out once, so that each commit opens only the calls of its own samples and the finished catalogue.
+        folder = scratch_path(sites.sparkSession, "pending")
+        cohort = Cohort(write_table(cohort.only(pending).calls, f"{folder}/calls", "sample_id"), tuple(pending))
+        sites = write_table(sites, f"{folder}/sites")
     for start in range(0, len(pending), samples_per_commit):
         store_imputation(results, cohort.only(pending[start : start + samples_per_commit]), sites, settings, run)
     return pending
@@ -108,12 +114,11 @@ def reimpute_samples(
 
 
 def patch_interpolation(
-    results: SampleStore, observed: DataFrame, changed: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS
+    results: SampleStore, observed: DataFrame, zones: Zones, sites: DataFrame, settings: Settings = DEFAULTS
 ) -> None:
-    """Redo a stored interpolation around each sample's ``changed`` sites, from its current ``observed`` sites."""
-    zones = Zones.around(changed, settings.max_distance, by=["sample_id"])
+    """Redo a stored interpolation in each sample's affected ``zones``, from the current ``observed`` sites there."""
     fresh = zones.affected(interpolate_observed(zones.needed(observed), sites, settings))
-    parts = results.parts_touched_by(zones.edges())
+    parts = results.parts_touched_by(zones.edges().where("is_affected"))
     results.replace_parts(zones.unaffected(results.read_parts(parts)).unionByName(fresh), parts)
 
 

@@ -57,17 +57,20 @@ def passes_coverage(coverage: str, cap: str, settings: Settings) -> str:
     return f"({coverage} >= {settings.min_coverage} AND {coverage} < {cap})"
 
 
+def measured_sites(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the coverage filter judges: the merged sites, or without strand merging the distinct calls."""
+    return merge_strands(calls) if settings.merge_strands else _calls_as_sites(distinct_calls(calls))
+
+
 def observed_sites(cohort: Cohort, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per sample and position whose measurement is kept.
 
     The cap is taken over all of a sample's sites, whether or not the catalogue lists them. Without strand merging,
     calls keep their own position, and the deepest passing call stands for a position that has several.
     """
-    if settings.merge_strands:
-        sites = counted = merge_strands(cohort.calls)
-    else:
-        # Copies would move the cap, but cannot change which call is the deepest.
-        sites, counted = _calls_as_sites(cohort.calls), _calls_as_sites(distinct_calls(cohort.calls))
+    counted = measured_sites(cohort.calls, settings)
+    # Copies would move the cap, but cannot change which call is the deepest.
+    sites = counted if settings.merge_strands else _calls_as_sites(cohort.calls)
     caps = coverage_summary(coverage_counts(counted), settings)
     passing = sites.join(cohort.lookup(caps), "sample_id").where(passes_coverage("total_coverage", "cap", settings))
     return (passing if settings.merge_strands else _deepest_calls(passing)).selectExpr(*OBSERVED_COLUMNS)

@@ -17,11 +17,15 @@ def usable_sites(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS
 
 def link_cohort(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS, reach: int = NO_LIMIT) -> DataFrame:
     """Link every sample's usable sites to their neighbours within ``reach``, ready to be aligned under ``settings``."""
-    tiles = None
-    if not is_short(2 * settings.max_distance):
-        # A gap within the distance limit may then span tiles in which a sample has no site at all.
-        tiles = cohort.for_each_sample(sites.selectExpr("chr", f"{tile_of()} AS tile").distinct())
-    return link_sites(usable_sites(cohort, sites, settings).drop("total_coverage"), reach, tiles=tiles)
+    usable = usable_sites(cohort, sites, settings).drop("total_coverage")
+    return link_sites(usable, reach, tiles=tiles_to_link(cohort, sites, settings))
+
+
+def tiles_to_link(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame | None:
+    """Every sample's tiles, if a gap within the distance limit may span tiles in which it has no site at all."""
+    if is_short(2 * settings.max_distance):
+        return None
+    return cohort.for_each_sample(sites.selectExpr("chr", f"{tile_of()} AS tile").distinct())
 
 
 def align_cohort(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

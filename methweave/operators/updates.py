@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from methweave.cohort import Cohort, list_samples
 from methweave.functions.genome import BARE_CHR
+from methweave.operators.strands import distinct_calls
 from methweave.sources.schemas import CALL_COLUMNS
 
 VERSIONED_COLUMNS = [*CALL_COLUMNS, "update_id", "called_at", "withdrawn"]
@@ -50,8 +51,8 @@ def current_calls(versioned: DataFrame) -> DataFrame:
 
 
 def updated_calls(calls: DataFrame, updates: DataFrame) -> DataFrame:
-    """Plain ``calls`` as they stand after ``updates``."""
-    return current_calls(merge_updates(as_versioned(calls), updates))
+    """Plain ``calls`` as they stand after ``updates``. Copies collapse first, so no call is a hot key of the join."""
+    return current_calls(merge_updates(as_versioned(distinct_calls(calls)), updates))
 
 
 def updated_samples(cohort: Cohort, updates: DataFrame) -> Cohort:

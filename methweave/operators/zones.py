@@ -41,9 +41,9 @@ class Zones:
         return self._join(rows, self.table.where("is_affected"), "left_anti")
 
     def edges(self) -> DataFrame:
-        """The first and the last base of every affected zone, as ``start_pos``."""
+        """The first and the last base of every zone, as ``start_pos``."""
         ends = f"explode(array(zone * {self.width}, (zone + 1) * {self.width} - 1)) AS start_pos"
-        return self.table.where("is_affected").selectExpr("*", ends)
+        return self.table.selectExpr("*", ends)
 
     def _join(self, rows: DataFrame, zones: DataFrame, how: str) -> DataFrame:
         return rows.selectExpr("*", f"start_pos div {self.width} AS zone").join(zones, self.key, how).drop("zone")

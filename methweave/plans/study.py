@@ -1,5 +1,6 @@
 """A study: a folder with one Parquet table each for calls, catalogue, blacklist and their companions."""
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from methweave.sources import schemas
 from methweave.sources.filesystem import FileSystem
 from methweave.workspace import scratch_path
 
+log = logging.getLogger(__name__)
+
 
 class Study:
     """The tables of a study folder, and the stages of a default run over them."""
@@ -26,8 +29,11 @@ class Study:
         return f"{self.folder}/{table}.parquet"
 
     def output(self, chosen: str | None, name: str) -> str:
-        """Where a query writes: to the ``chosen`` path, or else to a new one in the shared folder."""
-        return chosen or scratch_path(self.spark, name)
+        """Where a query writes: to the ``chosen`` path, or else to a new one in the shared folder, which is logged."""
+        if not chosen:
+            chosen = scratch_path(self.spark, name)
+            log.warning("No output_dir was given, so the result goes to %s", chosen)
+        return chosen
 
     def _read(self, table: str, columns: str) -> DataFrame:
         return self.spark.read.schema(columns).parquet(self.path(table))
@@ -56,6 +62,10 @@ class Study:
     def sample_sheet(self) -> DataFrame:
         return self._read("sample_sheet", schemas.SAMPLE_SHEET)
 
+    @property
+    def donor_sheet(self) -> DataFrame:
+        return self._read("donor_sheet", schemas.DONOR_SHEET)
+
     @property
     def bed_lines(self) -> DataFrame:
         return self._read("bed_lines", schemas.BED_LINES)

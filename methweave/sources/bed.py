@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from methweave.cohort import Cohort
 from methweave.functions import exprs
-from methweave.sources.filesystem import FileSystem
+from methweave.session import make_room
+from methweave.sources.filesystem import Entry, FileSystem
 from methweave.sources.sample_files import SampleFiles
 from methweave.sources.schemas import CALL_COLUMNS
 from methweave.workspace import lookup_table, materialize
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 BED_SUFFIX = ".bed"
 
+# A call takes about this many times more bytes as a line than in Parquet.
+_TEXT_RATIO = 8
+
 # The fields of a line that are read, as (column, field number, type). The others are ignored.
 _FIELDS = (
     ("chr", 1, "string"),
@@ -56,10 +60,10 @@ def sample_of(path: str) -> str:
     return path.rpartition("/")[2].removesuffix(BED_SUFFIX)
 
 
-def list_bed_files(spark: SparkSession, folder: str) -> list[str]:
+def list_bed_files(spark: SparkSession, folder: str) -> list[Entry]:
     """The BED files directly in ``folder``, apart from those whose name starts with a dot."""
     files = [entry for entry in FileSystem(spark, folder).entries(folder) if entry.is_file]
-    return [file.path for file in files if file.name.endswith(BED_SUFFIX) and not file.name.startswith(".")]
+    return [file for file in files if file.name.endswith(BED_SUFFIX) and not file.name.startswith(".")]
 
 
 def find_bed_files(spark: SparkSession, folder: str, pattern: str | None = None) -> list[str]:
@@ -68,7 +72,7 @@ def find_bed_files(spark: SparkSession, folder: str, pattern: str | None = None)
     ``pattern`` is a comma-separated list of regular expressions, one of which must match somewhere in
     ``<folder name>/<file name>``. The rest of the path is left out, so moving the folder never changes the selection.
     """
-    paths = list_bed_files(spark, folder)
+    paths = [file.path for file in list_bed_files(spark, folder)]
     if not paths:
         raise FileNotFoundError(f"There is no {BED_SUFFIX} file in {folder}")
     if pattern:
@@ -120,13 +124,15 @@ class Delivery:
 def read_bed_files(spark: SparkSession, paths: Sequence[str], header: bool = True) -> Delivery:
     """Read and check BED files with different names, in one pass and with large files split over many tasks.
 
-    With ``header``, the first line of each file is skipped, whatever it holds.
+    With ``header``, the first line of each file is skipped, whatever it holds. The session's shuffles get enough
+    partitions for the size of the files.
 
     The files are read as text because Spark's CSV reader cannot skip exactly one line, nor say what is wrong with a
     line. Each split numbers its own lines, and the line counts of the earlier splits turn these into line numbers.
     """
+    make_room(spark, sum(map(FileSystem(spark, paths[0]).size, paths)) // _TEXT_RATIO)
     files = SampleFiles(spark, {path: sample_of(path) for path in paths})
-    text = spark.read.text(files.paths, lineSep="\n").selectExpr(
+    text = spark.read.options(**files.options).text(files.paths, lineSep="\n").selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS row_no",

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 # The scheme of paths that are mounted, and so can also be opened without Hadoop.
@@ -19,6 +18,7 @@ class Entry(NamedTuple):
     path: str
     size: int
     is_file: bool
+    modified: int
 
     @property
     def name(self) -> str:
@@ -84,22 +84,16 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file of this file system to any other."""
-        destination = self._path(target)
-        target_fs = destination.getFileSystem(self._conf)
-        self._hadoop.fs.FileUtil.copy(self._fs, self._path(source), target_fs, destination, False, False, self._conf)
+    def can_concat(self, path: str) -> bool:
+        """Whether the file system itself can join files under ``path``."""
+        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
-    def concat(self, target: str, sources: Sequence[str]) -> bool:
-        """Have the file system itself move ``sources`` onto the end of ``target``. False if it cannot do that."""
+    def concat(self, target: str, sources: Sequence[str]) -> None:
+        """Have the file system itself move ``sources`` onto the end of ``target``."""
         paths = self._gateway.new_array(self._path, len(sources))
         for index, source in enumerate(sources):
             paths[index] = self._path(source)
-        try:
-            self._fs.concat(self._path(target), paths)
-        except UnsupportedOperationException:
-            return False
-        return True
+        self._fs.concat(self._path(target), paths)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -120,7 +114,15 @@ class FileSystem:
 
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """A folder under ``parent`` with a random name that nothing else uses."""
-        name = f"{prefix}{uuid.uuid4().hex}"
+        return self._own_folder(parent, f"{prefix}{uuid.uuid4().hex}")
+
+    def move_folder(self, folder: OwnFolder, parent: str) -> OwnFolder:
+        """Move a folder of this run under another parent."""
+        moved = self._own_folder(parent, folder.name)
+        self.rename(folder.path, moved.path)
+        return moved
+
+    def _own_folder(self, parent: str, name: str) -> OwnFolder:
         path = self.qualified(f"{parent}/{name}")
         return OwnFolder(name, path, remove=lambda: self._fs.delete(self._path(path), True))
 
@@ -135,4 +137,4 @@ class FileSystem:
 
 
 def _as_entries(statuses: Iterable) -> list[Entry]:
-    return sorted(Entry(status.getPath().toString(), status.getLen(), status.isFile()) for status in statuses)
+    return sorted(Entry(s.getPath().toString(), s.getLen(), s.isFile(), s.getModificationTime()) for s in statuses)

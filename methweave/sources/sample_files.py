@@ -1,24 +1,38 @@
 """Read files that each hold one sample, whatever they are named."""
 
-import os
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from methweave.sources.filesystem import MOUNTED, FileSystem, literal_path
-from methweave.workspace import broadcast_within_bound, literal_table, scratch_path
+from methweave.sources.filesystem import FileSystem, literal_path
+from methweave.workspace import broadcast_within_bound, literal_table
+
+# Looking for the checksum file of a local file is what fails on a colon. No other reader may inherit this choice.
+_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 class SampleFiles:
     """Some files of one file system, given with their samples.
 
+    Spark skips names with a leading underscore and fails on a colon. Such a file is read where it lies, under an alias
+    in a Hadoop mount table that only this reader knows.
+
     Attributes:
         paths: What to hand to a Spark reader.
+        options: The options that the reader needs for these paths.
     """
 
     def __init__(self, spark: SparkSession, sample_of_path: Mapping[str, str]) -> None:
-        filesystem = FileSystem(spark, next(iter(sample_of_path)))
-        readable = {_readable(spark, filesystem.qualified(path)): name for path, name in sample_of_path.items()}
+        filesystem, table = FileSystem(spark, next(iter(sample_of_path))), f"aliases{uuid.uuid4().hex}"
+        self.options, readable = {}, {}
+        for number, (path, sample_id) in enumerate(sample_of_path.items()):
+            path = filesystem.qualified(path)
+            if (name := path.rpartition("/")[2]).startswith("_") or ":" in name:
+                self.options[f"fs.viewfs.mounttable.{table}.link./{number}"] = filesystem.uri(path)
+                self.options |= _WITHOUT_CHECKSUM_FILES
+                path = f"viewfs://{table}/{number}"
+            readable[path] = sample_id
         self.paths = [literal_path(path) for path in readable]
         rows = [(filesystem.uri(path), sample_id) for path, sample_id in readable.items()]
         self._samples = broadcast_within_bound(literal_table(spark, rows, "file_path string, owner string"), len(rows))
@@ -27,19 +41,3 @@ class SampleFiles:
         """Add ``sample_id`` to rows that have the ``file_path`` of Spark's ``_metadata``."""
         sample_id = "coalesce(owner, raise_error(concat('No sample is known for ', file_path))) AS sample_id"
         return rows.join(self._samples, "file_path", "left").selectExpr("* EXCEPT (owner)", sample_id)
-
-
-def _readable(spark: SparkSession, path: str) -> str:
-    """``path``, or an alias in the shared folder: Spark skips names with a leading underscore and fails on a colon.
-
-    The alias is a link where that is possible, and otherwise a copy.
-    """
-    name = path.rpartition("/")[2]
-    if not name.startswith("_") and ":" not in name:
-        return path
-    alias = scratch_path(spark, "alias")
-    if path.startswith(MOUNTED) and alias.startswith(MOUNTED):
-        os.symlink(path.removeprefix(MOUNTED), alias.removeprefix(MOUNTED))
-    else:
-        FileSystem(spark, path).copy(path, alias)
-    return alias

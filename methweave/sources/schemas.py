@@ -9,7 +9,8 @@ CATALOGUE = "chr string, start_pos bigint, end_pos bigint"
 BLACKLIST = "chr string, start_pos bigint"
 UPDATES = f"update_id bigint, {CALLS}, withdrawn boolean, called_at timestamp, received_at timestamp"
 REGIONS = "region_id bigint, chr string, start_pos bigint, end_pos bigint, kind string"
-SAMPLE_SHEET = "sample_id string, donor_id bigint, tissue string, study_group string"
+SAMPLE_SHEET = "sample_id string, donor_id bigint, tissue string, study_group string, assay string"
+DONOR_SHEET = "donor_id bigint, sex string"
 BED_LINES = "file_path string, line_no bigint, line_text string"
 
 VERSIONED_CALLS = f"{CALLS}, update_id bigint, called_at timestamp, withdrawn boolean"

@@ -1,105 +1,94 @@
-"""Write sorted rows to single, named files without sending a file's rows through one task.
+"""Write sorted lines to single, named files on any file system.
 
-Spark sorts by range and writes each file as ordered parts. On a mounted file system, executors then copy the parts
-to their offsets in the file, all at once. HDFS joins the parts by itself. A store that can do neither keeps the
-ordered parts in a folder with the name of the file.
+Spark sorts the lines by range and writes each file as ordered parts. On a mounted file system, executors then copy
+the parts to their offsets in the file, all at once, and HDFS joins them by itself. A store that can do neither takes
+a file only as one stream, so there each file's finished lines are sorted and written by one task.
 """
 
-import re
 import shutil
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from methweave.sources.filesystem import MOUNTED, Entry, FileSystem
-from methweave.workspace import broadcast_within_bound, literal_table
-
-# Up to this size in all, copying the parts takes less time than starting tasks for it.
-SMALL_OUTPUT_BYTES = 64 * 2**20
+from methweave.workspace import broadcast_within_bound, literal_table, materialize, require_shared
 
 
 def write_single_files(
-    rows: DataFrame,
-    folder: str,
-    file_names: Sequence[str],
-    *,
-    columns: Sequence[str],
-    order: Sequence[str],
-    first_line: str = "",
-    **writer_options: str | bool,
+    lines: DataFrame, folder: str, file_names: Sequence[str], order: Sequence[str], header: str | None = None
 ) -> dict[str, str]:
-    """Write each row to the file in its ``file_name`` column. A file appears only once it is complete.
+    """Write each ``line_text`` to the file in its ``file_name`` column. A file appears only once it is complete.
 
     Args:
-        rows: The rows of all files.
+        lines: The lines of all files, without line ends.
         folder: Where the files go. None of them may exist yet.
-        file_names: Every name that may occur. Names without rows get no file.
-        columns: The columns to write.
-        order: The columns that order a file's rows.
-        first_line: Text to put before each file's rows, with its line end.
-        writer_options: ``format`` and the options of a line-based Spark writer.
+        file_names: Every name that may occur. Names without lines get no file.
+        order: The columns, never null, that order a file's lines.
+        header: A line to put before each file's lines.
 
     Returns:
         The path of each written file, by name.
     """
-    spark = rows.sparkSession
+    spark = lines.sparkSession
+    require_shared(spark, folder)
     filesystem = FileSystem(spark, folder)
     numbers = literal_table(spark, enumerate(file_names), "file_no int, file_name string")
-    numbered = rows.join(broadcast_within_bound(numbers, len(file_names)), "file_name", "left")
-    ordered = numbered.repartitionByRange("file_no", *order).sortWithinPartitions("file_no", *order)
+    named = lines.join(broadcast_within_bound(numbers, len(file_names)), "file_name", "left")
+    numbered = materialize(named.select("file_no", *order, "line_text"))
+    if header is not None:
+        headers = numbered.select("file_no").distinct().withColumn("line_text", F.lit(header))
+        numbered = numbered.unionByName(headers, allowMissingColumns=True)
 
     with filesystem.staging_folder(folder) as staging:
-        ordered.select("file_no", *columns).write.partitionBy("file_no").save(staging, **writer_options)
-        parts = _ordered_parts(filesystem, staging)
-        if staging.startswith(MOUNTED):
-            joined = _join_at_offsets(spark, parts, first_line)
+        is_mounted = staging.startswith(MOUNTED)
+        if is_mounted or filesystem.can_concat(staging):
+            dealt = numbered.repartitionByRange("file_no", *order)
         else:
-            joined = {source: _join_in_place(filesystem, source, files, first_line) for source, files in parts.items()}
-        finished = {file_names[int(source.rpartition("=")[2])]: path for source, path in joined.items()}
+            dealt = numbered.repartition("file_no")
+        writer = dealt.sortWithinPartitions("file_no", *order).select("file_no", "line_text").write
+        writer.partitionBy("file_no").option("maxRecordsPerFile", 0).text(staging, "none", lineSep="\n")
+
+        parts = _ordered_parts(filesystem, staging)
+        joined = _join_at_offsets(spark, parts) if is_mounted else _join_in_place(filesystem, parts)
+        finished = {file_names[int(source.rpartition("=")[2])]: path for source, path in sorted(joined.items())}
         for name, path in finished.items():
             filesystem.rename(path, f"{folder}/{name}")
     return {name: f"{folder}/{name}" for name in finished}
 
 
 def _ordered_parts(filesystem: FileSystem, staging: str) -> dict[str, list[Entry]]:
-    """The parts in each folder of the staged output, by task and then by the task's own file counter."""
-
-    def position(part: Entry) -> tuple[int, ...]:
-        return tuple(map(int, re.fullmatch(r"part-(\d+)-.*[.-]c(\d+)\.\w+", part.name).groups()))
-
+    """The parts in each folder of the staged output, in the order of their tasks."""
     parts = defaultdict(list)
-    for part in sorted(filesystem.glob(staging, "file_no=*/part-*"), key=position):
+    for part in sorted(filesystem.glob(staging, "file_no=*/part-*"), key=lambda e: int(e.name.split("-")[1])):
         parts[part.path.rpartition("/")[0]].append(part)
     return parts
 
 
-def _join_at_offsets(spark: SparkSession, parts: dict[str, list[Entry]], first_line: str) -> dict[str, str]:
+def _join_at_offsets(spark: SparkSession, parts: dict[str, list[Entry]]) -> dict[str, str]:
     joined = {source: f"{source}/joined" for source in parts}
     copies = []
     for source, files in parts.items():
-        target = joined[source].removeprefix(MOUNTED)
-        with open(target, "xb") as file:
-            offsets = accumulate((part.size for part in files), initial=file.write(first_line.encode()))
-        copies += [(part.path.removeprefix(MOUNTED), target, offset) for part, offset in zip(files, offsets)]
-    if sum(part.size for files in parts.values() for part in files) > SMALL_OUTPUT_BYTES:
-        spark.sparkContext.parallelize(copies, len(copies)).foreach(_copy_to_offset)
-    else:
-        for copy in copies:
-            _copy_to_offset(copy)
+        offsets = accumulate((part.size for part in files), initial=0)
+        copies += [(part.path, joined[source], offset) for part, offset in zip(files, offsets)]
+    spark.sparkContext.parallelize(copies).foreach(_copy_to_offset)
     return joined
 
 
 def _copy_to_offset(copy: tuple[str, str, int]) -> None:
     """Copy one part into its place. A retried task writes the same bytes again, which does no harm."""
-    part, target, offset = copy
-    with open(part, "rb") as source, open(target, "r+b") as file:
-        file.seek(offset)
+    part, target = (Path(path.removeprefix(MOUNTED)) for path in copy[:2])
+    target.touch()
+    with part.open("rb") as source, target.open("r+b") as file:
+        file.seek(copy[2])
         shutil.copyfileobj(source, file)
 
 
-def _join_in_place(filesystem: FileSystem, source: str, parts: list[Entry], first_line: str) -> str:
-    head = f"{source}/header"
-    filesystem.write_text(head, first_line)
-    return head if filesystem.concat(head, [part.path for part in parts]) else source
+def _join_in_place(filesystem: FileSystem, parts: dict[str, list[Entry]]) -> dict[str, str]:
+    for first, *others in parts.values():
+        if others:
+            filesystem.concat(first.path, [part.path for part in others])
+    return {source: files[0].path for source, files in parts.items()}

@@ -1,8 +1,9 @@
 """A Parquet table whose samples can be replaced or updated safely while the rest stays untouched.
 
 Overwriting partitions in place can lose data if the job stops halfway, and cannot empty a partition. Here every write
-goes to a new folder, and a small manifest, written last, names the folder that now holds each part. A reader sees a
-write entirely or not at all, and a stopped job leaves nothing that has to be repaired.
+is staged outside the store and moved in as a new folder once it is complete. A small manifest, written last, names
+the folder that now holds each part. A reader sees a write entirely or not at all, and a stopped job leaves nothing
+half written in the store.
 """
 
 import json
@@ -16,7 +17,7 @@ from methweave.functions.genome import segment_of
 from methweave.operators.updates import without_keys
 from methweave.sources.filesystem import FileSystem, OwnFolder, literal_path
 from methweave.sources.parquet import gathered_by
-from methweave.workspace import literal_table
+from methweave.workspace import literal_table, require_shared
 
 # One genome segment of one sample: the unit in which a store is rewritten.
 Part = tuple[str, int]
@@ -43,6 +44,9 @@ class SampleStore:
         self._segment = segment
         self._filesystem = FileSystem(spark, root)
         self._written: list[OwnFolder] = []
+        parent, _, name = self._filesystem.qualified(root).rpartition("/")
+        self._staging = f"{parent}/_{name}.staging"
+        require_shared(spark, root)
 
         manifests = self._filesystem.glob(root, "_manifests/*.json")
         manifest = json.loads(self._filesystem.read_text(manifests[-1].path)) if manifests else {}
@@ -91,8 +95,8 @@ class SampleStore:
         self.replace_parts(kept.unionByName(changes.where(f"NOT ({deleted})").selectExpr(*self._names)), parts)
 
     def stage(self, rows: DataFrame) -> OwnFolder:
-        """Write ``rows`` to a new folder, where no reader sees them until a manifest names it."""
-        folder = self._filesystem.new_folder(self.root, f"v{self._version + 1}-")
+        """Write ``rows`` to a new folder beside the store."""
+        folder = self._filesystem.new_folder(self._staging, f"v{self._version + 1}-")
         split = ["part_sample", "part_segment"]
         placed = rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
         gathered_by(placed, *split).write.partitionBy(split).parquet(folder.path)
@@ -101,7 +105,8 @@ class SampleStore:
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes that hold no current row, for the owner to remove."""
         in_use = self._folders_in_use()
-        return [entry.path for entry in self._filesystem.glob(self.root, "v[0-9]*-*") if entry.name not in in_use]
+        folders = (entry for parent in (self.root, self._staging) for entry in self._filesystem.glob(parent, "v[0-9]*-*"))
+        return [entry.path for entry in folders if entry.name not in in_use]
 
     def _folders_in_use(self) -> set[str]:
         return {path.partition("/")[0] for path in self._folders.values()}
@@ -111,6 +116,7 @@ class SampleStore:
         return [part for part in self._folders if part[0] in wanted]
 
     def _commit(self, staged: OwnFolder, replaced: Collection[Part], runs: dict[str, int | None]) -> None:
+        staged = self._filesystem.move_folder(staged, self.root)
         folders = {part: self._folders[part] for part in self._folders.keys() - replaced}
         for entry in self._filesystem.glob(staged.path, "part_sample=*/part_segment=*"):
             names = entry.path.split("/")[-2:]

@@ -1,9 +1,11 @@
 """Keep a cohort's calls, and what follows from them, current as re-calls and withdrawals stream in.
 
 Stored tables are the state of these jobs, so nothing is kept in Spark's state store. Each job owns a folder, which it
-fills from the initial cohort on its first start. Samples that a batch does not name are left alone.
+fills from the initial cohort on its first start. After that, a batch reads and rewrites only the parts of bounded
+size that its updates fall into, however large the samples are and however many updates came before.
 """
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,57 +13,72 @@ from pyspark.sql.streaming import StreamingQuery
 
 from methweave.cohort import Cohort
 from methweave.functions.genome import BARE_CHR, SAMPLE_SITE, SITE_START
-from methweave.jobs.stored import apply_updates, open_calls, open_results, patch_interpolation, store_imputation
-from methweave.operators.coverage import coverage_counts, coverage_summary, passes_coverage
-from methweave.operators.imputation import interpolate_observed
+from methweave.jobs.stored import apply_updates, patch_interpolation, store_calls, store_imputation
+from methweave.operators.coverage import coverage_counts, coverage_summary, measured_sites, passes_coverage
 from methweave.operators.neighbours import is_short
 from methweave.operators.strands import merge_strands
-from methweave.operators.updates import updated_calls
+from methweave.operators.updates import current_calls
+from methweave.operators.zones import Zones
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources import schemas
-from methweave.sources.store import SampleStore
+from methweave.sources.filesystem import FileSystem
+from methweave.sources.store import Part, SampleStore
 from methweave.streaming import runner
-from methweave.workspace import broadcast_within_bound, lookup_table, materialize
+from methweave.workspace import lookup_table
 
 _COVERAGE_STATUS = "sample_id string, n_sites bigint, mean_coverage double, cap bigint, n_observed bigint"
+_COVERAGE_COUNTS = "sample_id string, segment bigint, total_coverage bigint, n_sites bigint"
+
+# Stretches of 2 ** _STRETCH_BITS bases are dealt to so many parts that one holds about this many calls of a sample.
+CALLS_PER_PART = 1_000_000
+_STRETCH_BITS = 20
 
 
 class LiveCalls:
-    """A cohort's current calls, stored as the initial ones plus the winning update of each call that has any.
+    """A cohort's current calls and their coverage counts, both stored in the same parts.
 
-    The initial calls are neither copied nor rewritten, so they must be the same at every start.
+    The ``initial`` cohort is read only on the first start. The ``settings`` must be the same at every start.
     """
 
-    def __init__(self, initial: Cohort, job_dir: str) -> None:
+    def __init__(self, initial: Cohort, job_dir: str, settings: Settings = DEFAULTS) -> None:
         spark = initial.calls.sparkSession
-        self._initial = initial
-        self._winners = open_calls(spark, f"{job_dir}/winning-updates")
-        self._initial_sites = SampleStore(spark, f"{job_dir}/initial-sites", schemas.MERGED_SITES)
+        filesystem = FileSystem(spark, job_dir)
+        if not filesystem.exists(_layout_path(job_dir)):
+            largest = initial.calls.groupBy("sample_id").count().agg({"count": "max"}).first()[0] or 1
+            filesystem.write_text(_layout_path(job_dir), str(math.ceil(largest / CALLS_PER_PART)))
+        self._settings = settings
+        self._site_segment = _segment(spark, job_dir, "chr", "start_pos" if settings.merge_strands else SITE_START)
+        call_segment = _segment(spark, job_dir, BARE_CHR, SITE_START)
+        self._calls = SampleStore(spark, f"{job_dir}/calls", schemas.VERSIONED_CALLS, call_segment)
+        self._counts = SampleStore(spark, f"{job_dir}/coverage-counts", _COVERAGE_COUNTS, "segment")
+        if self._calls.is_new:
+            store_calls(self._calls, initial)
+        if self._counts.is_new:
+            self._counts.replace_samples(self._count(self._calls.read()), initial.sample_ids)
 
     def apply(self, updates: DataFrame) -> set[str]:
-        """Store the updates that win, and return the samples that ``updates`` name."""
-        return {sample_id for sample_id, _ in apply_updates(self._winners, updates)}
+        """Merge ``updates`` into the calls, count their parts afresh, and return the samples that they name."""
+        parts = apply_updates(self._calls, updates)
+        self._counts.replace_parts(self._count(self._calls.read_parts(parts)), parts)
+        return {sample_id for sample_id, _ in parts}
 
     def cohort(self, sample_ids: Collection[str]) -> Cohort:
         """Some samples with their current calls."""
-        named = self._initial.only(sample_ids)
-        return Cohort(updated_calls(named.calls, self._winners.read(sample_ids)), named.sample_ids)
-
-    def merged_sites(self, sample_ids: Collection[str]) -> DataFrame:
-        """The current merged sites of some samples. The initial calls are merged once, and then only where updated."""
-        if self._initial_sites.is_new:
-            self._initial_sites.replace_samples(merge_strands(self._initial.calls), self._initial.sample_ids)
-        stored = self._initial_sites.read(sample_ids)
-        if self._winners.is_new:
-            return stored
-
-        winners = self._winners.read(sample_ids)
-        touched = lookup_table(_sites_of(winners).distinct())
-        site = ["sample_id", "site_chr", "site_start"]
-        calls = self._initial.only(sample_ids).calls
-        calls = calls.selectExpr("*", f"{BARE_CHR} AS site_chr", f"{SITE_START} AS site_start")
-        merged_again = merge_strands(updated_calls(calls.join(touched.toDF(*site), site, "left_semi"), winners))
-        return stored.join(touched, SAMPLE_SITE, "left_anti").unionByName(materialize(merged_again))
+        return Cohort(current_calls(self._calls.read(sample_ids)), tuple(sorted(sample_ids)))
+
+    def around(self, positions: DataFrame) -> DataFrame:
+        """The current calls of the parts that hold the given sites."""
+        parts: list[Part] = list(map(tuple, positions.selectExpr("sample_id", self._site_segment).distinct().collect()))
+        return current_calls(self._calls.read_parts(parts))
+
+    def coverage(self, sample_ids: Collection[str]) -> DataFrame:
+        """The coverage summary of some samples, from their stored counts alone."""
+        counts = self._counts.read(sample_ids).groupBy("sample_id", "total_coverage").sum("n_sites")
+        return coverage_summary(counts.withColumnRenamed("sum(n_sites)", "n_sites"), self._settings)
+
+    def _count(self, versioned: DataFrame) -> DataFrame:
+        sites = measured_sites(current_calls(versioned), self._settings)
+        return coverage_counts(sites.selectExpr("*", f"{self._site_segment} AS segment"), ["sample_id", "segment"])
 
 
 def open_coverage_status(spark: SparkSession, job_dir: str) -> SampleStore:
@@ -71,20 +88,19 @@ def open_coverage_status(spark: SparkSession, job_dir: str) -> SampleStore:
 
 def open_refreshed_results(spark: SparkSession, job_dir: str) -> SampleStore:
     """The imputed sites that :func:`refresh_imputation` keeps."""
-    return open_results(spark, f"{job_dir}/results")
+    return SampleStore(spark, f"{job_dir}/results", schemas.STORED_RESULT, _segment(spark, job_dir, "chr", "start_pos"))
 
 
 def track_coverage(
     initial: Cohort, updates: DataFrame, job_dir: str, settings: Settings = DEFAULTS, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish after each batch every sample's number of merged sites, mean coverage, coverage cap and usable sites."""
-    calls = LiveCalls(initial, job_dir)
+    """Publish after each batch every sample's number of sites, mean coverage, coverage cap and usable sites."""
+    calls = LiveCalls(initial, job_dir, settings)
     status = open_coverage_status(updates.sparkSession, job_dir)
 
     def publish(sample_ids: Collection[str]) -> None:
         if sample_ids:
-            counts = coverage_counts(calls.merged_sites(sample_ids))
-            status.replace_samples(coverage_summary(counts, settings), sample_ids)
+            status.replace_samples(calls.coverage(sample_ids), sample_ids)
 
     if status.is_new:
         publish(initial.sample_ids)
@@ -101,46 +117,49 @@ def refresh_imputation(
 ) -> StreamingQuery:
     """Keep the stored calls and the stored imputation current after each batch.
 
-    An ordinary interpolation is redone only around updated sites, and around those that a moving coverage cap lets in
-    or shuts out. Under other settings an update can reach farther, so the samples of a batch are redone whole.
+    An ordinary interpolation is redone only around updated sites. Only when a sample's coverage cap moves is all of
+    it searched, for the sites that this lets in or shuts out. Under other settings an update can reach farther, so the
+    samples of a batch are redone whole.
     """
-    calls = LiveCalls(initial, job_dir)
+    calls = LiveCalls(initial, job_dir, settings)
     results = open_refreshed_results(updates.sparkSession, job_dir)
     status = open_coverage_status(updates.sparkSession, job_dir)
     is_ordinary = settings.method == "fast" and settings.merge_strands and is_short(settings.max_distance)
 
-    def refresh(sample_ids: Collection[str], batch: DataFrame | None = None) -> None:
-        if not is_ordinary:
-            store_imputation(results, calls.cohort(sample_ids), sites, settings)
-            return
-        merged = calls.merged_sites(sample_ids)
-        figures = lookup_table(coverage_summary(coverage_counts(merged), settings))
-        with_caps = merged.join(figures, "sample_id")
-        observed = with_caps.where(passes_coverage("total_coverage", "cap", settings))
-        if batch is None:
-            results.replace_samples(interpolate_observed(observed, sites, settings), sample_ids)
-        else:
-            old_figures = broadcast_within_bound(status.read(sample_ids), len(sample_ids))
-            changed = _sites_of(batch).union(_crossed_by_cap(with_caps, old_figures, settings))
-            patch_interpolation(results, observed, changed, sites, settings)
+    def redo(sample_ids: Collection[str]) -> None:
+        store_imputation(results, calls.cohort(sample_ids), sites, settings)
+        status.replace_samples(calls.coverage(sample_ids), sample_ids)
+
+    def patch(sample_ids: Collection[str], batch: DataFrame) -> None:
+        old_caps = status.read(sample_ids).selectExpr("sample_id", "cap AS old_cap")
+        figures = lookup_table(calls.coverage(sample_ids).join(old_caps, "sample_id", "left").fillna(0, ["old_cap"]))
+        moved = [row.sample_id for row in figures.where("cap != old_cap").select("sample_id").collect()]
+        passes, passed = (passes_coverage("total_coverage", cap, settings) for cap in ("cap", "old_cap"))
+        crossed = merge_strands(calls.cohort(moved).calls).join(figures, "sample_id").where(f"{passes} != {passed}")
+        updated = batch.selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")
+
+        zones = Zones.around(updated.union(crossed.select(SAMPLE_SITE)), settings.max_distance, by=["sample_id"])
+        observed = merge_strands(calls.around(zones.edges())).join(figures, "sample_id").where(passes)
+        patch_interpolation(results, observed, zones, sites, settings)
         # The caps are stored last, so that a repeated batch still sees how they moved.
         status.replace_samples(figures, sample_ids)
 
     def handle(batch: DataFrame) -> None:
-        if sample_ids := calls.apply(batch):
-            refresh(sample_ids, batch)
+        if (sample_ids := calls.apply(batch)) and is_ordinary:
+            patch(sample_ids, batch)
+        elif sample_ids:
+            redo(sample_ids)
 
-    if results.is_new or (is_ordinary and status.is_new):
-        refresh(initial.sample_ids)
+    if status.is_new:
+        redo(initial.sample_ids)
     return runner.start(updates, handle, job_dir, interval)
 
 
-def _crossed_by_cap(with_caps: DataFrame, old_figures: DataFrame, settings: Settings) -> DataFrame:
-    """The sites that pass the coverage filter under only one of their sample's new ``cap`` and its old one."""
-    passes, passed = (passes_coverage("total_coverage", cap, settings) for cap in ("cap", "coalesce(old_cap, 0)"))
-    both = with_caps.join(old_figures.selectExpr("sample_id", "cap AS old_cap"), "sample_id", "left")
-    return both.where(f"{passes} != {passed}").select(SAMPLE_SITE)
+def _layout_path(job_dir: str) -> str:
+    return f"{job_dir}/parts-per-sample.txt"
 
 
-def _sites_of(calls: DataFrame) -> DataFrame:
-    return calls.selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")
+def _segment(spark: SparkSession, job_dir: str, chromosome: str, position: str) -> str:
+    """Expression: which of its sample's parts holds a site."""
+    n_parts = int(FileSystem(spark, job_dir).read_text(_layout_path(job_dir)))
+    return f"pmod(xxhash64({chromosome}, shiftright({position}, {_STRETCH_BITS})), {n_parts})"

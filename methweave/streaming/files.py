@@ -1,14 +1,19 @@
 """Impute each sample's BED file as it arrives in a folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from methweave.jobs.stored import open_results, store_imputation
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources.bed import BED_SUFFIX, list_bed_files, read_bed_files, sample_of
-from methweave.sources.filesystem import FileSystem, literal_path
+from methweave.sources.filesystem import Entry, FileSystem, literal_path
 from methweave.streaming import runner
 
+# The folder of a result store with one small text file for each rejected BED file.
+REJECTED_FOLDER = "_rejected"
+
 
 def watch_bed_folder(
     input_dir: str,
@@ -20,26 +25,35 @@ def watch_bed_folder(
 ) -> StreamingQuery:
     """Start or resume imputing the files that arrive in ``input_dir`` into the result store in ``results_dir``.
 
-    Files must appear whole, by being moved into place. One with a malformed line is logged and left out.
+    Files must appear whole, by being moved into place. One with a malformed line is logged, recorded in
+    :data:`REJECTED_FOLDER`, and not read again while it stays unchanged.
 
     The stream carries only the names of new files; each batch reads them with the ordinary reader, split over many
-    tasks. Spark announces no file whose name starts with an underscore, so each start and batch looks for those.
+    tasks. Spark announces no file whose name starts with an underscore, so each start and batch looks for those, and
+    a job that keeps running has a batch at every ``interval``.
     """
     spark = sites.sparkSession
-    results = open_results(spark, results_dir)
+    results, records = open_results(spark, results_dir), FileSystem(spark, results_dir)
     folder = FileSystem(spark, input_dir).qualified(input_dir)
 
-    def impute(announced: list[str]) -> None:
-        unannounced = [path for path in list_bed_files(spark, folder) if sample_of(path).startswith("_")]
+    def record_of(file: Entry) -> str:
+        return f"{results_dir}/{REJECTED_FOLDER}/{hashlib.sha256(repr(tuple(file)).encode()).hexdigest()}.txt"
+
+    def impute(announced: set[str]) -> None:
         finished = results.samples
-        if paths := sorted({path for path in announced + unannounced if sample_of(path) not in finished}):
-            cohort, _ = read_bed_files(spark, paths).accept()
-            store_imputation(results, cohort, sites, settings)
+        arrived = [file for file in list_bed_files(spark, folder) if file.path in announced or file.name[0] == "_"]
+        waiting = [file for file in arrived if sample_of(file.path) not in finished]
+        if files := {file.name: file for file in waiting if not records.exists(record_of(file))}:
+            cohort, rejected = read_bed_files(spark, [file.path for file in files.values()]).accept()
+            for fault in rejected:
+                records.write_text(record_of(files[fault.name]), f"{fault}\n")
+            if cohort.sample_ids:
+                store_imputation(results, cohort, sites, settings)
 
-    def handle(arrivals: DataFrame) -> None:
-        impute([row.path for row in arrivals.collect() if row.path.rpartition("/")[0] == folder])
+    def handle(batch: DataFrame) -> None:
+        impute({row.path for row in batch.dropna().collect()})
 
-    impute([])
+    impute(set())
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -47,5 +61,10 @@ def watch_bed_folder(
         # A file that is moved in keeps its old time stamp, and must not be ignored for it.
         .option("maxFileAge", "36500d")
         .load(literal_path(folder))
+        .select("path")
     )
-    return runner.start(arrivals.select("path"), handle, results_dir, interval)
+    if not interval:
+        return runner.start(arrivals, handle, results_dir, interval)
+    # A stream with a second source needs its own record of progress. Files announced twice are skipped as finished.
+    ticks = spark.readStream.format("rate").option("numPartitions", 1).load().selectExpr("string(NULL) AS path")
+    return runner.start(arrivals.union(ticks), handle, f"{results_dir}/_continuous", interval)

@@ -10,12 +10,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from methweave.sources.filesystem import FileSystem
+from methweave.sources.filesystem import MOUNTED, FileSystem
 
 # Most rows of a narrow lookup table that may be broadcast. Larger tables are joined through a shuffle.
 BROADCAST_ROWS = 500_000
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Fail if ``folder`` is a ``file:`` path on a cluster, and what the executors write there does not arrive in it."""
+    filesystem = FileSystem(spark, folder)
+    if on_one_machine(spark) or not filesystem.qualified(folder).startswith(MOUNTED):
+        return
+    n_tasks = spark.sparkContext.defaultParallelism
+    with filesystem.staging_folder(folder) as probe:
+        spark.range(n_tasks, numPartitions=n_tasks).write.parquet(probe)
+        if len(filesystem.glob(probe, "part-*")) < n_tasks:
+            raise RuntimeError(f"{folder} is not shared by all executors: use a common mount or a distributed store")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -25,9 +41,10 @@ def shared_folder(spark: SparkSession) -> str:
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
     if configured:
         if current is None or current.rpartition("/")[0] != FileSystem(spark, configured).qualified(configured):
+            require_shared(spark, configured)
             context.setCheckpointDir(configured)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="methweave-"))
     return context.getCheckpointDir()

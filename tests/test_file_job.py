@@ -1,6 +1,7 @@
 """The job from BED files to BED files. All calls and corrupted lines are made up for these tests."""
 
 import logging
+import math
 import random
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from methweave.__main__ import NOTHING_DONE, SAMPLES_LEFT_OUT, main
-from methweave.jobs.impute import impute_bed_folder, load_bed_folder
+from methweave.jobs.impute import export_indexed, impute_bed_folder, load_bed_folder
 from methweave.settings import Settings
 from methweave.sources import schemas
 from methweave.sources.bed import MalformedFile, find_bed_files, read_bed_files, sample_of
@@ -167,25 +168,24 @@ def expected_lines(name):
     return [HEADER] + [f"{chr_}\t{at}\t{at + 2}\t\t{name}\t{at / 7}" for chr_ in "123" for at in range(300)]
 
 
-def test_a_file_written_by_many_tasks_is_whole_and_in_order(shuffled_result, tmp_path, monkeypatch):
-    monkeypatch.setattr("methweave.sources.single_files.SMALL_OUTPUT_BYTES", 0)
+def test_a_file_written_by_many_tasks_is_whole_and_in_order(shuffled_result, tmp_path):
     written = write_result_files(shuffled_result, ["a", "b", "no rows"], str(tmp_path))
     assert list(written) == ["a", "b"]
     assert all(Path(path).read_text().splitlines() == expected_lines(name) for name, path in written.items())
 
 
-def test_a_store_that_cannot_join_files_keeps_ordered_parts(spark, shuffled_result, tmp_path):
+def test_a_store_that_cannot_join_files_still_gets_single_files(spark, shuffled_result, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
     written = write_result_files(shuffled_result, ["a", "b"], "viewfs://store/data/out")
-    parts = sorted((tmp_path / "out" / "imputed_a.bed").glob("[!.]*"))
-    assert "".join(part.read_text() for part in parts).splitlines() == expected_lines("a")
+    assert (tmp_path / "out" / "imputed_a.bed").read_text().splitlines() == expected_lines("a")
     assert_same_rows(read_result_files(spark, written.values()), shuffled_result)
 
 
 def test_a_file_system_that_can_join_files_does_so_in_the_given_order(spark, tmp_path):
     head, second, first = (write_lines(tmp_path / name, [name]) for name in ("head", "a", "b"))
     filesystem = FileSystem(spark, head)
-    assert filesystem.concat(head, [first, second])
+    assert filesystem.can_concat(head)
+    filesystem.concat(head, [first, second])
     assert Path(head).read_text().split()[-2:] == ["b", "a"]
 
 
@@ -195,9 +195,60 @@ def test_renaming_never_replaces_a_file(spark, tmp_path):
         FileSystem(spark, source).rename(source, target)
 
 
-@pytest.mark.parametrize("n_other_samples", [0, 100])
-def test_every_part_of_a_sample_folder_has_a_header(shuffled_result, tmp_path, n_other_samples):
-    write_sample_folders(shuffled_result, ["a", "b", *map(str, range(n_other_samples))], str(tmp_path / "out"))
-    parts = [part.read_text().splitlines() for part in (tmp_path / "out" / "sample_id=a").glob("part-*")]
+def test_the_parts_of_a_sample_folder_have_headers_and_read_in_genome_order(shuffled_result, tmp_path):
+    write_sample_folders(shuffled_result, str(tmp_path / "out"))
+    paths = sorted((tmp_path / "out" / "sample_id=a").glob("part-*"))
+    parts = [path.read_text().splitlines() for path in paths]
+    assert len({path.name.split("-")[1] for path in paths}) > 1
     assert {lines[0] for lines in parts} == {HEADER}
-    assert sorted(line for lines in parts for line in lines[1:]) == sorted(expected_lines("a")[1:])
+    assert [line for lines in parts for line in lines[1:]] == expected_lines("a")[1:]
+
+
+def test_a_small_sample_is_one_part_however_many_tasks_made_it(spark, tmp_path):
+    rows = literal_table(spark, [("a", "1", at, at + 2, None, "a", 1.0) for at in range(500)], schemas.RESULT)
+    write_sample_folders(rows.repartition(9), str(tmp_path / "out"))
+    assert len(list((tmp_path / "out" / "sample_id=a").glob("part-*"))) == 1
+
+
+def test_the_index_locates_every_window_in_the_written_files(spark, shuffled_result, tmp_path):
+    rows = shuffled_result.replace({"2": "é", "3": "10"}, subset="chr")
+    index = export_indexed(rows, ["a", "b"], str(tmp_path), window_bases=128)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "_index")), index)
+    data = (tmp_path / "imputed_b.bed").read_bytes()
+    windows, offset = rows_of(index.where("sample_id = 'b'")), len(HEADER) + 1
+    assert [row[1:3] for row in windows] == [(chr_, start) for chr_ in ("1", "10", "é") for start in (0, 128, 256)]
+    for _, chr_, start, first_line, n_lines, first_pos, last_pos, byte_offset, n_bytes in windows:
+        lines = data[byte_offset : byte_offset + n_bytes].decode().splitlines(keepends=True)
+        assert lines == data.decode().splitlines(keepends=True)[first_line - 1 :][:n_lines]
+        assert [line.split("\t")[:2] for line in lines] == [[chr_, str(at)] for at in range(first_pos, last_pos + 1)]
+        assert (byte_offset, first_pos) == (offset, start)
+        offset += n_bytes
+    assert offset == len(data)
+
+
+def test_an_oddly_named_file_on_another_store_is_read_where_it_lies(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    write_lines(tmp_path / "_early.bed", ["header", *LINES])
+    assert read_bed_files(spark, ["viewfs://remote/data/_early.bed"]).calls().count() == len(LINES)
+
+
+def test_shuffles_are_sized_from_the_selected_files(spark, tmp_path, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("methweave.sources.bed.make_room", lambda _, size: sizes.append(size))
+    for copies in (8, 80):
+        read_bed_files(spark, [write_lines(tmp_path / f"{copies}.bed", LINES * copies)])
+    assert sizes[1] == 10 * sizes[0] > 0
+
+
+def test_the_learned_job_writes_predictions_and_a_leaderboard(spark, tmp_path):
+    truth = {at: round(50 + 45 * math.sin(at / 900)) for at in range(0, 30_000, 50)}
+    lines = [bed_line("chr1", at, at + 1, "+", 99 if at == 0 else 20, value) for at, value in truth.items()]
+    write_lines(tmp_path / "in" / "wave.bed", ["header", *[line for n, line in enumerate(lines) if n % 4 != 2]])
+    write_lines(tmp_path / "in" / "tiny.bed", ["header", *LINES])
+    pq.write_table(pa.table({"chr": ["1"] * len(truth), "start": list(truth), "end": list(truth)}), tmp_path / "sites")
+    folders = [str(tmp_path / name) for name in ("in", "sites", "out")]
+    report = impute_bed_folder(spark, *folders, settings=Settings(method="learned", max_models=2))
+    assert list(report.untrained_samples) == ["tiny"]
+    assert rows_of(report.leaderboard, "family") == [("forest",), ("linear",), ("stacked",)]
+    filled = dict(rows_of(read_result_files(spark, report.written).where("sample = 'imputed'"), "start_pos", "avg"))
+    assert filled == pytest.approx({at: truth[at] for at in list(truth)[2::4]}, abs=4)

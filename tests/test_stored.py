@@ -48,6 +48,21 @@ def test_a_failed_write_changes_nothing(spark, store):
     assert set(reopened(spark, store).samples) == {"a", "b", "c"}
 
 
+def test_a_stopped_write_leaves_no_row_under_the_store(spark, store):
+    unfinished = store.stage(literal_table(spark, [("d", 1, 99)], COLUMNS))
+    everything = spark.read.option("recursiveFileLookup", True).parquet(store.root)
+    assert rows_of(everything, "value") == [(1,), (2,), (3,)]
+    assert reopened(spark, store).superseded_folders() == [unfinished.path]
+
+
+def test_the_commits_of_a_run_read_neither_the_given_calls_nor_the_catalogue(awkward, tmp_path, monkeypatch):
+    inputs = []
+    monkeypatch.setattr(stored, "store_imputation", lambda _, cohort, sites, *rest: inputs.extend([cohort.calls, sites]))
+    results = stored.open_results(awkward.spark, str(tmp_path))
+    stored.resume_imputation(results, awkward.cohort, awkward.sites, samples_per_commit=4)
+    assert len(inputs) == 6 and not any(awkward.folder in path for frame in inputs for path in frame.inputFiles())
+
+
 def test_a_writer_frees_only_what_it_wrote_itself(spark, store):
     writer = reopened(spark, store)
     for value in range(4):

@@ -3,6 +3,7 @@
 import logging
 import os
 import random
+import time
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -12,14 +13,14 @@ from pyspark.errors import StreamingQueryException
 from methweave.cohort import Cohort
 from methweave.functions.genome import SEGMENT_BITS
 from methweave.jobs.stored import open_results
-from methweave.operators.coverage import coverage_counts, coverage_summary
+from methweave.operators.coverage import coverage_counts, coverage_summary, measured_sites
 from methweave.operators.imputation import interpolate_cohort
-from methweave.operators.strands import merge_strands
 from methweave.operators.updates import updated_calls
 from methweave.plans import sql
 from methweave.plans.maintenance import CALLS_UPSERT_SQL, WINNING_UPDATES_SQL
 from methweave.settings import Settings
 from methweave.sources import schemas
+from methweave.sources.store import SampleStore
 from methweave.streaming import cohort, feed, runner
 from methweave.streaming.files import watch_bed_folder
 from methweave.workspace import literal_table
@@ -77,15 +78,22 @@ def test_update_rates(awkward, replay):
     assert_same_rows(table, run_sql(awkward.folder, statement))
 
 
-def test_coverage_status(awkward, replay):
-    job_dir = replay(lambda updates, folder: cohort.track_coverage(awkward.cohort, updates, folder))
+@pytest.fixture
+def small_parts(monkeypatch):
+    monkeypatch.setattr(cohort, "CALLS_PER_PART", 1000)
+
+
+@pytest.mark.parametrize("settings", [Settings(), Settings(merge_strands=False)])
+def test_coverage_status(awkward, replay, small_parts, settings):
+    job_dir = replay(lambda updates, folder: cohort.track_coverage(awkward.cohort, updates, folder, settings))
     status = cohort.open_coverage_status(awkward.spark, job_dir).read()
-    expected = coverage_summary(coverage_counts(merge_strands(updated_calls(awkward.calls, awkward.updates))))
+    current = measured_sites(updated_calls(awkward.calls, awkward.updates), settings)
+    expected = coverage_summary(coverage_counts(current))
     assert_same_rows(status, expected.select(status.columns))
     assert status.where("sample_id = 'sparse'").isEmpty()
 
 
-def test_refreshed_imputation(awkward, replay):
+def test_refreshed_imputation(awkward, replay, small_parts):
     job_dir = replay(lambda updates, folder: cohort.refresh_imputation(awkward.cohort, awkward.sites, updates, folder))
     results = cohort.open_refreshed_results(awkward.spark, job_dir)
     assert_same_rows(results.read(), run_sql(awkward.folder, sql.imputed_calls(CALLS_UPSERT_SQL)))
@@ -116,6 +124,56 @@ def test_a_moving_cap_changes_sites_far_from_the_update(spark, tmp_path, setting
     assert filled_after_recall(2, reads=20) == [100, 200, far - 50]
 
 
+def test_a_late_update_reads_neither_the_initial_calls_nor_all_earlier_updates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohort, "CALLS_PER_PART", 50)
+    starts, at = [number << 20 for number in range(1, 401)], datetime(2025, 3, 3, tzinfo=timezone.utc)
+    calls = [("s", "1", start + 5000, start + 5001, "+", 20 + start % 7, 50.0) for start in starts]
+    write_table(tmp_path, "initial", calls, schemas.CALLS)
+    initial = Cohort.of(spark.read.parquet(str(tmp_path / "initial.parquet")))
+    sites = literal_table(spark, [call[1:4] for call in calls], schemas.CATALOGUE)
+    (tmp_path / "feed").mkdir()
+
+    def deliver(name, updates):
+        write_table(tmp_path / "feed", name, updates, schemas.UPDATES)
+        stream = runner.read_update_feed(spark, str(tmp_path / "feed"))
+        cohort.refresh_imputation(initial, sites, stream, str(tmp_path / "job")).awaitTermination()
+
+    deliver("week", [(number, *call[:-1], 60.0, False, at, at) for number, call in enumerate(calls)])
+    (tmp_path / "initial.parquet").write_text("Corrupted on purpose, so that reading it fails.")
+    sizes, read_parts = [], SampleStore.read_parts
+
+    def counting(store, parts):
+        sizes.append((rows := read_parts(store, parts)).count())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(SampleStore, "read_parts", counting)
+        deliver("late", [(999, *calls[0][:-1], 70.0, False, at, at)])
+    assert max(sizes) < len(calls) / 4
+    results = cohort.open_refreshed_results(spark, str(tmp_path / "job")).read()
+    assert [tuple(row) for row in results.where("avg != 60").select("start_pos", "avg").collect()] == [(calls[0][2], 70)]
+
+
+def test_a_running_stream_finds_a_lone_hidden_file_and_rejects_a_bad_one_once(awkward, tmp_path, caplog):
+    inbox, results_dir = tmp_path / "inbox", str(tmp_path / "results")
+    inbox.mkdir()
+    # This file is corrupted on purpose.
+    (inbox / "_cut.bed").write_text("header\nchr1\t5\n")
+    lines = [bed_line(*call[1:]) for call in awkward.calls.where("sample_id = 'deep'").collect()]
+    (tmp_path / "upload").write_text("\n".join(["header", *lines]))
+    stream = watch_bed_folder(str(inbox), awkward.sites, results_dir, interval="1 second")
+    try:
+        (tmp_path / "upload").rename(inbox / "_x.bed")
+        deadline = time.monotonic() + 120
+        while not open_results(awkward.spark, results_dir).samples and stream.isActive and time.monotonic() < deadline:
+            time.sleep(0.5)
+    finally:
+        stream.stop()
+    assert not open_results(awkward.spark, results_dir).read(["_x"]).isEmpty()
+    assert caplog.text.count("Rejected _cut.bed") == 1
+    assert [path.read_text()[:9] for path in (tmp_path / "results" / "_rejected").iterdir()] == ["_cut.bed:"]
+
+
 def test_arriving_files_are_imputed_once_each(awkward, tmp_path, caplog):
     inbox, results_dir = tmp_path / "inbox", str(tmp_path / "results")
     (inbox / "old").mkdir(parents=True)
