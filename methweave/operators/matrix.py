@@ -4,12 +4,14 @@ Joining a cohort to itself would make a row for every pair of samples at every s
 batches of matrix rows to a few sums per pair of columns, and only these are shuffled.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from methweave.functions import array_of, double, exprs
 from methweave.functions.genome import SITE
@@ -25,6 +27,7 @@ _MOMENTS = (
 
 # Slots are pivoted in blocks of this many, which keeps the work per row the same however wide the matrix is.
 _BLOCK_SLOTS = 32
+_CELLS_IN_MEMORY = 1 << 20
 
 
 def site_matrix(rows: DataFrame, width: int, **counted: str) -> DataFrame:
@@ -60,14 +63,20 @@ def compare_columns(matrix: DataFrame, partners: Mapping[int, Sequence[int]]) ->
     schema = arrow_schema(_MOMENTS)
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in map(_as_array, batches):
+        totals: dict[int, np.ndarray] = {}
+        for values in matrix_blocks(batches):
             columns = np.ascontiguousarray(values.T)
             for slot, others in partners.items():
-                yield pa.RecordBatch.from_arrays(_moments(columns, slot, np.array(others, np.int32)), schema=schema)
+                moments = _moments(columns, slot, np.array(others))
+                totals[slot] = _pool(totals[slot], moments) if slot in totals else moments
+        for slot, moments in totals.items():
+            others, moments = np.array(partners[slot], np.int32)[moments[0] > 0], moments[:, moments[0] > 0]
+            columns = [np.full_like(others, slot), others, moments[0].astype(np.int64), *moments[1:]]
+            yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     batches = materialize(matrix.select("avgs").mapInArrow(reduce_batches, _MOMENTS))
 
-    # A batch's moments are taken about its own means, which keeps them precise. Here they move to the common means.
+    # A task's moments are taken about its own means, which keeps them precise. Here they move to the common means.
     centres = batches.groupBy(_PAIR).agg(*exprs("sum(n * mean_a) / sum(n) AS a", "sum(n * mean_b) / sum(n) AS b"))
     corr = denoised(
         """try_divide(
@@ -82,37 +91,43 @@ def compare_columns(matrix: DataFrame, partners: Mapping[int, Sequence[int]]) ->
     return batches.join(centres, _PAIR).groupBy(_PAIR).agg(*figures)
 
 
-def centred_gram_matrix(matrix: DataFrame, width: int) -> np.ndarray:
-    """The products of all columns with each other, after centring every site on its mean and taking gaps as 0."""
+def leading_axes(rows: DataFrame, width: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest singular values of the matrix whose rows are the arrays ``cells``, and their axes.
 
-    def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width, width))
-        for values in map(_as_array, batches):
-            centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
-            products += centred.T @ centred
-        yield pa.record_batch({"entry": np.arange(products.size), "product": products.ravel()})
-
-    partial = matrix.select("avgs").mapInArrow(reduce_batches, "entry bigint, product double")
-    total = partial.groupBy("entry").agg(F.sum("product").alias("product")).toArrow()
-    gram = np.zeros(width * width)
-    gram[total["entry"].to_numpy()] = total["product"].to_numpy()
-    return gram.reshape(width, width)
+    MLlib finds them by repeated distributed products with a vector, so no process holds ``width`` by ``width`` values.
+    """
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("cells").alias("cells")))
+    decomposition = RowMatrix(vectors, numCols=width).computeSVD(min(count, width))
+    return decomposition.s.toArray(), decomposition.V.toArray().T
 
 
-def _as_array(batch: pa.RecordBatch) -> np.ndarray:
-    """A batch of matrix rows as sites by slots, with NaN for nulls."""
-    return batch["avgs"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+def matrix_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Batches of matrix rows as bounded arrays of sites by slots, with NaN for nulls."""
+    for batch in filter(len, batches):
+        values = batch["avgs"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        yield from np.array_split(values, min(-(-values.size // _CELLS_IN_MEMORY), len(values)))
 
 
-def _moments(columns: np.ndarray, slot: int, others: np.ndarray) -> list[np.ndarray]:
-    """The :data:`_MOMENTS` of one column against each of the others with which it shares a site."""
+def _moments(columns: np.ndarray, slot: int, others: np.ndarray) -> np.ndarray:
+    """The :data:`_MOMENTS` after the two slots, as rows, of one column against each of the others."""
     shared = ~np.isnan(columns[slot] + columns[others])
-    others, shared = others[shared.any(1)], shared[shared.any(1)]
     n, sides, deviations = shared.sum(1), [], []
     for values in (np.broadcast_to(columns[slot], shared.shape), columns[others]):
-        mean = values.sum(1, where=shared) / n
+        mean = values.sum(1, where=shared) / np.maximum(n, 1)
         deviations.append(np.where(shared, values - mean[:, None], 0))
         low, high = values.min(1, where=shared, initial=np.inf), values.max(1, where=shared, initial=-np.inf)
         sides += [mean, np.square(deviations[-1]).sum(1), low, high]
     distance = np.abs(columns[slot] - columns[others]).sum(1, where=shared)
-    return [np.full_like(others, slot), others, n, distance, np.multiply(*deviations).sum(1), *sides]
+    return np.array([n, distance, np.multiply(*deviations).sum(1), *sides])
+
+
+def _pool(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of two sets of sites together, about their common means."""
+    means, squares, lows, highs = (np.array([row, row + 4]) for row in range(3, 7))
+    pooled = first + second
+    shifts, share = second[means] - first[means], second[0] / np.maximum(pooled[0], 1)
+    pooled[2] += first[0] * share * shifts.prod(axis=0)
+    pooled[squares] += first[0] * share * shifts**2
+    pooled[means] = first[means] + share * shifts
+    pooled[lows], pooled[highs] = np.minimum(first[lows], second[lows]), np.maximum(first[highs], second[highs])
+    return pooled

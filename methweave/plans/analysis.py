@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from methweave.operators.segments import segment_methylation
 from methweave.plans import sql
 from methweave.plans.study import Study
 from methweave.reports import analysis
+from methweave.reports.mixtures import tissue_mixtures
 from methweave.sources.parquet import write_table
 
 # The table inside a stored matrix that says which sample each position of ``avgs`` belongs to.
@@ -107,3 +109,14 @@ def sample_components(spark: SparkSession, study_dir: str) -> DataFrame:
     """The imputed samples on their first three principal components, which show tissues and batch effects."""
     study = Study(spark, study_dir)
     return analysis.sample_components(study.imputed, study.cohort, n_components=3)
+
+
+def methylation_segments(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Each imputed sample cut into stretches of low and high methylation that tolerate single noisy sites."""
+    return segment_methylation(Study(spark, study_dir).imputed, max_gap=1000)
+
+
+def tissue_deconvolution(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Each imputed sample's mixture of the other samples' tissues, to trace its origin and reveal contamination."""
+    study = Study(spark, study_dir)
+    return tissue_mixtures(study.imputed, study.sample_sheet)

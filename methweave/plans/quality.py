@@ -61,13 +61,22 @@ def chromosome_dosage(spark: SparkSession, study_dir: str) -> DataFrame:
 
 
 CHROMOSOME_DOSAGE_SQL = f"""
-    SELECT *, mean_coverage / nullif(median(mean_coverage) FILTER (chr NOT IN ('X', 'Y')) OVER w, 0) AS dosage
-    FROM (SELECT sample_id, chr, count(*) AS n_sites, avg(coalesce(total_coverage, 0)) AS mean_coverage
+    WITH reads AS (SELECT sample_id, {sql.BARE_CHR} AS chr, start_pos - coalesce(strand = '-', false)::INT AS start_pos,
+                          sum(coverage) AS n_reads
+                   FROM (SELECT DISTINCT * FROM meth_calls) GROUP BY 1, 2, 3)
+    SELECT *, mean_coverage / median(mean_coverage) FILTER (chr NOT IN ('X', 'Y') AND mean_coverage > 0) OVER w AS dosage
+    FROM (SELECT sample_id, chr, count(*) AS n_sites, avg(coalesce(n_reads, 0)) AS mean_coverage
           FROM (SELECT DISTINCT unnest((SELECT list(sample_id) FROM ({sql.SAMPLES}))) AS sample_id, * FROM cpg_sites)
-          LEFT JOIN ({sql.merged()}) USING (sample_id, chr, start_pos) GROUP BY ALL)
+          LEFT JOIN reads USING (sample_id, chr, start_pos) GROUP BY ALL)
     WINDOW w AS (PARTITION BY sample_id)"""
 
 
+def sample_sex_check(spark: SparkSession, study_dir: str) -> DataFrame:
+    """Each sample's sex by its depth on Y against its donor's record. A mismatch points to a swap or a wrong entry."""
+    study = Study(spark, study_dir)
+    return quality.sex_check(chromosome_dosage(spark, study_dir), study.sample_sheet, study.donor_sheet)
+
+
 def imputation_yield(spark: SparkSession, study_dir: str) -> DataFrame:
     """How complete each sample's chromosomes are before and after imputation."""
     study = Study(spark, study_dir)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
 from methweave.functions import array_of, exprs
-from methweave.functions.genome import SAMPLE_SITE, SITE, TILE_BASES
+from methweave.functions.genome import SAMPLE_SITE, SITE
 from methweave.functions.methylation import INTERPOLATED, distance_bin, within_reach
 from methweave.functions.stats import error_summary
 from methweave.operators.coverage import coverage_counts, coverage_summary, passes_coverage
-from methweave.operators.imputation import align_cohort, usable_sites
-from methweave.operators.neighbours import align_to_catalogue, along_tile, is_short, link_sites, own_sites, with_margins
+from methweave.operators.imputation import align_cohort, tiles_to_link, usable_sites
+from methweave.operators.neighbours import align_to_catalogue, link_sites, own_sites
 from methweave.operators.strands import calls_by_site
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
 from methweave.workspace import lookup_table, materialize
@@ -25,16 +25,17 @@ def min_coverage_sweep(
 
     Strands are merged and caps found once; only the neighbour search runs per minimum.
     """
-    reach, series = _short_reach(settings), ["sample_id", "min_coverage"]
+    reach, series = settings.max_distance, ["sample_id", "min_coverage"]
+    each_minimum, tiles = f"explode({array_of(minimums)}) AS min_coverage", tiles_to_link(cohort, sites, settings)
     usable = (
         usable_sites(cohort, sites, replace(settings, min_coverage=min(minimums)))
-        .selectExpr("*", f"explode({array_of(minimums)}) AS min_coverage")
+        .selectExpr("*", each_minimum)
         .where("total_coverage >= min_coverage")
     )
-    aligned = _with_error(align_to_catalogue(link_sites(usable, reach, series), sites, reach, series), "avg", reach)
-    figures = aligned.groupBy(series).agg(
-        *exprs("count(avg) AS n_observed", "count_if(avg IS NULL) AS n_imputed", *error_summary("error", "n_tested"))
-    )
+    linked = link_sites(usable, reach, series, None if tiles is None else tiles.selectExpr("*", each_minimum))
+    aligned = _with_error(align_to_catalogue(linked, sites, reach, series), "avg", reach)
+    counts = "count(avg) AS n_observed", f"count_if(avg IS NULL AND {INTERPOLATED} IS NOT NULL) AS n_imputed"
+    figures = aligned.groupBy(series).agg(*exprs(*counts, *error_summary("error", "n_tested")))
     return _for_every_setting(figures.drop("rmse"), cohort, "min_coverage", minimums)
 
 
@@ -105,26 +106,15 @@ def imputation_uncertainty(cohort: Cohort, sites: DataFrame, settings: Settings
 def block_holdout_accuracy(usable: DataFrame, block_bases: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Per sample, the interpolation error of its usable sites when the whole block around each is hidden.
 
-    The neighbours of a site are then the last site of an earlier block and the first of a later one, so all blocks
-    are tested in the same pass.
+    A site's neighbours are then those of its block's first and last site, so all blocks are tested in the same pass.
     """
-    reach, window = _short_reach(settings), along_tile()
-    linked = (
-        with_margins(usable.selectExpr("*", f"start_pos div {block_bases} AS block"), reach)
-        .selectExpr(
-            "*",
-            f"NOT block <=> lag(block) OVER {window} AS opens_block",
-            f"NOT block <=> lead(block) OVER {window} AS closes_block",
-        )
-        .selectExpr(
-            "*",
-            f"lag(IF(closes_block, start_pos, NULL)) IGNORE NULLS OVER {window} AS b_start",
-            f"lag(IF(closes_block, avg, NULL)) IGNORE NULLS OVER {window} AS b_meth",
-            f"lead(IF(opens_block, start_pos, NULL)) IGNORE NULLS OVER {window} AS f_start",
-            f"lead(IF(opens_block, avg, NULL)) IGNORE NULLS OVER {window} AS f_meth",
-        )
+    block = f"OVER (PARTITION BY sample_id, chr, start_pos div {block_bases})"
+    linked = own_sites(link_sites(usable, settings.max_distance)).selectExpr(
+        *SAMPLE_SITE, "tile", "avg",
+        *[f"min_by({name}, start_pos) {block} AS {name}" for name in ("b_start", "b_meth")],
+        *[f"max_by({name}, start_pos) {block} AS {name}" for name in ("f_start", "f_meth")],
     )
-    hidden = _with_error(own_sites(linked), "avg", reach).groupBy("sample_id")
+    hidden = _with_error(own_sites(linked), "avg", settings.max_distance).groupBy("sample_id")
     return hidden.agg(*exprs("count(*) AS n_hidden", *error_summary("error", "n_filled")))
 
 
@@ -135,6 +125,8 @@ def low_depth_accuracy(
 
     The strands are merged for all depths in one aggregation, so the calls are shuffled only once.
     """
+    if not settings.merge_strands:
+        raise ValueError("This report thins the reads of both strands of a site, so it needs merge_strands")
     series = ["sample_id", "divisor"]
     depths = array_of(
         f"""named_struct(
@@ -177,9 +169,3 @@ def _for_every_setting(figures: DataFrame, cohort: Cohort, setting: str, values:
     wanted = cohort.roster().selectExpr("sample_id", f"explode({array_of(values)}) AS {setting}")
     counts = [name for name in figures.columns if name.startswith("n_")]
     return wanted.join(cohort.lookup(figures, len(values)), ["sample_id", setting], "left").fillna(0, counts)
-
-
-def _short_reach(settings: Settings) -> int:
-    if not is_short(settings.max_distance):
-        raise ValueError(f"This report needs a max_distance from 1 to {TILE_BASES}")
-    return settings.max_distance

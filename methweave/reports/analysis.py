@@ -12,14 +12,11 @@ from methweave.functions import double, exprs
 from methweave.functions.genome import SITE
 from methweave.functions.stats import TOLERANCE, denoised
 from methweave.operators.intervals import sum_by_region
-from methweave.operators.matrix import centred_gram_matrix, compare_columns, site_matrix
+from methweave.operators.matrix import compare_columns, leading_axes, site_matrix
 from methweave.operators.neighbours import link_sites, own_sites
 from methweave.settings import NO_LIMIT
 from methweave.workspace import broadcast_within_bound, literal_table, materialize
 
-# Principal components come from a matrix of samples by samples, which has to fit in the memory of one process.
-MAX_COMPONENT_SAMPLES = 4096
-
 # Standard errors and component scores below this many percentage points count as zero.
 NEGLIGIBLE = 1e-6
 
@@ -44,6 +41,47 @@ def sample_correlation(imputed: DataFrame, cohort: Cohort) -> DataFrame:
     )
 
 
+def fill_from_similar_samples(
+    imputed: DataFrame, sites: DataFrame, max_sources: int = 5, min_shared_sites: int = 20
+) -> DataFrame:
+    """Estimate each of the ``sites`` that an imputed sample still lacks from the most similar samples that observed it.
+
+    Similarity is the correlation over at least ``min_shared_sites``, rounded to six decimals, and must be positive;
+    ties go to the first name. ``avg`` is the plain mean of up to ``max_sources`` samples, and null without any.
+    """
+    imputed = materialize(imputed.where("avg IS NOT NULL").drop("end_pos", "strand", "sample"))
+    cohort = Cohort.of(imputed)
+    names, roster = list(cohort.sample_ids), cohort.lookup(cohort.roster())
+    similar = (
+        sample_correlation(imputed, cohort)
+        .where(f"n_sites >= {min_shared_sites} AND round(corr, 6) > 0")
+        .selectExpr("stack(2, sample_a, sample_b, sample_b, sample_a) AS (owner, sample_id)", "-round(corr, 6) AS gap")
+        .join(roster, "sample_id")
+        .groupBy(F.col("owner").alias("sample_id"))
+        .agg(*exprs("sort_array(collect_list(struct(gap, slot))).slot AS ranking"))
+    )
+    rankings = cohort.lookup(cohort.roster().join(similar, "sample_id", "left"), rows_per_sample=len(names))
+
+    # Values are never negative, so an interpolated cell is marked by -1: it is no gap, but no source either.
+    slotted = imputed.join(roster, "sample_id").withColumn("avg", F.expr("IF(is_imputed, -1, avg)"))
+    cells = f"coalesce(avgs, array_repeat(double(NULL), {len(names)})) AS avgs"
+    sources = f"slice(filter(coalesce(ranking, array()), other -> avgs[other] >= 0), 1, {max_sources}) AS sources"
+    return (
+        sites.join(site_matrix(slotted, len(names)), SITE, "left")
+        .selectExpr(*SITE, cells)
+        .selectExpr("*", "posexplode(avgs) AS (slot, cell)")
+        .where("cell IS NULL")
+        .join(rankings, "slot")
+        .selectExpr("*", sources)
+        .select(
+            "sample_id", *SITE,
+            F.size("sources").alias("n_sources"),
+            _name_at(names, "get(sources, 0)").alias("best_source"),
+            F.expr("try_divide(aggregate(sources, 0D, (total, other) -> total + avgs[other]), size(sources)) AS avg"),
+        )
+    )
+
+
 def find_replicates(cohort: Cohort, sample_sheet: DataFrame) -> dict[str, set[str]]:
     """For each sample of the cohort that has any, the other samples of the same donor and tissue."""
     registered = sample_sheet.dropna(subset=["donor_id", "tissue"]).where(F.col("sample_id").isin(*cohort.sample_ids))
@@ -160,21 +198,21 @@ def differential_regions(differences: DataFrame, min_t: float, max_gap: int, min
 def sample_components(imputed: DataFrame, cohort: Cohort, n_components: int) -> DataFrame:
     """Each imputed sample's score on the first principal components, over the sites that half of them have.
 
-    There are far more sites than samples, so Spark reduces the sites to the products of samples with each other,
-    whose eigenvectors give the scores exactly. A component's sign makes its largest score positive.
+    Every site is centred on its mean, and gaps count as 0. A component's sign makes its largest score positive.
     """
-    width = len(cohort.sample_ids)
-    if width > MAX_COMPONENT_SAMPLES:
-        raise ValueError(f"Principal components are limited to {MAX_COMPONENT_SAMPLES} samples, not {width}")
     matrix = materialize(cohort_matrix(imputed, cohort).select("n_values", "avgs"))
     filled = matrix.select(F.posexplode("avgs").alias("slot", "avg")).dropna().select("slot").distinct()
     slots = sorted(row.slot for row in filled.collect())
-    gram = centred_gram_matrix(matrix.where(F.col("n_values") >= len(slots) / 2), width)[np.ix_(slots, slots)]
-
-    rows, total = [], np.trace(gram)
-    variances, axes = np.linalg.eigh(gram)
-    for component, variance, axis in zip(range(1, n_components + 1), variances[::-1], axes.T[::-1]):
-        if total < NEGLIGIBLE**2 or variance / total < TOLERANCE:
+    mean = "explode(array(aggregate(avgs, 0D, (total, avg) -> total + coalesce(avg, 0)) / n_values)) AS mean"
+    common = matrix.where(F.col("n_values") >= max(len(slots) / 2, 1)).selectExpr("avgs", mean)
+    centred = materialize(common.selectExpr("transform(avgs, avg -> coalesce(avg - mean, 0)) AS cells"))
+    total = centred.selectExpr("sum(aggregate(cells, 0D, (total, cell) -> total + cell * cell))").first()[0] or 0
+
+    rows = []
+    spreads, axes = leading_axes(centred, len(cohort.sample_ids), n_components) if total >= NEGLIGIBLE**2 else ([], [])
+    for component, (spread, axis) in enumerate(zip(spreads, axes), 1):
+        variance, axis = spread**2, axis[slots]
+        if variance / total < TOLERANCE:
             break
         largest = np.argmax(np.abs(axis) >= np.abs(axis).max() - TOLERANCE)
         scores = axis * np.sqrt(variance) * np.sign(axis[largest])

@@ -16,7 +16,14 @@ ERROR_ACCURACY = 2_000
 
 # A set sketch keeps the 2 ** SKETCH_BITS smallest hashes: it is exact up to that size, then off by about 0.8 percent.
 SKETCH_BITS = 14
-_SITE_SKETCH = f"theta_sketch_agg(xxhash64(chr, start_pos), {SKETCH_BITS}) AS sketch"
+# A share measured on 2 ** OVERLAP_BITS hashes has a standard error below 0.008, a sixth of what is tolerated.
+OVERLAP_BITS = 12
+# Samples are paired in blocks, so that a sketch is shuffled once per block of partners and not once per partner.
+_BLOCK_SAMPLES = 64
+
+
+def _site_sketch(bits: int) -> str:
+    return f"theta_sketch_agg(xxhash64(chr, start_pos), {bits}) AS sketch"
 
 
 def coverage_quantiles(merged: DataFrame, per_mille: Sequence[int]) -> DataFrame:
@@ -51,7 +58,7 @@ def distinct_sites(calls: DataFrame, sample_sheet: DataFrame) -> DataFrame:
         calls.where(f"{IS_STRANDED} AND coverage > 0")
         .selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")
         .groupBy("sample_id")
-        .agg(*exprs("count(*) AS n_calls", _SITE_SKETCH))
+        .agg(*exprs("count(*) AS n_calls", _site_sketch(SKETCH_BITS)))
         .join(sample_sheet, "sample_id", "left")
         .selectExpr(f"explode({groups}) AS (scope, group_name)", "n_calls", "sketch")
         .groupBy("scope", "group_name")
@@ -61,22 +68,26 @@ def distinct_sites(calls: DataFrame, sample_sheet: DataFrame) -> DataFrame:
 
 def sample_overlap(observed: DataFrame, cohort: Cohort) -> DataFrame:
     """An estimate, for every two samples, of the sites both observe as a share of those that either observes."""
-    sketches = observed.groupBy("sample_id").agg(*exprs("count(*) AS n", _SITE_SKETCH))
-    sketches = materialize(sketches.join(cohort.lookup(cohort.roster()), "sample_id"))
-
-    def side(suffix: str) -> DataFrame:
-        columns = [f"{name} AS {name}_{suffix}" for name in ("slot", "n", "sketch")]
-        return sketches.selectExpr(f"sample_id AS sample_{suffix}", *columns)
+    blocks = materialize(
+        observed.groupBy("sample_id")
+        .agg(*exprs("count(*) AS n", _site_sketch(OVERLAP_BITS)))
+        .join(cohort.lookup(cohort.roster()), "sample_id")
+        .groupBy(*exprs(f"slot div {_BLOCK_SAMPLES} AS block"))
+        .agg(*exprs("collect_list(struct(slot, sample_id, n, sketch)) AS members"))
+    )
+    n_blocks = len(cohort.sample_ids) // _BLOCK_SAMPLES + 1
+    later, earlier = f"explode(sequence(block, {n_blocks - 1})) AS block_b", "explode(sequence(0, block)) AS block_a"
+    paired = blocks.selectExpr("block AS block_a", later, "members AS members_a").join(
+        blocks.selectExpr(earlier, "block AS block_b", "members AS members_b"), ["block_a", "block_b"]
+    )
 
     # Both sets are measured on the hashes that their union keeps, so the share cannot exceed 1.
-    either = f"theta_union(sketch_a, sketch_b, {SKETCH_BITS})"
-    both = f"theta_intersection(theta_intersection(sketch_a, sketch_b), {either})"
+    either = f"theta_union(a.sketch, b.sketch, {OVERLAP_BITS})"
+    both = f"theta_intersection(theta_intersection(a.sketch, b.sketch), {either})"
     share = f"theta_sketch_estimate({both}) / theta_sketch_estimate({either}) AS jaccard_estimate"
-    last_slot = len(cohort.sample_ids) - 1
     return (
-        side("a")
-        .where(f"slot_a < {last_slot}")
-        .selectExpr("*", f"explode(sequence(slot_a + 1, {last_slot})) AS slot_b")
-        .join(side("b"), "slot_b")
-        .selectExpr("sample_a", "sample_b", "n_a", "n_b", share)
+        paired.selectExpr("explode(members_a) AS a", "members_b")
+        .selectExpr("a", "explode(members_b) AS b")
+        .where("a.slot < b.slot")
+        .selectExpr("a.sample_id AS sample_a", "b.sample_id AS sample_b", "a.n AS n_a", "b.n AS n_b", share)
     )

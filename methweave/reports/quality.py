@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame
 
 from methweave.cohort import Cohort
 from methweave.functions import double, exprs
-from methweave.functions.genome import IS_STRANDED, SAMPLE_SITE, SEX_CHROMOSOMES, SITE
+from methweave.functions.genome import BARE_CHR, IS_STRANDED, SAMPLE_SITE, SEX_CHROMOSOMES, SITE, SITE_START
 from methweave.functions.methylation import within_reach
 from methweave.functions.stats import TOLERANCE, pearson
-from methweave.operators.coverage import coverage_counts, coverage_summary, cumulative_coverage
+from methweave.operators.coverage import coverage_counts, coverage_summary, cumulative_coverage, measured_sites
 from methweave.operators.imputation import interpolate_cohort
-from methweave.operators.strands import calls_by_site, distinct_calls, merge_strands, strand_sum
+from methweave.operators.strands import calls_by_site, distinct_calls, strand_sum
 from methweave.settings import DEFAULTS, Settings
 
 BAND_WIDTH, LAST_BAND = 10, 9
 
+# One Y chromosome has about half the usual depth, and stray reads far less.
+MIN_MALE_Y_DOSAGE = 0.15
+
 
 def _count_by_origin(imputed: DataFrame, *by: str) -> DataFrame:
     figures = exprs(
@@ -26,12 +29,15 @@ def _count_by_origin(imputed: DataFrame, *by: str) -> DataFrame:
 
 
 def funnel(cohort: Cohort, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per sample, the sites that each stage of a run keeps, drops and fills. A low site does not count as capped."""
+    """Per sample, the sites that each stage of a run keeps, drops and fills. A low site does not count as capped.
+
+    Without strand merging, every call with a coverage is a site up to ``n_observed``; ``n_used`` counts positions.
+    """
     # The stranded calls are counted from the shuffle that the strand merge needs anyway.
     stranded = calls_by_site(cohort.calls).select("sample_id")
     unstranded = distinct_calls(cohort.calls.where(f"NOT {IS_STRANDED}")).select("sample_id")
     calls = stranded.union(unstranded).groupBy("sample_id").agg(*exprs("count(*) AS n_calls"))
-    coverage = coverage_summary(coverage_counts(merge_strands(cohort.calls)), settings)
+    coverage = coverage_summary(coverage_counts(measured_sites(cohort.calls, settings)), settings)
     result = _count_by_origin(interpolate_cohort(cohort, sites, settings), "sample_id")
 
     counts = cohort.roster().withColumn("n_eligible", sites.selectExpr("count(*)").scalar())
@@ -78,12 +84,15 @@ def strand_concordance(calls: DataFrame, settings: Settings = DEFAULTS) -> DataF
 def chromosome_dosage(cohort: Cohort, catalogue: DataFrame) -> DataFrame:
     """Each sample's reads per catalogue site on every chromosome, and that ``dosage`` relative to its usual depth.
 
-    The usual depth is the median over all but the sex chromosomes. A lost chromosome stands out with a dosage near
-    0, and those of X and Y show the donor's sex, which exposes swapped samples before they are imputed.
+    Calls without a strand count at their own position. The usual depth is the median over the chromosomes that have
+    reads, apart from X and Y, so it also suits a panel. A lost chromosome stands out with a dosage near 0.
     """
     sites = catalogue.selectExpr(*SITE).distinct()
-    reads = merge_strands(cohort.calls).join(sites, SITE).groupBy("sample_id", "chr")
-    usual = f"median(IF(chr IN {SEX_CHROMOSOMES}, NULL, mean_coverage)) OVER (PARTITION BY sample_id)"
+    placed = distinct_calls(cohort.calls).selectExpr(
+        "sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos", "coverage AS total_coverage"
+    )
+    reads = placed.join(sites, SITE).groupBy("sample_id", "chr")
+    usual = f"median(IF(chr IN {SEX_CHROMOSOMES}, NULL, nullif(mean_coverage, 0))) OVER (PARTITION BY sample_id)"
     return (
         cohort.for_each_sample(sites.groupBy("chr").agg(*exprs("count(*) AS n_sites")))
         .join(reads.agg(*exprs("sum(total_coverage) AS n_reads")), ["sample_id", "chr"], "left")
@@ -92,6 +101,25 @@ def chromosome_dosage(cohort: Cohort, catalogue: DataFrame) -> DataFrame:
     )
 
 
+def sex_check(dosage: DataFrame, sample_sheet: DataFrame, donor_sheet: DataFrame) -> DataFrame:
+    """Per sample, the sex that its depth on Y shows against the one recorded for its donor, to expose swaps.
+
+    A panel may not cover Y at all, so it is never called female. ``mismatch`` is null unless both sexes are known.
+    """
+    recorded = "CASE WHEN sex IN ('f', 'female') THEN 'female' WHEN sex IN ('m', 'male') THEN 'male' END"
+    measured = f"""
+        CASE WHEN y_dosage >= {double(MIN_MALE_Y_DOSAGE)} THEN 'male'
+             WHEN y_dosage IS NOT NULL AND NOT assay <=> 'panel' THEN 'female' END"""
+    return (
+        dosage.groupBy("sample_id")
+        .agg(*exprs("max(IF(chr = 'Y', dosage, NULL)) AS y_dosage"))
+        .join(sample_sheet.select("sample_id", "donor_id", "assay"), "sample_id", "left")
+        .join(donor_sheet.selectExpr("donor_id", "lower(trim(sex)) AS sex"), "donor_id", "left")
+        .selectExpr("sample_id", "donor_id", "y_dosage", f"{measured} AS measured_sex", f"{recorded} AS recorded_sex")
+        .selectExpr("*", "measured_sex != recorded_sex AS mismatch")
+    )
+
+
 def imputation_yield(imputed: DataFrame, cohort: Cohort, sites: DataFrame) -> DataFrame:
     """Per sample and chromosome, the share of the eligible sites that has a value before and after imputation."""
     chromosomes = cohort.for_each_sample(sites.groupBy("chr").agg(*exprs("count(*) AS n_eligible")))

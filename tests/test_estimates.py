@@ -46,7 +46,9 @@ def test_small_sets_of_sites_are_counted_exactly(awkward):
     assert_same_rows(estimates.approx_distinct_sites(awkward.spark, awkward.folder), run_sql(awkward.folder, statement))
 
 
-def test_small_sets_of_sites_overlap_exactly(awkward):
+@pytest.mark.parametrize("block_samples", [2, 64])
+def test_small_sets_of_sites_overlap_exactly(awkward, monkeypatch, block_samples):
+    monkeypatch.setattr("methweave.reports.estimates._BLOCK_SAMPLES", block_samples)
     observed = sql_frame(awkward.folder, sql.observed()).groupby("sample_id")
     sets = {name: set(zip(rows["chr"], rows["start_pos"])) for name, rows in observed}
     expected = [
@@ -89,3 +91,12 @@ def test_undefined_components_are_left_out(spark, values, expected):
     rows = [(str(index), "1", 5, value, False) for index, value in enumerate(values)]
     imputed = literal_table(spark, rows, "sample_id string, chr string, start_pos long, avg double, is_imputed boolean")
     assert rows_of(sample_components(imputed, Cohort.of(imputed), 3)) == [pytest.approx(row) for row in expected]
+
+
+def test_components_of_thousands_of_samples(spark):
+    values = np.random.default_rng(0).uniform(0, 100, (4200, 5))
+    rows = [(f"{sample:04}", "1", site, value, False) for (sample, site), value in np.ndenumerate(values)]
+    imputed = literal_table(spark, rows, "sample_id string, chr string, start_pos long, avg double, is_imputed boolean")
+    left, singular, _ = np.linalg.svd(values - values.mean(axis=0), full_matrices=False)
+    scores = [row[2] for row in rows_of(sample_components(imputed, Cohort.of(imputed), 3))]
+    np.testing.assert_allclose(np.abs(scores).reshape(-1, 3), np.abs(left * singular)[:, :3], atol=1e-5)

@@ -7,6 +7,7 @@ import pytest
 
 from methweave import workspace
 from methweave.cohort import list_samples
+from methweave.operators import matrix
 from methweave.plans import accuracy, analysis, audits, features, preparation, quality
 from methweave.session import apply_defaults, make_room
 from tests.comparison import assert_same_rows, session_options
@@ -104,3 +105,22 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_local_folder_on_a_cluster_must_be_shared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "on_one_machine", lambda _: False)
+    workspace.require_shared(spark, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+    # As if the executors had written to disks of their own.
+    monkeypatch.setattr(workspace.FileSystem, "glob", lambda *_: [])
+    with pytest.raises(RuntimeError, match="not shared by all executors"):
+        workspace.require_shared(spark, str(tmp_path))
+
+
+def test_pair_statistics_leave_each_task_once_however_many_sites_it_has(spark, monkeypatch):
+    partial_rows = []
+    monkeypatch.setattr(matrix, "materialize", lambda frame: partial_rows.append(frame.count()) or frame)
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        for n_sites in (200, 2000):
+            matrix.compare_columns(spark.range(0, n_sites, 1, 2).selectExpr("array(1D * id, 2D) AS avgs"), {0: [1]})
+    assert partial_rows == [2, 2]
