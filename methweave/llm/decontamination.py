@@ -68,7 +68,8 @@ def find_contamination(
         suspects = join_documents(texts, candidates.select("doc_id", "row_key").distinct(), "left_semi")
         present = suspects.withColumn("shingle", F.explode(_shingle_set("doc.text", shingle_words))).drop("doc")
         if parts.count() <= BROADCAST_ROWS:
-            present = present.join(F.broadcast(parts.select("shingle")), "shingle", "left_semi")
+            known = F.broadcast(parts.select(F.xxhash64("shingle").alias("hash")))
+            present = present.join(known, F.xxhash64("shingle") == F.col("hash"), "left_semi")
         wanted = spread_join(candidates, parts, "item", ["row_key"], weights=key_counts(candidates, "item"))
         shared = present.distinct().join(wanted.drop("doc_id"), ["row_key", "shingle"])
         scored = shared.groupBy("doc_id", "row_key", "item").agg((F.count("*") / F.max("size")).alias("containment"))
@@ -80,7 +81,7 @@ def find_contamination(
 
 
 def contamination_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and the best ``containment`` among its matches."""
+    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items`` and its best ``containment``."""
     found = matches.groupBy("doc_id", "row_key").agg(F.count("*").alias("n"), F.max("containment").alias("best"))
     return join_documents(docs.select("doc_id", "text"), found, "left").selectExpr(
         "doc_id", "n IS NOT NULL AS contaminated", "coalesce(n, 0) AS n_items", "coalesce(best, 0) AS containment"

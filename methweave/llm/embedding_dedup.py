@@ -51,8 +51,8 @@ def embedding_groups(
         distinct = keep(keep(counted).withColumn("node", F.monotonically_increasing_id()))
         hashing = hashing or LatticeHash.plan(distinct.count(), threshold, recall)
 
-        cells = F.arrow_udf(lambda embeddings: _all_cells(embeddings, hashing), "array<long>")
-        entries = distinct.select("node", "n_rows", "embedding", F.posexplode(cells("embedding")).alias("slot", "bucket"))
+        cells = F.arrow_udf(lambda embeddings: _all_cells(embeddings, hashing), "array<long>")("embedding")
+        entries = distinct.select("node", "n_rows", "embedding", F.posexplode(cells).alias("slot", "bucket"))
         compare = partial(_compare_in_tiles, hashing=hashing, threshold=threshold)
         findings = keep(deal_into_tiles(entries, part_rows, keep).mapInArrow(compare, _FINDINGS))
 

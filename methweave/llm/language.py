@@ -76,9 +76,11 @@ def train_language_model(
         sample = keep(keyed.join(broadcast_within_bound(chosen, n_texts), ["lang", "draw"]).distinct())
         languages = tuple(sorted(row.lang for row in chosen.select("lang").distinct().collect()))
 
-        gram_sets = F.arrow_udf(_gram_sets, "array<int>")
-        marks = sample.orderBy("turn", "lang", "draw").limit(landmarks).select("turn", "lang", "draw", gram_sets("text"))
-        grams, members = _landmark_matrix([np.array(row[3]) for row in sorted(marks.collect())])
+        gram_sets = F.arrow_udf(_gram_sets, "array<int>")("text").alias("grams")
+        order = ["turn", "lang", "draw"]
+        marks = sample.orderBy(order).limit(landmarks).select(*order, gram_sets).toArrow()
+        ordered = marks.sort_by([(name, "ascending") for name in order])["grams"]
+        grams, members = _landmark_matrix([own.values.to_numpy() for own in ordered])
         basis = _nystrom_basis(members)
 
         space = spark.sparkContext.broadcast((grams, np.packbits(members, axis=1), basis))

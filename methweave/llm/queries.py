@@ -67,6 +67,20 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return contamination_report(docs, find_contamination(docs, read_table(spark, corpus_dir, "benchmark"), 5, 0.8))
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+    WITH worded AS (SELECT * EXCLUDE (text), regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
+                    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)),
+         shingled AS (SELECT DISTINCT doc_id, item_id, unnest([array_to_string(words[i : i + 4], ' ')
+                                                               FOR i IN range(1, greatest(len(words) - 3, 2))]) AS run
+                      FROM worded WHERE len(words) > 0),
+         items AS (SELECT item_id, run, count(*) OVER (PARTITION BY item_id) AS size
+                   FROM shingled WHERE item_id IS NOT NULL),
+         matches AS (SELECT doc_id, count(*) / size AS share FROM shingled JOIN items USING (run)
+                     GROUP BY doc_id, items.item_id, size HAVING share >= 0.8)
+    SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items, coalesce(max(share), 0) AS containment
+    FROM documents LEFT JOIN matches USING (doc_id) GROUP BY doc_id"""
+
+
 def repeated_substrings(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, what the removal of repeated 100-byte strings takes away, and a digest of what is left."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
@@ -95,6 +109,17 @@ def frequent_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return stripped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+FREQUENT_LINES_SQL = r"""
+    WITH lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+                   FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)),
+         keyed AS (SELECT *, translate(regexp_replace(line, '^[ \x09-\x0D]+|[ \x09-\x0D]+$', '', 'g'),
+                                       'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key FROM lines),
+         judged AS (SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS dropped FROM keyed)
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+           sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+
 def simhash_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, its SimHash of four-word shingles and its group of fingerprints at most four bits apart."""
     groups = simhash_groups(read_table(spark, corpus_dir, "documents"), shingle_words=4, max_distance=4)

@@ -3,6 +3,8 @@
 import os
 from collections.abc import Callable, Iterable
 
+import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,19 @@ def corpus_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def stated(corpus_dir: str) -> Callable[[str], pa.Table]:
+    """Run a DuckDB statement on the corpus."""
+
+    def run(statement: str) -> pa.Table:
+        with duckdb.connect() as connection:
+            for name in ("documents", "benchmark"):
+                connection.read_parquet(f"{corpus_dir}/{name}.parquet").create_view(name)
+            return connection.sql(statement).to_arrow_table()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Build a table of several partitions that always has extra columns with clashing names."""

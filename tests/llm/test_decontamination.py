@@ -8,6 +8,7 @@ import pytest
 
 from methweave.llm import decontamination, frames, queries
 from methweave.llm.decontamination import contamination_report, drop_contaminated, find_contamination
+from tests.comparison import assert_same_rows
 from tests.llm.made_up import prose, rows_of
 
 
@@ -45,7 +46,8 @@ def test_partial_copies_equal_brute_force_with_and_without_broadcast(table, item
     doc_rows, item_rows = planted_corpus()
     expected = brute_force(doc_rows, item_rows)
     assert 50 < len(expected) < 140 and any(score == 0.8 for _, _, score in expected)
-    assert rows_of(find_contamination(table(doc_rows), items(item_rows)), "doc_id", "item_id", "containment") == expected
+    matches = find_contamination(table(doc_rows), items(item_rows))
+    assert rows_of(matches, "doc_id", "item_id", "containment") == expected
 
 
 def test_odd_rows_without_any_python_in_tasks(table, items, monkeypatch):
@@ -83,9 +85,11 @@ def test_empty_tables(table, items):
     assert find_contamination(table(rows), items([])).collect() == []
 
 
-def test_query_equals_brute_force(spark, corpus_dir):
+def test_query_equals_brute_force_and_its_statement(spark, corpus_dir, stated):
     docs = list(rows_of(queries.read_table(spark, corpus_dir, "documents"), "doc_id", "text"))
     expected = brute_force(docs, rows_of(queries.read_table(spark, corpus_dir, "benchmark"), "item_id", "text"))
     n_items = Counter(doc_id for doc_id, _, _ in expected)
-    report = rows_of(queries.benchmark_contamination(spark, corpus_dir), "doc_id", "contaminated", "n_items")
+    result = queries.benchmark_contamination(spark, corpus_dir)
+    assert_same_rows(result, stated(queries.BENCHMARK_CONTAMINATION_SQL))
+    report = rows_of(result, "doc_id", "contaminated", "n_items")
     assert n_items and report == Counter((doc_id, doc_id in n_items, n_items[doc_id]) for doc_id, _ in docs)

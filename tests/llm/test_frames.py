@@ -34,7 +34,8 @@ def test_running_total_follows_the_global_order(table):
 
 def test_components_of_long_paths_and_stars(table):
     names = random.Random(0).sample(range(-5000, 5000), 900)
-    links = [*pairwise(names[:150]), *((names[150], leaf) for leaf in names[151:600]), *pairwise(sorted(names[600:800]))]
+    star = [(names[150], leaf) for leaf in names[151:600]]
+    links = [*pairwise(names[:150]), *star, *pairwise(sorted(names[600:800]))]
     nodes = table([(name, -name) for name in names], "id long, member long").selectExpr("id AS node", "member")
     edges = table([(max(link), min(link)) for link in links], graph.EDGES).select("child", "parent")
     # Without merging of small partitions, no task sees a whole component.

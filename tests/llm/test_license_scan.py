@@ -46,7 +46,7 @@ def test_repeated_words_are_aligned_inside_the_gaps_between_anchors():
 
 
 def test_every_template_is_told_from_all_others(table):
-    found = matches_in(table, [f"{prose(1, 30)} the of {template.text} and the {prose(2, 30)}" for template in TEMPLATES])
+    found = matches_in(table, [f"{prose(1, 30)} the of {t.text} and the {prose(2, 30)}" for t in TEMPLATES])
     assert [[(m.license, m.coverage) for m in matches] for matches in found] == [[(t.license, 1)] for t in TEMPLATES]
 
 
@@ -69,7 +69,7 @@ def test_edited_scattered_and_repeated_wording(table):
 
 
 def test_odd_rows_with_own_templates(table):
-    own = [Template("Own", "restricted", "Nur für den Hausgebrauch"), Template("Tie", "x", "nur für den Hausgebrauch")]
+    own = [Template("Own", "x", "Nur für den Hausgebrauch"), Template("Tie", "x", "nur für den Hausgebrauch")]
     rows = [(1, None), (2, ""), (None, "NUR FÜR DEN HAUSGEBRAUCH"), *[(3, "nur für den hausgebrauch!")] * 2]
     found = find_licenses(table(rows), own).selectExpr("doc_id", "array_join(matches.license, ',') AS names")
     assert rows_of(found) == Counter([(1, ""), (2, ""), (None, "Own"), (3, "Own"), (3, "Own")])

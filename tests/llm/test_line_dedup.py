@@ -9,6 +9,7 @@ import pytest
 
 from methweave.llm import queries
 from methweave.llm.line_dedup import LineIndex, drop_frequent_lines, hashed_lines
+from tests.comparison import assert_same_rows
 from tests.llm.made_up import rows_of
 
 COLUMNS = ("doc_id", "n_lines", "n_dropped", "text")
@@ -78,7 +79,9 @@ def test_no_documents(table):
     assert drop_frequent_lines(table([])).collect() == []
 
 
-def test_query_equals_brute_force(spark, corpus_dir):
+def test_query_equals_brute_force_and_its_statement(spark, corpus_dir, stated):
     rows = list(rows_of(queries.read_table(spark, corpus_dir, "documents"), "doc_id", "text"))
     expected = Counter((*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in brute_force(rows, 10))
-    assert rows_of(queries.frequent_lines(spark, corpus_dir)) == expected
+    result = queries.frequent_lines(spark, corpus_dir)
+    assert rows_of(result) == expected
+    assert_same_rows(result, stated(queries.FREQUENT_LINES_SQL))

@@ -19,8 +19,8 @@ from methweave.llm.tokens import BulkEncoder, tokenizer_file
 from tests.llm.made_up import prose, rows_of
 
 PATH = tokenizer_file("byte_bpe_50k.json")
-AWKWARD = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'", "'s", "ll", "the", "7", ".", "é"]
-TEXTS = st.none() | st.text() | st.lists(st.sampled_from([*AWKWARD, "猫", "×", "<|endoftext|>"])).map("".join)
+AWKWARD = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'", "'s", "ll", "the", "7", "."]
+TEXTS = st.none() | st.text() | st.lists(st.sampled_from([*AWKWARD, "é", "猫", "×", "<|endoftext|>"])).map("".join)
 
 
 @pytest.fixture(scope="module")
