@@ -27,7 +27,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and update ``n_chars``. Every row stays; null becomes empty."""
+    """Remove the lines that ten or more documents share, and update ``n_chars``. All rows stay; null turns empty."""
     updates = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     stripped = drop_frequent_lines(docs, min_docs=10)
     return stripped.select(*(updates.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
