@@ -35,14 +35,14 @@ def fit_trees(candidate: Forest | Boosted, rows: DataFrame, seed: int) -> TreeMo
 
 def fit_folds(candidate: Forest | Boosted, rows: DataFrame, seed: int) -> dict[int, TreeModel]:
     """One model for each fold, trained on all the others."""
-    return side_by_side(rows.sparkSession, lambda fold: fit_trees(candidate, rows.where(f"fold != {fold}"), seed), FOLDS)
+    return side_by_side(rows.sparkSession, lambda fold: fit_trees(candidate, rows[rows.fold != fold], seed), FOLDS)
 
 
 def predict_out_of_fold(rows: DataFrame, fitted: Sequence[Mapping[int, TreeModel]]) -> DataFrame:
     """Add to each row the predictions of the models that did not see its fold."""
 
     def predict(fold: int) -> DataFrame:
-        return reduce(lambda scored, models: models[fold].transform(scored), fitted, rows.where(f"fold = {fold}"))
+        return reduce(lambda scored, models: models[fold].transform(scored), fitted, rows[rows.fold == fold])
 
     return reduce(DataFrame.union, map(predict, FOLDS))
 

@@ -80,7 +80,7 @@ def _tile_map(sites: str, max_gap: int) -> str:
 
 
 def _pass_along(maps: np.ndarray, restarts: np.ndarray, initial: np.ndarray) -> np.ndarray:
-    """The value that enters each of a row of ``maps`` (shift, low, high): ``initial`` at restarts, else the last out."""
+    """What enters each of a series of ``maps``: ``initial`` at restarts, and elsewhere what the map before gives."""
     shift, low, high = maps
     low, high = (np.where(restarts, np.clip(initial + shift, low, high), bound) for bound in (low, high))
     shift, span = shift.copy(), 1

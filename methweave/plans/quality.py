@@ -64,7 +64,8 @@ CHROMOSOME_DOSAGE_SQL = f"""
     WITH reads AS (SELECT sample_id, {sql.BARE_CHR} AS chr, start_pos - coalesce(strand = '-', false)::INT AS start_pos,
                           sum(coverage) AS n_reads
                    FROM (SELECT DISTINCT * FROM meth_calls) GROUP BY 1, 2, 3)
-    SELECT *, mean_coverage / median(mean_coverage) FILTER (chr NOT IN ('X', 'Y') AND mean_coverage > 0) OVER w AS dosage
+    SELECT *,
+           mean_coverage / median(mean_coverage) FILTER (chr NOT IN ('X', 'Y') AND mean_coverage > 0) OVER w AS dosage
     FROM (SELECT sample_id, chr, count(*) AS n_sites, avg(coalesce(n_reads, 0)) AS mean_coverage
           FROM (SELECT DISTINCT unnest((SELECT list(sample_id) FROM ({sql.SAMPLES}))) AS sample_id, * FROM cpg_sites)
           LEFT JOIN reads USING (sample_id, chr, start_pos) GROUP BY ALL)

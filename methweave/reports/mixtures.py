@@ -68,7 +68,7 @@ def best_mixture(products: np.ndarray) -> np.ndarray:
 
 
 def _best_among(products: np.ndarray, shares: np.ndarray, active: np.ndarray) -> np.ndarray:
-    """Move towards the best mixture of the ``active`` tissues, and drop each one whose share reaches zero on the way."""
+    """Move towards the best mixture of the ``active`` tissues, and drop each whose share reaches zero on the way."""
     while True:
         target = np.zeros(len(shares))
         target[active] = np.linalg.lstsq(products[np.ix_(active, active)] + 1, np.ones(len(active)))[0]

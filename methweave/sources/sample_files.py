@@ -9,7 +9,7 @@ from methweave.sources.filesystem import FileSystem, literal_path
 from methweave.workspace import broadcast_within_bound, literal_table
 
 # Looking for the checksum file of a local file is what fails on a colon. No other reader may inherit this choice.
-_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 class SampleFiles:
@@ -30,7 +30,7 @@ class SampleFiles:
             path = filesystem.qualified(path)
             if (name := path.rpartition("/")[2]).startswith("_") or ":" in name:
                 self.options[f"fs.viewfs.mounttable.{table}.link./{number}"] = filesystem.uri(path)
-                self.options |= _WITHOUT_CHECKSUM_FILES
+                self.options |= _WITHOUT_CHECKSUMS
                 path = f"viewfs://{table}/{number}"
             readable[path] = sample_id
         self.paths = [literal_path(path) for path in readable]

@@ -105,7 +105,7 @@ class SampleStore:
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes that hold no current row, for the owner to remove."""
         in_use = self._folders_in_use()
-        folders = (entry for parent in (self.root, self._staging) for entry in self._filesystem.glob(parent, "v[0-9]*-*"))
+        folders = self._filesystem.glob(self.root, "v[0-9]*-*") + self._filesystem.entries(self._staging)
         return [entry.path for entry in folders if entry.name not in in_use]
 
     def _folders_in_use(self) -> set[str]:

@@ -204,7 +204,8 @@ def test_a_time_limit_ends_a_search_part_way_with_all_folds_complete(awkward, mo
     )
     search = search_models(awkward.features.training.where("sample_id = 'deep'"), Settings(max_runtime_secs=90))
     reported = ["stacked", *[model.model_id for model in CANDIDATES[:3]]]
-    assert dict(search.leaderboard().select("model_id", "stopped_by").collect()) == dict.fromkeys(reported, "time_limit")
+    reasons = dict(search.leaderboard().select("model_id", "stopped_by").collect())
+    assert reasons == dict.fromkeys(reported, "time_limit")
     predictions = search.out_of_fold.toArrow().to_pandas()
     assert predictions["fold"].nunique() == 5 and predictions[reported].notna().all(axis=None)
 

@@ -57,7 +57,7 @@ def test_a_stopped_write_leaves_no_row_under_the_store(spark, store):
 
 def test_the_commits_of_a_run_read_neither_the_given_calls_nor_the_catalogue(awkward, tmp_path, monkeypatch):
     inputs = []
-    monkeypatch.setattr(stored, "store_imputation", lambda _, cohort, sites, *rest: inputs.extend([cohort.calls, sites]))
+    monkeypatch.setattr(stored, "store_imputation", lambda _, cohort, *rest: inputs.extend([cohort.calls, rest[0]]))
     results = stored.open_results(awkward.spark, str(tmp_path))
     stored.resume_imputation(results, awkward.cohort, awkward.sites, samples_per_commit=4)
     assert len(inputs) == 6 and not any(awkward.folder in path for frame in inputs for path in frame.inputFiles())

@@ -25,7 +25,7 @@ from methweave.streaming import cohort, feed, runner
 from methweave.streaming.files import watch_bed_folder
 from methweave.workspace import literal_table
 from tests.awkward_study import bed_line, write_table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 STANDING_SQL = f"SELECT * REPLACE (bare_chr AS chr) FROM ({WINNING_UPDATES_SQL}) WHERE NOT withdrawn"
 
@@ -151,7 +151,7 @@ def test_a_late_update_reads_neither_the_initial_calls_nor_all_earlier_updates(s
         deliver("late", [(999, *calls[0][:-1], 70.0, False, at, at)])
     assert max(sizes) < len(calls) / 4
     results = cohort.open_refreshed_results(spark, str(tmp_path / "job")).read()
-    assert [tuple(row) for row in results.where("avg != 60").select("start_pos", "avg").collect()] == [(calls[0][2], 70)]
+    assert rows_of(results.where("avg != 60"), "start_pos", "avg") == [(calls[0][2], 70)]
 
 
 def test_a_running_stream_finds_a_lone_hidden_file_and_rejects_a_bad_one_once(awkward, tmp_path, caplog):
