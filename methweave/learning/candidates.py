@@ -53,6 +53,6 @@ CANDIDATES = (
     Linear(penalty=0.01),
     Forest(depth=4, trees=20),
     Linear(penalty=0.1),
-    Boosted(depth=4, rounds=3),
+    Forest(depth=8),
     Linear(penalty=1.0),
 )

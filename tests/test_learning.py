@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from methweave.learning.search import search_models
 from methweave.operators.features import PREDICTORS
 from methweave.plans import features, imputation, models, sql
 from methweave.plans.maintenance import CALLS_UPSERT_SQL
+from methweave.plans.study import Study
 from methweave.settings import Settings
 from methweave.workspace import literal_table
-from tests.comparison import sql_frame
+from tests.comparison import TABLES, sql_frame
 
 # From this many training rows on, a sample's models are expected to be accurate.
 PLENTY = 1500
@@ -38,6 +41,18 @@ def run(query, study, *arguments):
     return query(study.spark, study.folder, *arguments).toArrow().to_pandas()
 
 
+@pytest.fixture(scope="module")
+def realistic(realistic, tmp_path_factory):
+    """The study's deepest, a middling and its two sparsest samples, whole. Each sample takes hundreds of Spark jobs."""
+    folder = tmp_path_factory.mktemp("four-samples")
+    tables = {name: pq.read_table(realistic.path(name)) for name in TABLES}
+    by_size = tables["meth_calls"]["sample_id"].to_pandas().value_counts().index
+    tables["meth_calls"] = tables["meth_calls"].filter(pc.field("sample_id").isin(by_size[[0, 12, -2, -1]]))
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return Study(realistic.spark, str(folder))
+
+
 @pytest.fixture(scope="module")
 def result_of(realistic, side_by_side):
     queries = [
@@ -170,9 +185,9 @@ def test_leaderboard_ranks_four_families_and_names_untrained_samples(realistic,
         assert baseline.n < PLENTY or rows["rmse"].iloc[0] < baseline.interpolation
 
 
-def test_the_default_search_tries_eight_models_and_says_why_it_ended(awkward):
-    board = run(models.model_search_timed, awkward)
-    assert set(board.groupby("sample_id")["model_id"].nunique()) == {8 + 1}
+def test_the_default_search_tries_eight_models_and_says_why_it_ended(result_of, baselines):
+    board = result_of(models.model_search_timed)
+    assert dict(board.groupby("sample_id")["model_id"].nunique()) == dict.fromkeys(baselines.index, 8 + 1)
     assert set(board["stopped_by"]) == {"end_of_candidates"}
 
 
