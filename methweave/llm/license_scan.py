@@ -29,7 +29,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     punctuation and line breaks do not count. Of overlapping matches, the one that explains the most words stays, and
     ties go to the earlier template.
 
-    A null or empty text has no matches. Long texts are scanned whole. Each row is judged by itself, whatever its id,
+    A null or empty text has no matches. Long texts are scanned whole. Each row stands by itself, whatever its id,
     and no rows give no rows.
     """
     if not 0 < min_coverage <= 1:

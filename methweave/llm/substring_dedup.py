@@ -7,7 +7,7 @@ strings inside it. Equal windows have equal anchors, so Spark can shard the corp
 2. All other segments are sent to the *home* of their anchor, one of the blocks of text in which it occurs. The
    segments of a copied passage share their home, so they travel as one run of text.
 3. Each shard sorts the suffixes of its runs, which shows every window that has an earlier twin.
-4. A crowded anchor is split over several shards. What survives there goes round again, with longer anchors.
+4. A crowded anchor is split over several shards. What survives there is searched again, with longer anchors.
 
 Hashes only decide where text goes. Bytes are removed only where a suffix sort has found them equal.
 """

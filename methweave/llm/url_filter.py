@@ -40,10 +40,10 @@ def canonical_url(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.lit("?"), F.array_join(F.sort_array(parameters), "&")))
 
 
-def judge_urls(
+def screen_urls(
     pages: DataFrame, rules: DataFrame, blocked: DataFrame, bits_per_key: int = 16, max_filter_bytes: int = 64 << 20
 ) -> DataFrame:
-    """Judge each page's ``url`` by ``rules`` (:data:`RULE_COLUMNS`) and by the ``url`` column of ``blocked``.
+    """Screen each page's ``url`` by ``rules`` (:data:`RULE_COLUMNS`) and by the ``url`` column of ``blocked``.
 
     A rule fits its host and all subdomains if the page's path starts with its own. The longest fitting rule decides;
     ties go to the longer host and then to ``block``. A page that no rule fits is blocked if its canonical URL is
@@ -51,7 +51,7 @@ def judge_urls(
     ``verdict`` and ``listed``. The size of the filter changes only how many pages reach the join.
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed; on the list it is ignored, as is a
-    rule with a null. Each row is judged by its whole URL alone, whatever its id. Any of the tables may be empty.
+    rule with a null. Only its whole URL decides on a row, whatever its id. Any of the tables may be empty.
     """
     with scratch_tables(pages.sparkSession) as keep:
         entries = keep(_entries(rules, blocked))
@@ -74,8 +74,8 @@ def judge_urls(
         .groupBy("page", "url")
         .agg(F.max("ruling").alias("ruling"), F.bool_or(F.isnull("ruling")).alias("listed"))
     )
-    judged = suspects.join(findings, ["page", "url"], "left")
-    return judged.unionByName(sifted.where("size(keys) = 0"), allowMissingColumns=True).selectExpr(
+    decided = suspects.join(findings, ["page", "url"], "left")
+    return decided.unionByName(sifted.where("size(keys) = 0"), allowMissingColumns=True).selectExpr(
         *parsed.columns,
         "ruling.rule",
         "coalesce(ruling.verdict, if(listed, 'block', 'allow')) AS verdict",

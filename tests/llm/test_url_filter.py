@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from methweave.llm.bloom import build_filter, prober
-from methweave.llm.url_filter import RULE_COLUMNS, canonical_url, judge_urls
+from methweave.llm.url_filter import RULE_COLUMNS, canonical_url, screen_urls
 from tests.llm.made_up import rows_of
 
 PAGES = "page_id long, url string"
@@ -58,17 +58,17 @@ def test_rules_the_list_and_odd_rows(table):
     }
     rows = [(page_id, url) for url in cases for page_id in (1, 1, None)]
     blocked = table(zip(["http://listed.com/page"] * 2 + ["http://example.net/en/listed", "", None]), "url string")
-    result = judge_urls(table(rows, PAGES), table(RULES, RULE_COLUMNS), blocked)
+    result = screen_urls(table(rows, PAGES), table(RULES, RULE_COLUMNS), blocked)
     assert rows_of(result.drop("listed")) == Counter((page_id, url, *cases[url]) for page_id, url in rows)
 
 
 @pytest.mark.parametrize("max_filter_bytes", [64, 1 << 20])
 def test_false_positives_of_the_filter_never_block_a_page(table, max_filter_bytes):
     pages = table([(number, f"http://site.com/{number}") for number in range(3000)], PAGES)
-    result = judge_urls(pages, table([], RULE_COLUMNS), pages.where("page_id < 900"), 16, max_filter_bytes)
+    result = screen_urls(pages, table([], RULE_COLUMNS), pages.where("page_id < 900"), 16, max_filter_bytes)
     expected = Counter((number, "block" if number < 900 else "allow", number < 900) for number in range(3000))
     assert rows_of(result, "page_id", "verdict", "listed") == expected
 
 
 def test_empty_tables(table):
-    assert judge_urls(table([], PAGES), table([], RULE_COLUMNS), table([], "url string")).collect() == []
+    assert screen_urls(table([], PAGES), table([], RULE_COLUMNS), table([], "url string")).collect() == []
