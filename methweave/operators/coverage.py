@@ -58,7 +58,7 @@ def passes_coverage(coverage: str, cap: str, settings: Settings) -> str:
 
 
 def measured_sites(calls: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What the coverage filter judges: the merged sites, or without strand merging the distinct calls."""
+    """What the coverage filter gets: the merged sites, or without strand merging the distinct calls."""
     return merge_strands(calls) if settings.merge_strands else _calls_as_sites(distinct_calls(calls))
 
 
