@@ -28,8 +28,7 @@ _LONGEST_GRAM = 4
 _GRAM_BITS = 20
 _GRAMS = 1 << _GRAM_BITS
 _BYTES_AT_ONCE, _TEXTS_AT_ONCE = 1 << 17, 128
-# Spark limits a ranking before the shuffle only up to this rank.
-_RANKS_PER_STRATUM = 1000
+_TEXTS_PER_STRATUM = 4
 _TEXTS_PER_TRAINING_TASK = 700
 _KERNEL_GRAMS_AT_ONCE = 8192
 # Decision values aim at -1 and 1. They are stretched by this factor before they are turned into shares.
@@ -62,9 +61,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, using at most ``texts_per_language`` whole, distinct texts of each language.
 
-    Those with the smallest hashes are taken, so the model depends neither on row order nor on repeated rows. Rows
-    with a null language or without a letter are ignored. Of the chosen texts, ``landmarks`` in all, shared evenly
-    among the languages, span the kernel. Without usable rows the model knows no language.
+    They are drawn by their hashes, so the model depends neither on row order nor on repeated rows. Rows with a null
+    language or without a letter are ignored. Of the chosen texts, ``landmarks`` in all, shared evenly among the
+    languages, span the kernel. Without usable rows the model knows no language.
     """
     spark = labelled.sparkSession
     with scratch_tables(spark) as keep:
@@ -102,11 +101,14 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _smallest_draws(keyed: DataFrame, per_language: int) -> DataFrame:
-    """Each language's smallest distinct draws. Every task keeps only its own best, so a large language is no burden."""
-    strata = math.ceil(per_language / _RANKS_PER_STRATUM)
-    order = Window.partitionBy("lang", F.pmod("draw", F.lit(strata))).orderBy("draw")
-    ranked = keyed.select("lang", "draw").distinct().withColumn("turn", F.row_number().over(order))
-    return ranked.where(F.col("turn") <= per_language // strata)
+    """Each language's smallest distinct draws, numbered by their ``turn``.
+
+    A language is split into many strata that each give a few, so that even a dominant one is spread over many tasks.
+    """
+    strata = math.ceil(per_language / _TEXTS_PER_STRATUM)
+    rank = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(strata))).orderBy("draw"))
+    drawn = keyed.select("lang", "draw").distinct().withColumn("turn", rank).where(f"turn <= {per_language // strata}")
+    return drawn.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
 
 
 def _present_grams(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
