@@ -74,7 +74,9 @@ def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", row_key().alias("row_key"))
     found = findings.withColumnsRenamed({"doc_id": "found_id", "row_key": "found_key"})
-    return rows.join(found, F.expr("doc_id <=> found_id AND row_key = found_key"), how).drop("found_id", "found_key")
+    # Written so that only row_key is a join key: a later step by row_key then needs no second shuffle of the texts.
+    same = "row_key = found_key AND coalesce(doc_id = found_id, doc_id IS NULL AND found_id IS NULL)"
+    return rows.join(found, F.expr(same), how).drop("found_id", "found_key")
 
 
 def spread_join(

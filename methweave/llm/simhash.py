@@ -62,7 +62,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of ``docs``, with all of its columns, for each group of :func:`simhash_groups`."""
     leaders = simhash_groups(docs, shingle_words, max_distance).where("kept").select("doc_id", "row_key").distinct()
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "row_key").orderBy(F.col("doc").cast("string")))
+    other_columns = F.col("doc").dropFields("text").cast("string")
+    repeat = F.row_number().over(Window.partitionBy("row_key", "doc_id").orderBy(other_columns))
     return join_documents(docs, leaders, "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
 
 
