@@ -50,7 +50,7 @@ def pack_documents(
         dimensions=dimensions,
         id_type=id_type,
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "make_valid_utf8(text) AS text")
     # A row's place in the stored table names it even if it repeats another.
     encoded = store(texts.mapInArrow(encode, _ENCODED)).selectExpr(
         "*", "xxhash64(_metadata.file_name) AS file", "_metadata.row_index AS row"

@@ -7,11 +7,13 @@ import re
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from methweave.llm.batches import binary_array, byte_view
+from methweave.llm.batches import binary_array, byte_view, text_slices
 
-_CACHED_WORDS, _LONGEST_CACHED_WORD = 400_000, 40
-_ENCODED_AT_ONCE = 10_000
+# The most bytes of words that are remembered, and the most bytes and words that the tokenizer gets at once.
+_CACHED_BYTES = 1 << 23
+_BYTES_AT_ONCE, _WORDS_AT_ONCE = 1 << 13, 512
 
 _UNKNOWN, _SPACE, _BREAK, _ALPHANUMERIC, _PUNCTUATION, _OTHER_VISIBLE = range(6)
 _BYTE_KINDS = np.full(256, _UNKNOWN, np.uint8)
@@ -40,51 +42,62 @@ class BulkEncoder:
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         settings = json.loads(definition)
-        splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+        splitter, model, added = settings["pre_tokenizer"] or {}, settings["model"], settings["added_tokens"]
         self._by_word = (
             settings["normalizer"] is None
             and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
             and splitter.get("use_regex", True)
+            and model["type"] == "BPE"
+            and not (model["continuing_subword_prefix"] or model["end_of_word_suffix"])
+            and set(ByteLevel.alphabet()) <= model["vocab"].keys()
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         )
         self._added = [re.compile(re.escape(token["content"].encode())) for token in added]
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
+        if self._by_word:
+            # Such a vocabulary spells each byte as one character.
+            sizes = {number: len(token) for token, number in model["vocab"].items()}
+            sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids start, followed by the end. Null is empty."""
+        if not self._by_word:
+            whole = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+            lists = pa.array([encoding.ids for encoding in whole], pa.large_list(pa.uint32()))
+            return lists.values.to_numpy(), lists.offsets.to_numpy()
         data, bounds = byte_view(texts)
         cuts = self._cuts(data, bounds)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, byte_offsets = byte_view(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
-        return ids.view("<u4"), byte_offsets[np.searchsorted(cuts, bounds)] // 4
+        ids, byte_offsets = byte_view(self._ids_of(binary_array(data, cuts)))
+        return ids.view(np.uint32), byte_offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            kinds = _BYTE_KINDS.take(data)
-            following = np.append(kinds, np.uint8(_UNKNOWN))
-            following[bounds] = _UNKNOWN
-            # The last white space before a word starts a token. Unless it is a space, it also ends that token.
-            leading = ((kinds == _SPACE) | (kinds == _BREAK)) & (following[1:] >= _ALPHANUMERIC)
-            cut[:-1] = leading
-            cut[1:] |= (leading & (kinds == _BREAK)) | ((kinds == _ALPHANUMERIC) & (following[1:] == _PUNCTUATION))
-            for pattern in self._added:
-                for match in pattern.finditer(data):
-                    cut[max(match.start() - 1, 0) : match.end()] = False
+        kinds = _BYTE_KINDS.take(data)
+        following = np.append(kinds, np.uint8(_UNKNOWN))
+        following[bounds] = _UNKNOWN
+        # The last white space before a word starts a token. Unless it is a space, it also ends that token.
+        leading = ((kinds == _SPACE) | (kinds == _BREAK)) & (following[1:] >= _ALPHANUMERIC)
+        cut = np.append(leading, False)
+        cut[1:] |= (leading & (kinds == _BREAK)) | ((kinds == _ALPHANUMERIC) & (following[1:] == _PUNCTUATION))
+        for pattern in self._added:
+            for match in pattern.finditer(data):
+                cut[max(match.start() - 1, 0) : match.end()] = False
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _ENCODED_AT_ONCE):
-            part = new[first : first + _ENCODED_AT_ONCE]
-            strings = [word.decode(errors="replace") for word in part]
-            for word, encoding in zip(part, self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)):
-                self._known[word] = np.array(encoding.ids, "<u4").tobytes()
-        ids = pa.array([self._known[word] for word in words], pa.large_binary())
-        for word in new:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del self._known[word]
-        return ids
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Known words stand first in the dictionary, so they keep their numbers."""
+        if self._words.nbytes > _CACHED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        n_known, numbered = len(self._words), pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = numbered.dictionary[n_known:]
+        fresh = [self._tokenize(new[part]) for part in text_slices(new, _BYTES_AT_ONCE, _WORDS_AT_ONCE)]
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *fresh])
+        return self._ids.take(numbered.indices[n_known:])
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Encode many words in one call, and share out the ids by the bytes that their tokens cover."""
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        [encoding] = self._tokenizer.encode_batch_fast([strings], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        return binary_array(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), byte_view(words)[1], "right"))
