@@ -62,8 +62,8 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, using at most ``texts_per_language`` whole, distinct texts of each language.
 
     They are drawn by their hashes, so the model depends neither on row order nor on repeated rows. Rows with a null
-    language or without a letter are ignored. Of the chosen texts, ``landmarks`` in all, shared evenly among the
-    languages, span the kernel. Without usable rows the model knows no language.
+    language or without a letter are ignored. Each language gives an equal share of the ``landmarks`` that span the
+    kernel, and at least one. Without usable rows the model knows no language.
     """
     spark = labelled.sparkSession
     with scratch_tables(spark) as keep:
@@ -76,9 +76,8 @@ def train_language_model(
         languages = tuple(sorted(row.lang for row in chosen.select("lang").distinct().collect()))
 
         gram_sets = F.arrow_udf(_gram_sets, "array<int>")("text").alias("grams")
-        order = ["turn", "lang", "draw"]
-        marks = sample.orderBy(order).limit(landmarks).select(*order, gram_sets).toArrow()
-        ordered = marks.sort_by([(name, "ascending") for name in order])["grams"]
+        marks = sample.where(F.col("turn") <= max(landmarks // len(languages), 1)).select("lang", "draw", gram_sets)
+        ordered = marks.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])["grams"]
         grams, members = _landmark_matrix([own.values.to_numpy() for own in ordered])
         basis = _nystrom_basis(members)
 
@@ -96,8 +95,8 @@ def train_language_model(
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``text`` is in a learned language with at least ``min_score``."""
     prediction = model.predict(docs.sparkSession, F.col("text"))
-    judged = docs.select(F.struct("*").alias("doc"), F.inline(F.array(prediction)))
-    return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
+    scored = docs.select(F.struct("*").alias("doc"), F.inline(F.array(prediction)))
+    return scored.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("doc.*")
 
 
 def _smallest_draws(keyed: DataFrame, per_language: int) -> DataFrame:
