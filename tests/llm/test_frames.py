@@ -26,6 +26,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
     assert max(sizes) < 2 * 30_000 / 24
 
 
+def test_both_sides_agree_on_the_salted_keys_when_too_many_are_equally_heavy(spark, monkeypatch):
+    monkeypatch.setattr("methweave.llm.frames._HOT_KEYS", 3)
+    rows = spark.range(4000).selectExpr("id", "id % 20 AS key")
+    joined = spread_join(rows, key_counts(rows, "key"), "key", ["id"])
+    assert rows_of(joined, "id", "n_rows") == Counter((number, 200) for number in range(4000))
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan and "GlobalLimit" not in plan
+
+
 def test_running_total_follows_the_global_order(table):
     weights = [number * 7 % 11 for number in range(500)]
     totals = running_total(table(enumerate(weights), "place long, weight long"), ["place"], "weight")
