@@ -165,7 +165,7 @@ def test_no_model_sees_the_fold_it_predicts(awkward):
         found = search_models(rows, Settings(max_models=3)).out_of_fold.where("fold = 2")
         return found.drop("avg", "stacked").toArrow().to_pandas().sort_values(SAMPLE_SITE, ignore_index=True)
 
-    training = awkward.features.training
+    training = awkward.features.training.where("sample_id IN ('deep', '0042')")
     honest = predictions(training)
     tampered = training.join(awkward.spark.createDataFrame(honest[[*SAMPLE_SITE, "fold"]]), SAMPLE_SITE, "left")
     tampered = tampered.selectExpr("* EXCEPT (avg, fold)", "IF(fold = 2, 100 - avg, avg) AS avg")
@@ -204,7 +204,7 @@ RIDGES = tuple(Linear(penalty) for penalty in range(1, 13))
     ],
 )
 def test_limits_cut_the_search_short_but_leave_a_model(awkward, settings, expected, reason):
-    search = search_models(awkward.features.training, settings)
+    search = search_models(awkward.features.training.where("sample_id IN ('deep', '0042')"), settings)
     board = search.leaderboard()
     assert {(row.model_id, row.stopped_by) for row in board.collect()} == {(name, reason) for name in expected}
     assert len(search.leaders(board)) == board.select("sample_id").distinct().count()

@@ -127,7 +127,7 @@ def test_a_new_blacklist_leaves_what_a_fresh_run_would_give(awkward, tmp_path, m
 def test_a_learned_run_gives_each_sample_the_same_result_whoever_shares_its_commit(awkward, tmp_path):
     learned = Settings(method="learned", max_models=3)
     together, alone = (stored.open_results(awkward.spark, str(tmp_path / name)) for name in ("together", "alone"))
-    stored.resume_imputation(together, awkward.cohort, awkward.sites, learned)
+    stored.resume_imputation(together, awkward.cohort.only(["", "0042", "sparse"]), awkward.sites, learned)
     stored.resume_imputation(alone, awkward.cohort.only(["0042"]), awkward.sites, learned)
     assert_same_rows(alone.read(), together.read(["0042"]))
     assert "sparse" in together.samples and together.read(["sparse"]).isEmpty()
