@@ -126,7 +126,7 @@ def export_indexed(rows: DataFrame, sample_ids: Sequence[str], output_dir: str,
     The index, which is also returned, gives the lines and bytes of every window, so tools can seek instead of scan.
     """
     written = write_result_files(rows, sample_ids, output_dir)
-    index = index_result_files(rows.sparkSession, written.values(), window_bases)
+    index = index_result_files(rows.sparkSession, written, window_bases)
     return write_table(index, f"{output_dir}/{INDEX_FOLDER}")
 
 

@@ -87,12 +87,12 @@ class Search:
             alone = [float(model.model_id == model_id) for model in self.candidates]
             intercept, shares = (blend.intercept, blend.weights) if model_id == STACKED else (0.0, alone)
             weights, trees = np.zeros(len(PREDICTORS)), []
-            for candidate, share in zip(self.outcomes[sample.sample_id].finished, shares):
+            for candidate, tuned, share in zip(self.candidates, self.outcomes[sample.sample_id].finished, shares):
                 if isinstance(candidate, Linear):
                     line = lines[sample.sample_id, candidate.penalty]
                     intercept, weights = intercept + share * line.intercept, weights + share * np.array(line.weights)
                 elif share:
-                    trees.append((share, fit_trees(candidate, rows, self.seed)))
+                    trees.append((share, fit_trees(tuned, rows, self.seed).setPredictionCol(candidate.model_id)))
             return SampleModel(model_id, sample.mean_avg, intercept, weights.tolist(), trees)
 
         return self.examples.fit_each(refit)
@@ -139,8 +139,6 @@ def _try_in_turn(sample: Sample, rows: DataFrame, settings: Settings, folder: st
             fitted.append(fit_folds(candidate, rows, settings.seed))
         is_boosted = isinstance(candidate, Boosted)
         finished.append(replace(candidate, rounds=best_round(sample, rows, fitted[-1])) if is_boosted else candidate)
-    scored = predict_out_of_fold(rows, fitted)
-    scored.selectExpr("* EXCEPT (features, label)", f"{len(finished)} AS n_finished").write.parquet(
-        f"{folder}/{sample.slot}"
-    )
+    scored = predict_out_of_fold(rows, fitted).drop("features", "label")
+    scored.selectExpr("*", f"{len(finished)} AS n_finished").write.parquet(f"{folder}/{sample.slot}")
     return Outcome(finished, stopped_by)

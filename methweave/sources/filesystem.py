@@ -26,7 +26,7 @@ class Entry(NamedTuple):
 
 
 class OwnFolder(NamedTuple):
-    """A folder made by this run, which is the only kind of path that the library ever removes."""
+    """A folder made by this run. The library never removes anything that it did not make in the same run."""
 
     name: str
     path: str
@@ -102,8 +102,8 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small file, which appears whole or not at all."""
+    def write_text(self, path: str, text: str) -> Callable[[], object]:
+        """Create a small file, which appears whole or not at all. Returns a function that removes it again."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
@@ -111,6 +111,7 @@ class FileSystem:
         finally:
             stream.close()
         self.rename(draft, path)
+        return lambda: self._fs.delete(self._path(path), False)
 
     def new_folder(self, parent: str, prefix: str) -> OwnFolder:
         """A folder under ``parent`` with a random name that nothing else uses."""

@@ -7,7 +7,7 @@ half written in the store.
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +44,9 @@ class SampleStore:
         self._segment = segment
         self._filesystem = FileSystem(spark, root)
         self._written: list[OwnFolder] = []
+        self._manifest_removers: list[Callable[[], object]] = []
         parent, _, name = self._filesystem.qualified(root).rpartition("/")
         self._staging = f"{parent}/_{name}.staging"
-        require_shared(spark, root)
 
         manifests = self._filesystem.glob(root, "_manifests/*.json")
         manifest = json.loads(self._filesystem.read_text(manifests[-1].path)) if manifests else {}
@@ -96,6 +96,8 @@ class SampleStore:
 
     def stage(self, rows: DataFrame) -> OwnFolder:
         """Write ``rows`` to a new folder beside the store."""
+        if not self._written:
+            require_shared(self._spark, self._staging)
         folder = self._filesystem.new_folder(self._staging, f"v{self._version + 1}-")
         split = ["part_sample", "part_segment"]
         placed = rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
@@ -125,8 +127,12 @@ class SampleStore:
 
         version, runs = self._version + 1, self._runs | runs
         manifest = {"version": version, "samples": runs, "parts": [[*part, folders[part]] for part in sorted(folders)]}
-        self._filesystem.write_text(f"{self.root}/_manifests/{version:012d}.json", json.dumps(manifest))
+        path = f"{self.root}/_manifests/{version:012d}.json"
+        self._manifest_removers.append(self._filesystem.write_text(path, json.dumps(manifest)))
 
+        # The version before this one stays readable.
+        if len(self._manifest_removers) > 2:
+            self._manifest_removers.pop(0)()
         self._remove_own_folders(keep=self._folders_in_use())
         self._written.append(staged)
         self._version, self._runs, self._folders = version, runs, folders

@@ -211,8 +211,9 @@ def test_a_small_sample_is_one_part_however_many_tasks_made_it(spark, tmp_path):
 
 
 def test_the_index_locates_every_window_in_the_written_files(spark, shuffled_result, tmp_path):
-    rows = shuffled_result.replace({"2": "é", "3": "10"}, subset="chr")
-    index = export_indexed(rows, ["a", "b"], str(tmp_path), window_bases=128)
+    rows = shuffled_result.replace({"2": "é", "3": "10"}, subset="chr").replace("a", "../a")
+    index = export_indexed(rows, ["../a", "b"], str(tmp_path), window_bases=128)
+    assert (tmp_path / "imputed_..%2Fa.bed").is_file() and index.where("sample_id = '../a'").count() == 9
     assert_same_rows(spark.read.parquet(str(tmp_path / "_index")), index)
     data = (tmp_path / "imputed_b.bed").read_bytes()
     windows, offset = rows_of(index.where("sample_id = 'b'")), len(HEADER) + 1

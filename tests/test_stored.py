@@ -69,6 +69,7 @@ def test_a_writer_frees_only_what_it_wrote_itself(spark, store):
         writer.replace_samples(literal_table(spark, [("a", 1, value)], COLUMNS), ["a", "b"])
     assert sorted(path.name[:2] for path in Path(store.root).glob("v*")) == ["v1", "v4", "v5"]
     assert [Path(path).name[:2] for path in writer.superseded_folders()] == ["v1", "v4"]
+    assert sorted(int(path.stem) for path in Path(store.root).glob("_manifests/*.json")) == [1, 4, 5]
     assert rows_of(writer.read()) == [("a", 1, 3)]
 
 
@@ -90,7 +91,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_samples(awkward, tmp_pat
     def stop_at_second_commit(filesystem, path, text, write=FileSystem.write_text):
         if path.endswith("2.json"):
             raise InterruptedError
-        write(filesystem, path, text)
+        return write(filesystem, path, text)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(FileSystem, "write_text", stop_at_second_commit)
