@@ -6,8 +6,8 @@ and a descending sweep that of all rising ones. The valleys themselves are order
 half the length (Nong, Zhang and Chan, 2009). As in Bingmann, Fischer and Osipov (2013), the sweeps keep no suffix
 array: they pass tuples through priority queues, and common-prefix lengths are induced along the way.
 
-A tuple is ``(context, position, note)``. The context packs the suffix's first symbol and those just before it under
-a marker bit, so that inducing seldom has to look at the text.
+A tuple is ``(context, position, note)``. The context packs the suffix's first symbol and at least one of those before
+it under a marker bit, so that inducing seldom has to look at the text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,6 +20,8 @@ from methweave.llm.batches import run_starts
 from methweave.llm.spill import BucketQueue, disk_array, sort_by_first_field
 
 BLOCK_SIZE = 1 << 16
+_CONTEXT_BITS = 62
+_SHORT_STRETCH = 5
 _NO_TUPLES = np.empty((3, 0), np.int64)
 _ASCENDING, _DESCENDING = 1, -1
 
@@ -34,7 +36,7 @@ def sorted_suffixes(
     """
     if len(text):
         level = _Level(text, np.arange(257), block_size)
-        for tuples, _ in _induce(level, _ordered_valleys(level), _Prefixes(text, depth)):
+        for tuples in _induce(level, _ordered_valleys(level), _Prefixes(text, depth)):
             yield tuples[1], tuples[2]
 
 
@@ -49,6 +51,8 @@ class _Level:
         self.text, self.bounds, self.block_size = text, bounds, block_size
         self.bits = max(int(bounds[-1] - 1).bit_length(), 1)
         self.mask = (1 << self.bits) - 1
+        if 2 * self.bits > _CONTEXT_BITS:
+            raise ValueError("The text has too many distinct stretches: split it into more shards")
 
     def priorities(self, tuples: np.ndarray) -> np.ndarray:
         symbols = tuples[0] & self.mask
@@ -56,7 +60,7 @@ class _Level:
 
     def contexts(self, positions: np.ndarray) -> np.ndarray:
         packed = np.ones(len(positions), np.int64)
-        for back in reversed(range(62 // self.bits)):
+        for back in reversed(range(_CONTEXT_BITS // self.bits)):
             packed <<= self.bits
             packed |= self.text.take(positions - back, mode="clip")
         return packed
@@ -67,19 +71,36 @@ class _Level:
         for start in range(0, len(self.text), 2 * self.block_size):
             part = self.text[start : start + 2 * self.block_size + 1]
             changes = np.concatenate([last, start + 1 + np.flatnonzero(part[1:] != part[:-1])])
-            drops = self.text[changes] < self.text[changes - 1]
-            positions, last = changes[:-1][drops[:-1] & ~drops[1:]], changes[-1:]
+            drops = self.text.take(changes) < self.text.take(changes - 1)
+            positions, last = changes.take(np.flatnonzero(drops[:-1] & ~drops[1:])), changes[-1:]
             yield np.stack([self.contexts(positions), positions, positions])
 
-    def predecessors(self, tuples: np.ndarray, seeded: np.ndarray | bool, way: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which tuples induce the suffix one position earlier in this sweep, and the tuples of those suffixes."""
-        contexts = tuples[0] >> self.bits
-        if len(used_up := np.flatnonzero(contexts == 1)):
-            contexts[used_up] = self.contexts(tuples[1, used_up] - 1)
+    def induces(self, tuples: np.ndarray, seeded: np.ndarray | bool, way: int) -> np.ndarray:
+        """Which tuples induce the suffix one position earlier in this sweep."""
+        own, before = tuples[0] & self.mask, tuples[0] >> self.bits & self.mask
         # An equal symbol continues a slope, but seeds lie on the opposite slope and so need a real step.
-        induces = (way * ((contexts & self.mask) - (tuples[0] & self.mask)) >= seeded) & (tuples[1] > 0)
-        rows = np.flatnonzero(induces)
-        return induces, np.stack([contexts.take(rows), tuples[1].take(rows) - 1, tuples[2].take(rows)])
+        return ((before - own if way == _ASCENDING else own - before) >= seeded) & (tuples[1] > 0)
+
+    def predecessors(self, tuples: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The tuples of the suffixes one position before those in ``rows``."""
+        contexts, positions, _ = earlier = tuples.take(rows, axis=1)
+        contexts >>= self.bits
+        positions -= 1
+        if len(used_up := np.flatnonzero(contexts < 1 << 2 * self.bits)):
+            contexts[used_up] = self.contexts(positions[used_up])
+        return earlier
+
+    def slope_lengths(self, positions: np.ndarray, low: int, high: int, way: int) -> np.ndarray:
+        """How many suffixes each position induces, one after the other, before the symbols leave ``low:high``."""
+        lengths, rows, width = np.zeros(len(positions), np.int64), np.arange(len(positions)), 1
+        while len(rows):
+            places = positions[rows] - lengths[rows] - np.arange(width + 1)[:, None]
+            symbols = self.text.take(places, mode="clip").astype(np.int64)
+            inside = (symbols[1:] >= low) & (symbols[1:] < high) & (places[1:] >= 0)
+            going = np.logical_and.accumulate(inside & (way * np.diff(symbols, axis=0) >= 0))
+            lengths[rows] += going.sum(axis=0)
+            rows, width = rows[going[-1]], 2 * width
+        return lengths
 
 
 class _Prefixes:
@@ -97,7 +118,7 @@ class _Prefixes:
         if way == _ASCENDING:
             self._shortest[self._text[-1]] = 0
 
-    def visit(self, tuples: np.ndarray, seeded: bool, induces: np.ndarray, induced: np.ndarray) -> None:
+    def visit(self, tuples: np.ndarray, seeded: bool, inducers: np.ndarray, induced: np.ndarray) -> None:
         """Two suffixes induced one after the other share one symbol more than all between their inducers share."""
         if seeded and self._way == _ASCENDING:
             tuples[2] = self._compare(tuples[1])
@@ -112,7 +133,7 @@ class _Prefixes:
         # For each symbol in turn, cut the whole block after each of its inducers.
         slots = np.arange(len(order)) + 2 * np.cumsum(first) - 1
         cuts = np.zeros(len(order) + 2 * first.sum(), np.int64)
-        cuts[slots], cuts[slots[last] + 1] = np.flatnonzero(induces)[order] + 1, len(lengths) - 1
+        cuts[slots], cuts[slots[last] + 1] = inducers[order] + 1, len(lengths) - 1
         minima = np.minimum.reduceat(lengths, cuts).astype(np.int64)
         shared = minima[slots - 1]
         shared[first] = np.minimum(shared[first], self._shortest[symbols[first]])
@@ -129,22 +150,30 @@ class _Prefixes:
 
 
 def _induce(
-    level: _Level, valleys: Iterable[np.ndarray], prefixes: _Prefixes | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All suffixes in the descending order that ``valleys`` induce, and which of them are valleys."""
+    level: _Level, valleys: Iterable[np.ndarray], prefixes: _Prefixes | None = None, only_valleys: bool = False
+) -> Iterator[np.ndarray]:
+    """All suffixes, or only the valleys, in the descending order that ``valleys`` induce."""
     with BucketQueue(level.block_size) as falling:
         with BucketQueue(level.block_size) as seeds:
             for tuples in valleys:
                 seeds.push(level.priorities(tuples), tuples)
-            for priority, tuples, seeded, _ in _sweep(level, seeds, _ASCENDING, prefixes):
-                falling.append(priority, tuples.compress(~seeded, axis=1))
+            for priority, tuples, seeded, induces in _sweep(level, seeds, _ASCENDING, prefixes):
+                if seeded is not True:
+                    falling.append(priority, _without(tuples, seeded | induces if only_valleys else seeded))
         for _, tuples, seeded, induces in _sweep(level, falling, _DESCENDING, prefixes):
-            yield tuples, ~seeded & ~induces & (tuples[1] > 0)
+            if not only_valleys:
+                yield tuples
+            elif seeded is not True:
+                yield _without(tuples, seeded | induces | (tuples[1] == 0))
+
+
+def _without(tuples: np.ndarray, unwanted: np.ndarray | bool) -> np.ndarray:
+    return tuples if unwanted is False else tuples.take(np.flatnonzero(~unwanted), axis=1)
 
 
 def _sweep(
     level: _Level, seeds: BucketQueue, way: int, prefixes: _Prefixes | None
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[int, np.ndarray, np.ndarray | bool, np.ndarray]]:
     """Visit the seeds and all that they induce in order: priority, tuples, which are seeds, and which induce."""
     with BucketQueue(level.block_size) as queue:
         if way == _ASCENDING:
@@ -161,14 +190,12 @@ def _sweep(
             else:
                 blocks = chain(((tuples, False) for tuples in arrived), ((tuples, True) for tuples in waiting))
             for tuples, seeded in blocks:
-                induces, induced = level.predecessors(tuples, seeded, way)
+                induces = level.induces(tuples, seeded, way)
+                induced = level.predecessors(tuples, inducers := np.flatnonzero(induces))
                 if prefixes:
-                    prefixes.visit(tuples, seeded, induces, induced)
-                targets = level.priorities(induced)
-                if mixed:
-                    targets, induced = targets[targets != priority], induced.compress(targets != priority, axis=1)
-                queue.push(targets, induced)
-                yield priority, tuples, np.broadcast_to(seeded, induces.shape), induces
+                    prefixes.visit(tuples, seeded, inducers, induced)
+                queue.push(level.priorities(induced), induced, skip=priority if mixed else None)
+                yield priority, tuples, seeded, induces
 
 
 def _settle(
@@ -179,16 +206,14 @@ def _settle(
     Under one symbol, arrivals from other priorities come first, then tuples induced here, and then seeds.
     """
     low, high = level.bounds[priority : priority + 2]
-    given = arrived.shape[1] + seeds.shape[1]
-    generations, inducers, start = [np.hstack([arrived, seeds])], [np.empty(0, np.int64)], 0
-    while size := generations[-1].shape[1]:
-        seeded = np.arange(size) >= (arrived.shape[1] if start == 0 else size)
-        induces, induced = level.predecessors(generations[-1], seeded, way)
-        inside = (induced[0] & level.mask >= low) & (induced[0] & level.mask < high)
-        generations.append(induced.compress(inside, axis=1))
-        inducers.append(start + np.flatnonzero(induces)[inside])
-        start += size
-    tuples, inducer = np.hstack(generations), np.concatenate(inducers)
+    tuples = np.hstack([arrived, seeds])
+    given, before = tuples.shape[1], tuples[0] >> level.bits & level.mask
+    roots = np.flatnonzero((before >= low) & (before < high))
+    roots = roots[level.induces(tuples.take(roots, axis=1), roots >= arrived.shape[1], way)]
+    lengths = 1 + level.slope_lengths(tuples[1, roots] - 1, low, high, way)
+    root, steps = np.repeat(roots, lengths), np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    positions, inducer = tuples[1, root] - 1 - steps, np.where(steps > 0, given + np.arange(len(steps)) - 1, root)
+    tuples = np.hstack([tuples, [level.contexts(positions), positions, tuples[2, root]]])
     turn = np.repeat([0, 2, 1], [arrived.shape[1], seeds.shape[1], len(inducer)])
     symbols = (tuples[0] & level.mask) - low if way == _ASCENDING else high - 1 - (tuples[0] & level.mask)
 
@@ -225,7 +250,7 @@ def _suffix_ranks(level: _Level) -> np.ndarray:
 
     def ranked() -> Iterator[np.ndarray]:
         left = len(level.text)
-        for tuples, _ in _induce(level, _ordered_valleys(level)):
+        for tuples in _induce(level, _ordered_valleys(level)):
             yield np.stack([tuples[1], left - 1 - np.arange(tuples.shape[1])])
             left -= tuples.shape[1]
 
@@ -241,8 +266,8 @@ def _reduce(level: _Level) -> _Level:
         # Unordered valleys suffice to order the stretches, and every tuple's note says where its stretch ends.
         nonlocal n_names
         previous, seen = np.full((2, 1), len(level.text)), 0
-        for tuples, is_valley in _induce(level, level.valleys()):
-            stretches = np.hstack([previous, tuples[1:].compress(is_valley, axis=1)])
+        for tuples in _induce(level, level.valleys(), only_valleys=True):
+            stretches = np.hstack([previous, tuples[1:]])
             is_new = _differs_from_previous(level.text, *stretches)
             names = n_names + np.cumsum(is_new)
             landmarks.extend(names[-seen % level.block_size :: level.block_size].tolist())
@@ -260,9 +285,14 @@ def _differs_from_previous(text: np.ndarray, starts: np.ndarray, ends: np.ndarra
     """Compare each stretch but the first with the one before it. Ends are inclusive; the end of the text is unique."""
     lengths = np.where(ends < len(text), ends - starts, -1 - np.arange(len(ends)))
     differs = lengths[1:] != lengths[:-1]
-    rows, offset = np.flatnonzero(~differs), 0
+    # Most stretches are short, so their first symbols are compared without picking any rows.
+    for offset in range(_SHORT_STRETCH):
+        symbols = text.take(np.minimum(starts + offset, ends), mode="clip")
+        differs |= symbols[1:] != symbols[:-1]
+    rows, offset = np.flatnonzero(~differs & (lengths[1:] >= _SHORT_STRETCH)), _SHORT_STRETCH
     while len(rows):
-        equal = text[starts[rows] + offset] == text[starts[rows + 1] + offset]
-        differs[rows[~equal]] = True
-        rows, offset = rows[equal & (lengths[rows] > offset)], offset + 1
+        stop = offset + min(offset, len(differs) // len(rows))
+        places = np.minimum(np.arange(offset, stop)[:, None], lengths[rows])
+        differs[rows] = (text.take(starts[rows] + places) != text.take(starts[rows + 1] + places)).any(axis=0)
+        rows, offset = rows[~differs[rows] & (lengths[rows] >= stop)], stop
     return differs

@@ -8,6 +8,7 @@ import os
 import tempfile
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -54,14 +55,14 @@ class BucketQueue:
         if self._file:
             self._file.close()
 
-    def push(self, priorities: np.ndarray, tuples: np.ndarray) -> None:
-        """Add tuples, each with its own priority."""
+    def push(self, priorities: np.ndarray, tuples: np.ndarray, skip: int | None = None) -> None:
+        """Add tuples, each with its own priority, except those whose priority is ``skip``."""
         counts = np.bincount(priorities)
         order = np.argsort(priorities.astype(np.min_scalar_type(len(counts))), kind="stable")
-        start = 0
-        for priority in np.flatnonzero(counts).tolist():
-            self.append(priority, tuples.take(order[start : start + counts[priority]], axis=1))
-            start += counts[priority]
+        present = np.flatnonzero(counts)
+        for priority, (start, end) in zip(present.tolist(), pairwise([0, *np.cumsum(counts[present]).tolist()])):
+            if priority != skip:
+                self.append(priority, tuples.take(order[start:end], axis=1))
 
     def append(self, priority: int, tuples: np.ndarray) -> None:
         """Add tuples of one priority."""
@@ -104,4 +105,4 @@ def sort_by_first_field(blocks: Iterable[np.ndarray], key_limit: int, block_size
             for block in queue.drain(priority):
                 slots = np.full(block_size, -1)
                 slots[block[0] - lowest] = np.arange(block.shape[1])
-                yield block.take(slots[slots >= 0], axis=1)
+                yield block.take(slots.take(np.flatnonzero(slots >= 0)), axis=1)
