@@ -6,10 +6,10 @@ strings inside it. Equal windows have equal anchors, so Spark can shard the corp
 1. Consecutive windows with one anchor form a segment. A segment whose anchor occurs once cannot hold a repeat.
 2. All other segments are sent to the *home* of their anchor, one of the blocks of text in which it occurs. The
    segments of a copied passage share their home, so they travel as one run of text.
-3. Each shard sorts the suffixes of its runs, which shows every window that has an earlier twin.
+3. Each shard collapses equal runs and sorts the suffixes of the rest, which shows every window with an earlier twin.
 4. A crowded anchor is split over several shards. What survives there is searched again, with longer anchors.
 
-Hashes only decide where text goes. Bytes are removed only where a suffix sort has found them equal.
+Hashes only decide where text goes. Bytes are removed only where they have been compared and found equal.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -33,9 +33,13 @@ _FINDINGS = "doc_id long, row_key long, start long, end long, bytes binary"
 _BLOCK_BYTES = 4096
 _HASHED_AT_ONCE = 1 << 16
 _RUNS_AT_ONCE = 512
+# A shard remembers this many bytes of runs, to spot their copies. Copies of further runs are left to the sort.
+_REMEMBERED_BYTES = 1 << 24
 _SEPARATOR = b"\xff"
 # What a shard knows of each position of its text.
 _NO_WINDOW, _FIRST, _REPEAT = 0, 1, 2
+# The lists in which a shard keeps the descriptions of its runs.
+_COPIES, _SPOOLED, _MARKED = 0, 1, 2
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, crowd: int = 256, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -206,30 +210,50 @@ def _search(batches: Iterable[pa.RecordBatch], window: int, block_size: int) ->
     with BucketQueue(_RUNS_AT_ONCE) as directory:
 
         def spool() -> Iterator[np.ndarray]:
+            seen, room = set(), _REMEMBERED_BYTES
             for batch in batches:
-                data, bounds = byte_view(batch["bytes"])
-                ids = batch["doc_id"]
-                fields = [ids.fill_null(0), ids.is_null(), batch["row_key"], batch["start"], batch["split"]]
-                runs = np.stack([np.diff(bounds), *(field.cast(pa.int64()).to_numpy() for field in fields)])
                 for first in range(0, len(batch), _RUNS_AT_ONCE):
-                    directory.append(0, runs[:, first : first + _RUNS_AT_ONCE].copy())
-                yield data
+                    part = batch[first : first + _RUNS_AT_ONCE]
+                    is_copy = np.zeros(len(part), bool)
+                    for row, content in enumerate(part["bytes"].to_pylist()):
+                        is_copy[row] = content in seen
+                        if room > 0 and not is_copy[row]:
+                            seen.add(content)
+                            room -= len(content)
+                    runs = _describe(part)
+                    directory.append(_COPIES, runs[:, is_copy])
+                    directory.append(_SPOOLED, runs[:, ~is_copy])
+                    yield byte_view(part["bytes"].filter(~is_copy))[0]
 
         def windows() -> Iterator[np.ndarray]:
-            for runs in directory.drain(0):
-                directory.append(1, runs)
-                lengths = np.column_stack([runs[0] - window, np.full(runs.shape[1], window)])
-                yield np.repeat(np.tile(np.uint8([_FIRST, _NO_WINDOW]), runs.shape[1]), lengths.ravel())
+            for runs in directory.drain(_SPOOLED):
+                directory.append(_MARKED, runs)
+                yield _all_windows(_FIRST, runs, window)
 
         text = disk_array(spool(), np.uint8)
         states = disk_array(windows(), np.uint8)
         _mark_repeats(sorted_suffixes(text, window, block_size), states, window)
 
         low = 0
-        for runs in directory.drain(1):
+        for runs in directory.drain(_MARKED):
             high = low + runs[0].sum()
             yield _findings(runs, text[low:high], states[low:high], window)
             low = high
+        for runs in directory.drain(_COPIES):
+            yield _findings(runs, text[:0], _all_windows(_REPEAT, runs, window), window)
+
+
+def _describe(runs: pa.RecordBatch) -> np.ndarray:
+    """The runs as tuples of size, id, whether the id is null, row key, start and whether they are split."""
+    ids = runs["doc_id"]
+    fields = [ids.fill_null(0), ids.is_null(), runs["row_key"], runs["start"], runs["split"]]
+    return np.stack([np.diff(byte_view(runs["bytes"])[1]), *(field.cast(pa.int64()).to_numpy() for field in fields)])
+
+
+def _all_windows(state: int, runs: np.ndarray, window: int) -> np.ndarray:
+    """The states of the positions of some runs, with ``state`` wherever a whole window starts."""
+    lengths = np.column_stack([runs[0] - window, np.full(runs.shape[1], window)])
+    return np.repeat(np.tile(np.uint8([state, _NO_WINDOW]), runs.shape[1]), lengths.ravel())
 
 
 def _mark_repeats(suffixes: Iterable[tuple[np.ndarray, np.ndarray]], states: np.ndarray, window: int) -> None:
