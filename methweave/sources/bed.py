@@ -14,7 +14,7 @@ from methweave.session import make_room
 from methweave.sources.filesystem import Entry, FileSystem
 from methweave.sources.sample_files import SampleFiles
 from methweave.sources.schemas import CALL_COLUMNS
-from methweave.workspace import lookup_table, materialize
+from methweave.workspace import broadcast_within_bound, lookup_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -97,19 +97,25 @@ class MalformedFile(NamedTuple):
 
 @dataclass(frozen=True)
 class Delivery:
-    """The parsed lines of some BED files, apart from headers and empty lines."""
+    """The parsed lines of some BED files, apart from headers and empty lines.
 
-    lines: DataFrame
+    Attributes:
+        well_formed: The typed fields of the lines that are valid calls.
+        faults: The ``sample_id``, ``line_no`` and ``reason`` of the other lines.
+    """
+
+    well_formed: DataFrame
+    faults: DataFrame
     sample_ids: tuple[str, ...]
 
     def calls(self) -> DataFrame:
         """The calls of all well-formed lines."""
-        return self.lines.where("reason IS NULL").selectExpr(*CALL_COLUMNS)
+        return self.well_formed.selectExpr(*CALL_COLUMNS)
 
     def malformed_files(self) -> list[MalformedFile]:
         """The files that have a malformed line, by name."""
         details = exprs("count(*)", "min(line_no)", "min_by(reason, line_no)")
-        faults = self.lines.where("reason IS NOT NULL").groupBy("sample_id").agg(*details).collect()
+        faults = self.faults.groupBy("sample_id").agg(*details).collect()
         return sorted(MalformedFile(sample_id + BED_SUFFIX, *fault) for sample_id, *fault in faults)
 
     def accept(self) -> tuple[Cohort, list[MalformedFile]]:
@@ -128,7 +134,7 @@ def read_bed_files(spark: SparkSession, paths: Sequence[str], header: bool = Tru
     partitions for the size of the files.
 
     The files are read as text because Spark's CSV reader cannot skip exactly one line, nor say what is wrong with a
-    line. Each split numbers its own lines, and the line counts of the earlier splits turn these into line numbers.
+    line. Only faults get line numbers, from their place in a split and the line counts of the earlier splits.
     """
     make_room(spark, sum(map(FileSystem(spark, paths[0]).size, paths)) // _TEXT_RATIO)
     files = SampleFiles(spark, {path: sample_of(path) for path in paths})
@@ -139,17 +145,24 @@ def read_bed_files(spark: SparkSession, paths: Sequence[str], header: bool = Tru
         "value AS line_text",
     )
     parsed = materialize(_parse(files.tag(text).drop("file_path")))
-    splits = (
-        parsed.groupBy("sample_id", "split")
-        .agg(*exprs("count(*) AS n_lines", "max(row_no) AS last_row_no"))
-        .selectExpr("*", "sum(n_lines) OVER (PARTITION BY sample_id ORDER BY split) - last_row_no AS shift")
+    # One row per malformed line, and one for all other lines of a split.
+    parts = parsed.groupBy(*exprs("sample_id", "split", "reason", "IF(reason IS NULL, NULL, row_no) AS fault_no"))
+    outline = materialize(parts.agg(*exprs("count(*) AS n_lines", "min(row_no) AS row_no")))
+    splits = lookup_table(
+        outline.groupBy("sample_id", "split")
+        .agg(*exprs("sum(n_lines) AS n_lines", "min(row_no) AS first_row_no"))
+        .selectExpr("*", "sum(n_lines) OVER (PARTITION BY sample_id ORDER BY split) - n_lines AS lines_before")
     )
-    lines = (
-        parsed.join(lookup_table(splits), ["sample_id", "split"])
-        .selectExpr("row_no + shift AS line_no", "reason", *CALL_COLUMNS)
-        .where(f"line_no > {int(header)} AND (chr IS NOT NULL OR reason IS NOT NULL)")
+    faults = (
+        outline.join(splits, ["sample_id", "split"])
+        .selectExpr("sample_id", "lines_before + fault_no - first_row_no + 1 AS line_no", "reason")
+        .where(f"line_no > {int(header)}")
     )
-    return Delivery(lines, tuple(sorted(sample_of(path) for path in paths)))
+    well_formed = parsed.where("chr IS NOT NULL")
+    if header:
+        headers = splits.where("lines_before = 0").selectExpr("first_row_no AS row_no")
+        well_formed = well_formed.join(broadcast_within_bound(headers, len(paths)), "row_no", "left_anti")
+    return Delivery(well_formed, faults, tuple(sorted(sample_of(path) for path in paths)))
 
 
 def _parse(lines: DataFrame) -> DataFrame:

@@ -148,12 +148,14 @@ def test_exactly_the_first_line_is_skipped(spark, tmp_path, caplog):
 def test_lines_keep_their_numbers_when_files_are_split_over_tasks(spark, tmp_path):
     lines = [bed_line("1", number, number + 1, "+", 5, 50) for number in range(1, 1001)]
     paths = [write_lines(tmp_path / "a.bed", lines), write_lines(tmp_path / "b.bed", [*lines[:776], "x", "y"])]
+    paths.append(write_lines(tmp_path / "c.bed", [line if at % 2 else line[1:] for at, line in enumerate(lines)]))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"}):
         delivery = read_bed_files(spark, paths)
-    assert delivery.lines.where("line_no != start_pos").isEmpty()
+    assert sorted(row.line_no for row in delivery.faults.where("sample_id = 'c'").collect()) == [*range(3, 1001, 2)]
+    assert sorted(row.start_pos for row in delivery.calls().where("sample_id = 'c'").collect()) == [*range(2, 1001, 2)]
     cohort, rejected = delivery.accept()
     assert cohort.calls.count() == 999
-    assert rejected == [MalformedFile("b.bed", 2, 777, "too_few_fields")]
+    assert rejected == [MalformedFile("b.bed", 2, 777, "too_few_fields"), MalformedFile("c.bed", 499, 3, "bad_chr")]
 
 
 @pytest.fixture
