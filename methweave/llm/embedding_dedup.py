@@ -1,7 +1,11 @@
-"""Near-duplicate embeddings: lattice hashing proposes pairs, and their exact cosine decides."""
+"""Near-duplicate embeddings: lattice hashing proposes pairs, and their exact cosine decides.
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+More vectors need more hash tables. These are searched one after another, so the shuffle on disk never holds more than
+one table's copies of the vectors.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -48,13 +52,11 @@ def embedding_groups(
         copies = rows.dropna(subset="digest").groupBy("digest", "embedding")
         counted = copies.agg(F.min("vec_id").alias("member"), F.count("*").alias("n_rows"))
         # Numbered only once they are stored, so that a retried task numbers the same rows.
-        distinct = keep(keep(counted).withColumn("node", F.monotonically_increasing_id()))
+        with scratch_tables(vectors.sparkSession) as keep_briefly:
+            distinct = keep(keep_briefly(counted).withColumn("node", F.monotonically_increasing_id()))
         hashing = hashing or LatticeHash.plan(distinct.count(), threshold, recall)
-
-        cells = F.arrow_udf(lambda embeddings: _all_cells(embeddings, hashing), "array<long>")("embedding")
-        entries = distinct.select("node", "n_rows", "embedding", F.posexplode(cells).alias("slot", "bucket"))
-        compare = partial(_compare_in_tiles, hashing=hashing, threshold=threshold)
-        findings = keep(deal_into_tiles(entries, part_rows, keep).mapInArrow(compare, _FINDINGS))
+        found = [_search(distinct, hashing, table, threshold, part_rows, keep) for table in range(hashing.tables)]
+        findings = reduce(DataFrame.union, found)
 
         degrees = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes = distinct.drop("embedding").join(degrees, "node", "left")
@@ -67,6 +69,21 @@ def embedding_groups(
     return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
+def _search(
+    distinct: DataFrame,
+    hashing: LatticeHash,
+    table: int,
+    threshold: float,
+    part_rows: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The stored findings of the links that meet in this table and in none before it."""
+    cells = F.arrow_udf(lambda embeddings: _cells(embeddings, hashing, table), "array<long>")("embedding")
+    entries = distinct.select("node", "n_rows", "embedding", F.posexplode_outer(cells).alias("probe", "bucket"))
+    compare = partial(_compare_in_tiles, hashing=hashing, table=table, threshold=threshold)
+    return keep(deal_into_tiles(entries, part_rows, keep).mapInArrow(compare, _FINDINGS))
+
+
 def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the rows that have it and their directions."""
     lengths = embeddings.value_lengths().to_numpy()
@@ -77,32 +94,29 @@ def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _all_cells(embeddings: pa.Array, hashing: LatticeHash) -> pa.Array:
-    """Per vector, table after table, its own cell and those that it probes."""
-    cells = np.empty((len(embeddings), hashing.tables, 1 + hashing.probes), np.int64)
+def _cells(embeddings: pa.Array, hashing: LatticeHash, table: int) -> pa.Array:
+    """Per vector, its own cell and then those that it probes."""
+    cells = np.empty((len(embeddings), 1 + hashing.probes), np.int64)
     for first in range(0, len(embeddings), _HASHED_AT_ONCE):
         for rows, directions in _unit_vectors(embeddings[first : first + _HASHED_AT_ONCE]):
-            for table in range(hashing.tables):
-                cells[first + rows, table] = hashing.cells(directions, table)
-    per_vector = hashing.tables * (1 + hashing.probes)
-    return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * per_vector, cells.ravel())
+            cells[first + rows] = hashing.cells(directions, table)
+    return pa.ListArray.from_arrays(np.arange(len(embeddings) + 1) * cells.shape[1], cells.ravel())
 
 
 def _compare_in_tiles(
-    batches: Iterable[pa.RecordBatch], hashing: LatticeHash, threshold: float
+    batches: Iterable[pa.RecordBatch], hashing: LatticeHash, table: int, threshold: float
 ) -> Iterator[pa.RecordBatch]:
     """Per vector, a number of links and a vector that it is connected to. Pairs never leave the task."""
     for mixed in whole_groups(batches, "tile"):
         for rows, directions in _unit_vectors(mixed["embedding"]):
-            tiles, sides, nodes, copies, slots = (
-                mixed[name].to_numpy()[rows] for name in ("tile", "side", "node", "n_rows", "slot")
+            tiles, sides, nodes, copies, probes = (
+                mixed[name].to_numpy()[rows] for name in ("tile", "side", "node", "n_rows", "probe")
             )
-            tables, probes = np.divmod(slots, 1 + hashing.probes)
             for pairs in _close_pairs(directions, tiles, probes == 0, threshold):
                 guests, hosts = pairs
                 meet_here = (sides[guests] != sides[hosts]) | (sides[guests] == BOTH_SIDES)
                 pairs = pairs[:, meet_here & (nodes[guests] != nodes[hosts])]
-                pairs = _first_meetings(pairs, directions, nodes, tables, hashing)
+                pairs = _first_meetings(pairs, directions, nodes, hashing, table)
 
                 linked, ends = np.unique(nodes[pairs], return_inverse=True)
                 children, roots = stars(ends)
@@ -128,19 +142,23 @@ def _close_pairs(
 
 
 def _first_meetings(
-    pairs: np.ndarray, directions: np.ndarray, nodes: np.ndarray, tables: np.ndarray, hashing: LatticeHash
+    pairs: np.ndarray, directions: np.ndarray, nodes: np.ndarray, hashing: LatticeHash, table: int
 ) -> np.ndarray:
     """Keep a pair only where it meets first, so that each link counts once although no task knows of the others.
 
     Meetings are ordered by table, and within a table the smaller node is the guest first.
     """
-    firsts = []
-    for table in range(hashing.tables):
+    cells = np.empty((len(directions), 1 + hashing.probes), np.int64)
+    for other in range(table + 1):
+        if not pairs.size:
+            break
         involved = np.flatnonzero(np.bincount(pairs.ravel()))
-        cells = np.empty((len(directions), 1 + hashing.probes), np.int64)
-        cells[involved] = hashing.cells(directions[involved], table)
+        cells[involved] = hashing.cells(directions[involved], other)
         guests, hosts = pairs
-        returned, here = visits(cells[hosts], cells[guests]), tables[guests] == table
-        firsts.append(pairs[:, here & ~(returned & (nodes[hosts] < nodes[guests]))])
-        pairs = pairs[:, ~here & ~returned & ~visits(cells[guests], cells[hosts])]
-    return np.hstack(firsts)
+        returned = visits(cells[hosts], cells[guests])
+        if other < table:
+            met_before = returned | visits(cells[guests], cells[hosts])
+        else:
+            met_before = returned & (nodes[hosts] < nodes[guests])
+        pairs = pairs[:, ~met_before]
+    return pairs
