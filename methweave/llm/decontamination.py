@@ -26,11 +26,13 @@ def shingles(text: Column, width: int) -> Column:
     """All runs of ``width`` words, or all words if there are fewer. Words are lower-cased letters and digits."""
 
     def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
+        # Words are fetched one by one, since a slice per shingle would copy the whole text every time.
+        def run_from(word: Column, place: Column) -> Column:
+            return F.concat_ws(" ", word, *(F.get(words, place + step) for step in range(1, width)))
 
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
-    return let(words, lambda found: F.when(F.size(found) > 0, runs(found)).otherwise(found))
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1))), run_from)
+
+    return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), ""), runs)
 
 
 def find_contamination(

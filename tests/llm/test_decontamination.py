@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from methweave.llm import decontamination, frames, queries
-from methweave.llm.decontamination import contamination_report, drop_contaminated, find_contamination
+from methweave.llm.decontamination import contamination_report, drop_contaminated, find_contamination, shingles
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import prose, rows_of
 
@@ -79,6 +79,14 @@ def test_odd_rows_without_any_python_in_tasks(table, items, monkeypatch):
     assert plans and not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_shingles_of_short_texts_and_of_two_million_words(table):
+    docs = table(enumerate([None, "?", "A b", "a, B c", "a b c d", "w " * 2_000_000]))
+    found = docs.select("doc_id", shingles(docs.text, 3).alias("runs"))
+    summary = found.selectExpr("doc_id", "size(runs) AS n", "array_join(slice(runs, 1, 2), '|') AS first")
+    expected = [(0, ""), (0, ""), (1, "a b"), (1, "a b c"), (2, "a b c|b c d"), (1_999_998, "w w w|w w w")]
+    assert rows_of(summary) == Counter((doc_id, *own) for doc_id, own in enumerate(expected))
+
+
 def test_empty_tables(table, items):
     rows = [(1, prose(0, 9))]
     assert find_contamination(table([]), items(rows)).collect() == []
