@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from methweave.llm.batches import whole_groups
+from methweave.llm.batches import run_starts, whole_groups
 from methweave.llm.components import EDGES, edge_batch, stars, with_leaders
 from methweave.llm.frames import join_documents, row_key, scratch_tables, spread_join, store
 from methweave.llm.tiles import deal_into_tiles
@@ -21,16 +21,20 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_IN_MEMORY = 1 << 18
 _LINKS_IN_MEMORY = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
+# Tiles up to this size are searched all together, larger ones singly. The groups are the same either way.
+_SMALL_TILE = 1024
 # About this many pairs of fingerprints are compared in the time that one row is shuffled.
 _PAIRS_PER_ROW = 200
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
-def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, part_rows: int = 512) -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, part_rows: int = 16384) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits. No link is missed.
 
     Returns, per input row, ``doc_id``, ``row_key``, ``fingerprint`` (64 bits in a long), ``component_id`` (the
-    group's smallest id) and ``kept`` (true for one document per group).
+    group's smallest id) and ``kept`` (true for one document per group). A bucket with more than ``part_rows``
+    distinct fingerprints is shared by several tasks, which does not change the result.
 
     A null or empty text has fingerprint zero and links like any other. A long text is read whole. Null ids rank
     last, so ``component_id`` is null only if the group has no id at all. Of different texts under one id, the one
@@ -108,16 +112,45 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _link_close(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare each fingerprint with the later ones of its tile, and return only enough edges to connect the links."""
+    """Return only enough edges to connect the fingerprints that are linked within a tile."""
     for batch in whole_groups(batches, "tile"):
-        tiles, prints = batch["tile"].to_numpy(), batch["node"].to_numpy()
-        ends, unsigned = np.searchsorted(tiles, tiles, "right"), prints.view(np.uint64)
-        rows, step = np.arange(len(batch)), 1
-        links, size = [np.empty((2, 0), np.int64)], 0
-        while len(rows := rows[rows + step < ends[rows]]):
-            close = rows[np.bitwise_count(unsigned[rows] ^ unsigned[rows + step]) <= max_distance]
-            links.append(np.stack([prints[close], prints[close + step]]))
-            size, step = size + len(close), step + 1
-            if size > _LINKS_IN_MEMORY:
-                links, size = [stars(np.hstack(links))], 0
-        yield edge_batch(stars(np.hstack(links)))
+        tiles, prints = batch["tile"].to_numpy(), batch["node"].to_numpy().view(np.uint64)
+        starts = np.flatnonzero(run_starts(tiles))
+        sizes = np.diff(starts, append=len(tiles))
+        large = sizes > _SMALL_TILE
+        in_small = np.repeat(~large, sizes)
+        links = [_compare_in_step(tiles[in_small], prints[in_small], max_distance)]
+        links += [_flood(prints[start:][:size], max_distance) for start, size in zip(starts[large], sizes[large])]
+        yield edge_batch(stars(np.hstack(links).view(np.int64)))
+
+
+def _compare_in_step(tiles: np.ndarray, prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """Edges for many small tiles at once: every fingerprint meets the next one of its tile, then the one after."""
+    ends, rows, step = np.searchsorted(tiles, tiles, "right"), np.arange(len(tiles)), 1
+    links, size = [np.empty((2, 0), np.uint64)], 0
+    while len(rows := rows[rows + step < ends[rows]]):
+        close = rows[np.bitwise_count(prints[rows] ^ prints[rows + step]) <= max_distance]
+        links.append(np.stack([prints[close], prints[close + step]]))
+        size, step = size + len(close), step + 1
+        if size > _LINKS_IN_MEMORY:
+            links, size = [stars(np.hstack(links))], 0
+    return np.hstack(links)
+
+
+def _flood(prints: np.ndarray, max_distance: int) -> np.ndarray:
+    """Edges for one large tile, whose groups are grown from seeds.
+
+    A fingerprint that was reached is not looked for again, so a crowd of near copies is never compared pair by pair.
+    """
+    waiting, links = prints, [np.empty((2, 0), np.uint64)]
+    while len(waiting) > 1:
+        seed, frontier, waiting = waiting[0], waiting[:1], waiting[1:]
+        while len(frontier) and len(waiting):
+            count = max(_PAIRS_AT_ONCE // len(waiting), 1)
+            close = np.bitwise_count(frontier[:count, None] ^ waiting).min(axis=0) <= max_distance
+            frontier = frontier[count:]
+            if close.any():
+                reached, waiting = waiting[close], waiting[~close]
+                frontier = np.concatenate([frontier, reached])
+                links.append(np.stack([reached, np.full_like(reached, seed)]))
+    return np.hstack(links)

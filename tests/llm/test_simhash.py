@@ -5,10 +5,12 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from methweave.llm import queries
+from methweave.llm import queries, simhash
 from methweave.llm.simhash import block_masks, drop_near_duplicates, simhash_groups
 from tests.llm.made_up import components, prose, rows_of
 
@@ -69,6 +71,35 @@ def test_chains_equal_brute_force_however_buckets_are_split(table, width, distan
     assert outcome(simhash_groups(table(rows), width, distance, part_rows)) == expected
 
 
+def near_copies(count, flip_rates):
+    """Distinct made-up fingerprints around one centre, in which each bit flips at its own rate."""
+    generator = np.random.default_rng(0)
+    flips = np.packbits(generator.random((count, 64)) < flip_rates, axis=1).view(np.int64).ravel()
+    return generator.permutation(np.unique(flips ^ 0x0123456789ABCDEF))
+
+
+def links_in_tiles(tiles, prints):
+    batches = pa.table({"tile": tiles, "node": prints}).to_batches(max_chunksize=700)
+    return [(edge["child"], edge["parent"]) for batch in simhash._link_close(batches, 4) for edge in batch.to_pylist()]
+
+
+def test_large_and_small_tiles_give_the_groups_of_all_their_pairs():
+    prints = near_copies(5000, 0.08)[:4000]
+    tiles = np.repeat(np.arange(5), [1, 1500, 600, 1897, 2])
+    close = (np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4) & (tiles[:, None] == tiles)
+    expected = components(prints.tolist(), prints[np.argwhere(close)].tolist())
+    assert max(map(len, expected.values())) > 500 and {1, 2} <= set(map(len, expected.values()))
+    stars = [(node, min(group)) for node, group in expected.items() if node != min(group)]
+    assert sorted(links_in_tiles(tiles, prints)) == sorted(stars)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(monkeypatch):
+    prints, compared, count_bits = near_copies(20_000, np.where(np.arange(64) < 20, 0.3, 0)), [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda pairs: compared.append(pairs.size) or count_bits(pairs))
+    assert len(links_in_tiles(np.zeros_like(prints), prints)) == len(prints) - 1
+    assert sum(compared) < len(prints) ** 2 / 20
+
+
 @pytest.mark.parametrize("n_fingerprints", [0, 10**7, 10**10, 10**12])
 def test_some_mask_spares_any_four_bits(n_fingerprints):
     masks, generator = block_masks(4, n_fingerprints), random.Random(0)
