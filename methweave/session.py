@@ -10,6 +10,8 @@ STARTUP_OPTIONS = {
     # Jobs repeat the same few stages for every batch and pass; keep their generated code instead of recompiling it.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Training makes thousands of tiny broadcasts, and each of them allocates a whole block.
+    "spark.broadcast.blockSize": "256k",
     # Without this, a long-running stream would keep the intermediate results of all of its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
