@@ -1,4 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Every operator reads only the columns that it names, so other columns of its input never clash with its own.
+
+A document may hold bytes that are not UTF-8. Operators that work on characters read them as the replacement
+character; substring dedup, SimHash and line hashes, which work on bytes, take them as they are.
 """

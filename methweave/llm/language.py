@@ -50,10 +50,11 @@ class LanguageModel:
         """A struct of the most likely ``lang_pred`` of a whole text and its ``score``, from 0 to 1.
 
         A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
-        Ties go to the first language in name order.
+        Ties go to the first language in name order. Bytes that are not UTF-8 are read as the replacement character.
         """
         shared = spark.sparkContext.broadcast((self.languages, self.grams, self.weights))
-        return F.arrow_udf(lambda texts: _predict(texts, *shared.value), "lang_pred string, score double")(text)
+        classify = F.arrow_udf(lambda texts: _predict(texts, *shared.value), "lang_pred string, score double")
+        return classify(F.make_valid_utf8(text))
 
 
 def train_language_model(
@@ -68,7 +69,7 @@ def train_language_model(
     spark = labelled.sparkSession
     with scratch_tables(spark) as keep:
         usable = labelled.where(F.col("text").rlike(r"\p{L}") & F.isnotnull("lang"))
-        keyed = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
+        keyed = usable.select("lang", F.make_valid_utf8("text").alias("text")).withColumn("draw", F.xxhash64("text"))
         chosen = keep(_smallest_draws(keyed, texts_per_language))
         if not (n_texts := chosen.count()):
             return LanguageModel((), np.empty(0, np.int32), np.empty((0, 0), np.float32))
