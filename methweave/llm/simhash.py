@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from methweave.llm.batches import run_starts, whole_groups
 from methweave.llm.components import EDGES, edge_batch, stars, with_leaders
-from methweave.llm.frames import join_documents, row_key, scratch_tables, spread_join, store
+from methweave.llm.frames import row_key, scratch_tables, spread_join, store
 from methweave.llm.tiles import deal_into_tiles
 
 _BITS = 64
@@ -65,10 +65,12 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of ``docs``, with all of its columns, for each group of :func:`simhash_groups`."""
-    leaders = simhash_groups(docs, shingle_words, max_distance).where("kept").select("doc_id", "row_key").distinct()
-    other_columns = F.col("doc").dropFields("text").cast("string")
-    repeat = F.row_number().over(Window.partitionBy("row_key", "doc_id").orderBy(other_columns))
-    return join_documents(docs, leaders, "left_semi").withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
+    kept = simhash_groups(docs, shingle_words, max_distance).where("kept")
+    leaders = kept.select(F.struct("doc_id", "row_key").alias("identity")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", row_key().alias("row_key")).alias("identity"))
+    repeat = F.row_number().over(Window.partitionBy("identity").orderBy(F.col("doc").dropFields("text").cast("string")))
+    # Each task drops a row's repeats before the shuffle. A semi-join would be moved ahead of that and shuffle them all.
+    return rows.withColumn("repeat", repeat).where("repeat = 1").join(leaders, "identity").select("doc.*")
 
 
 def block_masks(max_distance: int, n_fingerprints: int) -> list[int]:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from methweave.llm import queries, simhash
 from methweave.llm.simhash import block_masks, drop_near_duplicates, simhash_groups
@@ -124,3 +125,14 @@ def test_query_equals_brute_force(spark, corpus_dir):
     rows = list(rows_of(queries.read_table(spark, corpus_dir, "documents"), "doc_id", "text"))
     expected = Counter((doc_id, f"{bits:016x}", first, doc_id == first) for doc_id, bits, first in brute_force(rows))
     assert rows_of(queries.simhash_duplicates(spark, corpus_dir)) == expected
+
+
+def test_repeats_of_a_row_are_dropped_before_the_texts_are_shuffled(spark):
+    text = F.when(F.col("id") < 1000, F.lit(prose(0, 30))).otherwise(F.sha2(F.col("id").cast("string"), 256))
+    docs = spark.range(3000).select(F.expr("IF(id < 1000, NULL, id)").alias("doc_id"), text.alias("text"))
+    kept = drop_near_duplicates(docs)
+    plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    [thinning] = [place for place, step in enumerate(plan) if "WindowGroupLimit" in step and "Partial" in step]
+    source = next(place for place, step in enumerate(plan) if "Range (0, 3000" in step)
+    assert thinning < source and not any("Exchange" in step or "Join" in step for step in plan[thinning:source])
+    assert rows_of(kept, "doc_id") == Counter((doc_id,) for doc_id in (None, *range(1000, 3000)))
