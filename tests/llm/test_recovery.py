@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from threading import Event
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 import corpus_pipeline
 from methweave.llm import queries
+from methweave.llm.embedding_dedup import embedding_groups
+from methweave.llm.url_filter import RULE_COLUMNS, screen_urls
+from methweave.workspace import literal_table
 from tests.llm.made_up import rows_of
 
 # Spark gives a stage up at its fourth failure in a row.
@@ -43,7 +46,21 @@ def losing_the_machine(spark: SparkSession, after_jobs: list[int]) -> Iterator[l
             striking.result()
 
 
-@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.repeated_substrings])
+def groups_of_nudged_vectors(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    vectors = queries.read_table(spark, corpus_dir, "embeddings").select("vec_id", "embedding")
+    nudged = vectors.selectExpr("-1 - vec_id", "transform(embedding, (x, place) -> IF(place < 4, 0, x))")
+    return embedding_groups(vectors.union(nudged))
+
+
+def verdicts_on_listed_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    pages = queries.read_table(spark, corpus_dir, "pages")
+    rules = literal_table(spark, [("block", "net", "/")], RULE_COLUMNS)
+    return screen_urls(pages, rules, pages.where("page_id % 7 = 0"))
+
+
+@pytest.mark.parametrize(
+    "query", [corpus_pipeline.run, queries.repeated_substrings, groups_of_nudged_vectors, verdicts_on_listed_pages]
+)
 def test_lost_shuffle_output_changes_no_row(spark, corpus_dir, query):
     first = jobs_started(spark)
     expected = rows_of(query(spark, corpus_dir))
