@@ -66,8 +66,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Exactly one row of ``docs``, with all of its columns, for each group of :func:`simhash_groups`."""
     kept = simhash_groups(docs, shingle_words, max_distance).where("kept")
-    leaders = kept.select(F.struct("doc_id", "row_key").alias("identity")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.struct("doc_id", row_key().alias("row_key")).alias("identity"))
+    leaders = kept.select(F.concat_ws(":", "row_key", "doc_id").alias("identity")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.concat_ws(":", row_key(), "doc_id").alias("identity"))
     repeat = F.row_number().over(Window.partitionBy("identity").orderBy(F.col("doc").dropFields("text").cast("string")))
     # Each task drops a row's repeats before the shuffle. A semi-join would be moved ahead of that and shuffle them all.
     return rows.withColumn("repeat", repeat).where("repeat = 1").join(leaders, "identity").select("doc.*")
