@@ -35,6 +35,7 @@ def study(spark, tmp_path_factory):
         imputation.impute_cohort_learned,
         imputation.impute_cohort_unbounded,
         imputation.impute_cohort_unmerged,
+        imputation.impute_excluding_regions,
     ],
 )
 def test_a_cluster_writes_to_a_new_folder_on_a_shared_mount(study, tmp_path, monkeypatch, query):
