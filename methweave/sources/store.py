@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from methweave.functions.genome import segment_of
 from methweave.operators.updates import without_keys
 from methweave.sources.filesystem import FileSystem, OwnFolder, literal_path
-from methweave.sources.parquet import gathered_by
+from methweave.sources.parquet import COMPRESSION, gathered_by, shuffled_compactly
 from methweave.workspace import literal_table, require_shared
 
 # One genome segment of one sample: the unit in which a store is rewritten.
@@ -24,6 +24,7 @@ Part = tuple[str, int]
 
 # The name that Spark gives to the folder of an empty partition value.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_PART = ["part_sample", "part_segment"]
 
 
 class SampleStore:
@@ -83,6 +84,11 @@ class SampleStore:
         """Make ``rows`` all that is stored for the given samples, and record these as committed."""
         self._commit(self.stage(rows), self._parts_of_samples(sample_ids), dict.fromkeys(sample_ids, run))
 
+    def load_distinct(self, rows: DataFrame, sample_ids: Collection[str]) -> None:
+        """Like :meth:`replace_samples`, but store equal rows once. A task takes a whole part, which must be small."""
+        distinct = shuffled_compactly(self._with_part(rows), lambda placed: placed.repartition(*_PART).distinct())
+        self._commit(self._write(distinct), self._parts_of_samples(sample_ids), dict.fromkeys(sample_ids))
+
     def replace_parts(self, rows: DataFrame, parts: Collection[Part]) -> None:
         """Make ``rows`` all that is stored for the given parts."""
         if parts:
@@ -96,13 +102,7 @@ class SampleStore:
 
     def stage(self, rows: DataFrame) -> OwnFolder:
         """Write ``rows`` to a new folder beside the store."""
-        if not self._written:
-            require_shared(self._spark, self._staging)
-        folder = self._filesystem.new_folder(self._staging, f"v{self._version + 1}-")
-        split = ["part_sample", "part_segment"]
-        placed = rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
-        gathered_by(placed, *split).write.partitionBy(split).parquet(folder.path)
-        return folder
+        return self._write(gathered_by(self._with_part(rows), *_PART))
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or unfinished writes that hold no current row, for the owner to remove."""
@@ -110,6 +110,16 @@ class SampleStore:
         folders = self._filesystem.glob(self.root, "v[0-9]*-*") + self._filesystem.entries(self._staging)
         return [entry.path for entry in folders if entry.name not in in_use]
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
+
+    def _write(self, gathered: DataFrame) -> OwnFolder:
+        if not self._written:
+            require_shared(self._spark, self._staging)
+        folder = self._filesystem.new_folder(self._staging, f"v{self._version + 1}-")
+        gathered.write.partitionBy(_PART).parquet(folder.path, compression=COMPRESSION)
+        return folder
+
     def _folders_in_use(self) -> set[str]:
         return {path.partition("/")[0] for path in self._folders.values()}
 

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from methweave.cohort import Cohort
 from methweave.functions.genome import BARE_CHR, SAMPLE_SITE, SITE_START
-from methweave.jobs.stored import apply_updates, patch_interpolation, store_calls, store_imputation
+from methweave.jobs.stored import apply_updates, patch_interpolation, store_imputation
 from methweave.operators.coverage import coverage_counts, coverage_summary, measured_sites, passes_coverage
 from methweave.operators.neighbours import is_short
-from methweave.operators.strands import merge_strands
-from methweave.operators.updates import current_calls
+from methweave.operators.strands import IS_LOCATED, merge_strands
+from methweave.operators.updates import as_versioned, current_calls
 from methweave.operators.zones import Zones
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources import schemas
@@ -52,7 +52,7 @@ class LiveCalls:
         self._calls = SampleStore(spark, f"{job_dir}/calls", schemas.VERSIONED_CALLS, call_segment)
         self._counts = SampleStore(spark, f"{job_dir}/coverage-counts", _COVERAGE_COUNTS, "segment")
         if self._calls.is_new:
-            store_calls(self._calls, initial)
+            self._calls.load_distinct(as_versioned(initial.calls.where(IS_LOCATED)), initial.sample_ids)
         if self._counts.is_new:
             self._counts.replace_samples(self._count(self._calls.read()), initial.sample_ids)
 
@@ -77,7 +77,7 @@ class LiveCalls:
         return coverage_summary(counts.withColumnRenamed("sum(n_sites)", "n_sites"), self._settings)
 
     def _count(self, versioned: DataFrame) -> DataFrame:
-        sites = measured_sites(current_calls(versioned), self._settings)
+        sites = measured_sites(current_calls(versioned), self._settings, are_distinct=True)
         return coverage_counts(sites.selectExpr("*", f"{self._site_segment} AS segment"), ["sample_id", "segment"])
 
 
@@ -135,11 +135,15 @@ def refresh_imputation(
         figures = lookup_table(calls.coverage(sample_ids).join(old_caps, "sample_id", "left").fillna(0, ["old_cap"]))
         moved = [row.sample_id for row in figures.where("cap != old_cap").select("sample_id").collect()]
         passes, passed = (passes_coverage("total_coverage", cap, settings) for cap in ("cap", "old_cap"))
-        crossed = merge_strands(calls.cohort(moved).calls).join(figures, "sample_id").where(f"{passes} != {passed}")
+
+        def with_caps(stored: DataFrame) -> DataFrame:
+            return merge_strands(stored, are_distinct=True).join(figures, "sample_id")
+
+        crossed = with_caps(calls.cohort(moved).calls).where(f"{passes} != {passed}")
         updated = batch.selectExpr("sample_id", f"{BARE_CHR} AS chr", f"{SITE_START} AS start_pos")
 
         zones = Zones.around(updated.union(crossed.select(SAMPLE_SITE)), settings.max_distance, by=["sample_id"])
-        observed = merge_strands(calls.around(zones.edges())).join(figures, "sample_id").where(passes)
+        observed = with_caps(calls.around(zones.edges())).where(passes)
         patch_interpolation(results, observed, zones, sites, settings)
         # The caps are stored last, so that a repeated batch still sees how they moved.
         status.replace_samples(figures, sample_ids)

@@ -4,11 +4,13 @@ import re
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from methweave import workspace
 from methweave.plans import accuracy, features, imputation, maintenance, models, preparation, quality
 from methweave.plans.study import Study
 from methweave.sources import schemas
+from methweave.streaming import cohort, feed, runner
 from tests.awkward_study import write_table
 from tests.comparison import rows_of
 
@@ -44,3 +46,34 @@ def test_a_cluster_writes_to_a_new_folder_on_a_shared_mount(study, tmp_path, mon
     result = query(study.spark, study.folder, str(tmp_path / "runs" / "out"))
     assert rows_of(result, "start_pos", "sample") == [(at, "s" if at % 400 else "imputed") for at in POSITIONS]
     assert [path.name for path in tmp_path.iterdir()] == ["runs"]
+
+
+def update_stream(study):
+    return runner.read_update_feed(study.spark, f"{study.folder}/call_updates*")
+
+
+@pytest.fixture
+def plans_of(spark, monkeypatch):
+    """Run a job, and give the physical plans of all that it writes, materializes or returns."""
+    frames, kind = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.__init__, kind.checkpoint
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: frames.append(rows) or write(writer, rows))
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+
+    def run(job):
+        if isinstance(result := job(), kind):
+            frames.append(result)
+        return "\n".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+
+    return run
+
+
+def assert_no_needless_shuffle(plans):
+    """Calls are not shuffled just to drop their copies, nor gaps just to meet the catalogue."""
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plans)
+    assert shuffles and not [keys for keys in shuffles if re.search("percent_methylated#|bucket#", keys)]
+
+
+def test_tracked_coverage_has_no_needless_shuffle(study, plans_of, tmp_path):
+    given = study.cohort, update_stream(study), str(tmp_path)
+    assert_no_needless_shuffle(plans_of(lambda: cohort.track_coverage(*given).awaitTermination()))
