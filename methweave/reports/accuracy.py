@@ -12,7 +12,7 @@ from methweave.functions.methylation import INTERPOLATED, distance_bin, within_r
 from methweave.functions.stats import error_summary
 from methweave.operators.coverage import coverage_counts, coverage_summary, passes_coverage
 from methweave.operators.imputation import align_cohort, tiles_to_link, usable_sites
-from methweave.operators.neighbours import align_to_catalogue, link_sites, own_sites
+from methweave.operators.neighbours import align_to_catalogue, in_tiles, is_short, link_sites, link_tiles, own_sites
 from methweave.operators.strands import calls_by_site
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
 from methweave.workspace import lookup_table, materialize
@@ -27,13 +27,17 @@ def min_coverage_sweep(
     """
     reach, series = settings.max_distance, ["sample_id", "min_coverage"]
     each_minimum, tiles = f"explode({array_of(minimums)}) AS min_coverage", tiles_to_link(cohort, sites, settings)
-    usable = (
-        usable_sites(cohort, sites, replace(settings, min_coverage=min(minimums)))
-        .selectExpr("*", each_minimum)
-        .where("total_coverage >= min_coverage")
-    )
-    linked = link_sites(usable, reach, series, None if tiles is None else tiles.selectExpr("*", each_minimum))
-    aligned = _with_error(align_to_catalogue(linked, sites, reach, series), "avg", reach)
+    usable = usable_sites(cohort, sites, replace(settings, min_coverage=min(minimums)))
+
+    def per_minimum(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", each_minimum).where("total_coverage >= min_coverage")
+
+    if is_short(reach):
+        # Margins are the same for every minimum, so sites are repeated only after their shuffle.
+        tiled = per_minimum(in_tiles(usable, reach))
+    else:
+        tiled = in_tiles(per_minimum(usable), reach, series, tiles.selectExpr("*", each_minimum))
+    aligned = _with_error(align_to_catalogue(link_tiles(tiled, series), sites, reach, series), "avg", reach)
     counts = "count(avg) AS n_observed", f"count_if(avg IS NULL AND {INTERPOLATED} IS NOT NULL) AS n_imputed"
     figures = aligned.groupBy(series).agg(*exprs(*counts, *error_summary("error", "n_tested")))
     return _for_every_setting(figures.drop("rmse"), cohort, "min_coverage", minimums)
