@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from methweave import workspace
 from methweave.plans import accuracy, features, imputation, maintenance, models, preparation, quality
 from methweave.plans.study import Study
+from methweave.session import apply_defaults
 from methweave.sources import schemas
 from methweave.streaming import cohort, feed, runner
 from tests.awkward_study import write_table
@@ -80,6 +82,22 @@ def test_a_sweep_repeats_sites_only_after_their_last_shuffle(study, plans_of):
     assert not re.search(r"Exchange hashpartitioning.*min_coverage#.*tile#", plan)
 
 
+@pytest.mark.parametrize(
+    "table",
+    [
+        feed.UPDATE_RATES,
+    ],
+)
+def test_a_cluster_splits_stream_state_by_its_cores(study, tmp_path, table):
+    spark = study.spark.newSession()
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    apply_defaults(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", defaultParallelism=1), conf=spark.conf))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "2000"
+    table.maintain(update_stream(Study(spark, study.folder)), str(tmp_path)).awaitTermination()
+    assert len(list(tmp_path.glob("_progress/state/0/[0-9]*"))) == 4
+    assert table.open(spark, str(tmp_path)).read().count() == 1
+
+
 def test_tracked_coverage_has_no_needless_shuffle(study, plans_of, tmp_path):
     given = study.cohort, update_stream(study), str(tmp_path)
     assert_no_needless_shuffle(plans_of(lambda: cohort.track_coverage(*given).awaitTermination()))
