@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from methweave import workspace
+from methweave.functions.genome import SAMPLE_SITE
+from methweave.learning import scoring
 from methweave.plans import accuracy, features, imputation, maintenance, models, preparation, quality
 from methweave.plans.study import Study
 from methweave.session import apply_defaults
@@ -98,6 +100,13 @@ def test_a_cluster_splits_stream_state_by_its_cores(study, tmp_path, table):
     assert table.open(spark, str(tmp_path)).read().count() == 1
 
 
+def test_gaps_are_laid_out_for_scoring_without_what_follows_from_them(study, monkeypatch):
+    columns, split = [], scoring.split_by_sample
+    monkeypatch.setattr(scoring, "split_by_sample", lambda rows: columns.append(rows.columns) or split(rows))
+    assert models.saved_model_rescore(study.spark, study.folder).count() == len(POSITIONS) // 4
+    assert columns == [[*SAMPLE_SITE, "b_dist", "f_dist", "b_meth", "f_meth", "b_corr", "f_corr"]] * 2
+
+
 def test_tracked_coverage_has_no_needless_shuffle(study, plans_of, tmp_path):
     given = study.cohort, update_stream(study), str(tmp_path)
     assert_no_needless_shuffle(plans_of(lambda: cohort.track_coverage(*given).awaitTermination()))
