@@ -107,6 +107,16 @@ def test_gaps_are_laid_out_for_scoring_without_what_follows_from_them(study, mon
     assert columns == [[*SAMPLE_SITE, "b_dist", "f_dist", "b_meth", "f_meth", "b_corr", "f_corr"]] * 2
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        preparation.site_neighbours,
+    ],
+)
+def test_a_query_has_no_needless_shuffle(study, plans_of, query):
+    assert_no_needless_shuffle(plans_of(lambda: query(study.spark, study.folder)))
+
+
 def test_tracked_coverage_has_no_needless_shuffle(study, plans_of, tmp_path):
     given = study.cohort, update_stream(study), str(tmp_path)
     assert_no_needless_shuffle(plans_of(lambda: cohort.track_coverage(*given).awaitTermination()))
