@@ -78,6 +78,11 @@ def assert_no_needless_shuffle(plans):
     assert shuffles and not [keys for keys in shuffles if re.search("percent_methylated#|bucket#", keys)]
 
 
+def test_a_refreshed_imputation_has_no_needless_shuffle(study, plans_of, tmp_path):
+    given = study.cohort, study.sites, update_stream(study), str(tmp_path)
+    assert_no_needless_shuffle(plans_of(lambda: cohort.refresh_imputation(*given).awaitTermination()))
+
+
 def test_a_sweep_repeats_sites_only_after_their_last_shuffle(study, plans_of):
     plan = plans_of(lambda: accuracy.min_coverage_sweep(study.spark, study.folder))
     assert_no_needless_shuffle(plan)
