@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methweave.cohort import Cohort, list_samples
-from methweave.functions.genome import BARE_CHR
-from methweave.operators.strands import distinct_calls
+from methweave.functions.genome import BARE_CHR, tile_of
+from methweave.operators.strands import IS_LOCATED
+from methweave.sources.parquet import shuffled_compactly
 from methweave.sources.schemas import CALL_COLUMNS
 
 VERSIONED_COLUMNS = [*CALL_COLUMNS, "update_id", "called_at", "withdrawn"]
@@ -37,12 +38,20 @@ def as_versioned(calls: DataFrame) -> DataFrame:
 
 
 def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
-    """The versioned table after ``updates``: the winning update of a call replaces all of that call's rows."""
-    earlier = versioned.where("update_id IS NOT NULL")
-    winners = latest_updates(earlier.unionByName(updates.selectExpr(*VERSIONED_COLUMNS)))
-    originals = _with_bare_chr(versioned.where("update_id IS NULL"))
-    untouched = without_keys(originals, _with_bare_chr(updates).select(_IDENTITY).distinct(), _IDENTITY)
-    return untouched.unionByName(winners).selectExpr(*VERSIONED_COLUMNS)
+    """The distinct versioned rows after ``updates``: the winning update of a call replaces all of that call's rows."""
+    stored = _with_bare_chr(versioned).selectExpr("bare_chr", "update_id IS NOT NULL AS is_update", *VERSIONED_COLUMNS)
+    versions = stored.unionByName(latest_updates(updates).selectExpr("*", "true AS is_update"))
+    # Dealt by tile, neighbouring calls stay together, and so compress far better in the shuffle and once stored.
+    tile, tiled = ["sample_id", "bare_chr", "tile"], versions.selectExpr(f"{tile_of()} AS tile", "*")
+    call = f"xxhash64({', '.join(tile)}), start_pos, {', '.join(tile)}, strand"
+    newest_first = f"OVER (PARTITION BY {call} ORDER BY version DESC NULLS LAST)"
+    return (
+        shuffled_compactly(tiled, lambda rows: rows.repartition(*tile).distinct())
+        .selectExpr("*", f"IF(is_update, {UPDATE_VERSION}, NULL) AS version")
+        .selectExpr("*", f"row_number() {newest_first} = 1 OR NOT first(is_update) {newest_first} AS stands")
+        .where("stands")
+        .selectExpr(*VERSIONED_COLUMNS)
+    )
 
 
 def current_calls(versioned: DataFrame) -> DataFrame:
@@ -51,8 +60,8 @@ def current_calls(versioned: DataFrame) -> DataFrame:
 
 
 def updated_calls(calls: DataFrame, updates: DataFrame) -> DataFrame:
-    """Plain ``calls`` as they stand after ``updates``. Copies collapse first, so no call is a hot key of the join."""
-    return current_calls(merge_updates(as_versioned(distinct_calls(calls)), updates))
+    """Plain ``calls`` as they stand after ``updates``. Copies count once."""
+    return current_calls(merge_updates(as_versioned(calls.where(IS_LOCATED)), updates))
 
 
 def updated_samples(cohort: Cohort, updates: DataFrame) -> Cohort:
