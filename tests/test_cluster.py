@@ -118,6 +118,7 @@ def test_gaps_are_laid_out_for_scoring_without_what_follows_from_them(study, mon
         preparation.site_neighbours,
         maintenance.reimpute_updated_samples,
         accuracy.max_distance_sweep,
+        maintenance.blacklist_refresh,
     ],
 )
 def test_a_query_has_no_needless_shuffle(study, plans_of, query):
