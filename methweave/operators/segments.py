@@ -7,6 +7,7 @@ the preferences that enter each tile, and then all tiles are decoded independent
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from methweave.workspace import materialize
 
 SWITCH_COST = 100
 
+# Decoding takes a few hundred bytes per site, and a batch has thousands of tiles, so it is decoded in parts.
+_SITES_AT_ONCE = 65_536
+
 _TILE = ["sample_id", "chr", "tile"]
 _RUNS = (
     "sample_id string, chr string, first_pos bigint, last_pos bigint, is_low boolean, n_sites bigint, "
@@ -102,8 +106,17 @@ def _entering_preferences(chromosome: pa.Table, max_gap: int) -> pa.Table:
     return tiles.select(_TILE).append_column("forward", [from_left]).append_column("backward", [from_right])
 
 
-def _decode(batches: Iterable[pa.RecordBatch], max_gap: int) -> Iterator[pa.RecordBatch]:
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole tiles, so many at a time that all but the last hold fewer than :data:`_SITES_AT_ONCE` sites together."""
     for batch in batches:
+        sizes = batch["sites"].value_lengths().to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SITES_AT_ONCE, prepend=-1))
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch[start:stop]
+
+
+def _decode(batches: Iterable[pa.RecordBatch], max_gap: int) -> Iterator[pa.RecordBatch]:
+    for batch in _in_parts(batches):
         at, lean, avg, is_imputed = (np.asarray(field) for field in batch["sites"].flatten().flatten())
         rows = np.repeat(np.arange(len(batch)), batch["sites"].value_lengths())
         opens_tile, after_gap = np.diff(rows, prepend=-1) > 0, np.diff(at, prepend=at[0]) > max_gap

@@ -4,12 +4,14 @@ import re
 from datetime import datetime, timezone
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from methweave import workspace
 from methweave.functions.genome import SAMPLE_SITE
 from methweave.learning import scoring
+from methweave.operators import segments
 from methweave.plans import accuracy, features, imputation, maintenance, models, preparation, quality
 from methweave.plans.study import Study
 from methweave.session import apply_defaults
@@ -128,3 +130,13 @@ def test_a_query_has_no_needless_shuffle(study, plans_of, query):
 def test_tracked_coverage_has_no_needless_shuffle(study, plans_of, tmp_path):
     given = study.cohort, update_stream(study), str(tmp_path)
     assert_no_needless_shuffle(plans_of(lambda: cohort.track_coverage(*given).awaitTermination()))
+
+
+def test_segments_are_decoded_a_bounded_number_of_sites_at_a_time(monkeypatch):
+    sizes, pass_along = [], segments._pass_along
+    monkeypatch.setattr(segments, "_pass_along", lambda *given: sizes.append(len(given[1])) or pass_along(*given))
+    sites = [{"start_pos": at, "lean": 60, "avg": 80.0, "is_imputed": False} for at in range(1000)]
+    tiles = [{"sample_id": str(name), "chr": "1", "sites": sites, "forward": 0, "backward": 0} for name in range(200)]
+    runs = pa.Table.from_batches(segments._decode([pa.RecordBatch.from_pylist(tiles)], 1000))
+    assert runs["sample_id"].to_pylist() == [tile["sample_id"] for tile in tiles]
+    assert set(runs["n_sites"].to_pylist()) == {1000} and max(sizes) < 70_000
