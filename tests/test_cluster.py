@@ -121,6 +121,7 @@ def test_gaps_are_laid_out_for_scoring_without_what_follows_from_them(study, mon
         maintenance.reimpute_updated_samples,
         accuracy.max_distance_sweep,
         maintenance.blacklist_refresh,
+        quality.gap_runs,
     ],
 )
 def test_a_query_has_no_needless_shuffle(study, plans_of, query):
