@@ -96,6 +96,7 @@ def test_a_sweep_repeats_sites_only_after_their_last_shuffle(study, plans_of):
     [
         feed.UPDATE_RATES,
         feed.MERGED_SITES,
+        feed.LATEST_CALLS,
     ],
 )
 def test_a_cluster_splits_stream_state_by_its_cores(study, tmp_path, table):
