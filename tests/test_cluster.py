@@ -124,6 +124,7 @@ def test_gaps_are_laid_out_for_scoring_without_what_follows_from_them(study, mon
         accuracy.max_distance_sweep,
         maintenance.blacklist_refresh,
         quality.gap_runs,
+        imputation.export_indexed_bed,
     ],
 )
 def test_a_query_has_no_needless_shuffle(study, plans_of, query):
