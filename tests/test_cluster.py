@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from methweave import workspace
 from methweave.functions.genome import SAMPLE_SITE
+from methweave.jobs import stored
 from methweave.learning import scoring
 from methweave.operators import segments
 from methweave.plans import accuracy, features, imputation, maintenance, models, preparation, quality
@@ -144,3 +145,8 @@ def test_segments_are_decoded_a_bounded_number_of_sites_at_a_time(monkeypatch):
     runs = pa.Table.from_batches(segments._decode([pa.RecordBatch.from_pylist(tiles)], 1000))
     assert runs["sample_id"].to_pylist() == [tile["sample_id"] for tile in tiles]
     assert set(runs["n_sites"].to_pylist()) == {1000} and max(sizes) < 70_000
+
+
+def test_a_resumable_run_has_no_needless_shuffle(study, plans_of, tmp_path):
+    results = stored.open_results(study.spark, str(tmp_path / "results"))
+    assert_no_needless_shuffle(plans_of(lambda: stored.resume_imputation(results, study.cohort, study.sites)))
