@@ -126,6 +126,7 @@ def test_gaps_are_laid_out_for_scoring_without_what_follows_from_them(study, mon
         maintenance.blacklist_refresh,
         quality.gap_runs,
         imputation.export_indexed_bed,
+        features.scoring_features,
     ],
 )
 def test_a_query_has_no_needless_shuffle(study, plans_of, query):
