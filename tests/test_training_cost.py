@@ -40,3 +40,13 @@ def test_a_search_grows_forests_that_differ_only_in_depth_once(training, fits):
     errors = dict(search_models(training, settings).leaderboard().select("model_id", "rmse").collect())
     assert fits == [forests[2]] * len(FOLDS) + [forests[1]] * len(FOLDS)
     assert [errors[forest.model_id] for forest in forests] == separate_errors(training, forests)
+
+
+def test_a_large_sample_is_boosted_in_one_fit_with_the_same_curve(training, fits, monkeypatch):
+    monkeypatch.setattr(ensembles, "MAX_BOOSTING_ROUNDS", 6)
+    examples = Examples.of(training, 1)
+    as_if_large = Examples(examples.rows, {"s": examples.samples["s"]._replace(n_train=200_000)})
+    at_once = ensembles.boosting_curves(as_if_large, 1).drop("n_rows").collect()
+    assert [fit.rounds for fit in fits] == [6]
+    assert ensembles.boosting_curves(examples, 1).drop("n_rows").collect() == at_once
+    assert [fit.rounds for fit in fits[1:]] == [1, 2, 6]
