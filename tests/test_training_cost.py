@@ -1,5 +1,7 @@
 """Training shares work between models, and still gives what separate fits would."""
 
+import time
+
 import pytest
 
 from methweave.learning import ensembles
@@ -50,3 +52,23 @@ def test_a_large_sample_is_boosted_in_one_fit_with_the_same_curve(training, fits
     assert [fit.rounds for fit in fits] == [6]
     assert ensembles.boosting_curves(examples, 1).drop("n_rows").collect() == at_once
     assert [fit.rounds for fit in fits[1:]] == [1, 2, 6]
+
+
+class Overlap:
+    """A stand-in for a fit, which notes the most calls that ran at once."""
+
+    def __init__(self):
+        self.running, self.most = [], 0
+
+    def __call__(self, *_):
+        self.running.append(None)
+        self.most = max(self.most, len(self.running))
+        time.sleep(1)
+        self.running.pop()
+
+
+def test_samples_that_each_fill_the_cluster_are_held_two_at_a_time(spark, training):
+    examples, fit = Examples.of(training, 1), Overlap()
+    large = examples.samples["s"]._replace(n_train=500_000 * spark.sparkContext.defaultParallelism)
+    assert list(Examples(examples.rows, dict.fromkeys("abcde", large)).fit_each(fit)) == list("abcde")
+    assert fit.most <= 2
