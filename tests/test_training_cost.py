@@ -72,3 +72,10 @@ def test_samples_that_each_fill_the_cluster_are_held_two_at_a_time(spark, traini
     large = examples.samples["s"]._replace(n_train=500_000 * spark.sparkContext.defaultParallelism)
     assert list(Examples(examples.rows, dict.fromkeys("abcde", large)).fit_each(fit)) == list("abcde")
     assert fit.most <= 2
+
+
+def test_folds_that_each_fill_the_cluster_are_fitted_two_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "fit_trees", fit := Overlap())
+    rows = spark.range(0, 100, 1, 2 * spark.sparkContext.defaultParallelism).selectExpr("id % 5 AS fold")
+    assert tuple(ensembles.fit_folds(Forest(), rows, 1)) == FOLDS
+    assert fit.most <= 2
