@@ -79,3 +79,9 @@ def test_folds_that_each_fill_the_cluster_are_fitted_two_at_a_time(spark, monkey
     rows = spark.range(0, 100, 1, 2 * spark.sparkContext.defaultParallelism).selectExpr("id % 5 AS fold")
     assert tuple(ensembles.fit_folds(Forest(), rows, 1)) == FOLDS
     assert fit.most <= 2
+
+
+def test_depths_are_compared_from_one_forest_per_fold(training, fits):
+    found = ensembles.compare_forest_depths(Examples.of(training, 1), (2, 5, 8), 1).orderBy("max_depth").collect()
+    assert fits == [Forest(8)] * len(FOLDS)
+    assert [row.cv_rmse for row in found] == separate_errors(training, [Forest(2), Forest(5), Forest(8)])
