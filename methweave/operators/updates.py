@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from methweave.cohort import Cohort, list_samples
-from methweave.functions.genome import BARE_CHR, tile_of
+from methweave.functions.genome import BARE_CHR, sort_lead, tile_of
 from methweave.operators.strands import IS_LOCATED
 from methweave.sources.parquet import shuffled_compactly
 from methweave.sources.schemas import CALL_COLUMNS
@@ -37,16 +37,20 @@ def as_versioned(calls: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(versioned: DataFrame, updates: DataFrame) -> DataFrame:
-    """The distinct versioned rows after ``updates``: the winning update of a call replaces all of that call's rows."""
+def merge_updates(versioned: DataFrame, updates: DataFrame, segment: str | None = None) -> DataFrame:
+    """The distinct versioned rows after ``updates``: the winning update of a call replaces all of that call's rows.
+
+    Given the expression for a call's ``segment``, each segment of a sample ends up in one task, so it must be small.
+    """
     stored = _with_bare_chr(versioned).selectExpr("bare_chr", "update_id IS NOT NULL AS is_update", *VERSIONED_COLUMNS)
     versions = stored.unionByName(latest_updates(updates).selectExpr("*", "true AS is_update"))
     # Dealt by tile, neighbouring calls stay together, and so compress far better in the shuffle and once stored.
-    tile, tiled = ["sample_id", "bare_chr", "tile"], versions.selectExpr(f"{tile_of()} AS tile", "*")
-    call = f"xxhash64({', '.join(tile)}), start_pos, {', '.join(tile)}, strand"
+    placed = versions.selectExpr(f"{segment or tile_of()} AS place", "*")
+    dealt_by = ["sample_id", "place"] if segment else ["sample_id", "bare_chr", "place"]
+    call = f"{sort_lead('sample_id', 'bare_chr')}, {', '.join(_IDENTITY)}, place"
     newest_first = f"OVER (PARTITION BY {call} ORDER BY version DESC NULLS LAST)"
     return (
-        shuffled_compactly(tiled, lambda rows: rows.repartition(*tile).distinct())
+        shuffled_compactly(placed, lambda rows: rows.repartition(*dealt_by).distinct())
         .selectExpr("*", f"IF(is_update, {UPDATE_VERSION}, NULL) AS version")
         .selectExpr("*", f"row_number() {newest_first} = 1 OR NOT first(is_update) {newest_first} AS stands")
         .where("stands")

@@ -89,10 +89,11 @@ class SampleStore:
         distinct = shuffled_compactly(self._with_part(rows), lambda placed: placed.repartition(*_PART).distinct())
         self._commit(self._write(distinct), self._parts_of_samples(sample_ids), dict.fromkeys(sample_ids))
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[Part]) -> None:
-        """Make ``rows`` all that is stored for the given parts."""
+    def replace_parts(self, rows: DataFrame, parts: Collection[Part], are_gathered: bool = False) -> None:
+        """Make ``rows`` all that is stored for the given parts. Rows that ``are_gathered`` by part are not moved."""
         if parts:
-            self._commit(self.stage(rows), parts, {sample: self._runs.get(sample) for sample, _ in parts})
+            staged = self._write(self._with_part(rows)) if are_gathered else self.stage(rows)
+            self._commit(staged, parts, {sample: self._runs.get(sample) for sample, _ in parts})
 
     def upsert(self, changes: DataFrame, key: list[str], deleted: str) -> None:
         """Merge materialized ``changes``, one per ``key``. Where the condition ``deleted`` holds, the row goes."""

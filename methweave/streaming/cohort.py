@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from methweave.cohort import Cohort
 from methweave.functions.genome import BARE_CHR, SAMPLE_SITE, SITE_START
-from methweave.jobs.stored import apply_updates, patch_interpolation, store_imputation
+from methweave.jobs.stored import patch_interpolation, store_imputation
 from methweave.operators.coverage import coverage_counts, coverage_summary, measured_sites, passes_coverage
 from methweave.operators.neighbours import is_short
 from methweave.operators.strands import IS_LOCATED, merge_strands
-from methweave.operators.updates import as_versioned, current_calls
+from methweave.operators.updates import as_versioned, current_calls, merge_updates
 from methweave.operators.zones import Zones
 from methweave.settings import DEFAULTS, Settings
 from methweave.sources import schemas
@@ -48,8 +48,8 @@ class LiveCalls:
             filesystem.write_text(_layout_path(job_dir), str(math.ceil(largest / CALLS_PER_PART)))
         self._settings = settings
         self._site_segment = _segment(spark, job_dir, "chr", "start_pos" if settings.merge_strands else SITE_START)
-        call_segment = _segment(spark, job_dir, BARE_CHR, SITE_START)
-        self._calls = SampleStore(spark, f"{job_dir}/calls", schemas.VERSIONED_CALLS, call_segment)
+        self._call_segment = _segment(spark, job_dir, BARE_CHR, SITE_START)
+        self._calls = SampleStore(spark, f"{job_dir}/calls", schemas.VERSIONED_CALLS, self._call_segment)
         self._counts = SampleStore(spark, f"{job_dir}/coverage-counts", _COVERAGE_COUNTS, "segment")
         if self._calls.is_new:
             self._calls.load_distinct(as_versioned(initial.calls.where(IS_LOCATED)), initial.sample_ids)
@@ -58,7 +58,9 @@ class LiveCalls:
 
     def apply(self, updates: DataFrame) -> set[str]:
         """Merge ``updates`` into the calls, count their parts afresh, and return the samples that they name."""
-        parts = apply_updates(self._calls, updates)
+        parts = self._calls.parts_touched_by(updates)
+        merged = merge_updates(self._calls.read_parts(parts), updates, self._call_segment)
+        self._calls.replace_parts(merged, parts, are_gathered=True)
         self._counts.replace_parts(self._count(self._calls.read_parts(parts)), parts)
         return {sample_id for sample_id, _ in parts}
 

@@ -151,3 +151,12 @@ def test_segments_are_decoded_a_bounded_number_of_sites_at_a_time(monkeypatch):
 def test_a_resumable_run_has_no_needless_shuffle(study, plans_of, tmp_path):
     results = stored.open_results(study.spark, str(tmp_path / "results"))
     assert_no_needless_shuffle(plans_of(lambda: stored.resume_imputation(results, study.cohort, study.sites)))
+
+
+def test_live_calls_are_stored_where_they_were_merged(study, request, tmp_path):
+    calls = cohort.LiveCalls(study.cohort, str(tmp_path))
+    merge = request.getfixturevalue("plans_of")(lambda: calls.apply(study.updates)).split("AdaptiveSparkPlan")[1]
+    # One shuffle picks the winning updates, and the other brings them to the stored calls.
+    assert merge.count("Exchange") == 2
+    recalled = calls.cohort(["s"]).calls.where("start_pos = 100")
+    assert rows_of(recalled, "coverage", "update_id") == [(30, 1)]
