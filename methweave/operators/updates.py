@@ -4,8 +4,6 @@ A versioned table of calls records which update wrote each row. It keeps withdra
 update which arrives late cannot bring a withdrawn call back. Merging is therefore idempotent and independent of order.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,11 +72,5 @@ def updated_samples(cohort: Cohort, updates: DataFrame) -> Cohort:
     return Cohort(updated_calls(named.calls, updates), named.sample_ids)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``key`` does not occur in ``others``. Nulls match each other."""
-    keys = others.selectExpr(*[f"{name} AS other_{name}" for name in key])
-    return rows.join(keys, F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key)), "left_anti")
-
-
 def _with_bare_chr(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"{BARE_CHR} AS bare_chr")

@@ -13,8 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from methweave.functions.genome import segment_of
-from methweave.operators.updates import without_keys
+from methweave.functions.genome import segment_of, sort_lead
 from methweave.sources.filesystem import FileSystem, OwnFolder, literal_path
 from methweave.sources.parquet import COMPRESSION, gathered_by, shuffled_compactly
 from methweave.workspace import literal_table, require_shared
@@ -96,10 +95,19 @@ class SampleStore:
             self._commit(staged, parts, {sample: self._runs.get(sample) for sample, _ in parts})
 
     def upsert(self, changes: DataFrame, key: list[str], deleted: str) -> None:
-        """Merge materialized ``changes``, one per ``key``. Where the condition ``deleted`` holds, the row goes."""
+        """Merge materialized ``changes``, one per ``key``. Where the condition ``deleted`` holds, the row goes.
+
+        Nulls in a key match each other. However many rows change, one shuffle serves both merging and writing: a task
+        takes one chromosome of a part, or the whole part if the key has no chromosome.
+        """
         parts = self.parts_touched_by(changes)
-        kept = without_keys(self.read_parts(parts), changes, key)
-        self.replace_parts(kept.unionByName(changes.where(f"NOT ({deleted})").selectExpr(*self._names)), parts)
+        old = self._with_part(self.read_parts(parts), "false AS is_change", "true AS stays")
+        new = self._with_part(changes, "true AS is_change", f"NOT ({deleted}) AS stays")
+        dealt_by = [*_PART, "chr"] if "chr" in key else _PART
+        lead = [sort_lead(*dealt_by)] if "start_pos" in key else []
+        is_newest = f"is_change = max(is_change) OVER (PARTITION BY {', '.join([*lead, *key, *_PART])}) AS is_newest"
+        versions = shuffled_compactly(old.unionByName(new), lambda rows: rows.repartition(*dealt_by))
+        self.replace_parts(versions.selectExpr("*", is_newest).where("is_newest AND stays"), parts, are_gathered=True)
 
     def stage(self, rows: DataFrame) -> OwnFolder:
         """Write ``rows`` to a new folder beside the store."""
@@ -111,8 +119,8 @@ class SampleStore:
         folders = self._filesystem.glob(self.root, "v[0-9]*-*") + self._filesystem.entries(self._staging)
         return [entry.path for entry in folders if entry.name not in in_use]
 
-    def _with_part(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment")
+    def _with_part(self, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.selectExpr(*self._names, "sample_id AS part_sample", f"{self._segment} AS part_segment", *more)
 
     def _write(self, gathered: DataFrame) -> OwnFolder:
         if not self._written:

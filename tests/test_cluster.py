@@ -19,7 +19,7 @@ from methweave.session import apply_defaults
 from methweave.sources import schemas
 from methweave.streaming import cohort, feed, runner
 from tests.awkward_study import write_table
-from tests.comparison import rows_of
+from tests.comparison import rows_of, session_options
 
 POSITIONS = range(100, 12_200, 100)
 
@@ -160,3 +160,14 @@ def test_live_calls_are_stored_where_they_were_merged(study, request, tmp_path):
     assert merge.count("Exchange") == 2
     recalled = calls.cohort(["s"]).calls.where("start_pos = 100")
     assert rows_of(recalled, "coverage", "update_id") == [(30, 1)]
+
+
+def test_changes_too_many_to_broadcast_are_merged_and_stored_in_one_shuffle(study, request, tmp_path):
+    results = stored.open_results(study.spark, str(tmp_path / "results"))
+    stored.store_imputation(results, study.cohort, study.sites)
+    changes = results.read().where("start_pos <= 200").selectExpr("* EXCEPT (avg)", "-1D AS avg")
+    untouched = rows_of(results.read().where("start_pos > 200"), "start_pos", "end_pos", "avg")
+    with session_options(study.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = request.getfixturevalue("plans_of")(lambda: results.upsert(changes, SAMPLE_SITE, "start_pos = 100"))
+    assert plan.count("Exchange") == 1
+    assert rows_of(results.read(), "start_pos", "end_pos", "avg") == [(200, 202, -1), *untouched]
