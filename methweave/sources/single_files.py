@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methweave.sources.filesystem import MOUNTED, Entry, FileSystem
@@ -19,7 +19,12 @@ from methweave.workspace import broadcast_within_bound, literal_table, materiali
 
 
 def write_single_files(
-    lines: DataFrame, folder: str, file_names: Sequence[str], order: Sequence[str], header: str | None = None
+    lines: DataFrame,
+    folder: str,
+    file_names: Sequence[str],
+    order: Sequence[str],
+    header: str | None = None,
+    text: Column | None = None,
 ) -> dict[str, str]:
     """Write each ``line_text`` to the file in its ``file_name`` column. A file appears only once it is complete.
 
@@ -29,6 +34,8 @@ def write_single_files(
         file_names: Every name that may occur. Names without lines get no file.
         order: The columns, never null, that order a file's lines.
         header: A line to put before each file's lines.
+        text: Makes a line from the other columns, in place of ``line_text``. It is applied once they are sorted,
+            since numbers take less room in a shuffle than their digits.
 
     Returns:
         The path of each written file, by name.
@@ -38,10 +45,12 @@ def write_single_files(
     filesystem = FileSystem(spark, folder)
     numbers = literal_table(spark, enumerate(file_names), "file_no int, file_name string")
     named = lines.join(broadcast_within_bound(numbers, len(file_names)), "file_name", "left")
-    numbered = materialize(named.select("file_no", *order, "line_text"))
+    if text is None:
+        named, text = named.select("file_no", *order, "line_text"), F.col("line_text")
+    numbered = materialize(named.drop("file_name"))
     if header is not None:
-        headers = numbered.select("file_no").distinct().withColumn("line_text", F.lit(header))
-        numbered = numbered.unionByName(headers, allowMissingColumns=True)
+        numbered = numbered.unionByName(numbered.select("file_no").distinct(), allowMissingColumns=True)
+        text = F.when(F.isnull(order[0]), header).otherwise(text)
 
     with filesystem.staging_folder(folder) as staging:
         is_mounted = staging.startswith(MOUNTED)
@@ -49,7 +58,7 @@ def write_single_files(
             dealt = numbered.repartitionByRange("file_no", *order)
         else:
             dealt = numbered.repartition("file_no")
-        writer = dealt.sortWithinPartitions("file_no", *order).select("file_no", "line_text").write
+        writer = dealt.sortWithinPartitions("file_no", *order).select("file_no", text.alias("line_text")).write
         writer.partitionBy("file_no").option("maxRecordsPerFile", 0).text(staging, "none", lineSep="\n")
 
         parts = _ordered_parts(filesystem, staging)

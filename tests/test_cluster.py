@@ -171,3 +171,12 @@ def test_changes_too_many_to_broadcast_are_merged_and_stored_in_one_shuffle(stud
         plan = request.getfixturevalue("plans_of")(lambda: results.upsert(changes, SAMPLE_SITE, "start_pos = 100"))
     assert plan.count("Exchange") == 1
     assert rows_of(results.read(), "start_pos", "end_pos", "avg") == [(200, 202, -1), *untouched]
+
+
+def test_exported_sites_become_text_only_after_they_are_sorted(study, plans_of, tmp_path):
+    plans = plans_of(lambda: imputation.export_indexed_bed(study.spark, study.folder, str(tmp_path)))
+    [plan] = [plan for plan in plans.split("AdaptiveSparkPlan") if "rangepartitioning" in plan]
+    assert "line_text" not in plan.partition("rangepartitioning")[2]
+    header, *lines = (tmp_path / "imputed_s.bed").read_text().splitlines()
+    assert (header, lines[0]) == ("chr\tstart\tend\tstrand\tsample\tavg", "1\t100\t102\t+\ts\t9.0")
+    assert [int(line.split()[1]) for line in lines] == list(POSITIONS)
