@@ -15,8 +15,9 @@ from methweave.learning.examples import MIN_TRAINING_ROWS, Examples, Sample
 from methweave.learning.pooled import PooledImputer
 from methweave.learning.scoring import Imputer, SampleModel
 from methweave.learning.search import search_models
+from methweave.operators.coverage import observed_sites
 from methweave.operators.features import Features
-from methweave.operators.imputation import fill_gaps, link_cohort, usable_sites
+from methweave.operators.imputation import fill_gaps, link_cohort
 from methweave.operators.neighbours import link_sites, missing_sites, own_sites
 from methweave.settings import DEFAULTS, NO_LIMIT, Settings
 from methweave.workspace import materialize
@@ -72,9 +73,9 @@ def predict_hidden_sites(cohort: Cohort, sites: DataFrame, hidden: str, settings
     Returns:
         Each hidden site's ``actual``, ``interpolated`` and ``predicted`` value.
     """
-    usable = usable_sites(cohort, sites, settings)
-    masked = usable.selectExpr(*SAMPLE_SITE, "avg AS actual", f"IF({hidden}, NULL, avg) AS avg")
-    features = Features.of(link_sites(masked, NO_LIMIT), settings)
+    observed = observed_sites(cohort, settings)
+    masked = observed.selectExpr(*SAMPLE_SITE, "avg AS actual", f"IF({hidden}, NULL, avg) AS avg")
+    features = Features.of(link_sites(masked, NO_LIMIT, sites=sites).drop("end_pos"), settings)
     tested = own_sites(features.linked).where(f"avg IS NULL AND {within_reach(settings.max_distance)}")
     scored = train_imputer(features, settings).predict(tested)
     return scored.selectExpr(*SAMPLE_SITE, "actual", f"{INTERPOLATED} AS interpolated", "predicted")
