@@ -10,7 +10,7 @@ from methweave.functions import array_of, exprs
 from methweave.functions.genome import SAMPLE_SITE, SITE
 from methweave.functions.methylation import INTERPOLATED, distance_bin, within_reach
 from methweave.functions.stats import error_summary
-from methweave.operators.coverage import coverage_counts, coverage_summary, passes_coverage
+from methweave.operators.coverage import coverage_counts, coverage_summary, observed_sites, passes_coverage
 from methweave.operators.imputation import align_cohort, tiles_to_link, usable_sites
 from methweave.operators.neighbours import align_to_catalogue, in_tiles, is_short, link_sites, link_tiles, own_sites
 from methweave.operators.strands import calls_by_site
@@ -27,15 +27,16 @@ def min_coverage_sweep(
     """
     reach, series = settings.max_distance, ["sample_id", "min_coverage"]
     each_minimum, tiles = f"explode({array_of(minimums)}) AS min_coverage", tiles_to_link(cohort, sites, settings)
-    usable = usable_sites(cohort, sites, replace(settings, min_coverage=min(minimums)))
+    loosest = replace(settings, min_coverage=min(minimums))
 
     def per_minimum(rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", each_minimum).where("total_coverage >= min_coverage")
 
     if is_short(reach):
         # Margins are the same for every minimum, so sites are repeated only after their shuffle.
-        tiled = per_minimum(in_tiles(usable, reach))
+        tiled = per_minimum(in_tiles(observed_sites(cohort, loosest), reach, sites=sites))
     else:
+        usable = usable_sites(cohort, sites, loosest)
         tiled = in_tiles(per_minimum(usable), reach, series, tiles.selectExpr("*", each_minimum))
     aligned = _with_error(align_to_catalogue(link_tiles(tiled, series), sites, reach, series), "avg", reach)
     counts = "count(avg) AS n_observed", f"count_if(avg IS NULL AND {INTERPOLATED} IS NOT NULL) AS n_imputed"

@@ -3,7 +3,8 @@
 import pytest
 
 from methweave.functions.genome import TILE_BASES
-from methweave.plans import accuracy
+from methweave.jobs import stored
+from methweave.plans import accuracy, imputation
 from methweave.plans.study import Study
 from methweave.sources import schemas
 from tests.awkward_study import write_table
@@ -54,3 +55,12 @@ def test_a_sweep_of_distances_moves_sites_only_to_merge_and_to_link_them(study):
     sweep = accuracy.max_distance_sweep(study.spark, study.folder)
     assert_same_rows(sweep, run_sql(study.folder, accuracy.MAX_DISTANCE_SWEEP_SQL))
     assert len(large_shuffles(sweep)) == 2
+
+
+def test_a_resumable_run_moves_sites_only_to_merge_and_to_link_them_before_storing(study, tmp_path, monkeypatch):
+    results = stored.open_results(study.spark, str(tmp_path / "results"))
+    staged, stage = [], results.stage
+    monkeypatch.setattr(results, "stage", lambda rows: staged.append(rows) or stage(rows))
+    stored.resume_imputation(results, study.cohort, study.sites)
+    assert_same_rows(results.read().drop("is_imputed"), run_sql(study.folder, imputation.IMPUTE_COHORT_FAST_SQL))
+    assert [len(large_shuffles(rows)) for rows in staged] == [2]
