@@ -4,7 +4,7 @@ import pytest
 
 from methweave.functions.genome import TILE_BASES
 from methweave.jobs import stored
-from methweave.plans import accuracy, imputation
+from methweave.plans import accuracy, features, imputation
 from methweave.plans.study import Study
 from methweave.sources import schemas
 from tests.awkward_study import write_table
@@ -64,3 +64,9 @@ def test_a_resumable_run_moves_sites_only_to_merge_and_to_link_them_before_stori
     stored.resume_imputation(results, study.cohort, study.sites)
     assert_same_rows(results.read().drop("is_imputed"), run_sql(study.folder, imputation.IMPUTE_COHORT_FAST_SQL))
     assert [len(large_shuffles(rows)) for rows in staged] == [2]
+
+
+def test_gaps_to_score_meet_the_catalogue_with_only_their_two_ends(study):
+    gaps = features.scoring_features(study.spark, study.folder)
+    assert_same_rows(gaps, run_sql(study.folder, features.SCORING_FEATURES_SQL))
+    assert large_shuffles(gaps) == [{"sample_id", "chr", "tile", "start_pos", "avg", "f_start", "f_meth"}]
